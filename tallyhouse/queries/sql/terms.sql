@@ -1,0 +1,5 @@
+SELECT TIMESTAMPTZ '2020-09-01 00:00:00+00' AS cutoff,
+       150000000::DOUBLE AS total_reward,
+       400::DOUBLE AS user_reward,
+       1000::DOUBLE AS collectible_reward,
+       1 AS price_floor_coins
