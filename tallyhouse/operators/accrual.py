@@ -24,7 +24,7 @@ from tallyhouse.functions.times import seconds_between
 from tallyhouse.functions.words import is_zero_address
 from tallyhouse.operators.ledger import LEDGER_ORDER, POSITION, TIME_ORDER, closing_rows, horizon
 from tallyhouse.operators.scan import Slices, Sum, WideSum, previous, scan
-from tallyhouse.operators.valuation import STATE_COLUMNS, worth
+from tallyhouse.operators.valuation import STATE_COLUMNS
 
 # The finest binary place of wide numbers. Values reach from 10^-9 to 10^58, and indexes are their inverse.
 VALUE_BIT = -52
@@ -137,6 +137,7 @@ def pool_earnings(blocks: DataFrame, slices: Slices) -> DataFrame:
         indexed, slices, ["market"], _MARKET_ORDER, backward=True, token_index=index_of("token_yield")
     ).selectExpr(
         "pool",
+        "kind",
         *TIME_ORDER,
         "share_supply",
         "IF(kind = 'secondary', linking_balance, hub_balance) AS held",
@@ -144,22 +145,20 @@ def pool_earnings(blocks: DataFrame, slices: Slices) -> DataFrame:
     )
     return scan(holdings, slices, ["pool"], TIME_ORDER, backward=True, next_index=previous("unit_index")).selectExpr(
         "pool",
+        "kind",
         *TIME_ORDER,
         "share_supply",
         f"CAST(held AS DOUBLE) * {wide.difference('unit_index', 'next_index')} AS earned",
     )
 
 
-def pool_rewards(blocks: DataFrame, states: DataFrame, slices: Slices) -> DataFrame:
-    """Each pool's whole reward, and its value in its final state."""
-    rewards = pool_earnings(blocks, slices).groupBy("pool").agg(*exprs("sum(earned) AS reward"))
-    return states.join(rewards, "pool").selectExpr(
-        "pool", "kind", "reward", f"CAST(hub_balance AS DOUBLE) + {worth('linking_balance')} AS final_value"
-    )
+def pool_rewards(blocks: DataFrame, slices: Slices) -> DataFrame:
+    """Each pool's kind and whole reward."""
+    return pool_earnings(blocks, slices).groupBy("pool", "kind").agg(*exprs("sum(earned) AS reward"))
 
 
-def position_credits(moves: DataFrame, blocks: DataFrame, slices: Slices) -> DataFrame:
-    """For each share movement and closing row: the position's share_balance, and what it earned since its last row.
+def settle_positions(moves: DataFrame, blocks: DataFrame, slices: Slices) -> DataFrame:
+    """Settle each position at each of its share movements, and in a closing row at the horizon.
 
     `moves` are ledger rows with an address. Each needs a state of its pool and block in `blocks`.
     """
@@ -173,8 +172,16 @@ def position_credits(moves: DataFrame, blocks: DataFrame, slices: Slices) -> Dat
         .join(shares.selectExpr("pool", "block_timestamp", "unit_index"), ["pool", "block_timestamp"])
         .unionByName(closing.selectExpr(*columns, f"{NOTHING} AS delta", f"{wide.ZERO} AS unit_index"))
     )
-    return settle(rows, slices, POSITION, LEDGER_ORDER).selectExpr(
-        *columns, "balance AS share_balance", f"IF({is_zero_address('address')}, 0D, earned) AS earned"
+    return settle(rows, slices, POSITION, LEDGER_ORDER)
+
+
+def position_credits(moves: DataFrame, blocks: DataFrame, slices: Slices) -> DataFrame:
+    """For each share movement and closing row: the share_balance, and what the position earned since its last row.
+
+    The zero address, whose balance is minus the supply, earns nothing.
+    """
+    return settle_positions(moves, blocks, slices).selectExpr(
+        *LEDGER_ORDER, *POSITION, "balance AS share_balance", f"IF({is_zero_address('address')}, 0D, earned) AS earned"
     )
 
 
@@ -191,8 +198,16 @@ def index_of(unit_yield: str) -> WideSum:
 
 
 def settle(changes: DataFrame, slices: Slices, holder: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Given each change's delta and unit_index, add the holder's balance and what it earned since the last change."""
-    held = scan(changes, slices, holder, order, balance=Sum("delta"), earlier_index=previous("unit_index"))
+    """Given each change's delta and unit_index, add the holder's balance, and what it earned `since` the last one."""
+    held = scan(
+        changes,
+        slices,
+        holder,
+        order,
+        balance=Sum("delta"),
+        since=previous("block_timestamp"),
+        earlier_index=previous("unit_index"),
+    )
     earned = f"CAST(balance - delta AS DOUBLE) * {wide.difference('earlier_index', 'unit_index')}"
     # Adding zero turns the -0.0 of an idle negative balance into 0.0.
     return held.selectExpr("*", f"coalesce({earned}, 0D) + 0D AS earned")

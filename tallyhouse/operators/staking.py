@@ -82,11 +82,12 @@ def stake_balances(stakes: DataFrame, slices: Slices) -> DataFrame:
 def contract_credits(credits: DataFrame, stakes: DataFrame) -> DataFrame:
     """The position credits in which a staking contract earned something."""
     earning = credits.where("earned != 0").selectExpr("address AS staking_contract", *TIME_ORDER, "earned")
-    return (
-        earning.join(staking_contracts(stakes, "staking_contract"), "staking_contract", "left_semi")
-        .groupBy("staking_contract", *TIME_ORDER)
-        .agg(*exprs("sum(earned) AS earned"))
-    )
+    return sum_credits(earning.join(staking_contracts(stakes, "staking_contract"), "staking_contract", "left_semi"))
+
+
+def sum_credits(received: DataFrame) -> DataFrame:
+    """One credit per staking contract and place."""
+    return received.groupBy("staking_contract", *TIME_ORDER).agg(*exprs("sum(earned) AS earned"))
 
 
 def with_total_stake(received: DataFrame, stakes: DataFrame, slices: Slices) -> DataFrame:

@@ -33,6 +33,9 @@ def worth(tokens: str, unit_price: str = "price") -> str:
     return f"IF({tokens} = 0, 0D, CAST({tokens} AS DOUBLE) * CAST({unit_price} AS DOUBLE))"
 
 
+POOL_VALUE = f"CAST(hub_balance AS DOUBLE) + {worth('linking_balance')}"
+
+
 def token_prices(deltas: DataFrame, slices: Slices, hub_token: str, floor_coins: int) -> DataFrame:
     """Each token's reserves over all its hub pools, and its price, after every block that touches them."""
     blocks = (

@@ -36,6 +36,13 @@ class Distribution(Plan):
         """A distribution over the raw ledger in `input_folder` that stores no stages."""
         return cls(History(spark, input_folder), terms)
 
+    def under(self, terms: Terms) -> Distribution:
+        """The distribution under other terms. It reuses this one's pool ledger if that reaches far enough."""
+        other = Distribution(self.history, terms)
+        if terms.cutoff <= self.terms.cutoff:
+            other.pool_ledger = self.pool_ledger.where(before(terms.cutoff))
+        return other
+
     @property
     def slices(self) -> Slices:
         return self.history.slices

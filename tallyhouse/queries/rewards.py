@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import accrual, staking
+from tallyhouse.operators.valuation import POOL_VALUE
 from tallyhouse.plans.distribution import Distribution
 
 
@@ -23,7 +24,8 @@ def linking_token_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
 def pool_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
     """What each pool earned through its share of all liquidity value, and its value at the end."""
     plan = Distribution.open(spark, input_folder)
-    return accrual.pool_rewards(plan.block_states, plan.final_states, plan.slices)
+    final_values = plan.final_states.selectExpr("pool", f"{POOL_VALUE} AS final_value")
+    return accrual.pool_rewards(plan.block_states, plan.slices).join(final_values, "pool")
 
 
 def position_rewards(spark: SparkSession, input_folder: str) -> DataFrame:

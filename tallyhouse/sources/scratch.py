@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,8 @@ from tallyhouse.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -37,7 +38,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     tells Spark the table's true size, so that it is broadcast only while it really is small.
     """
     spark = frame.sparkSession
-    path = f"{_scratch_folder(spark.sparkContext.applicationId, shared_folder(spark))}/{uuid4().hex}"
+    path = f"{_scratch_folder(spark)}/{uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -47,6 +48,8 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-@cache
-def _scratch_folder(application: str, shared: str) -> str:
-    return Folder(SparkSession.active(), f"{shared.rstrip('/')}/{application}").new_temporary_folder()
+def _scratch_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _scratch_folders:
+        _scratch_folders[shared] = Folder(spark, shared).new_temporary_folder()
+    return _scratch_folders[shared]
