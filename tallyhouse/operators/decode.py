@@ -93,9 +93,10 @@ def explode_inputs(decodable: DataFrame, abis: DataFrame) -> DataFrame:
     """One row per log and input of its event, with the input as text.
 
     The layouts are joined in as data, so a new event needs only a new row in `abis`. A bytes
-    input is null if its length word or content would lie outside the log's data.
+    input is null if its length word or content would lie outside the log's data. The log of an
+    event without inputs gives one row with a null input_name.
     """
-    fields = abis.selectExpr("signature", "inputs", "posexplode(inputs) AS (place, field)").selectExpr(
+    fields = abis.selectExpr("signature", "inputs", "posexplode_outer(inputs) AS (place, field)").selectExpr(
         "signature",
         "field.*",
         "size(filter(slice(inputs, 1, place), earlier -> earlier.is_indexed = field.is_indexed)) AS slot",
@@ -123,7 +124,7 @@ def explode_inputs(decodable: DataFrame, abis: DataFrame) -> DataFrame:
 def decoded_fields(logs: DataFrame, abis: DataFrame) -> DataFrame:
     """Every input of every log that decodes as a known event, each log counted once."""
     decodable = decodable_logs(classify_logs(logs, abis)).drop("transaction_hash", "defect")
-    return explode_inputs(decodable.distinct(), abis)
+    return explode_inputs(decodable.distinct(), abis).where("input_name IS NOT NULL")
 
 
 def _topics_hold(count: str) -> str:

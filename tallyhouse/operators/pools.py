@@ -113,12 +113,15 @@ def v2_syncs(snapshots: DataFrame, pools: DataFrame, hub_token: str) -> DataFram
     )
 
 
-def v1_trades(logs: DataFrame, layouts: Sequence[EventLayout], pools: DataFrame) -> DataFrame:
+def trade_logs(logs: DataFrame, layouts: Sequence[EventLayout]) -> DataFrame:
+    """The trade and liquidity events of any emitter, named as pool, with their inputs still as words."""
+    return decode_events(logs, layouts, TRADE_EVENTS).withColumnRenamed("emitter", "pool")
+
+
+def v1_trades(trades: DataFrame, pools: DataFrame) -> DataFrame:
     """Each trade and liquidity event of a registered v1 pool, once, with its amounts as exact text."""
     return (
-        decode_events(logs, layouts, TRADE_EVENTS)
-        .withColumnRenamed("emitter", "pool")
-        .join(pools, "pool")
+        trades.join(pools, "pool")
         .distinct()
         .selectExpr(
             *LOG_PLACE,

@@ -69,7 +69,7 @@ class History(Plan):
 
     @stage
     def v1_trades(self) -> DataFrame:
-        return pools.v1_trades(self.raw.logs, self.raw.layouts, self.v1_pools)
+        return pools.v1_trades(pools.trade_logs(self.raw.logs, self.raw.layouts), self.v1_pools)
 
     @shared_stage
     def v2_syncs(self) -> DataFrame:

@@ -31,6 +31,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._entry(name)))
 
+    def make_folder(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._file_system.mkdirs(self._entry(name))
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""
         target = self._entry(new_name)
@@ -61,7 +65,7 @@ class Folder:
     def new_temporary_folder(self) -> str:
         """Make a new, empty subfolder that is removed when the application ends, and return its path."""
         name = f"scratch-{uuid4().hex}"
-        self._file_system.mkdirs(self._entry(name))
+        self.make_folder(name)
         self._file_system.deleteOnExit(self._entry(name))
         return self.path(name)
 

@@ -77,7 +77,7 @@ class VersionedTable:
         if self.has_applied(batch):
             return
         touched = self.partitions_of(changes) if self.partitions else []
-        self.commit(batch, combine(self.read(touched).unionByName(changes)), replacing=touched)
+        self.commit(batch, combine(self.read(touched).union(changes.selectExpr(*self._schema.names))), touched)
 
     def insert_new(self, batch: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add, once each, the rows whose key is not stored yet, and return them.
