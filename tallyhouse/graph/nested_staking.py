@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import exprs
 from tallyhouse.operators import staking
 from tallyhouse.operators.ledger import TIME_ORDER
-from tallyhouse.operators.scan import Slices, Sum, scan
+from tallyhouse.operators.scan import Sum, scan
 from tallyhouse.sources.scratch import materialize
 
 MAX_SPLITS = 10
 
 
 def final_staker_rewards(
-    received: DataFrame, stakes: DataFrame, slices: Slices, max_splits: int = MAX_SPLITS
+    received: DataFrame, stakes: DataFrame, max_splits: int = MAX_SPLITS
 ) -> DataFrame:
     """Rows of staker and reward that add up to what finally stays with each staker.
 
@@ -32,27 +32,27 @@ def final_staker_rewards(
     pending = materialize(received)
     for _ in range(max_splits):
         passed_through.append(pending)
-        pending = materialize(_portions_for_contracts(pending, stakes, nested_stakes, slices))
+        pending = materialize(_portions_for_contracts(pending, stakes, nested_stakes))
         if pending.isEmpty():
             break
     credits = staking.sum_credits(reduce(DataFrame.unionByName, passed_through))
     return (
-        staking.staker_rewards(credits, stakes, slices)
+        staking.staker_rewards(credits, stakes)
         .join(contracts.selectExpr("staker", "true AS handed_on"), "staker", "left")
         .selectExpr("staker", "IF(handed_on, 0D, reward) AS reward")
         .union(pending.selectExpr("staking_contract", "earned"))
     )
 
 
-def _portions_for_contracts(credits: DataFrame, stakes: DataFrame, nested_stakes: DataFrame, slices: Slices) -> DataFrame:
+def _portions_for_contracts(credits: DataFrame, stakes: DataFrame, nested_stakes: DataFrame) -> DataFrame:
     """The credits that one split of `credits` gives to stakers that are staking contracts."""
-    splittable = staking.with_total_stake(credits, stakes, slices).where("staker IS NULL AND total_stake != 0")
+    splittable = staking.with_total_stake(credits, stakes).where("staker IS NULL AND total_stake != 0")
     lookups = splittable.drop("staker").join(nested_stakes.selectExpr(*staking.STAKE).distinct(), "staking_contract")
     rows = lookups.unionByName(
         nested_stakes.selectExpr(*staking.STAKE, *TIME_ORDER, "stake_delta", "event"), allowMissingColumns=True
     )
     portions = (
-        scan(rows, slices, staking.STAKE, [*TIME_ORDER, "event"], stake=Sum("stake_delta"))
+        scan(rows, staking.STAKE, [*TIME_ORDER, "event"], stake=Sum("stake_delta"))
         .where("event IS NULL AND stake != 0")
         .selectExpr(
             "staker AS staking_contract",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.words import is_zero_address
-from tallyhouse.operators.scan import Slices, Sum, scan
+from tallyhouse.operators.scan import Sum, scan
 from tallyhouse.operators.users import outside
 from tallyhouse.sources.scratch import materialize
 
@@ -53,8 +53,7 @@ def similar_pools(providers: DataFrame, threshold: Fraction = Fraction(1, 5), le
 
 def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a small and a large pool with a common provider after which enough others `remain` in both."""
-    order = ("spread", "address")
-    listed = scan(shared, Slices.of([shared], order), ["pool"], order, backward=True, remain=Sum("1L"))
+    listed = scan(shared, ["pool"], ["spread", "address"], backward=True, like=shared, remain=Sum("1L"))
     salts = f"ceil(spread / {POOLS_PER_SALT})"
     as_small = listed.where(_is_enough("remain", "2 * size", threshold)).selectExpr(
         "address", f"pmod(xxhash64(pool), {salts}) AS salt", "struct(size, pool, remain) AS small"

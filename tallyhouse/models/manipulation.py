@@ -15,7 +15,7 @@ from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.operators import accrual
 from tallyhouse.operators.ledger import TIME_ORDER, horizon
-from tallyhouse.operators.scan import Slices, previous, scan
+from tallyhouse.operators.scan import previous, scan
 from tallyhouse.sources.scratch import materialize
 
 SIGNALS = ("reserve_spike", "price_spike", "leverage")
@@ -28,14 +28,14 @@ NORMAL_IQR = 1.349
 LEAST_SPREAD = 0.2
 
 
-def pool_signals(blocks: DataFrame, slices: Slices) -> DataFrame:
+def pool_signals(blocks: DataFrame) -> DataFrame:
     """Each pool with its kind, reward and signals. A signal that does not apply to a pool is null."""
     links = blocks.selectExpr("pool", "linking_token").distinct()
-    pools = materialize(accrual.pool_rewards(blocks, slices).join(links, "pool"))
+    pools = materialize(accrual.pool_rewards(blocks).join(links, "pool"))
     backing = pools.where("kind = 'hub'").groupBy("linking_token").agg(*exprs("sum(reward) AS hub_reward"))
     timed = blocks.withColumn("horizon", horizon(blocks))
-    reserves = _spikes(timed, slices, "pool", "hub_balance + linking_balance", "reserve_spike")
-    prices = _spikes(timed.where("kind = 'hub'"), slices, "linking_token", "price", "price_spike")
+    reserves = _spikes(timed, "pool", "hub_balance + linking_balance", "reserve_spike")
+    prices = _spikes(timed.where("kind = 'hub'"), "linking_token", "price", "price_spike")
     return (
         pools.join(reserves, "pool", "left")
         .join(prices, "linking_token", "left")
@@ -88,11 +88,11 @@ def _one_row_per_signal(signals: DataFrame) -> DataFrame:
     return signals.unpivot("pool", list(SIGNALS), "signal", "level").where("level IS NOT NULL")
 
 
-def _spikes(blocks: DataFrame, slices: Slices, key: str, series: str, name: str) -> DataFrame:
+def _spikes(blocks: DataFrame, key: str, series: str, name: str) -> DataFrame:
     """How far the logarithm of a series peaks above its time-weighted mean, over the time it is positive."""
     levels = blocks.selectExpr(key, *TIME_ORDER, "horizon", f"ln({series}) AS level")
     return (
-        scan(levels, slices, [key], TIME_ORDER, backward=True, until=previous("block_timestamp"))
+        scan(levels, [key], TIME_ORDER, backward=True, like=blocks, until=previous("block_timestamp"))
         .selectExpr(key, "level", f"{seconds_between('block_timestamp', 'coalesce(until, horizon)')} AS seconds")
         .where("level IS NOT NULL AND seconds > 0")
         .groupBy(key)

@@ -9,6 +9,7 @@ times the fall of the index while it lasts, so only its own rows need to be visi
     share index   per share of a pool           from one of those and the pool's balance and supply
 
 Indexes are wide numbers, summed backward from the horizon, where all of them are zero.
+`blocks` is always a stored table of block states, as the valuation makes them.
 """
 
 from __future__ import annotations
@@ -23,93 +24,86 @@ from tallyhouse.functions.sql import double, exprs
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.functions.words import is_zero_address
 from tallyhouse.operators.ledger import LEDGER_ORDER, POSITION, TIME_ORDER, closing_rows, horizon
-from tallyhouse.operators.scan import Slices, Sum, WideSum, previous, scan
-from tallyhouse.operators.valuation import STATE_COLUMNS
+from tallyhouse.operators.scan import Fold, Sum, WideSum, previous, scan
 
-# The finest binary place of wide numbers. Values reach from 10^-9 to 10^58, and indexes are their inverse.
-VALUE_BIT = -52
+# The finest binary place of an index: far below one second's reward per unit of the greatest value.
 INDEX_BIT = -224
 
-_MARKET_ORDER = (*TIME_ORDER, "pool")
+_BY_BLOCK = ("block_timestamp",)
 
 
-def block_states(valued: DataFrame) -> DataFrame:
-    """Each pool's state after every block in which it has rows, and what the block did to the total value.
+def per_unit(reward: str, units: str) -> str:
+    """A reward spread over some units. Without units, nobody gets it."""
+    return f"IF({units} = 0, 0D, {reward} / CAST({units} AS DOUBLE))"
 
-    No time passes within a block, so this much smaller table is all that the accrual needs.
-    """
-    value, earlier_value = (wide.split(column, VALUE_BIT) for column in ("secondary_value", "earlier_secondary_value"))
-    return (
-        valued.selectExpr("*", "log_index * 3 + leg AS place", f"{value} AS after", f"{earlier_value} AS before")
-        .selectExpr("*", f"{wide.minus('after', 'before')} AS secondary_change")
-        .groupBy("pool", "kind", "linking_token", "block_timestamp")
-        .agg(
-            *exprs(
-                "max(log_index) AS log_index",
-                *(f"max_by({column}, place) AS {column}" for column in STATE_COLUMNS),
-                "sum(hub_change) AS hub_change",
-                f"{wide.total('secondary_change')} AS secondary_change",
-            )
-        )
+
+def index_of(unit_yield: str, inclusive: bool = True) -> WideSum:
+    """The fold that turns what a unit earns per row into an index, in a backward scan."""
+    return WideSum(wide.split(unit_yield, INDEX_BIT), inclusive)
+
+
+def settle(changes: DataFrame, holder: Sequence[str], order: Sequence[str], like: DataFrame) -> DataFrame:
+    """Given each change's delta and unit_index, add the holder's balance, and what it earned `since` the last one."""
+    held = scan(
+        changes,
+        holder,
+        order,
+        like=like,
+        balance=Sum("delta"),
+        since=previous("block_timestamp"),
+        earlier_index=previous("unit_index"),
     )
+    earned = f"CAST(balance - delta AS DOUBLE) * {wide.difference('earlier_index', 'unit_index')}"
+    # Adding zero turns the -0.0 of an idle negative balance into 0.0.
+    return held.selectExpr("*", f"coalesce({earned}, 0D) + 0D AS earned")
 
 
-def value_timeline(blocks: DataFrame, slices: Slices) -> DataFrame:
+def value_timeline(blocks: DataFrame) -> DataFrame:
     """One row per block, with the total_value of all pools after it and the interval that it ends.
 
-    That interval lasted `granted` seconds, during which the total value was earlier_value.
+    That interval lasted `granted` seconds, during which the total value was earlier_value and
+    each hub unit of it earned coin_yield.
     """
     changes = blocks.groupBy("block_timestamp").agg(
-        *exprs(
-            "0L AS log_index",
-            "sum(hub_change) AS hub_change",
-            f"{wide.total('secondary_change')} AS secondary_change",
-        )
+        *exprs("sum(hub_change) AS hub_change", f"{wide.total('secondary_change')} AS secondary_change")
     )
     totals = scan(
         changes,
-        slices,
         [],
-        TIME_ORDER,
+        _BY_BLOCK,
         hub_total=Sum("hub_change"),
         secondary_total=WideSum("secondary_change"),
         started=previous("block_timestamp"),
     )
     earlier_secondary = wide.difference("secondary_total", "secondary_change")
     return totals.selectExpr(
-        *TIME_ORDER,
+        "block_timestamp",
         f"CAST(hub_total AS DOUBLE) + {wide.to_double('secondary_total')} AS total_value",
         f"CAST(hub_total - hub_change AS DOUBLE) + {earlier_secondary} AS earlier_value",
         f"coalesce({seconds_between('started', 'block_timestamp')}, 0) AS granted",
-    )
+    ).selectExpr("*", f"{per_unit('granted', 'earlier_value')} AS coin_yield")
 
 
-def reward_rate(timeline: DataFrame, slices: Slices) -> DataFrame:
+def reward_rate(blocks: DataFrame) -> DataFrame:
     """The timeline with reward_per_coin: what one coin of liquidity has earned since the start."""
-    earned = Sum(f"{per_unit('granted', 'earlier_value')} * {double(COIN)}")
-    return scan(timeline, slices, [], TIME_ORDER, reward_per_coin=earned).selectExpr(
-        "block_timestamp", "total_value", "granted", "reward_per_coin"
-    )
+    rates = scan(value_timeline(blocks), [], _BY_BLOCK, reward_per_coin=Sum(f"coin_yield * {double(COIN)}"))
+    return rates.selectExpr("block_timestamp", "total_value", "granted", "reward_per_coin")
 
 
-def with_coin_index(blocks: DataFrame, slices: Slices) -> DataFrame:
+def with_coin_index(blocks: DataFrame) -> DataFrame:
     """Add to block states the coin_index, and token_yield: what a linking token unit earns until its next row."""
-    timeline = value_timeline(blocks, slices)
-    intervals = timeline.selectExpr(*TIME_ORDER, f"{per_unit('granted', 'earlier_value')} AS coin_yield")
-    later_intervals = WideSum(wide.split("coin_yield", INDEX_BIT), inclusive=False)
-    index = scan(intervals, slices, [], TIME_ORDER, backward=True, coin_index=later_intervals)
-    indexed = blocks.selectExpr(
-        "pool", "kind", "linking_token", *TIME_ORDER, *STATE_COLUMNS, "IF(kind = 'v1', pool, linking_token) AS market"
-    ).join(index.selectExpr("block_timestamp", "coin_index"), "block_timestamp")
-    return scan(indexed, slices, ["market"], _MARKET_ORDER, backward=True, next_index=previous("coin_index")).selectExpr(
-        *indexed.columns, f"CAST(price AS DOUBLE) * {wide.difference('coin_index', 'next_index')} AS token_yield"
+    yields = value_timeline(blocks).selectExpr("block_timestamp", "coin_yield")
+    index = scan(yields, [], _BY_BLOCK, backward=True, coin_index=index_of("coin_yield", inclusive=False))
+    indexed = blocks.drop("hub_change", "secondary_change").join(index.drop("coin_yield"), "block_timestamp")
+    return _back_per_market(indexed, blocks, next_index=previous("coin_index")).selectExpr(
+        "* EXCEPT (next_index)", f"CAST(price AS DOUBLE) * {wide.difference('coin_index', 'next_index')} AS token_yield"
     )
 
 
-def linking_token_rewards(blocks: DataFrame, slices: Slices) -> DataFrame:
+def linking_token_rewards(blocks: DataFrame) -> DataFrame:
     """What flows through each linking token to secondary pools, in all and per whole token held there."""
     return (
-        with_coin_index(blocks, slices)
+        with_coin_index(blocks)
         .where("kind != 'v1'")
         .groupBy("linking_token", "pool", "kind")
         .agg(
@@ -130,57 +124,49 @@ def linking_token_rewards(blocks: DataFrame, slices: Slices) -> DataFrame:
     )
 
 
-def pool_earnings(blocks: DataFrame, slices: Slices) -> DataFrame:
+def pool_earnings(blocks: DataFrame) -> DataFrame:
     """For each block state, `earned`: the pool's reward from there to its next block, or to the horizon."""
-    indexed = with_coin_index(blocks, slices)
-    holdings = scan(
-        indexed, slices, ["market"], _MARKET_ORDER, backward=True, token_index=index_of("token_yield")
-    ).selectExpr(
-        "pool",
-        "kind",
-        *TIME_ORDER,
-        "share_supply",
+    kept = ("market", "pool", "kind", "block_timestamp", "share_supply")
+    holdings = _back_per_market(with_coin_index(blocks), blocks, token_index=index_of("token_yield")).selectExpr(
+        *kept,
         "IF(kind = 'secondary', linking_balance, hub_balance) AS held",
         "IF(kind = 'secondary', token_index, coin_index) AS unit_index",
     )
-    return scan(holdings, slices, ["pool"], TIME_ORDER, backward=True, next_index=previous("unit_index")).selectExpr(
-        "pool",
-        "kind",
-        *TIME_ORDER,
-        "share_supply",
-        f"CAST(held AS DOUBLE) * {wide.difference('unit_index', 'next_index')} AS earned",
+    return _back_per_pool(holdings, blocks, next_index=previous("unit_index")).selectExpr(
+        *kept, f"CAST(held AS DOUBLE) * {wide.difference('unit_index', 'next_index')} AS earned"
     )
 
 
-def pool_rewards(blocks: DataFrame, slices: Slices) -> DataFrame:
+def pool_rewards(blocks: DataFrame) -> DataFrame:
     """Each pool's kind and whole reward."""
-    return pool_earnings(blocks, slices).groupBy("pool", "kind").agg(*exprs("sum(earned) AS reward"))
+    return pool_earnings(blocks).groupBy("market", "pool", "kind").agg(*exprs("sum(earned) AS reward")).drop("market")
 
 
-def settle_positions(moves: DataFrame, blocks: DataFrame, slices: Slices) -> DataFrame:
+def settle_positions(moves: DataFrame, blocks: DataFrame) -> DataFrame:
     """Settle each position at each of its share movements, and in a closing row at the horizon.
 
     `moves` are ledger rows with an address. Each needs a state of its pool and block in `blocks`.
     """
-    earnings = pool_earnings(blocks, slices)
-    yields = earnings.selectExpr("pool", *TIME_ORDER, f"{per_unit('earned', 'share_supply')} AS share_yield")
-    shares = scan(yields, slices, ["pool"], TIME_ORDER, backward=True, unit_index=index_of("share_yield"))
-    closing = closing_rows(moves, horizon(blocks))
+    yields = pool_earnings(blocks).selectExpr(
+        "market", "pool", "block_timestamp", f"{per_unit('earned', 'share_supply')} AS share_yield"
+    )
+    shares = _back_per_pool(yields, blocks, unit_index=index_of("share_yield"))
     columns = (*LEDGER_ORDER, *POSITION)
-    rows = (
-        moves.selectExpr(*columns, "share_delta AS delta")
-        .join(shares.selectExpr("pool", "block_timestamp", "unit_index"), ["pool", "block_timestamp"])
-        .unionByName(closing.selectExpr(*columns, f"{NOTHING} AS delta", f"{wide.ZERO} AS unit_index"))
+    changes = (
+        moves.selectExpr(*columns, "share_delta")
+        .join(shares, ["pool", "block_timestamp"])
+        .selectExpr(*columns, "share_delta AS delta", "unit_index")
+        .union(closing_rows(moves, horizon(blocks)).selectExpr(*columns, NOTHING, wide.ZERO))
     )
-    return settle(rows, slices, POSITION, LEDGER_ORDER)
+    return settle(changes, POSITION, LEDGER_ORDER, like=moves)
 
 
-def position_credits(moves: DataFrame, blocks: DataFrame, slices: Slices) -> DataFrame:
+def position_credits(moves: DataFrame, blocks: DataFrame) -> DataFrame:
     """For each share movement and closing row: the share_balance, and what the position earned since its last row.
 
     The zero address, whose balance is minus the supply, earns nothing.
     """
-    return settle_positions(moves, blocks, slices).selectExpr(
+    return settle_positions(moves, blocks).selectExpr(
         *LEDGER_ORDER, *POSITION, "balance AS share_balance", f"IF({is_zero_address('address')}, 0D, earned) AS earned"
     )
 
@@ -192,27 +178,10 @@ def position_rewards(credits: DataFrame) -> DataFrame:
     )
 
 
-def index_of(unit_yield: str) -> WideSum:
-    """The fold that turns what a unit earns per row into an index, in a backward scan."""
-    return WideSum(wide.split(unit_yield, INDEX_BIT))
+def _back_per_market(rows: DataFrame, blocks: DataFrame, **folds: Fold) -> DataFrame:
+    return scan(rows, ["market"], [*TIME_ORDER, "pool"], backward=True, like=blocks, **folds)
 
 
-def settle(changes: DataFrame, slices: Slices, holder: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Given each change's delta and unit_index, add the holder's balance, and what it earned `since` the last one."""
-    held = scan(
-        changes,
-        slices,
-        holder,
-        order,
-        balance=Sum("delta"),
-        since=previous("block_timestamp"),
-        earlier_index=previous("unit_index"),
-    )
-    earned = f"CAST(balance - delta AS DOUBLE) * {wide.difference('earlier_index', 'unit_index')}"
-    # Adding zero turns the -0.0 of an idle negative balance into 0.0.
-    return held.selectExpr("*", f"coalesce({earned}, 0D) + 0D AS earned")
-
-
-def per_unit(reward: str, units: str) -> str:
-    """A reward spread over some units. Without units, nobody gets it."""
-    return f"IF({units} = 0, 0D, {reward} / CAST({units} AS DOUBLE))"
+def _back_per_pool(rows: DataFrame, blocks: DataFrame, **folds: Fold) -> DataFrame:
+    """A pool lies in one market, and naming that too lets Spark keep the rows where they are."""
+    return scan(rows, ["market", "pool"], _BY_BLOCK, backward=True, like=blocks, **folds)

@@ -10,7 +10,7 @@ from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import seconds_between, utc_month
 from tallyhouse.functions.words import is_zero_address
 from tallyhouse.operators.ledger import TIME_ORDER
-from tallyhouse.operators.scan import Slices, Sum, previous, scan
+from tallyhouse.operators.scan import Sum, previous, scan
 from tallyhouse.operators.transfers import PARTIES, double_entry, fitting_transfers, net_flows, sound_transfers
 from tallyhouse.operators.users import outside
 from tallyhouse.sources.scratch import materialize
@@ -74,12 +74,10 @@ def running_totals(transfers: DataFrame) -> DataFrame:
     token_volume and previous_value are per token; chain_transfers and gap_seconds run over all tokens.
     """
     moves = materialize(fitting_transfers(transfers, "token_address"))
-    slices = Slices.of([moves], TIME_ORDER)
     # A block's volume enters the scan as a row ahead of its transfers, which all see the same total.
     volumes = moves.groupBy("token_address", "block_timestamp").agg(*exprs("-1L AS log_index", "sum(amount) AS volume"))
     per_token = scan(
         moves.unionByName(volumes, allowMissingColumns=True),
-        slices,
         ["token_address"],
         TIME_ORDER,
         token_volume=Sum("volume"),
@@ -87,7 +85,7 @@ def running_totals(transfers: DataFrame) -> DataFrame:
     ).where("amount IS NOT NULL")
     blocks = moves.groupBy("block_timestamp").agg(*exprs("min(log_index) AS log_index", "count(*) AS transfers"))
     chain = scan(
-        blocks, slices, [], TIME_ORDER, chain_transfers=Sum("transfers"), last_block=previous("block_timestamp")
+        blocks, [], TIME_ORDER, chain_transfers=Sum("transfers"), last_block=previous("block_timestamp")
     ).withColumnRenamed("log_index", "first_log")
     gap = f"coalesce({seconds_between('last_block', 'block_timestamp')}, 0)"
     return per_token.join(chain, "block_timestamp").selectExpr(

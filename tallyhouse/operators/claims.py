@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions import amounts
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.words import WORD, word_to_text
-from tallyhouse.operators.scan import Slices, Sum, scan
+from tallyhouse.operators.scan import Sum, scan
 from tallyhouse.sources.scratch import materialize
 
 # One task builds this many levels of the tree at a time, from 2^levels nodes.
@@ -19,7 +19,7 @@ LEAF = "sha2(concat_ws(':', claim_index, address, earnings_hex), 256)"
 def numbered_claims(published: DataFrame) -> DataFrame:
     """The published payouts that are worth something, with a claim_index from 0 in address order."""
     claims = materialize(published.where("earnings_hex != '0x0'"))
-    counted = scan(claims, Slices.of([claims], ["address"]), [], ["address"], place=Sum("1L"))
+    counted = scan(claims, [], ["address"], place=Sum("1L"))
     return counted.selectExpr("address", "place - 1 AS claim_index", "earnings", "earnings_hex", "reasons")
 
 

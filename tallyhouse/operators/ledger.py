@@ -17,7 +17,7 @@ from tallyhouse.functions.sql import exprs, one_of
 from tallyhouse.functions.times import before
 from tallyhouse.functions.words import is_zero_address
 from tallyhouse.operators.decode import LOG_PLACE
-from tallyhouse.operators.scan import Slices, Sum, previous, scan
+from tallyhouse.operators.scan import Sum, previous, scan
 from tallyhouse.operators.transfers import IS_SOUND, double_entry
 
 TIME_ORDER = ("block_timestamp", "log_index")
@@ -108,10 +108,10 @@ def exact_syncs(syncs: DataFrame, overflowing: DataFrame) -> DataFrame:
     )
 
 
-def sync_deltas(snapshots: DataFrame, slices: Slices) -> DataFrame:
+def sync_deltas(snapshots: DataFrame) -> DataFrame:
     """Each exact snapshot minus the pool's previous one; the first is compared with zero."""
     earlier = previous("struct(reserve0, reserve1, hub_reserve)")
-    return scan(snapshots, slices, ["pool"], TIME_ORDER, earlier=earlier).selectExpr(
+    return scan(snapshots, ["pool"], TIME_ORDER, like=snapshots, earlier=earlier).selectExpr(
         *LOG_PLACE,
         "pool",
         "token0",
@@ -132,9 +132,9 @@ def coin_flows(trades: DataFrame) -> DataFrame:
     )
 
 
-def with_coin_reserve(flows: DataFrame, slices: Slices) -> DataFrame:
+def with_coin_reserve(flows: DataFrame) -> DataFrame:
     """Add hub_reserve: the pool's coin reserve after each flow."""
-    return scan(flows, slices, ["pool"], TIME_ORDER, hub_reserve=Sum("hub_delta"))
+    return scan(flows, ["pool"], TIME_ORDER, hub_reserve=Sum("hub_delta"))
 
 
 def pool_ledger(flows: DataFrame, deltas: DataFrame, legs: DataFrame, cutoff: datetime) -> DataFrame:

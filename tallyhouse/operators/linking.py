@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import exprs, quote
 from tallyhouse.functions.times import END_OF_TIME
 from tallyhouse.operators.ledger import TIME_ORDER
-from tallyhouse.operators.scan import Slices, Sum, scan
+from tallyhouse.operators.scan import Sum, scan
+
+LINK_COLUMNS = ("kind", "linking_token", "market")
 
 
 def pool_kind(hub_token: str) -> str:
@@ -25,7 +27,7 @@ def opposite_hub(hub_token: str, side0: str = "token0", side1: str = "token1") -
     return f"IF(token0 = {quote(hub_token)}, {side1}, {side0})"
 
 
-def secondary_links(ledger: DataFrame, slices: Slices, hub_token: str) -> DataFrame:
+def secondary_links(ledger: DataFrame, hub_token: str) -> DataFrame:
     """The linking token of each secondary pool, with the votes that chose it.
 
     A token's *depth* is the hub reserve in its hub pools. Each ledger row of a secondary pool,
@@ -45,7 +47,7 @@ def secondary_links(ledger: DataFrame, slices: Slices, hub_token: str) -> DataFr
     )
     rows = lookups.unionByName(depth_changes, allowMissingColumns=True)
     return (
-        scan(rows, slices, ["token"], [*TIME_ORDER, "pool", "side"], depth=Sum("hub_delta"))
+        scan(rows, ["token"], [*TIME_ORDER, "pool", "side"], depth=Sum("hub_delta"))
         .where("pool IS NOT NULL")
         .groupBy(*pair, *TIME_ORDER, "votes")
         .agg(*exprs("coalesce(sum(IF(side = 0, depth, -depth)), 0) >= 0 AS for_token0"))
@@ -72,14 +74,21 @@ def linking_tokens(ledger: DataFrame, links: DataFrame, hub_token: str) -> DataF
 
 
 def with_links(ledger: DataFrame, links: DataFrame, hub_token: str) -> DataFrame:
-    """Add each ledger row's kind and linking_token, and token_delta: the change in that token's reserve."""
+    """Add each ledger row's kind and linking_token, and token_delta: the change in that token's reserve.
+
+    A `market` is the set of pools that share a price: those of one linking token, or a single v1 pool.
+    """
     on_side0 = f"linking_token = token0 AND token0 != {quote(hub_token)}"
     return (
         ledger.join(links.selectExpr("pool", "linking_token AS voted_token"), "pool", "left")
         .selectExpr(
-            *ledger.columns,
+            "* EXCEPT (voted_token)",
             f"{pool_kind(hub_token)} AS kind",
             f"coalesce(voted_token, {opposite_hub(hub_token)}) AS linking_token",
         )
-        .selectExpr("*", f"IF({on_side0}, reserve0_delta, reserve1_delta) AS token_delta")
+        .selectExpr(
+            "*",
+            "IF(kind = 'v1', pool, linking_token) AS market",
+            f"IF({on_side0}, reserve0_delta, reserve1_delta) AS token_delta",
+        )
     )

@@ -1,85 +1,40 @@
 """Running sums and carried values over groups of any size.
 
 A window function sends each group through one task, and one pool or token can hold a third of a
-ledger. `scan` therefore cuts the order into *slices* of similar size and works on two levels:
+ledger. `scan` is a plain window as long as no group is hot. Otherwise it cuts the hot groups into
+*slices* along their order and works on two levels:
 
-1. each slice of a group is reduced to one row;
+1. each slice is reduced to one row;
 2. a window over those few rows gives every slice the state in which it opens;
 3. the opening rows are added to the data, and a window per group and slice finishes the job.
 
-The data is shuffled once, as for a plain window, and no task sees more than one slice of a group.
+The data is still shuffled only once, and no task has to take more than one slice of a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import wide
-from tallyhouse.functions.sql import exprs, quote
-from tallyhouse.sources.scratch import materialize, stored_bytes
-
-SLICE_BYTES_SETTING = "spark.tallyhouse.sliceBytes"
-DEFAULT_SLICE_BYTES = 16 * 2**20
-MIN_SLICES = 16
-MAX_SLICES = 2**15
-SAMPLES_PER_SLICE = 16
-
-
-@dataclass(frozen=True)
-class Slices:
-    """Cut points in the order given by `columns`. Without cuts, everything is one slice.
-
-    Cuts only spread the work: results are the same wherever they fall.
-    """
-
-    columns: tuple[str, ...] = ()
-    cut_type: str = ""
-    cuts: tuple[str, ...] = ()
-
-    @classmethod
-    def of(cls, tables: Sequence[DataFrame], columns: Sequence[str]) -> Slices:
-        """Slices that hold about equally many rows of the given stored tables.
-
-        They also bound every frame that has a few rows for each row of those tables. Tables
-        smaller than `spark.tallyhouse.sliceBytes` are one task's work and are not cut.
-        """
-        slice_bytes = int(tables[0].sparkSession.conf.get(SLICE_BYTES_SETTING, str(DEFAULT_SLICE_BYTES)))
-        size = sum(map(stored_bytes, tables))
-        if size <= slice_bytes:
-            return cls()
-        wanted = min(max(size // slice_bytes, MIN_SLICES), MAX_SLICES)
-        places = reduce(DataFrame.union, (table.selectExpr(*columns) for table in tables))
-        fraction = min(1.0, wanted * SAMPLES_PER_SLICE / max(places.count(), 1))
-        sample = (
-            places.sample(fraction, seed=0)
-            .agg(*exprs("transform(sort_array(collect_set(struct(*))), place -> to_json(place))"))
-            .first()[0]
-        )
-        step = max(len(sample) // wanted, 1)
-        return cls(tuple(columns), places.schema.simpleString(), tuple(sample[step::step]))
-
-    def number(self) -> str:
-        """The number of a row's slice, by binary search in the cuts."""
-        cuts = f"from_json({quote('[' + ','.join(self.cuts) + ']')}, 'array<{self.cut_type}>')"
-        strides = ", ".join(str(2**bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        reached = f"get({cuts}, passed + stride - 1) <= struct({', '.join(self.columns)})"
-        return f"aggregate(array({strides}), 0, (passed, stride) -> IF({reached}, passed + stride, passed))"
+from tallyhouse.functions.sql import exprs
+from tallyhouse.operators.skew import is_small, slice_number
+from tallyhouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
-class Fold:
+class Fold(ABC):
     """A value built up along the rows of a group, with or without the current row. Nulls are skipped."""
 
     value: str
     inclusive: bool = True
 
+    @abstractmethod
     def over(self, column: str, window: str) -> str:
         """The fold of `column` within a window frame."""
-        raise NotImplementedError
 
     def of_slice(self, column: str, place: str, backward: bool) -> str:
         """The fold of `column` as an aggregate over unordered rows, whose order is in `place`."""
@@ -117,46 +72,65 @@ def previous(value: str) -> Last:
 
 def scan(
     rows: DataFrame,
-    slices: Slices,
     by: Sequence[str],
     order: Sequence[str],
+    *,
     backward: bool = False,
+    like: DataFrame | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold, built up in `order` within each group of `by`.
 
-    `order` must not have ties within a group and must agree with the order of `slices`.
-    An empty `by` makes all rows one group. A backward scan runs from the last row to the first.
+    Args:
+        by: the grouping columns; none for one group of all rows.
+        order: columns without ties within a group.
+        backward: run from the last row to the first.
+        like: a frame that is cheap to read and has about the same `by` and `order` values. Hot
+            groups are looked for there. Without it, large `rows` are first stored to be examined.
     """
-    terms = [f"{fold.value} AS {name}" for name, fold in folds.items()]
-    kept = rows.columns
-
-    def finish(frame: DataFrame, groups: Sequence[str], keys: Sequence[str], *also: str) -> DataFrame:
-        results = (f"{fold.over(name, _window(groups, keys, fold.inclusive))} AS {name}" for name, fold in folds.items())
-        return frame.selectExpr(*kept, *also, *results)
+    terms = rows.selectExpr("*", *(f"{fold.value} AS {name}" for name, fold in folds.items()))
+    number = None
+    if like is None and not is_small(rows):
+        terms = materialize(terms)
+        number = slice_number(terms, by, order)
+    elif like is not None and not is_small(like):
+        number = slice_number(like, by, order)
+        terms = materialize(terms) if number else terms
+
+    keys = [f"{column} {_direction(backward)}" for column in order]
+    if number is None:
+        return terms.selectExpr(*rows.columns, *_folded(folds, by, keys))
+    sliced = terms.selectExpr("*", f"{number} AS _slice")
+    return (
+        sliced.unionByName(_openings(sliced, by, order, backward, folds), allowMissingColumns=True)
+        .selectExpr(*rows.columns, "_opening", *_folded(folds, [*by, "_slice"], ["_opening NULLS LAST", *keys]))
+        .where("_opening IS NULL")
+        .drop("_opening")
+    )
 
-    direction = "DESC" if backward else "ASC"
-    keys = [f"{column} {direction}" for column in order]
-    if not slices.cuts:
-        return finish(rows.selectExpr("*", *terms), by, keys)
 
-    sliced = materialize(rows.selectExpr("*", *terms, f"{slices.number()} AS _slice"))
+def _openings(
+    sliced: DataFrame, by: Sequence[str], order: Sequence[str], backward: bool, folds: Mapping[str, Fold]
+) -> DataFrame:
+    """For each slice of a hot group, one row that stands for all the slices before it."""
     place = f"struct({', '.join(order)})"
-    earlier_slices = _window(by, [f"_slice {direction}"], inclusive=False)
-    openings = (
-        sliced.groupBy(*by, "_slice")
+    earlier = _window(by, [f"_slice {_direction(backward)}"], inclusive=False)
+    return (
+        sliced.where("_slice IS NOT NULL")
+        .groupBy(*by, "_slice")
         .agg(*exprs(*(f"{fold.of_slice(name, place, backward)} AS {name}" for name, fold in folds.items())))
         .selectExpr(
-            *by,
-            "_slice",
-            f"count(*) {earlier_slices} > 0 AS _opening",
-            *(f"{fold.over(name, earlier_slices)} AS {name}" for name, fold in folds.items()),
+            *by, "_slice", "true AS _opening", *(f"{fold.over(name, earlier)} AS {name}" for name, fold in folds.items())
         )
-        .where("_opening")
     )
-    opened = sliced.unionByName(openings, allowMissingColumns=True)
-    scanned = finish(opened, [*by, "_slice"], ["_opening NULLS LAST", *keys], "_opening")
-    return scanned.where("_opening IS NULL").drop("_opening")
+
+
+def _folded(folds: Mapping[str, Fold], groups: Sequence[str], keys: Sequence[str]) -> list[str]:
+    return [f"{fold.over(name, _window(groups, keys, fold.inclusive))} AS {name}" for name, fold in folds.items()]
+
+
+def _direction(backward: bool) -> str:
+    return "DESC" if backward else "ASC"
 
 
 def _window(groups: Sequence[str], keys: Sequence[str], inclusive: bool) -> str:

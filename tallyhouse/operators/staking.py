@@ -15,7 +15,7 @@ from tallyhouse.functions.words import word_to_address, word_to_amount
 from tallyhouse.operators.accrual import index_of, per_unit, settle
 from tallyhouse.operators.decode import LOG_PLACE, decode_events
 from tallyhouse.operators.ledger import TIME_ORDER
-from tallyhouse.operators.scan import Slices, Sum, scan
+from tallyhouse.operators.scan import Sum, scan
 from tallyhouse.sources.settings import Deployment, EventLayout
 
 STAKE = ("staking_contract", "staker")
@@ -66,10 +66,10 @@ def staking_contracts(stakes: DataFrame, column: str = "address") -> DataFrame:
     return stakes.selectExpr(f"staking_contract AS {column}").distinct()
 
 
-def stake_balances(stakes: DataFrame, slices: Slices) -> DataFrame:
+def stake_balances(stakes: DataFrame) -> DataFrame:
     """After each stake event: the staker's balance, the contract's total, and the first's share of the second."""
-    totals = scan(stakes, slices, ["staking_contract"], TIME_ORDER, total_stake=Sum("stake_delta"))
-    return scan(totals, slices, STAKE, TIME_ORDER, staker_balance=Sum("stake_delta")).selectExpr(
+    totals = scan(stakes, ["staking_contract"], TIME_ORDER, like=stakes, total_stake=Sum("stake_delta"))
+    return scan(totals, STAKE, TIME_ORDER, like=stakes, staker_balance=Sum("stake_delta")).selectExpr(
         "block_number",
         "log_index",
         *STAKE,
@@ -90,32 +90,32 @@ def sum_credits(received: DataFrame) -> DataFrame:
     return received.groupBy("staking_contract", *TIME_ORDER).agg(*exprs("sum(earned) AS earned"))
 
 
-def with_total_stake(received: DataFrame, stakes: DataFrame, slices: Slices) -> DataFrame:
+def with_total_stake(received: DataFrame, stakes: DataFrame) -> DataFrame:
     """Contract credits and stake events in one table, each with the contract's total_stake at that point."""
     rows = stakes.selectExpr(*STAKE, *TIME_ORDER, "stake_delta", "0D AS earned").unionByName(
         received.selectExpr("*", "CAST(NULL AS STRING) AS staker", f"{NOTHING} AS stake_delta")
     )
-    return scan(rows, slices, ["staking_contract"], _SPLIT_ORDER, total_stake=Sum("stake_delta"))
+    return scan(rows, ["staking_contract"], _SPLIT_ORDER, total_stake=Sum("stake_delta"))
 
 
-def staker_rewards(received: DataFrame, stakes: DataFrame, slices: Slices) -> DataFrame:
+def staker_rewards(received: DataFrame, stakes: DataFrame) -> DataFrame:
     """Each staker's reward and final_stake at each contract.
 
     Every contract credit is split by the stakes just before it, and lost if they add up to zero.
     An index per unit of stake does this without pairing credits with stakers.
     """
     columns = (*STAKE, *TIME_ORDER)
-    yields = with_total_stake(received, stakes, slices).selectExpr(
+    yields = with_total_stake(received, stakes).selectExpr(
         *columns, "stake_delta AS delta", f"{per_unit('earned', 'total_stake')} AS stake_yield"
     )
     changes = (
-        scan(yields, slices, ["staking_contract"], _SPLIT_ORDER, backward=True, unit_index=index_of("stake_yield"))
+        scan(yields, ["staking_contract"], _SPLIT_ORDER, backward=True, unit_index=index_of("stake_yield"))
         .where("staker IS NOT NULL")
         .selectExpr(*columns, "delta", "unit_index")
     )
     closing = stakes.selectExpr(*STAKE).distinct().selectExpr("*", END_OF_TIME, "0L", NOTHING, wide.ZERO)
     return (
-        settle(changes.union(closing), slices, STAKE, TIME_ORDER)
+        settle(changes.union(closing), STAKE, TIME_ORDER, like=stakes)
         .groupBy(*STAKE)
         .agg(*exprs("sum(earned) AS reward", "sum(delta) AS final_stake"))
     )

@@ -8,18 +8,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions import wide
 from tallyhouse.functions.amounts import COIN, NOTHING, ratio
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.words import is_zero_address
-from tallyhouse.operators.ledger import DELTAS, LEDGER_COLUMNS, LEDGER_ORDER, TIME_ORDER
-from tallyhouse.operators.linking import opposite_hub, pool_kind
-from tallyhouse.operators.scan import Slices, Sum, scan
+from tallyhouse.operators.ledger import DELTAS, LEDGER_COLUMNS, LEDGER_ORDER
+from tallyhouse.operators.linking import LINK_COLUMNS, opposite_hub, pool_kind
+from tallyhouse.operators.scan import Sum, scan
 
-STATE_COLUMNS = ("share_supply", "hub_balance", "linking_balance", "secondary_tokens", "price", "secondary_value")
+STATE_COLUMNS = ("share_supply", "hub_balance", "linking_balance", "secondary_tokens", "price")
+
+# The finest binary place of a value as a wide number, which then holds 10^-9 to 10^58 exactly.
+VALUE_BIT = -52
 
 # What a linked ledger row adds to the holdings of its pool, and to the hub pools of its linking token.
 _POOL_TERMS = {"supply": "supply_delta", "coins": "hub_delta", "tokens": "IF(kind = 'secondary', token_delta, 0)"}
 _QUOTE_TERMS = {"hub_reserve": "IF(kind = 'hub', hub_delta, 0)", "token_reserve": "IF(kind = 'hub', token_delta, 0)"}
+_POOL_BLOCK = ("pool", *LINK_COLUMNS, "block_timestamp")
 
 
 def price(floor_coins: int, hub_reserve: str = "hub_reserve", token_reserve: str = "token_reserve") -> str:
@@ -36,29 +41,99 @@ def worth(tokens: str, unit_price: str = "price") -> str:
 POOL_VALUE = f"CAST(hub_balance AS DOUBLE) + {worth('linking_balance')}"
 
 
-def token_prices(deltas: DataFrame, slices: Slices, hub_token: str, floor_coins: int) -> DataFrame:
+def token_prices(deltas: DataFrame, hub_token: str, floor_coins: int) -> DataFrame:
     """Each token's reserves over all its hub pools, and its price, after every block that touches them."""
     blocks = (
         deltas.where(f"{pool_kind(hub_token)} = 'hub'")
         .groupBy(*exprs(f"{opposite_hub(hub_token)} AS token", "block_timestamp"))
         .agg(
             *exprs(
-                "max(log_index) AS log_index",
-                "sum(hub_delta) AS hub_delta",
-                f"sum({opposite_hub(hub_token, 'reserve0_delta', 'reserve1_delta')}) AS token_delta",
+                "sum(hub_delta) AS coins",
+                f"sum({opposite_hub(hub_token, 'reserve0_delta', 'reserve1_delta')}) AS tokens",
             )
         )
     )
-    reserves = scan(
-        blocks, slices, ["token"], TIME_ORDER, hub_reserve=Sum("hub_delta"), token_reserve=Sum("token_delta")
+    reserves = scan(blocks, ["token"], ["block_timestamp"], hub_reserve=Sum("coins"), token_reserve=Sum("tokens"))
+    return reserves.selectExpr("* EXCEPT (coins, tokens)", f"{price(floor_coins)} AS price")
+
+
+def valued_ledger(linked: DataFrame, closing: DataFrame, floor_coins: int) -> DataFrame:
+    """Each ledger row and closing row with the state after it, and secondary_value: its secondary tokens' worth.
+
+    hub_change and earlier_secondary_value tell what the row changed, so that later steps need no
+    lookback. The closing rows all share one moment and get their pool's final state by a join.
+    """
+    columns = (*LEDGER_COLUMNS, *LINK_COLUMNS, *STATE_COLUMNS, "secondary_value", "hub_change")
+    ends = closing.join(final_states(linked, floor_coins), "pool").selectExpr(
+        "*", *(f"{NOTHING} AS {column}" for column in (*DELTAS, "hub_change"))
+    )
+    return (
+        _with_prices(_with_balances(linked, like=linked), floor_coins)
+        .selectExpr(*columns, "earlier_secondary_value")
+        .union(ends.selectExpr(*columns, "secondary_value"))
+    )
+
+
+def final_states(linked: DataFrame, floor_coins: int) -> DataFrame:
+    """Each pool's state after the last ledger row. Totals need no order, so this is plain aggregation."""
+    pools = (
+        linked.groupBy("pool", "token0", "token1", *LINK_COLUMNS)
+        .agg(*exprs(*(f"sum({term}) AS {name}" for name, term in (_POOL_TERMS | _QUOTE_TERMS).items())))
+        .selectExpr("*", f"{_if_issued('coins')} AS hub_balance", f"{_if_issued('tokens')} AS linking_balance")
+    )
+    markets = pools.groupBy("market").agg(
+        *exprs(
+            "sum(linking_balance) AS secondary_tokens",
+            f"{price(floor_coins, 'sum(hub_reserve)', 'sum(token_reserve)')} AS price",
+        )
+    )
+    return pools.join(markets, "market").selectExpr(
+        f"* EXCEPT ({', '.join(_POOL_TERMS | _QUOTE_TERMS)})",
+        "supply AS share_supply",
+        f"{worth('secondary_tokens')} AS secondary_value",
+    )
+
+
+def block_balances(linked: DataFrame) -> DataFrame:
+    """The running balances of a linked ledger, with the rows of each pool and block netted into one first."""
+    netted = linked.groupBy(*_POOL_BLOCK).agg(
+        *exprs(
+            "max(log_index) AS log_index",
+            *(f"sum({delta}) AS {delta}" for delta in ("supply_delta", "hub_delta", "token_delta")),
+        )
+    )
+    return _with_balances(netted.selectExpr("*", "0 AS leg", "'' AS address", f"{NOTHING} AS share_delta"))
+
+
+def block_states(balances: DataFrame, floor_coins: int) -> DataFrame:
+    """The *block states* for block balances: each pool's state after every block in which it has rows.
+
+    hub_change and the wide number secondary_change are what the block did to the total value.
+    No time passes within a block, so this table is all that the accrual needs of the valuation.
+    """
+    return _with_secondary_change(_with_prices(balances, floor_coins)).selectExpr(
+        *_POOL_BLOCK, "log_index", *STATE_COLUMNS, "hub_change", "secondary_change"
     )
-    return reserves.selectExpr(
-        "token", "block_timestamp", "hub_reserve", "token_reserve", f"{price(floor_coins)} AS price"
+
+
+def block_states_of(valued: DataFrame) -> DataFrame:
+    """The same block states, taken from a valued ledger where there is one already."""
+    return (
+        _with_secondary_change(valued.where("event != 'End'"))
+        .groupBy(*_POOL_BLOCK)
+        .agg(
+            *exprs(
+                "max(log_index) AS log_index",
+                *(f"max_by({column}, 3 * log_index + leg) AS {column}" for column in STATE_COLUMNS),
+                "sum(hub_change) AS hub_change",
+                f"{wide.total('secondary_change')} AS secondary_change",
+            )
+        )
     )
 
 
-def with_balances(linked: DataFrame, slices: Slices) -> DataFrame:
-    """Add to each linked ledger row the running state of its pool and of its linking token.
+def _with_balances(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add to linked ledger rows the running state of their pool and of their linking token.
 
     Per pool: share_supply, hub_balance and linking_balance, and hub_change and linking_change,
     by which the row's log moves the two balances. Per linking token: secondary_tokens, the sum of
@@ -67,83 +142,43 @@ def with_balances(linked: DataFrame, slices: Slices) -> DataFrame:
     A transfer's whole effect on the supply is booked on its debit. The per-token state thus
     never shows half a transfer; only the debit's own share_supply is put back between the legs.
     """
-    own_leg = f"IF({is_zero_address('address')}, share_delta, 0)"
-    earlier_supply = "supply - supply_delta"
+
+    def change(holding: str) -> str:
+        earlier = _if_issued(f"{holding} - {_POOL_TERMS[holding]}", "supply - supply_delta")
+        return f"{_if_issued(holding)} - {earlier}"
+
+    between_legs = f"supply - supply_delta - IF({is_zero_address('address')}, share_delta, 0)"
     pools = (
-        scan(linked, slices, ["pool"], LEDGER_ORDER, **{name: Sum(term) for name, term in _POOL_TERMS.items()})
-        .selectExpr("*", f"IF(leg < 0, {earlier_supply} - {own_leg}, supply) AS share_supply")
+        scan(rows, ["pool"], LEDGER_ORDER, like=like, **{name: Sum(term) for name, term in _POOL_TERMS.items()})
+        .selectExpr("*", f"IF(leg < 0, {between_legs}, supply) AS share_supply")
         .selectExpr(
-            *linked.columns,
-            "share_supply",
+            f"* EXCEPT ({', '.join(_POOL_TERMS)})",
             f"{_if_issued('coins', 'share_supply')} AS hub_balance",
             f"{_if_issued('tokens', 'share_supply')} AS linking_balance",
-            f"{_if_issued('coins')} - {_if_issued('coins - hub_delta', earlier_supply)} AS hub_change",
-            f"{_if_issued('tokens')} - {_if_issued('tokens - ' + _POOL_TERMS['tokens'], earlier_supply)} AS linking_change",
-            # All v1 pools have the same empty linking token, but nothing to add up under it.
-            "IF(kind = 'v1', pool, linking_token) AS market",
+            f"{change('coins')} AS hub_change",
+            f"{change('tokens')} AS linking_change",
         )
     )
     quotes = {name: Sum(term) for name, term in _QUOTE_TERMS.items()}
-    return scan(pools, slices, ["market"], [*LEDGER_ORDER, "pool"], secondary_tokens=Sum("linking_change"), **quotes)
-
+    return scan(pools, ["market"], [*LEDGER_ORDER, "pool"], like=like, secondary_tokens=Sum("linking_change"), **quotes)
 
-def with_prices(balances: DataFrame, floor_coins: int) -> DataFrame:
-    """The valued ledger: rows with balances, plus the price and secondary_value of their linking token.
 
-    earlier_secondary_value is that value just before the row, so that later steps need no lookback.
-    """
+def _with_prices(balances: DataFrame, floor_coins: int) -> DataFrame:
     earlier_price = price(floor_coins, *(f"{name} - {term}" for name, term in _QUOTE_TERMS.items()))
     return balances.selectExpr("*", f"{price(floor_coins)} AS price").selectExpr(
-        *LEDGER_COLUMNS,
-        "kind",
-        "linking_token",
-        "share_supply",
-        "hub_balance",
-        "linking_balance",
-        "secondary_tokens",
-        "price",
+        "*",
         f"{worth('secondary_tokens')} AS secondary_value",
-        "hub_change",
         f"{worth('(secondary_tokens - linking_change)', earlier_price)} AS earlier_secondary_value",
     )
 
 
-def final_states(linked: DataFrame, floor_coins: int) -> DataFrame:
-    """Each pool's state after the last ledger row. Totals need no order, so this is plain aggregation."""
-    pools = (
-        linked.groupBy("pool", "token0", "token1", "kind", "linking_token")
-        .agg(*exprs(*(f"sum({term}) AS {name}" for name, term in (_POOL_TERMS | _QUOTE_TERMS).items())))
-        .selectExpr("*", f"{_if_issued('coins')} AS hub_balance", f"{_if_issued('tokens')} AS linking_balance")
-    )
-    tokens = pools.groupBy("linking_token").agg(
-        *exprs(
-            "sum(linking_balance) AS secondary_tokens",
-            f"{price(floor_coins, 'sum(hub_reserve)', 'sum(token_reserve)')} AS price",
-        )
-    )
-    return pools.join(tokens, "linking_token").selectExpr(
-        "pool",
-        "token0",
-        "token1",
-        "kind",
-        "linking_token",
-        "supply AS share_supply",
-        "hub_balance",
-        "linking_balance",
-        "secondary_tokens",
-        "price",
-        f"{worth('secondary_tokens')} AS secondary_value",
-    )
-
-
-def with_closing_rows(valued: DataFrame, closing: DataFrame, states: DataFrame) -> DataFrame:
-    """Append the closing rows, which all share one moment, with their pool's final state joined on."""
-    ends = closing.join(states, "pool").selectExpr(
+def _with_secondary_change(valued: DataFrame) -> DataFrame:
+    """As wide numbers the changes cancel exactly, so that a value which is gone leaves no residue in the total."""
+    return valued.selectExpr(
         "*",
-        *(f"{NOTHING} AS {column}" for column in (*DELTAS, "hub_change")),
-        "secondary_value AS earlier_secondary_value",
-    )
-    return valued.unionByName(ends.drop("closing_shares"))
+        f"{wide.split('secondary_value', VALUE_BIT)} AS after",
+        f"{wide.split('earlier_secondary_value', VALUE_BIT)} AS before",
+    ).selectExpr("*", f"{wide.minus('after', 'before')} AS secondary_change")
 
 
 def _if_issued(holding: str, supply: str = "supply") -> str:

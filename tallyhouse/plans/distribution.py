@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import before
 from tallyhouse.operators import accrual, audit, collectibles, ledger, linking, payouts, staking, users, valuation
-from tallyhouse.operators.scan import Slices
 from tallyhouse.plans.history import History
 from tallyhouse.plans.plan import Plan, shared_stage, stage
 from tallyhouse.sources.scratch import materialize
@@ -43,10 +42,6 @@ class Distribution(Plan):
             other.pool_ledger = self.pool_ledger.where(before(terms.cutoff))
         return other
 
-    @property
-    def slices(self) -> Slices:
-        return self.history.slices
-
     # Users and collectors
 
     @stage
@@ -86,47 +81,33 @@ class Distribution(Plan):
 
     @cached_property
     def secondary_links(self) -> DataFrame:
-        return materialize(linking.secondary_links(self.pool_ledger, self.slices, self.history.hub_token))
+        return materialize(linking.secondary_links(self.pool_ledger, self.history.hub_token))
 
     @cached_property
     def linked_ledger(self) -> DataFrame:
         return linking.with_links(self.pool_ledger, self.secondary_links, self.history.hub_token)
 
-    @cached_property
-    def balances(self) -> DataFrame:
-        return valuation.with_balances(self.linked_ledger, self.slices)
-
-    @cached_property
-    def final_states(self) -> DataFrame:
-        return valuation.final_states(self.linked_ledger, self.terms.price_floor_coins)
-
     @stage
     def valued_ledger(self) -> DataFrame:
-        valued = valuation.with_prices(self.balances, self.terms.price_floor_coins)
-        return valuation.with_closing_rows(valued, self.closing_rows, self.final_states)
+        return valuation.valued_ledger(self.linked_ledger, self.closing_rows, self.terms.price_floor_coins)
 
-    # Liquidity rewards
+    # Liquidity rewards. They are taken from the valued ledger where that is stored, and skip it otherwise.
 
     @cached_property
     def block_states(self) -> DataFrame:
         if "valued_ledger" in self.stored_stages:
-            valued = self.valued_ledger.where("event != 'End'")
-        else:
-            valued = valuation.with_prices(self.balances, self.terms.price_floor_coins)
-        return materialize(accrual.block_states(valued))
+            return materialize(valuation.block_states_of(self.valued_ledger))
+        balances = valuation.block_balances(self.linked_ledger)
+        return materialize(valuation.block_states(balances, self.terms.price_floor_coins))
 
     @cached_property
     def share_moves(self) -> DataFrame:
         rows = self.valued_ledger if "valued_ledger" in self.stored_stages else self.pool_ledger
         return rows.where("event = 'Transfer'")
 
-    @cached_property
-    def value_timeline(self) -> DataFrame:
-        return accrual.value_timeline(self.block_states, self.slices)
-
     @shared_stage
     def position_credits(self) -> DataFrame:
-        return accrual.position_credits(self.share_moves, self.block_states, self.slices)
+        return accrual.position_credits(self.share_moves, self.block_states)
 
     @cached_property
     def position_rewards(self) -> DataFrame:
@@ -145,7 +126,7 @@ class Distribution(Plan):
 
     @cached_property
     def staker_rewards(self) -> DataFrame:
-        return staking.staker_rewards(self.contract_credits, self.stake_events, self.slices)
+        return staking.staker_rewards(self.contract_credits, self.stake_events)
 
     @stage
     def provider_earnings(self) -> DataFrame:

@@ -8,7 +8,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import ledger, pools, users, valuation
-from tallyhouse.operators.scan import Slices
 from tallyhouse.plans.plan import Plan, shared_stage, stage
 from tallyhouse.sources.raw import RawLedger
 from tallyhouse.sources.scratch import materialize
@@ -33,11 +32,6 @@ class History(Plan):
     def hub_token(self) -> str:
         return self.raw.deployment.hub_token
 
-    @cached_property
-    def slices(self) -> Slices:
-        """Cuts in time, shared by every scan over rows that stem from logs and transfers."""
-        return Slices.of([self.raw.logs, self.raw.transfers], ledger.TIME_ORDER)
-
     @cached_property
     def registry(self) -> DataFrame:
         announced = pools.announcements(self.raw.logs, self.raw.layouts, self.raw.deployment)
@@ -85,7 +79,7 @@ class History(Plan):
 
     @cached_property
     def sync_deltas(self) -> DataFrame:
-        return ledger.sync_deltas(self.exact_syncs, self.slices)
+        return ledger.sync_deltas(self.exact_syncs)
 
     @cached_property
     def coin_flows(self) -> DataFrame:
@@ -96,4 +90,4 @@ class History(Plan):
         return ledger.share_legs(self.raw.transfers, self.all_pools, self.raw.deployment.trimmed_pools)
 
     def token_prices(self, floor_coins: int = Terms.price_floor_coins) -> DataFrame:
-        return valuation.token_prices(self.sync_deltas, self.slices, self.hub_token, floor_coins)
+        return valuation.token_prices(self.sync_deltas, self.hub_token, floor_coins)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.amounts import AMOUNT, NOTHING
 from tallyhouse.functions.sql import exprs
 from tallyhouse.operators import accrual, linking, valuation
-from tallyhouse.operators.ledger import CLOSING_LOG_INDEX, POSITION, TIME_ORDER, as_ledger_rows, horizon
-from tallyhouse.operators.scan import Slices
+from tallyhouse.operators.ledger import POSITION, as_ledger_rows, horizon
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.terms import Terms
@@ -73,13 +72,8 @@ class RewardBook:
         self.pools.overwrite(batch, totals.withColumn("block_timestamp", horizon(ledger)))
 
     def _pools_brought_forward(self) -> DataFrame:
-        # Scattered log indexes let slices cut between these rows, which all share one moment.
-        return as_ledger_rows(
-            self.pools.read(),
-            event="'Opening'",
-            log_index=f"pmod(xxhash64(pool), {CLOSING_LOG_INDEX})",
-            **{delta: total for total, delta in _POOL_TOTALS.items()},
-        )
+        deltas = {delta: total for total, delta in _POOL_TOTALS.items()}
+        return as_ledger_rows(self.pools.read(), event="'Opening'", log_index="0L", **deltas)
 
     def _rewards_after(self, ledger: DataFrame) -> DataFrame:
         stored = self.positions.read()
@@ -87,10 +81,9 @@ class RewardBook:
         moves = ledger.where("event = 'Transfer'").union(
             as_ledger_rows(held, event="'Opening'", log_index="0L", leg="1", share_delta="final_shares")
         )
-        slices = Slices.of([ledger], TIME_ORDER)
-        balances = valuation.with_balances(linking.with_links(ledger, self._links, self._hub_token), slices)
-        blocks = materialize(accrual.block_states(valuation.with_prices(balances, self._floor_coins)))
-        gained = accrual.position_rewards(accrual.position_credits(moves, blocks, slices))
+        balances = valuation.block_balances(linking.with_links(ledger, self._links, self._hub_token))
+        blocks = materialize(valuation.block_states(balances, self._floor_coins))
+        gained = accrual.position_rewards(accrual.position_credits(moves, blocks))
         return (
             gained.union(stored.selectExpr(*POSITION, "reward", NOTHING))
             .groupBy(*POSITION)

@@ -45,10 +45,10 @@ def store_scenarios(history: History, scenarios: Mapping[str, Terms], output_fol
 
 def pool_rewards_by_floor(plan: Distribution, floors: Sequence[int]) -> DataFrame:
     """Each pool's reward under each price floor. Links and balances do not depend on it and are built once."""
-    balances = materialize(plan.balances)
+    balances = materialize(valuation.block_balances(plan.linked_ledger))
 
     def rewards(floor_coins: int) -> DataFrame:
-        blocks = materialize(accrual.block_states(valuation.with_prices(balances, floor_coins)))
-        return accrual.pool_rewards(blocks, plan.slices).selectExpr(f"{int(floor_coins)} AS floor_coins", "*")
+        blocks = materialize(valuation.block_states(balances, floor_coins))
+        return accrual.pool_rewards(blocks).selectExpr(f"{int(floor_coins)} AS floor_coins", "*")
 
     return reduce(DataFrame.union, map_concurrently(plan.raw.spark, rewards, floors))

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.amounts import NOTHING
 from tallyhouse.functions.sql import exprs, one_of
 from tallyhouse.functions.times import before
-from tallyhouse.operators import staking
-from tallyhouse.operators.scan import Slices
+from tallyhouse.operators import accrual, staking
 from tallyhouse.sources.schemas import CHAIN_ORDER
 from tallyhouse.sources.scratch import materialize
 
@@ -19,7 +18,7 @@ BUCKETS = ("direct", "stakers", "unstaked", "protocol", "no_value")
 
 
 def reward_reconciliation(
-    credits: DataFrame, timeline: DataFrame, stakes: DataFrame, contracts: DataFrame, slices: Slices
+    credits: DataFrame, blocks: DataFrame, stakes: DataFrame, contracts: DataFrame
 ) -> DataFrame:
     """Every second of the ledger in one of five buckets, of which only the first two are paid out.
 
@@ -34,10 +33,10 @@ def reward_reconciliation(
         .join(contracts.selectExpr("contract AS address", "contract"), "address", "left")
         .selectExpr("IF(contract IS NULL, 'direct', 'protocol') AS bucket", "amount")
     )
-    staked = staking.with_total_stake(staking.contract_credits(credits, stakes), stakes, slices).selectExpr(
+    staked = staking.with_total_stake(staking.contract_credits(credits, stakes), stakes).selectExpr(
         "IF(total_stake = 0, 'unstaked', 'stakers')", "earned"
     )
-    idle = timeline.where("earlier_value = 0").selectExpr("'no_value'", "CAST(granted AS DOUBLE)")
+    idle = accrual.value_timeline(blocks).where("earlier_value = 0").selectExpr("'no_value'", "CAST(granted AS DOUBLE)")
     every_bucket = credits.sparkSession.sql("VALUES " + ", ".join(f"('{bucket}', 0D)" for bucket in BUCKETS))
     return kept.union(staked).union(idle).union(every_bucket).groupBy("bucket").agg(*exprs("sum(amount) AS amount"))
 

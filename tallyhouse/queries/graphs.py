@@ -18,7 +18,7 @@ def nested_provider_earnings(spark: SparkSession, input_folder: str) -> DataFram
     """Provider earnings with rewards handed on through contracts that stake in other contracts."""
     plan = Distribution.open(spark, input_folder)
     stakes = plan.stake_events
-    handed_on = nested_staking.final_staker_rewards(plan.contract_credits, stakes, plan.slices)
+    handed_on = nested_staking.final_staker_rewards(plan.contract_credits, stakes)
     return staking.provider_earnings(plan.position_credits, handed_on, stakes, plan.history.protocol_contracts)
 
 

@@ -36,7 +36,7 @@ def sync_deltas(spark: SparkSession, input_folder: str) -> DataFrame:
 def v1_flows(spark: SparkSession, input_folder: str) -> DataFrame:
     """The signed coin flow of each first-generation trade, and the pool's coin reserve after it."""
     history = History(spark, input_folder)
-    return ledger.with_coin_reserve(history.coin_flows, history.slices)
+    return ledger.with_coin_reserve(history.coin_flows)
 
 
 def pool_ledger(spark: SparkSession, input_folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def reward_reconciliation(spark: SparkSession, input_folder: str) -> DataFrame:
     """Every second of reward, by whether it was paid directly, paid to stakers, or lost, and why."""
     plan = Distribution.open(spark, input_folder)
     return rewards.reward_reconciliation(
-        plan.position_credits, plan.value_timeline, plan.stake_events, plan.history.protocol_contracts, plan.slices
+        plan.position_credits, plan.block_states, plan.stake_events, plan.history.protocol_contracts
     )
 
 

@@ -33,14 +33,14 @@ def monthly_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each holder's liquidity reward by calendar month, for paying in epochs."""
     plan = Distribution.open(spark, input_folder)
     return liquidity.monthly_rewards(
-        plan.pool_ledger, plan.secondary_links, plan.slices, plan.history.hub_token, plan.terms.price_floor_coins
+        plan.pool_ledger, plan.secondary_links, plan.history.hub_token, plan.terms.price_floor_coins
     )
 
 
 def holding_spells(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each unbroken period in which an address held a pool's shares, with its time-weighted holding."""
     plan = Distribution.open(spark, input_folder)
-    return liquidity.holding_spells(plan.pool_ledger, plan.slices)
+    return liquidity.holding_spells(plan.pool_ledger)
 
 
 def daily_liquidity(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def daily_liquidity(spark: SparkSession, input_folder: str) -> DataFrame:
 def liquidity_migrations(spark: SparkSession, input_folder: str) -> DataFrame:
     """Providers who left a first-generation pool and joined a second-generation one of its token within a week."""
     history = History(spark, input_folder)
-    return liquidity.liquidity_migrations(history.v1_trades, history.raw.transfers, history.v2_pools, history.slices)
+    return liquidity.liquidity_migrations(history.v1_trades, history.raw.transfers, history.v2_pools)
 
 
 def running_token_totals(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -78,7 +78,7 @@ def daily_price_bars(spark: SparkSession, input_folder: str) -> DataFrame:
 def daily_transfer_value(spark: SparkSession, input_folder: str) -> DataFrame:
     """The value of all transfers per token and day, each at the hub price in force at its time."""
     history = History(spark, input_folder)
-    return prices.daily_transfer_value(history.raw.transfers, history.token_prices(), history.slices, history.hub_token)
+    return prices.daily_transfer_value(history.raw.transfers, history.token_prices(), history.hub_token)
 
 
 def user_evidence(spark: SparkSession, input_folder: str) -> DataFrame:

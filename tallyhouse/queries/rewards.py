@@ -4,28 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import accrual, staking
-from tallyhouse.operators.valuation import POOL_VALUE
+from tallyhouse.operators import accrual, staking, valuation
 from tallyhouse.plans.distribution import Distribution
 
 
 def reward_rate(spark: SparkSession, input_folder: str) -> DataFrame:
     """The exchange's total liquidity value after each block, and what one coin of it has earned so far."""
-    plan = Distribution.open(spark, input_folder)
-    return accrual.reward_rate(plan.value_timeline, plan.slices)
+    return accrual.reward_rate(Distribution.open(spark, input_folder).block_states)
 
 
 def linking_token_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
     """The reward that flows through each linking token to pools without a hub side."""
-    plan = Distribution.open(spark, input_folder)
-    return accrual.linking_token_rewards(plan.block_states, plan.slices)
+    return accrual.linking_token_rewards(Distribution.open(spark, input_folder).block_states)
 
 
 def pool_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
     """What each pool earned through its share of all liquidity value, and its value at the end."""
     plan = Distribution.open(spark, input_folder)
-    final_values = plan.final_states.selectExpr("pool", f"{POOL_VALUE} AS final_value")
-    return accrual.pool_rewards(plan.block_states, plan.slices).join(final_values, "pool")
+    states = valuation.final_states(plan.linked_ledger, plan.terms.price_floor_coins)
+    final_values = states.selectExpr("pool", f"{valuation.POOL_VALUE} AS final_value")
+    return accrual.pool_rewards(plan.block_states).join(final_values, "pool")
 
 
 def position_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -40,8 +38,7 @@ def stake_events(spark: SparkSession, input_folder: str) -> DataFrame:
 
 def stake_balances(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each staker's balance and each staking contract's total after every stake event."""
-    plan = Distribution.open(spark, input_folder)
-    return staking.stake_balances(plan.stake_events, plan.slices)
+    return staking.stake_balances(Distribution.open(spark, input_folder).stake_events)
 
 
 def staker_rewards(spark: SparkSession, input_folder: str) -> DataFrame:

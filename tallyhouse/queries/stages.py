@@ -55,7 +55,7 @@ def protocol_users(spark: SparkSession, input_folder: str, output_folder: str |
 def valued_ledger(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
     """The pool ledger with running supplies, balances and prices. The stored table also has the deltas."""
     stored = _store(spark, input_folder, output_folder, "valued_ledger")
-    return stored.selectExpr(*LEDGER_ORDER, *POSITION, "event", "linking_token", *STATE_COLUMNS)
+    return stored.selectExpr(*LEDGER_ORDER, *POSITION, "event", "linking_token", *STATE_COLUMNS, "secondary_value")
 
 
 def position_credits(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:

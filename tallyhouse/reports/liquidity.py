@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.amounts import NOTHING
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import DAY, midnight, seconds_between, utc_day, utc_month
 from tallyhouse.functions.words import is_zero_address
 from tallyhouse.operators import accrual, linking, valuation
 from tallyhouse.operators.ledger import POSITION, TIME_ORDER, as_ledger_rows, horizon
-from tallyhouse.operators.scan import Last, Slices, Sum, previous, scan
+from tallyhouse.operators.scan import Last, Sum, previous, scan
 from tallyhouse.operators.transfers import IS_SOUND
 from tallyhouse.sources.scratch import materialize
 
@@ -46,7 +45,7 @@ def _every_day(blocks: DataFrame, key: list[str], state: list[str]) -> DataFrame
     )
 
 
-def monthly_rewards(ledger: DataFrame, links: DataFrame, slices: Slices, hub_token: str, floor_coins: int) -> DataFrame:
+def monthly_rewards(ledger: DataFrame, links: DataFrame, hub_token: str, floor_coins: int) -> DataFrame:
     """Each holder's reward by the calendar month in which it accrued, and the number of pools it came from.
 
     Every position that holds shares at the turn of a month gets an empty movement there. No
@@ -56,10 +55,10 @@ def monthly_rewards(ledger: DataFrame, links: DataFrame, slices: Slices, hub_tok
     pool_turns = turns.selectExpr("pool", "token0", "token1", "block_timestamp").distinct()
     rows = ledger.union(as_ledger_rows(pool_turns, event="'Turn'", log_index="-1L"))
     moves = ledger.where(_HOLDER_MOVES).union(as_ledger_rows(turns, event="'Turn'", log_index="-1L"))
-    balances = valuation.with_balances(linking.with_links(rows, links, hub_token), slices)
-    blocks = materialize(accrual.block_states(valuation.with_prices(balances, floor_coins)))
+    balances = valuation.block_balances(linking.with_links(rows, links, hub_token))
+    blocks = materialize(valuation.block_states(balances, floor_coins))
     return (
-        accrual.settle_positions(moves, blocks, slices)
+        accrual.settle_positions(moves, blocks)
         .where("balance != delta AND since < block_timestamp")
         .groupBy(*exprs(f"{utc_month('since')} AS reward_month", "address"))
         .agg(*exprs("count(DISTINCT pool) AS pools", "sum(earned) AS reward"))
@@ -85,7 +84,7 @@ def _month_turns(ledger: DataFrame) -> DataFrame:
     )
 
 
-def holding_spells(ledger: DataFrame, slices: Slices) -> DataFrame:
+def holding_spells(ledger: DataFrame) -> DataFrame:
     """Each unbroken period of at least a second in which a position had a positive balance.
 
     A spell that never ends has a null spell_end and is measured up to the horizon.
@@ -93,12 +92,12 @@ def holding_spells(ledger: DataFrame, slices: Slices) -> DataFrame:
     blocks = (
         ledger.where(_HOLDER_MOVES)
         .groupBy(*POSITION, "block_timestamp")
-        .agg(*exprs("0L AS log_index", "sum(share_delta) AS net"))
+        .agg(*exprs("sum(share_delta) AS net"))
     )
-    balances = scan(blocks, slices, POSITION, TIME_ORDER, shares=Sum("net"), since=previous("block_timestamp"))
+    balances = scan(blocks, POSITION, ["block_timestamp"], shares=Sum("net"), since=previous("block_timestamp"))
     latest_start = Last("IF(shares > 0 AND shares - net <= 0, block_timestamp, NULL)")
     spells = (
-        scan(balances, slices, POSITION, TIME_ORDER, spell_start=latest_start)
+        scan(balances, POSITION, ["block_timestamp"], spell_start=latest_start)
         .where("shares > 0 OR shares - net > 0")
         .groupBy(*POSITION, "spell_start")
         .agg(
@@ -129,7 +128,7 @@ def holding_spells(ledger: DataFrame, slices: Slices) -> DataFrame:
 
 
 def liquidity_migrations(
-    trades: DataFrame, transfers: DataFrame, v2_pools: DataFrame, slices: Slices, within: int = MIGRATION_SECONDS
+    trades: DataFrame, transfers: DataFrame, v2_pools: DataFrame, within: int = MIGRATION_SECONDS
 ) -> DataFrame:
     """Each exit from a v1 pool whose provider was minted shares of a v2 pool of that token soon after.
 
@@ -148,7 +147,7 @@ def liquidity_migrations(
     rows = exits.unionByName(entries, allowMissingColumns=True)
     next_entry = Last("IF(pool IS NULL, NULL, struct(pool, block_timestamp))")
     return (
-        scan(rows, slices, ["provider", "token"], TIME_ORDER, backward=True, entry=next_entry)
+        scan(rows, ["provider", "token"], TIME_ORDER, backward=True, entry=next_entry)
         .selectExpr(
             "block_number",
             "log_index",

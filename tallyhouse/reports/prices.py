@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.amounts import COIN
 from tallyhouse.functions.sql import double, exprs, quote
 from tallyhouse.functions.times import DAY, utc_day
-from tallyhouse.operators.ledger import TIME_ORDER
-from tallyhouse.operators.scan import Last, Slices, scan
+from tallyhouse.operators.scan import Last, scan
 from tallyhouse.operators.transfers import fitting_transfers
 
 
@@ -40,19 +39,18 @@ def daily_price_bars(prices: DataFrame) -> DataFrame:
     )
 
 
-def daily_transfer_value(transfers: DataFrame, prices: DataFrame, slices: Slices, hub_token: str) -> DataFrame:
+def daily_transfer_value(transfers: DataFrame, prices: DataFrame, hub_token: str) -> DataFrame:
     """Per token and day: its transfers, how many had no price, and their value in coins at their block's price."""
     blocks = (
         fitting_transfers(transfers, "token_address")
         .groupBy("token_address", "block_timestamp")
-        .agg(*exprs("1L AS log_index", "count(*) AS transfers", "sum(amount) AS amount"))
-    )
-    quotes = prices.selectExpr(
-        "token AS token_address", "block_timestamp", "0L AS log_index", "CAST(price AS DOUBLE) AS quoted"
+        .agg(*exprs("count(*) AS transfers", "sum(amount) AS amount"))
     )
+    quotes = prices.selectExpr("token AS token_address", "block_timestamp", "CAST(price AS DOUBLE) AS quoted")
+    # A quote has a null in `transfers`, which sorts it before the transfers of its own block.
     rows = blocks.unionByName(quotes, allowMissingColumns=True)
     return (
-        scan(rows, slices, ["token_address"], TIME_ORDER, latest=Last("quoted"))
+        scan(rows, ["token_address"], ["block_timestamp", "transfers"], latest=Last("quoted"))
         .where("transfers IS NOT NULL")
         .selectExpr("*", f"IF(token_address = {quote(hub_token)}, 1D, coalesce(latest, 0D)) AS price")
         .groupBy(*exprs("token_address", f"{utc_day()} AS transfer_day"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import exprs
-from tallyhouse.operators.scan import Slices, Sum, scan
+from tallyhouse.operators.scan import Sum, scan
 from tallyhouse.operators.staking import staking_contracts
 from tallyhouse.operators.users import outside
 from tallyhouse.sources.scratch import materialize
@@ -16,7 +16,7 @@ def provider_ranking(providers: DataFrame) -> DataFrame:
     order = ("descending", "address")
     table = materialize(providers.selectExpr("address", "earnings", "-earnings AS descending"))
     return (
-        scan(table, Slices.of([table], order), [], order, place=Sum("1L"), so_far=Sum("earnings"))
+        scan(table, [], order, place=Sum("1L"), so_far=Sum("earnings"))
         .withColumn("total", table.selectExpr("sum(earnings)").scalar())
         .selectExpr("address", "earnings", "place", "try_divide(so_far, total) AS cumulative_share")
     )
@@ -57,7 +57,7 @@ def payout_concentration(payouts: DataFrame) -> DataFrame:
         .agg(*exprs("count(*) AS copies"))
     )
     sizes = runs.groupBy("cohort").agg(*exprs("sum(copies) AS n"))
-    ranked = scan(runs, Slices.of([runs], ["earnings"]), ["cohort"], ["earnings"], high=Sum("copies"))
+    ranked = scan(runs, ["cohort"], ["earnings"], high=Sum("copies"))
 
     def at_rank(rank: str) -> str:
         return f"max(IF({rank} BETWEEN low AND high, earnings, NULL))"

@@ -43,9 +43,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def stored_bytes(table: DataFrame) -> int:
-    """The size of the files behind a table, without running a job; huge if Spark cannot tell."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files that a frame reads, without running a job; huge if Spark cannot tell."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
 
 
 def _scratch_folder(spark: SparkSession) -> str:

@@ -12,7 +12,7 @@ from tallyhouse.functions.times import utc_hour
 from tallyhouse.operators import ledger, pools
 from tallyhouse.operators.decode import LOG_PLACE
 from tallyhouse.operators.linking import pool_kind
-from tallyhouse.operators.scan import Slices, previous, scan
+from tallyhouse.operators.scan import previous, scan
 from tallyhouse.sources.schemas import CHAIN_ORDER
 from tallyhouse.sources.settings import Deployment, EventLayout
 from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob
@@ -170,7 +170,7 @@ class LiquidityDrains(StreamJob):
         )
         earlier = previous("struct(block_timestamp, hub_reserve)")
         return (
-            scan(rows, Slices.of([complete], CHAIN_ORDER), ["pool"], CHAIN_ORDER, earlier=earlier)
+            scan(rows, ["pool"], CHAIN_ORDER, earlier=earlier)
             .where(f"{touched} OR {period('earlier.block_timestamp')} != {period('block_timestamp')}")
             .selectExpr(*LOG_PLACE, "pool", "earlier.hub_reserve AS previous_reserve", "hub_reserve")
         )

@@ -12,7 +12,6 @@ from tallyhouse.functions.times import before
 from tallyhouse.functions.words import word_to_address, word_to_text
 from tallyhouse.operators import ledger, pools, staking
 from tallyhouse.operators.decode import LOG_PLACE, decode_events
-from tallyhouse.operators.scan import Slices
 from tallyhouse.operators.transfers import IS_SOUND
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.incremental import RewardBook
@@ -111,4 +110,4 @@ class LiveRewards(StreamJob):
         snapshots = materialize(ledger.exact_syncs(syncs, self._overflowing))
         carried = self.book.pools.read().selectExpr("*", "0L AS log_index")
         continued = snapshots.unionByName(carried, allowMissingColumns=True)
-        return ledger.sync_deltas(continued, Slices.of([snapshots], ledger.TIME_ORDER)).where("block_number IS NOT NULL")
+        return ledger.sync_deltas(continued).where("block_number IS NOT NULL")
