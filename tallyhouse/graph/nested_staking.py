@@ -48,12 +48,12 @@ def _portions_for_contracts(credits: DataFrame, stakes: DataFrame, nested_stakes
     """The credits that one split of `credits` gives to stakers that are staking contracts."""
     splittable = staking.with_total_stake(credits, stakes).where("staker IS NULL AND total_stake != 0")
     lookups = splittable.drop("staker").join(nested_stakes.selectExpr(*staking.STAKE).distinct(), "staking_contract")
-    rows = lookups.unionByName(
-        nested_stakes.selectExpr(*staking.STAKE, *TIME_ORDER, "stake_delta", "event"), allowMissingColumns=True
-    )
+    # A lookup has a null in is_change, which sorts it before a change at the same place.
+    changes = nested_stakes.selectExpr(*staking.STAKE, *TIME_ORDER, "stake_delta", "true AS is_change")
+    rows = lookups.unionByName(changes, allowMissingColumns=True)
     portions = (
-        scan(rows, staking.STAKE, [*TIME_ORDER, "event"], stake=Sum("stake_delta"))
-        .where("event IS NULL AND stake != 0")
+        scan(rows, staking.STAKE, [*TIME_ORDER, "is_change"], stake=Sum("stake_delta"))
+        .where("is_change IS NULL AND stake != 0")
         .selectExpr(
             "staker AS staking_contract",
             *TIME_ORDER,

@@ -1,35 +1,48 @@
 """The queries' results stated a second time in DuckDB SQL, to check the Spark jobs against.
 
-Each file in `sql` is one SELECT over the input tables and over the other files that its first
-line names. The SQL is deliberately naive: it pays every position in every interval, for instance,
-where the jobs use indexes.
+Each file in `sql` is one SELECT over the input tables, the one-row table `terms`, and the other
+files that its first line names. It expects the time zone UTC. The SQL is deliberately naive: it
+pays every position in every interval, for instance, where the jobs use indexes.
 """
 
 from __future__ import annotations
 
+from functools import cache
 from importlib.resources import files
 
+from tallyhouse.terms import Terms
+
 _USES = "-- uses:"
+_TERMS = """SELECT TIMESTAMPTZ '{cutoff}' AS cutoff,
+       {total_reward}::DOUBLE AS total_reward,
+       {user_reward}::DOUBLE AS user_reward,
+       {collectible_reward}::DOUBLE AS collectible_reward,
+       {price_floor_coins} AS price_floor_coins
+"""
 
 
-def definition(name: str) -> str:
+def definition(name: str, terms: Terms | None = None) -> str:
     """A complete statement for the result of that name."""
-    return with_definitions(f"SELECT * FROM {name}", name)
+    return with_definitions(f"SELECT * FROM {name}", name, terms=terms)
 
 
-def with_definitions(select: str, *names: str) -> str:
+def with_definitions(select: str, *names: str, terms: Terms | None = None) -> str:
     """`select`, preceded by the named definitions and by everything that these use."""
-    texts: dict[str, str] = {}
+    texts = {"terms": _TERMS.format(**(terms or Terms()).as_json())}
 
     def add(name: str) -> None:
-        if name in texts:
-            return
-        text = (files(__package__) / "sql" / f"{name}.sql").read_text()
-        if text.startswith(_USES):
-            for used in text.splitlines()[0].removeprefix(_USES).split():
-                add(used)
-        texts[name] = text
+        if name not in texts:
+            text = _read(name)
+            if text.startswith(_USES):
+                for used in text.splitlines()[0].removeprefix(_USES).split():
+                    add(used)
+            texts[name] = text
 
     for name in names:
         add(name)
     return "WITH\n" + ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in texts.items()) + f"\n{select}"
+
+
+@cache
+def _read(name: str) -> str:
+    return (files(__package__) / "sql" / f"{name}.sql").read_text()

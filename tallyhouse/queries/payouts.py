@@ -13,6 +13,7 @@ from tallyhouse.operators.transfers import fitting_transfers
 from tallyhouse.plans import publishing, scenarios
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
+from tallyhouse.queries.definitions import definition
 from tallyhouse.sources.raw import RawLedger
 from tallyhouse.sources.scratch import materialize, new_output_folder
 from tallyhouse.terms import Terms
@@ -24,6 +25,15 @@ SCENARIOS = {
 }
 PRICE_FLOORS = (0, 1, 10, 100)
 
+SCENARIO_PAYOUTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS scenario, * FROM ({definition('address_payouts', terms)})" for name, terms in SCENARIOS.items()
+)
+POOL_REWARDS_BY_FLOOR_SQL = "\nUNION ALL\n".join(
+    f"""SELECT {floor} AS floor_coins, pool, kind, reward
+        FROM ({definition("pool_rewards", Terms(price_floor_coins=floor))})"""
+    for floor in PRICE_FLOORS
+)
+
 
 def payout_breakdown(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each address's payout by grant, pool and staking contract, to answer why it got what it got."""

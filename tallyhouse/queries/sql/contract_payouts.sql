@@ -1,4 +1,4 @@
--- uses: address_payouts classified_logs terms
+-- uses: address_payouts classified_logs
 SELECT p.*, created,
        (SELECT count(*) FROM classified_logs l
         WHERE l.address = p.address AND l.block_timestamp < (SELECT cutoff FROM terms)) AS emitted_logs

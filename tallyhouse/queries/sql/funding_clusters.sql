@@ -1,4 +1,4 @@
--- uses: protocol_users terms
+-- uses: protocol_users
 WITH RECURSIVE funders AS (
     SELECT to_address AS address, from_address AS funder
     FROM call_traces

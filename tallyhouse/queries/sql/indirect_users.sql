@@ -1,4 +1,4 @@
--- uses: protocol_users protocol_contracts terms
+-- uses: protocol_users protocol_contracts
 SELECT top.from_address AS address, count(DISTINCT transaction_hash) AS transactions,
        min(top.block_timestamp) AS first_seen, max(top.block_timestamp) AS last_seen
 FROM call_traces top JOIN call_traces nested USING (transaction_hash)

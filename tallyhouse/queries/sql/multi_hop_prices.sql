@@ -1,4 +1,4 @@
--- uses: v2_syncs overflowing_pools hub terms
+-- uses: v2_syncs overflowing_pools hub
 WITH RECURSIVE last_syncs AS (
     SELECT pool, token0, token1, reserve0::DOUBLE AS reserve0, reserve1::DOUBLE AS reserve1
     FROM v2_syncs ANTI JOIN overflowing_pools USING (pool)

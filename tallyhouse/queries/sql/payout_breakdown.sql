@@ -1,4 +1,4 @@
--- uses: protocol_users provider_earnings collectible_users own_positions staker_rewards terms
+-- uses: protocol_users provider_earnings collectible_users own_positions staker_rewards
 WITH grants AS (
     SELECT address, 'user' AS origin, '' AS via, (SELECT user_reward FROM terms) AS amount
     FROM protocol_users FULL JOIN provider_earnings USING (address)

@@ -1,4 +1,4 @@
--- uses: v1_flows sync_deltas share_legs v2_pools terms
+-- uses: v1_flows sync_deltas share_legs v2_pools
 SELECT block_timestamp, log_index, coalesce(leg, 0) AS leg, pool, coalesce(address, '') AS address, event,
        coalesce(token0, '') AS token0,
        coalesce(token1, '') AS token1,

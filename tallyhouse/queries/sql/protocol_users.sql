@@ -1,2 +1,2 @@
--- uses: contacts terms
+-- uses: contacts
 SELECT DISTINCT address FROM contacts WHERE block_timestamp < (SELECT cutoff FROM terms)

@@ -1,4 +1,4 @@
--- uses: decoded_logs pool_ledger terms
+-- uses: decoded_logs pool_ledger
 -- Stake events, still with those of the excluded contract.
 SELECT block_number, log_index, block_timestamp, event,
        CASE WHEN event LIKE 'Front%' THEN vault_address ELSE emitter END AS staking_contract,

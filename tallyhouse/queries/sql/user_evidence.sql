@@ -1,4 +1,4 @@
--- uses: contacts terms
+-- uses: contacts
 SELECT address, count(*) FILTER (kind = 'call') AS calls, count(*) FILTER (status = 0) AS failed_calls,
        count(*) FILTER (kind = 'transfer') AS transfers, count(DISTINCT to_address) AS contracts,
        min(block_timestamp) AS first_contact, max(block_timestamp) AS last_contact,

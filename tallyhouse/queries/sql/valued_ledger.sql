@@ -1,4 +1,4 @@
--- uses: closed_ledger linking_tokens terms
+-- uses: closed_ledger linking_tokens
 WITH sided AS (
     SELECT r.*, t.linking_token,
            CASE WHEN r.kind = 'hub' AND r.token0 = (FROM hub) THEN reserve1_delta

@@ -1,4 +1,4 @@
-"""Jobs that load, merge and extend stored tables."""
+"""Jobs that merge into and extend stored tables."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tallyhouse.plans.history import History
 from tallyhouse.plans.incremental import RewardBook
 from tallyhouse.plans.merges import BalanceBook, PayoutBook
 from tallyhouse.plans.scenarios import payouts_under
+from tallyhouse.queries.definitions import definition
 from tallyhouse.sources.raw import RawLedger
 from tallyhouse.sources.scratch import new_output_folder
 from tallyhouse.terms import Terms
@@ -20,6 +21,18 @@ from tallyhouse.terms import Terms
 EARLIER_TERMS = Terms(cutoff=datetime(2020, 7, 1, tzinfo=UTC))
 FIRST_RUN_ENDS = datetime(2020, 8, 1, tzinfo=UTC)
 
+PAYOUT_CHANGES_SQL = f"""
+SELECT address,
+       CASE WHEN earlier.earnings IS NULL THEN 'insert'
+            WHEN later.earnings IS NULL THEN 'delete'
+            WHEN earlier.reasons != later.reasons OR abs(later.earnings - earlier.earnings) > 1e-6 THEN 'update'
+            ELSE 'keep' END AS change,
+       earlier.earnings AS old_earnings, later.earnings AS new_earnings,
+       earlier.reasons AS old_reasons, later.reasons AS new_reasons
+FROM ({definition("address_payouts", EARLIER_TERMS)}) earlier
+FULL JOIN ({definition("address_payouts")}) later USING (address)
+"""
+
 
 def balances_merge(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
     """Build the table of token balances one quarter at a time. The last quarter comes twice and counts once."""

@@ -11,17 +11,26 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import utc_month
-from tallyhouse.sources.schemas import InputTable
+from tallyhouse.plans.distribution import Distribution
+from tallyhouse.sources.schemas import CALL_TRACES, EVENT_LOGS, TOKEN_TRANSFERS
 from tallyhouse.sources.versioned import VersionedTable
 
 PLACE_SCHEMA = "block_number BIGINT, log_index BIGINT, block_timestamp TIMESTAMP"
 
+# The folders into which Parquet files are delivered, and the tables whose rows they hold.
+INBOXES = {
+    "event_logs": (EVENT_LOGS,),
+    "token_transfers": (TOKEN_TRANSFERS,),
+    "call_traces": (CALL_TRACES,),
+    "block_ranges": (EVENT_LOGS, TOKEN_TRANSFERS),
+}
 
-def read_inbox(spark: SparkSession, folder: str, *tables: InputTable, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that appear anywhere below `folder`, with the declared columns of `tables`."""
-    fields = {field.name: field for table in tables for field in table.schema}
-    reader = spark.readStream.schema(StructType(list(fields.values()))).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+
+def read_inbox(spark: SparkSession, inbox_folder: str, inbox: str) -> DataFrame:
+    """Stream the files that appear anywhere below one inbox, with the declared columns of its tables."""
+    fields = {field.name: field for table in INBOXES[inbox] for field in table.schema}
+    reader = spark.readStream.schema(StructType(list(fields.values())))
+    return reader.parquet(f"{inbox_folder}/{inbox}", recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -46,14 +55,20 @@ class StreamJob(ABC):
 
     After a stop, Spark delivers the unfinished batch again under the same name, and each table
     skips it if it already has it. A job can thus be stopped at any point and started anew.
+    `plan` supplies the settings and the static tables; a job builds only those that it uses.
     """
 
-    def __init__(self, folder: JobFolder) -> None:
+    inboxes: tuple[str, ...] = ("event_logs",)
+
+    def __init__(self, folder: JobFolder, plan: Distribution) -> None:
         self.folder = folder
+        self.plan = plan
+        self.history = plan.history
+        self.raw = plan.raw
 
     @abstractmethod
     def select(self, *streams: DataFrame) -> DataFrame:
-        """Narrow the raw streams down to one stream of the rows that matter. This step keeps no state."""
+        """Narrow the streams of the inboxes down to one stream of the rows that matter. This step keeps no state."""
 
     @abstractmethod
     def apply(self, batch: str, rows: DataFrame) -> None:
@@ -63,11 +78,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result for everything that it has processed so far."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, inbox_folder: str, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute', or else process what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.select(*streams)
+            self.select(*(read_inbox(self.folder.spark, inbox_folder, inbox) for inbox in self.inboxes))
             .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.folder.path}/checkpoint")
             .trigger(**trigger)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import utc_day
 from tallyhouse.operators import decode
+from tallyhouse.plans.distribution import Distribution
 from tallyhouse.sources.schemas import CHAIN_ORDER, EVENT_LOGS
 from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob
 
@@ -14,9 +15,8 @@ from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob
 class LogDecoder(StreamJob):
     """Stores each log with a known signature once: in `decoded` with its inputs, or raw in `quarantine`."""
 
-    def __init__(self, folder: JobFolder, abis: DataFrame) -> None:
-        super().__init__(folder)
-        self._abis = abis
+    def __init__(self, folder: JobFolder, plan: Distribution) -> None:
+        super().__init__(folder, plan)
         inputs = "inputs ARRAY<STRUCT<input_name STRING, input_value STRING>>"
         self.decoded = folder.table(
             "decoded", f"{PLACE_SCHEMA}, address STRING, event_name STRING, {inputs}", "block_timestamp"
@@ -26,12 +26,12 @@ class LogDecoder(StreamJob):
         )
 
     def select(self, logs: DataFrame) -> DataFrame:
-        return decode.classify_logs(logs, self._abis).where("event_name IS NOT NULL")
+        return decode.classify_logs(logs, self.raw.abis).where("event_name IS NOT NULL")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         inputs = "sort_array(collect_set(struct(input_name, input_value)) FILTER (WHERE input_name IS NOT NULL))"
         decoded = (
-            decode.explode_inputs(decode.decodable_logs(rows), self._abis)
+            decode.explode_inputs(decode.decodable_logs(rows), self.raw.abis)
             .groupBy(*decode.LOG_PLACE, "address", "event_name")
             .agg(*exprs(f"{inputs} AS inputs"))
         )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.amounts import AMOUNT, COIN
@@ -13,24 +11,22 @@ from tallyhouse.operators import ledger, pools
 from tallyhouse.operators.decode import LOG_PLACE
 from tallyhouse.operators.linking import pool_kind
 from tallyhouse.operators.scan import previous, scan
+from tallyhouse.plans.distribution import Distribution
 from tallyhouse.sources.schemas import CHAIN_ORDER
-from tallyhouse.sources.settings import Deployment, EventLayout
 from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob
 
 
 class PoolRegistry(StreamJob):
     """Keeps each pool's first announcement in chain order, whatever the order of arrival."""
 
-    def __init__(self, folder: JobFolder, layouts: Sequence[EventLayout], deployment: Deployment) -> None:
-        super().__init__(folder)
-        self._layouts = layouts
-        self._deployment = deployment
+    def __init__(self, folder: JobFolder, plan: Distribution) -> None:
+        super().__init__(folder, plan)
         self.registry = folder.table(
             "registry", f"pool STRING, {PLACE_SCHEMA}, pool_version INT, token0 STRING, token1 STRING"
         )
 
     def select(self, logs: DataFrame) -> DataFrame:
-        return pools.announcements(logs, self._layouts, self._deployment)
+        return pools.announcements(logs, self.raw.layouts, self.raw.deployment)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         self.registry.merge(batch, rows, pools.first_announcements)
@@ -49,15 +45,13 @@ class LatestReserves(StreamJob):
     kept, and the registry learnt from the same stream decides which of them are shown.
     """
 
-    def __init__(self, folder: JobFolder, layouts: Sequence[EventLayout], deployment: Deployment) -> None:
-        super().__init__(folder)
-        self._layouts = layouts
-        self._hub_token = deployment.hub_token
-        self._pools = PoolRegistry(folder, layouts, deployment)
+    def __init__(self, folder: JobFolder, plan: Distribution) -> None:
+        super().__init__(folder, plan)
+        self._pools = PoolRegistry(folder, plan)
         self.reserves = folder.table("reserves", f"{PLACE_SCHEMA}, pool STRING, reserve0 STRING, reserve1 STRING")
 
     def select(self, logs: DataFrame) -> DataFrame:
-        return self._pools.select(logs).unionByName(pools.sync_logs(logs, self._layouts), allowMissingColumns=True)
+        return self._pools.select(logs).unionByName(pools.sync_logs(logs, self.raw.layouts), allowMissingColumns=True)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         self._pools.apply(batch, rows.where("pool_version IS NOT NULL"))
@@ -66,7 +60,7 @@ class LatestReserves(StreamJob):
     def result(self) -> DataFrame:
         """The last snapshot of each registered v2 pool."""
         registered = pools.v2_pools(self._pools.registry.read())
-        return pools.v2_syncs(self.reserves.read(), registered, self._hub_token).selectExpr(
+        return pools.v2_syncs(self.reserves.read(), registered, self.history.hub_token).selectExpr(
             "pool", *LOG_PLACE, "reserve0", "reserve1", "hub_reserve"
         )
 
@@ -79,10 +73,8 @@ class LatestReserves(StreamJob):
 class HourlyFlows(StreamJob):
     """Keeps the purchases, their volume and the net coin flow of each v1 pool per hour of block time."""
 
-    def __init__(self, folder: JobFolder, layouts: Sequence[EventLayout], v1_pools: DataFrame) -> None:
-        super().__init__(folder)
-        self._layouts = layouts
-        self._pools = v1_pools
+    def __init__(self, folder: JobFolder, plan: Distribution) -> None:
+        super().__init__(folder, plan)
         self.flows = folder.table(
             "flows", f"{PLACE_SCHEMA}, pool STRING, event STRING, hub_delta {AMOUNT}", "block_timestamp"
         )
@@ -91,10 +83,10 @@ class HourlyFlows(StreamJob):
         )
 
     def select(self, logs: DataFrame) -> DataFrame:
-        return pools.trade_logs(logs, self._layouts)
+        return pools.trade_logs(logs, self.raw.layouts)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        fresh = self.flows.insert_new(batch, ledger.coin_flows(pools.v1_trades(rows, self._pools)), CHAIN_ORDER)
+        fresh = self.flows.insert_new(batch, ledger.coin_flows(pools.v1_trades(rows, self.history.v1_pools)), CHAIN_ORDER)
         is_purchase = "event IN ('TokenPurchase', 'EthPurchase')"
         changes = fresh.selectExpr(
             "pool",
@@ -124,11 +116,9 @@ class LiquidityDrains(StreamJob):
     periods that a batch does not touch.
     """
 
-    def __init__(self, folder: JobFolder, layouts: Sequence[EventLayout], v2_pools: DataFrame, hub_token: str) -> None:
-        super().__init__(folder)
-        self._layouts = layouts
-        self._hub_pools = v2_pools.where(f"{pool_kind(hub_token)} = 'hub'")
-        self._hub_token = hub_token
+    def __init__(self, folder: JobFolder, plan: Distribution) -> None:
+        super().__init__(folder, plan)
+        self._hub_pools = self.history.v2_pools.where(f"{pool_kind(self.history.hub_token)} = 'hub'")
         snapshot = f"{PLACE_SCHEMA}, pool STRING, hub_reserve {AMOUNT}"
         self.snapshots = folder.table("snapshots", snapshot, "block_timestamp")
         self.edges = folder.table("edges", snapshot)
@@ -137,10 +127,10 @@ class LiquidityDrains(StreamJob):
         )
 
     def select(self, logs: DataFrame) -> DataFrame:
-        return pools.sync_logs(logs, self._layouts)
+        return pools.sync_logs(logs, self.raw.layouts)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        syncs = pools.v2_syncs(rows, self._hub_pools, self._hub_token).where("hub_reserve IS NOT NULL")
+        syncs = pools.v2_syncs(rows, self._hub_pools, self.history.hub_token).where("hub_reserve IS NOT NULL")
         fresh = self.snapshots.insert_new(batch, syncs, CHAIN_ORDER)
         self.edges.merge(batch, fresh, self._first_and_last)
         steps = self._steps_around(fresh)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.amounts import without_leading_zeros
@@ -16,7 +14,6 @@ from tallyhouse.operators.transfers import IS_SOUND
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.incremental import RewardBook
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.settings import EventLayout
 from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob
 
 _MOVEMENT = ["transaction_hash", "from_address", "to_address", "value"]
@@ -29,9 +26,10 @@ class StakeMatches(StreamJob):
     far apart they arrive.
     """
 
-    def __init__(self, folder: JobFolder, layouts: Sequence[EventLayout]) -> None:
-        super().__init__(folder)
-        self._layouts = layouts
+    inboxes = ("event_logs", "token_transfers")
+
+    def __init__(self, folder: JobFolder, plan: Distribution) -> None:
+        super().__init__(folder, plan)
         movement = ", ".join([PLACE_SCHEMA, *(f"{column} STRING" for column in _MOVEMENT), "token_address STRING"])
         self.transfers = folder.table("transfers", movement, "block_timestamp")
         self.events = folder.table(
@@ -40,7 +38,7 @@ class StakeMatches(StreamJob):
 
     def select(self, logs: DataFrame, transfers: DataFrame) -> DataFrame:
         staker = word_to_address("staker")
-        events = decode_events(logs, self._layouts, dict.fromkeys(staking.PLAIN_EVENTS, staking.STAKE_INPUTS)).selectExpr(
+        events = decode_events(logs, self.raw.layouts, dict.fromkeys(staking.PLAIN_EVENTS, staking.STAKE_INPUTS)).selectExpr(
             *LOG_PLACE,
             "transaction_hash",
             f"IF(event = 'Staked', {staker}, emitter) AS from_address",
@@ -81,23 +79,23 @@ class LiveRewards(StreamJob):
     supplies what has to stay fixed: the terms, the pools, those that overflow, and their links.
     """
 
+    inboxes = ("block_ranges",)
+
     def __init__(self, folder: JobFolder, plan: Distribution) -> None:
-        super().__init__(folder)
-        self._history = plan.history
-        self._cutoff = plan.terms.cutoff
+        super().__init__(folder, plan)
         self._overflowing = materialize(plan.history.overflowing_pools)
         self.book = RewardBook(
             folder.spark, folder.path, plan.secondary_links, plan.history.hub_token, plan.terms.price_floor_coins
         )
 
     def select(self, blocks: DataFrame) -> DataFrame:
-        return blocks.where(before(self._cutoff))
+        return blocks.where(before(self.plan.terms.cutoff))
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        history, raw = self._history, self._history.raw
+        history, raw = self.history, self.history.raw
         flows = ledger.coin_flows(pools.v1_trades(pools.trade_logs(rows, raw.layouts), history.v1_pools))
         legs = ledger.share_legs(rows, history.all_pools, raw.deployment.trimmed_pools)
-        self.book.extend(batch, ledger.pool_ledger(flows, self._sync_deltas(rows), legs, self._cutoff))
+        self.book.extend(batch, ledger.pool_ledger(flows, self._sync_deltas(rows), legs, self.plan.terms.cutoff))
 
     def result(self) -> DataFrame:
         """Each position's reward and shares so far."""
@@ -105,7 +103,7 @@ class LiveRewards(StreamJob):
 
     def _sync_deltas(self, rows: DataFrame) -> DataFrame:
         """The batch's reserve changes. The book's reserves stand in for each pool's last earlier snapshot."""
-        history = self._history
+        history = self.history
         syncs = pools.v2_syncs(pools.sync_logs(rows, history.raw.layouts), history.v2_pools, history.hub_token)
         snapshots = materialize(ledger.exact_syncs(syncs, self._overflowing))
         carried = self.book.pools.read().selectExpr("*", "0L AS log_index")

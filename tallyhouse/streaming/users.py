@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.amounts import AMOUNT
 from tallyhouse.functions.sql import exprs, quote
 from tallyhouse.functions.times import HOUR, before, seconds_between
 from tallyhouse.operators import collectibles, users
+from tallyhouse.plans.distribution import Distribution
 from tallyhouse.sources.schemas import CHAIN_ORDER
 from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob
 
@@ -17,10 +16,10 @@ from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob
 class CollectibleUsers(StreamJob):
     """Keeps the holders and redeemers of the collectible token, and drops those who no longer qualify."""
 
-    def __init__(self, folder: JobFolder, token: str, contracts: DataFrame) -> None:
-        super().__init__(folder)
-        self._token = token
-        self._contracts = contracts
+    inboxes = ("token_transfers",)
+
+    def __init__(self, folder: JobFolder, plan: Distribution) -> None:
+        super().__init__(folder, plan)
         self.moves = folder.table(
             "moves", f"{PLACE_SCHEMA}, from_address STRING, to_address STRING, amount {AMOUNT}", "block_timestamp"
         )
@@ -30,14 +29,14 @@ class CollectibleUsers(StreamJob):
         )
 
     def select(self, transfers: DataFrame) -> DataFrame:
-        return transfers.where(f"token_address = {quote(self._token)}")
+        return transfers.where(f"token_address = {quote(self.raw.deployment.collectible_token)}")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        fresh = self.moves.insert_new(batch, collectibles.collectible_transfers(rows, self._token), CHAIN_ORDER)
+        fresh = self.moves.insert_new(batch, collectibles.collectible_transfers(rows, self.raw.deployment.collectible_token), CHAIN_ORDER)
         self.accounts.merge(batch, collectibles.accounts(fresh), self._add_up)
         standing = (
             self.accounts.read()
-            .join(self._contracts.selectExpr("contract AS address", "contract"), "address", "left")
+            .join(self.history.protocol_contracts.selectExpr("contract AS address", "contract"), "address", "left")
             .selectExpr(
                 "address",
                 "net_amount",
@@ -59,15 +58,14 @@ class CollectibleUsers(StreamJob):
 class FirstContacts(StreamJob):
     """Keeps each user's earliest contact from two streams. A minimum is not changed by repeats or by order."""
 
-    def __init__(self, folder: JobFolder, contracts: DataFrame, listed_tokens: DataFrame, cutoff: datetime) -> None:
-        super().__init__(folder)
-        self._contracts = contracts
-        self._listed_tokens = listed_tokens
-        self._cutoff = cutoff
+    inboxes = ("call_traces", "token_transfers")
+
+    def __init__(self, folder: JobFolder, plan: Distribution) -> None:
+        super().__init__(folder, plan)
         self.users = folder.table("users", "address STRING, first_contact TIMESTAMP, first_kind STRING")
 
     def select(self, traces: DataFrame, transfers: DataFrame) -> DataFrame:
-        return users.contacts(traces, transfers, self._contracts, self._listed_tokens).selectExpr(
+        return users.contacts(traces, transfers, self.history.protocol_contracts, self.history.listed_tokens).selectExpr(
             "address", "block_timestamp AS first_contact", "kind AS first_kind"
         )
 
@@ -76,7 +74,7 @@ class FirstContacts(StreamJob):
 
     def result(self) -> DataFrame:
         """Each user's first contact, and whether that makes it eligible."""
-        return self.users.read().selectExpr("*", f"{before(self._cutoff, 'first_contact')} AS eligible")
+        return self.users.read().selectExpr("*", f"{before(self.plan.terms.cutoff, 'first_contact')} AS eligible")
 
     @staticmethod
     def _earliest(contacts: DataFrame) -> DataFrame:
@@ -88,9 +86,10 @@ class FirstContacts(StreamJob):
 class CallerSessions(StreamJob):
     """Keeps each account's direct calls to the exchange grouped into sessions, which a longer pause ends."""
 
-    def __init__(self, folder: JobFolder, contracts: DataFrame, gap_seconds: int = HOUR) -> None:
-        super().__init__(folder)
-        self._contracts = contracts
+    inboxes = ("call_traces",)
+
+    def __init__(self, folder: JobFolder, plan: Distribution, gap_seconds: int = HOUR) -> None:
+        super().__init__(folder, plan)
         self._gap = gap_seconds
         self.calls = folder.table(
             "calls", "trace_id STRING, block_timestamp TIMESTAMP, address STRING, failed BOOLEAN", "block_timestamp"
@@ -103,7 +102,7 @@ class CallerSessions(StreamJob):
 
     def select(self, traces: DataFrame) -> DataFrame:
         direct = traces.where("trace_address IS NULL AND from_address IS NOT NULL")
-        return users.exchange_calls(direct, self._contracts).selectExpr(
+        return users.exchange_calls(direct, self.history.protocol_contracts).selectExpr(
             "trace_id", "block_timestamp", "from_address AS address", "status <=> 0 AS failed"
         )
 
