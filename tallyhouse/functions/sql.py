@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def quote(text: str) -> str:
-    """A string literal holding exactly `text`."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """A string literal holding exactly `text`, in which Spark substitutes no ${variables} either."""
+    escaped = text.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{")
     return f"'{escaped}'"
 
 

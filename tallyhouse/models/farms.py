@@ -24,8 +24,8 @@ def farm_scores(activity: DataFrame, fundings: DataFrame, clusters: DataFrame) -
     A user's *circle* is its funding cluster or, if it has none, everyone with the same first
     funder. A twin is another user of the circle with the same value of a trait. Large circles have
     twins by chance, so their number is compared with what the trait's frequency outside the circle
-    would give. The geometric mean of these ratios estimates owner_accounts, and farm_score is the
-    share of them that are surplus.
+    would give. farm_score is the share of look-alikes that chance does not explain, averaged over
+    the traits, so that no single coincidence can get a user flagged.
     """
     users = materialize(
         activity.join(clusters, "address")
@@ -44,10 +44,9 @@ def farm_scores(activity: DataFrame, fundings: DataFrame, clusters: DataFrame) -
         .agg(
             *exprs(
                 *(f"coalesce(max(twins) FILTER (WHERE trait = '{trait}'), 0) AS {trait}_twins" for trait in TRAITS),
-                "exp(avg(ln(greatest(excess, 1D)))) AS owner_accounts",
+                "avg(1 - 1 / greatest(excess, 1D)) AS farm_score",
             )
         )
-        .selectExpr("*", "1 - 1 / owner_accounts AS farm_score")
         .selectExpr("*", f"farm_score >= {FLAGGED_FROM} AS flagged")
     )
 

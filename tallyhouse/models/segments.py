@@ -33,7 +33,8 @@ def fit_segments(activity: DataFrame, store: StageStore, segments: int = 5) -> N
     points = materialize(distinct.select(array_to_vector("point").alias("features"), "users"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="users", seed=seed, tol=0.01).fit(points)
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        return KMeans(k=segments, weightCol="users", seed=seed, tol=0.01, solver="row").fit(points)
 
     centres = []
     if not points.isEmpty():

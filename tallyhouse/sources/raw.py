@@ -16,8 +16,8 @@ class SchemaError(ValueError):
 
 
 def read_table(spark: SparkSession, folder: str, table: InputTable) -> DataFrame:
-    """Read an input table with its declared schema. Further columns are ignored."""
-    return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+    """Read an input table with its declared schema. Further columns, also partition columns, are ignored."""
+    return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet").selectExpr(*table.schema.names)
 
 
 def check_schema(spark: SparkSession, folder: str, table: InputTable) -> None:

@@ -30,7 +30,7 @@ def add_up(rows):
     return rows.groupBy("id").sum("size").toDF("id", "size").where("size != 0")
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
