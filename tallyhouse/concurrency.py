@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import cached_property
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 4
+MAX_CONCURRENT_JOBS = 16
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,3 +22,18 @@ def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as threads:
         pending = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in pending]
+
+
+def get_concurrently(spark: SparkSession, owner: object, *names: str) -> list[Any]:
+    """The values of several `once` properties of an object, built side by side."""
+    return map_concurrently(spark, lambda name: getattr(owner, name), names)
+
+
+class once(cached_property):
+    """A cached property that is built a single time, even if several threads ask for it together."""
+
+    def __get__(self, instance: object, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)

@@ -48,8 +48,17 @@ def padded(digits: str) -> str:
 
 def parts(digits: str) -> list[str]:
     """The high, middle and low part of a digit string. Each can be summed over 10^12 rows."""
-    starts = range(1, WORD_DIGITS, PART_DIGITS)
-    return [f"CAST(substr({padded(digits)}, {start}, {PART_DIGITS}) AS {AMOUNT})" for start in starts]
+
+    def part(lower_digits: int) -> str:
+        text = f"right(left({digits}, length({digits}) - {lower_digits}), {PART_DIGITS})"
+        return f"IF(length({digits}) > {lower_digits}, CAST({text} AS {AMOUNT}), 0)"
+
+    return [part(2 * PART_DIGITS), part(PART_DIGITS), part(0)]
+
+
+def parts_are_zero(high: str, middle: str, low: str) -> str:
+    """Whether parts of any size and sign add up to zero."""
+    return "(" + " AND ".join(f"{part} = 0" for part in reversed(_carried(high, middle, low))) + ")"
 
 
 def parts_are_negative(high: str, middle: str, low: str) -> str:

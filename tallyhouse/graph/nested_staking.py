@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import exprs
 from tallyhouse.operators import staking
 from tallyhouse.operators.ledger import TIME_ORDER
 from tallyhouse.operators.scan import Sum, scan

@@ -28,10 +28,12 @@ def exact_balances(transfers: DataFrame) -> DataFrame:
         double_entry(in_parts)
         .groupBy(*ACCOUNT)
         .agg(*exprs(*(f"sum(leg * {name}) AS {name}" for name in _PARTS)))
-        .selectExpr("*", f"{amounts.parts_are_negative(*_PARTS)} AS negative")
-        .selectExpr(*ACCOUNT, "negative", *(f"IF(negative, -1, 1) * {name} AS {name}" for name in _PARTS))
-        .selectExpr(*ACCOUNT, f"concat(IF(negative, '-', ''), {amounts.parts_to_text(*_PARTS)}) AS balance")
-        .where("balance != '0'")
+        .where(f"NOT {amounts.parts_are_zero(*_PARTS)}")
+        .selectExpr("*", "high = 0 AND middle = 0 AS short")
+        .selectExpr("*", f"IF(short, low < 0, {amounts.parts_are_negative(*_PARTS)}) AS negative")
+        .selectExpr(*ACCOUNT, "short", "negative", *(f"IF(negative, -1, 1) * {name} AS {name}" for name in _PARTS))
+        .selectExpr("*", f"IF(short, CAST(low AS STRING), {amounts.parts_to_text(*_PARTS)}) AS digits")
+        .selectExpr(*ACCOUNT, "concat(IF(negative, '-', ''), digits) AS balance")
     )
 
 

@@ -122,7 +122,7 @@ def v1_trades(trades: DataFrame, pools: DataFrame) -> DataFrame:
     """Each trade and liquidity event of a registered v1 pool, once, with its amounts as exact text."""
     return (
         trades.join(pools, "pool")
-        .distinct()
+        .dropDuplicates(list(LOG_PLACE))
         .selectExpr(
             *LOG_PLACE,
             "transaction_hash",

@@ -86,7 +86,8 @@ def scan(
         order: columns without ties within a group.
         backward: run from the last row to the first.
         like: a frame that is cheap to read and has about the same `by` and `order` values. Hot
-            groups are looked for there. Without it, large `rows` are first stored to be examined.
+            groups are looked for there. It may be `rows` itself, if that always gives the same
+            rows. Without it, large `rows` are first stored to be examined.
     """
     terms = rows.selectExpr("*", *(f"{fold.value} AS {name}" for name, fold in folds.items()))
     number = None
@@ -95,7 +96,7 @@ def scan(
         number = slice_number(terms, by, order)
     elif like is not None and not is_small(like):
         number = slice_number(like, by, order)
-        terms = materialize(terms) if number else terms
+        terms = materialize(terms) if number and like is not rows else terms
 
     keys = [f"{column} {_direction(backward)}" for column in order]
     if number is None:

@@ -126,7 +126,7 @@ def own_rewards(rewards: DataFrame, stakes: DataFrame, contracts: DataFrame) ->
     return rewards.join(staking_contracts(stakes).union(contracts), "address", "left_anti")
 
 
-def provider_earnings(credits: DataFrame, handed_on: DataFrame, stakes: DataFrame, contracts: DataFrame) -> DataFrame:
+def provider_earnings(handed_on: DataFrame, credits: DataFrame, stakes: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each provider's earnings: what its own positions earned, plus the rewards handed on to it as a staker."""
     by_address = credits.groupBy("address").agg(*exprs("sum(earned) AS reward"))
     return (

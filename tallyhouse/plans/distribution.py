@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.concurrency import get_concurrently, once
 from tallyhouse.functions.times import before
 from tallyhouse.operators import accrual, audit, collectibles, ledger, linking, payouts, staking, users, valuation
 from tallyhouse.plans.history import History
 from tallyhouse.plans.plan import Plan, shared_stage, stage
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.settings import Deployment
 from tallyhouse.terms import Terms
 
 
@@ -44,11 +45,11 @@ class Distribution(Plan):
 
     # Users and collectors
 
-    @stage
+    @shared_stage
     def protocol_users(self) -> DataFrame:
         return users.protocol_users(self.history.contacts, self.terms.cutoff)
 
-    @cached_property
+    @once
     def collectible_accounts(self) -> DataFrame:
         transfers = self.raw.transfers.where(before(self.terms.cutoff))
         moves = collectibles.collectible_transfers(transfers, self.raw.deployment.collectible_token)
@@ -68,22 +69,24 @@ class Distribution(Plan):
 
     # The value of liquidity
 
-    @cached_property
+    @once
+    def share_legs(self) -> DataFrame:
+        return self.history.share_legs.where(before(self.terms.cutoff))
+
+    @once
     def pool_ledger(self) -> DataFrame:
-        history = self.history
-        return materialize(
-            ledger.pool_ledger(history.coin_flows, history.sync_deltas, history.share_legs, self.terms.cutoff)
-        )
+        flows, deltas, legs = get_concurrently(self.raw.spark, self.history, "coin_flows", "sync_deltas", "share_legs")
+        return materialize(ledger.pool_ledger(flows, deltas, legs, self.terms.cutoff))
 
-    @cached_property
+    @once
     def closing_rows(self) -> DataFrame:
         return ledger.closing_rows(self.pool_ledger, ledger.horizon(self.pool_ledger))
 
-    @cached_property
+    @once
     def secondary_links(self) -> DataFrame:
         return materialize(linking.secondary_links(self.pool_ledger, self.history.hub_token))
 
-    @cached_property
+    @once
     def linked_ledger(self) -> DataFrame:
         return linking.with_links(self.pool_ledger, self.secondary_links, self.history.hub_token)
 
@@ -93,14 +96,14 @@ class Distribution(Plan):
 
     # Liquidity rewards. They are taken from the valued ledger where that is stored, and skip it otherwise.
 
-    @cached_property
+    @once
     def block_states(self) -> DataFrame:
         if "valued_ledger" in self.stored_stages:
             return materialize(valuation.block_states_of(self.valued_ledger))
         balances = valuation.block_balances(self.linked_ledger)
         return materialize(valuation.block_states(balances, self.terms.price_floor_coins))
 
-    @cached_property
+    @once
     def share_moves(self) -> DataFrame:
         rows = self.valued_ledger if "valued_ledger" in self.stored_stages else self.pool_ledger
         return rows.where("event = 'Transfer'")
@@ -109,36 +112,39 @@ class Distribution(Plan):
     def position_credits(self) -> DataFrame:
         return accrual.position_credits(self.share_moves, self.block_states)
 
-    @cached_property
+    @once
     def position_rewards(self) -> DataFrame:
         return accrual.position_rewards(self.position_credits)
 
-    @cached_property
+    @once
     def stake_events(self) -> DataFrame:
-        raw = self.raw
-        return materialize(
-            staking.stake_events(raw.logs, raw.layouts, self.share_moves, raw.deployment, self.terms.cutoff)
-        )
+        return materialize(self.decode_stakes(self.share_moves, self.raw.deployment))
+
+    def decode_stakes(self, share_moves: DataFrame, deployment: Deployment) -> DataFrame:
+        """The stake events for given share movements. Taking those from `share_legs` spares the pool ledger."""
+        return staking.stake_events(self.raw.logs, self.raw.layouts, share_moves, deployment, self.terms.cutoff)
 
-    @cached_property
+    @once
     def contract_credits(self) -> DataFrame:
-        return staking.contract_credits(self.position_credits, self.stake_events)
+        credits, stakes = get_concurrently(self.raw.spark, self, "position_credits", "stake_events")
+        return staking.contract_credits(credits, stakes)
 
-    @cached_property
+    @once
     def staker_rewards(self) -> DataFrame:
         return staking.staker_rewards(self.contract_credits, self.stake_events)
 
     @stage
     def provider_earnings(self) -> DataFrame:
         return staking.provider_earnings(
-            self.position_credits, self.staker_rewards, self.stake_events, self.history.protocol_contracts
+            self.staker_rewards, self.position_credits, self.stake_events, self.history.protocol_contracts
         )
 
     # Payouts
 
-    @cached_property
+    @once
     def entitlements(self) -> DataFrame:
-        return materialize(payouts.entitlements(self.protocol_users, self.collectible_users, self.provider_earnings))
+        groups = get_concurrently(self.raw.spark, self, "protocol_users", "collectible_users", "provider_earnings")
+        return materialize(payouts.entitlements(*groups))
 
     @stage
     def address_payouts(self) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.concurrency import get_concurrently, once
 from tallyhouse.operators import ledger, pools, users, valuation
 from tallyhouse.plans.plan import Plan, shared_stage, stage
 from tallyhouse.sources.raw import RawLedger
@@ -32,10 +32,10 @@ class History(Plan):
     def hub_token(self) -> str:
         return self.raw.deployment.hub_token
 
-    @cached_property
+    @once
     def registry(self) -> DataFrame:
-        announced = pools.announcements(self.raw.logs, self.raw.layouts, self.raw.deployment)
-        return materialize(pools.first_announcements(announced))
+        logs, layouts, deployment = get_concurrently(self.raw.spark, self.raw, "logs", "layouts", "deployment")
+        return materialize(pools.first_announcements(pools.announcements(logs, layouts, deployment)))
 
     @stage
     def v1_pools(self) -> DataFrame:
@@ -45,11 +45,11 @@ class History(Plan):
     def v2_pools(self) -> DataFrame:
         return pools.v2_pools(self.registry)
 
-    @cached_property
+    @once
     def all_pools(self) -> DataFrame:
         return pools.all_pools(self.v1_pools, self.v2_pools)
 
-    @cached_property
+    @once
     def listed_tokens(self) -> DataFrame:
         return pools.listed_tokens(self.v1_pools, self.v2_pools)
 
@@ -57,7 +57,7 @@ class History(Plan):
     def protocol_contracts(self) -> DataFrame:
         return pools.protocol_contracts(self.all_pools, self.raw.deployment)
 
-    @cached_property
+    @once
     def contacts(self) -> DataFrame:
         return users.contacts(self.raw.traces, self.raw.transfers, self.protocol_contracts, self.listed_tokens)
 
@@ -69,23 +69,23 @@ class History(Plan):
     def v2_syncs(self) -> DataFrame:
         return pools.v2_syncs(pools.sync_logs(self.raw.logs, self.raw.layouts), self.v2_pools, self.hub_token)
 
-    @cached_property
+    @once
     def overflowing_pools(self) -> DataFrame:
         return ledger.overflowing_pools(self.v2_syncs)
 
-    @cached_property
+    @once
     def exact_syncs(self) -> DataFrame:
         return ledger.exact_syncs(self.v2_syncs, self.overflowing_pools)
 
-    @cached_property
+    @once
     def sync_deltas(self) -> DataFrame:
         return ledger.sync_deltas(self.exact_syncs)
 
-    @cached_property
+    @once
     def coin_flows(self) -> DataFrame:
         return ledger.coin_flows(self.v1_trades)
 
-    @cached_property
+    @once
     def share_legs(self) -> DataFrame:
         return ledger.share_legs(self.raw.transfers, self.all_pools, self.raw.deployment.trimmed_pools)
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import cached_property, wraps
+from functools import wraps
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.concurrency import once
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stages import StageStore
 
@@ -19,7 +20,7 @@ class Plan:
         self.stored_stages = stored_stages
 
 
-def stage(build: Callable[..., DataFrame], shared: bool = False) -> cached_property:
+def stage(build: Callable[..., DataFrame], shared: bool = False) -> once:
     """Mark a table of a plan as one that can be stored under its name."""
     name = build.__name__
 
@@ -31,9 +32,9 @@ def stage(build: Callable[..., DataFrame], shared: bool = False) -> cached_prope
             return plan.store.read(name)
         return plan.store.write(name, build(plan))
 
-    return cached_property(table)
+    return once(table)
 
 
-def shared_stage(build: Callable[..., DataFrame]) -> cached_property:
+def shared_stage(build: Callable[..., DataFrame]) -> once:
     """Mark a stage with several readers, which is materialized even where it is not stored."""
     return stage(build, shared=True)

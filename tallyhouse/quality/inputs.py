@@ -12,7 +12,7 @@ from tallyhouse.functions.words import is_zero_address, word_to_address, word_to
 from tallyhouse.operators.balances import ACCOUNT
 from tallyhouse.operators.decode import classify_logs, decode_events
 from tallyhouse.operators.scan import Sum, scan
-from tallyhouse.operators.transfers import IS_SOUND, PARTIES, net_flows, sound_transfers
+from tallyhouse.operators.transfers import IS_SOUND, PARTIES, double_entry, net_flows, sound_transfers
 from tallyhouse.sources.schemas import CHAIN_ORDER
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.settings import EventLayout
@@ -89,8 +89,9 @@ def transfer_log_mismatches(transfers: DataFrame, logs: DataFrame, layouts: Sequ
 def overdrawn_balances(transfers: DataFrame) -> DataFrame:
     """The accounts whose balance is negative after some block, which points to missing rows or silent minting."""
     flows = net_flows(transfers, "block_number").where(f"NOT {is_zero_address('address')}")
+    raw_legs = double_entry(transfers).where(f"NOT {is_zero_address('address')}")
     return (
-        scan(flows, ACCOUNT, ["block_number"], balance=Sum("net"))
+        scan(flows, ACCOUNT, ["block_number"], like=raw_legs, balance=Sum("net"))
         .groupBy(*ACCOUNT)
         .agg(
             *exprs(

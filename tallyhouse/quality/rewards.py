@@ -41,7 +41,7 @@ def reward_reconciliation(
     return kept.union(staked).union(idle).union(every_bucket).groupBy("bucket").agg(*exprs("sum(amount) AS amount"))
 
 
-def stake_backing(stakes: DataFrame, closing: DataFrame, excluded: Sequence[str]) -> DataFrame:
+def stake_backing(stakes: DataFrame, share_legs: DataFrame, excluded: Sequence[str]) -> DataFrame:
     """For each staking contract, the stakes it reports beside the pool shares it holds, and the gap between."""
     reported = (
         stakes.groupBy(*staking.STAKE)
@@ -49,8 +49,8 @@ def stake_backing(stakes: DataFrame, closing: DataFrame, excluded: Sequence[str]
         .groupBy("staking_contract")
         .agg(*exprs("sum(stake) AS staked", "count(*) AS stakers", "count_if(stake < 0) AS overdrawn_stakers"))
     )
-    held = closing.groupBy(*exprs("address AS staking_contract")).agg(
-        *exprs("sum(closing_shares) AS shares", "count(*) AS positions")
+    held = share_legs.groupBy(*exprs("address AS staking_contract")).agg(
+        *exprs("sum(share_delta) AS shares", "count(DISTINCT pool) AS positions")
     )
     shares_held = f"coalesce(shares, {NOTHING})"
     return reported.join(held, "staking_contract", "left").selectExpr(

@@ -17,9 +17,9 @@ from tallyhouse.terms import Terms
 def nested_provider_earnings(spark: SparkSession, input_folder: str) -> DataFrame:
     """Provider earnings with rewards handed on through contracts that stake in other contracts."""
     plan = Distribution.open(spark, input_folder)
-    stakes = plan.stake_events
-    handed_on = nested_staking.final_staker_rewards(plan.contract_credits, stakes)
-    return staking.provider_earnings(plan.position_credits, handed_on, stakes, plan.history.protocol_contracts)
+    received, stakes = plan.contract_credits, plan.stake_events
+    handed_on = nested_staking.final_staker_rewards(received, stakes)
+    return staking.provider_earnings(handed_on, plan.position_credits, stakes, plan.history.protocol_contracts)
 
 
 def multi_hop_prices(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -43,4 +43,4 @@ def address_rank(spark: SparkSession, input_folder: str) -> DataFrame:
 def pool_overlap(spark: SparkSession, input_folder: str) -> DataFrame:
     """The pairs of pools that have at least a fifth of their providers in common."""
     plan = Distribution.open(spark, input_folder)
-    return overlap.similar_pools(overlap.pool_providers(plan.share_moves, plan.history.protocol_contracts))
+    return overlap.similar_pools(overlap.pool_providers(plan.share_legs, plan.history.protocol_contracts))

@@ -6,12 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import staking
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
 from tallyhouse.quality import inputs, rewards, validation
 from tallyhouse.sources.raw import RawLedger
-from tallyhouse.sources.scratch import new_output_folder
+from tallyhouse.sources.scratch import materialize, new_output_folder
 
 
 def rejected_rows(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
@@ -55,10 +54,9 @@ def reward_reconciliation(spark: SparkSession, input_folder: str) -> DataFrame:
 def stake_backing(spark: SparkSession, input_folder: str) -> DataFrame:
     """Reported stakes against shares held, also for excluded contracts, to find events that cannot be trusted."""
     plan = Distribution.open(spark, input_folder)
-    raw = plan.raw
-    excluding_none = replace(raw.deployment, excluded_staking=())
-    stakes = staking.stake_events(raw.logs, raw.layouts, plan.share_moves, excluding_none, plan.terms.cutoff)
-    return rewards.stake_backing(stakes, plan.closing_rows, raw.deployment.excluded_staking)
+    deployment, legs = plan.raw.deployment, materialize(plan.share_legs)
+    stakes = plan.decode_stakes(legs, replace(deployment, excluded_staking=()))
+    return rewards.stake_backing(stakes, legs, deployment.excluded_staking)
 
 
 def contract_payouts(spark: SparkSession, input_folder: str) -> DataFrame:

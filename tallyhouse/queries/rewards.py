@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import accrual, staking, valuation
 from tallyhouse.plans.distribution import Distribution
+from tallyhouse.sources.scratch import materialize
 
 
 def reward_rate(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -33,12 +34,13 @@ def position_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
 
 def stake_events(spark: SparkSession, input_folder: str) -> DataFrame:
     """The deposits and withdrawals at contracts that stake pool shares, as one signed flow."""
-    return Distribution.open(spark, input_folder).stake_events
+    plan = Distribution.open(spark, input_folder)
+    return plan.decode_stakes(plan.share_legs, plan.raw.deployment)
 
 
 def stake_balances(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each staker's balance and each staking contract's total after every stake event."""
-    return staking.stake_balances(Distribution.open(spark, input_folder).stake_events)
+    return staking.stake_balances(materialize(stake_events(spark, input_folder)))
 
 
 def staker_rewards(spark: SparkSession, input_folder: str) -> DataFrame:

@@ -31,6 +31,8 @@ def local_session(cores: int | str = "*", memory: str = "8g", partitions: int =
         f"local[{cores}]",
         {
             "spark.driver.memory": memory,
+            # Short batch jobs gain nothing from a collector that is tuned for short pauses.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": str(partitions),
             "spark.ui.showConsoleProgress": "false",
         },

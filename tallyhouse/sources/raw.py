@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.concurrency import once
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import InputTable
 from tallyhouse.sources.settings import Deployment, EventLayout, load_deployment, load_layouts
@@ -39,32 +38,32 @@ class RawLedger:
         self.spark = spark
         self.folder = folder
 
-    @cached_property
+    @once
     def logs(self) -> DataFrame:
         """One row per event that any contract emitted, possibly repeated."""
         return self._checked(schemas.EVENT_LOGS)
 
-    @cached_property
+    @once
     def transfers(self) -> DataFrame:
         """One row per movement of any token, possibly repeated."""
         return self._checked(schemas.TOKEN_TRANSFERS)
 
-    @cached_property
+    @once
     def traces(self) -> DataFrame:
         """One row per call, contract creation or block reward, possibly repeated."""
         return self._checked(schemas.CALL_TRACES)
 
-    @cached_property
+    @once
     def abis(self) -> DataFrame:
         """One row per known event signature."""
         return read_table(self.spark, self.folder, schemas.EVENT_ABIS)
 
-    @cached_property
+    @once
     def layouts(self) -> list[EventLayout]:
         """The layouts of the known events."""
         return load_layouts(self.abis)
 
-    @cached_property
+    @once
     def deployment(self) -> Deployment:
         """The addresses of the exchange."""
         return load_deployment(read_table(self.spark, self.folder, schemas.KNOWN_ADDRESSES))

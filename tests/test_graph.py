@@ -6,8 +6,6 @@ from datetime import timedelta
 from itertools import combinations
 from random import Random
 
-import pytest
-
 from tallyhouse.graph import funding, nested_staking, overlap, price_paths
 from tests.chain import START
 from tests.frames import frame, mapping
