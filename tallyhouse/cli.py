@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.functions.times import utc_day, utc_month
+from tallyhouse.functions.times import utc_day, utc_month, utc_quarter
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.run import run_distribution
 from tallyhouse.queries.catalog import QUERIES
@@ -19,7 +19,7 @@ from tallyhouse.streaming.catalog import STREAM_JOBS
 from tallyhouse.streaming.job import JobFolder
 from tallyhouse.terms import Terms
 
-PERIODS = {"day": utc_day, "month": utc_month}
+PERIODS = {"day": utc_day, "month": utc_month, "quarter": utc_quarter}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

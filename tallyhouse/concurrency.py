@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import Context
 from functools import cached_property
 from threading import Lock
 from typing import Any, TypeVar
@@ -30,10 +31,13 @@ def get_concurrently(spark: SparkSession, owner: object, *names: str) -> list[An
 
 
 class once(cached_property):
-    """A cached property that is built a single time, even if several threads ask for it together."""
+    """A cached property that is built a single time, even if several threads ask for it together.
+
+    It outlives whoever asked first, and is therefore built outside that caller's context.
+    """
 
     def __get__(self, instance: object, owner: type | None = None) -> Any:
         if instance is None:
             return self
         with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
-            return super().__get__(instance, owner)
+            return Context().run(super().__get__, instance, owner)

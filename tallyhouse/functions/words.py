@@ -47,14 +47,19 @@ def word_to_text(word: str) -> str:
     return f"IF({_within(word, 30)}, CAST({_last_120_bits(word)} AS STRING), {_long_word_to_text(word)})"
 
 
-def word_to_size(word: str) -> str:
-    """A word as a byte offset or length; null if it is too large to be one."""
+def word_to_bytes(word: str) -> str:
+    """The bytes in a log's data that a word points to, as hex; null if they or their length lie outside it."""
+    offset = _word_to_size(word)
+    length = _word_to_size(_data_bytes(offset, WORD // 2))
+    return f"concat('0x', {_data_bytes(f'{offset} + {WORD // 2}', length)})"
+
+
+def _word_to_size(word: str) -> str:
     return f"IF({_within(word, 8)}, try_cast({_hex_number(word, WORD - 7, 8)} AS BIGINT), NULL)"
 
 
-def data_bytes(offset: str, size: int | str) -> str:
-    """The hex digits of `size` bytes of a log's data; null if they would lie outside it."""
-    digits = f"substr(data, try_cast(3 + 2 * ({offset}) AS INT), try_cast(2 * ({size}) AS INT))"
+def _data_bytes(offset: str, size: int | str) -> str:
+    digits = f"substr(data, try_cast(3 + 2 * ({offset}) AS INT), try_cast(2 * {size} AS INT))"
     return f"IF(2 + 2 * ({offset} + {size}) <= length(data), {digits}, NULL)"
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import before
+from tallyhouse.operators.skew import as_lookup
 from tallyhouse.sources.scratch import materialize
 
 # An address that funds more users than this is taken for a service, and links nobody.
@@ -31,12 +32,12 @@ def first_fundings(traces: DataFrame, users: DataFrame, cutoff: datetime) -> Dat
 def funding_clusters(users: DataFrame, fundings: DataFrame, max_funded: int = MAX_FUNDED_USERS) -> DataFrame:
     """For each user, the least user address in its cluster and the number of users there. Pass stored tables."""
     services = fundings.groupBy("funder").agg(*exprs("count(*) AS funded_users")).where(f"funded_users > {max_funded}")
-    links = fundings.join(services, "funder", "left_anti").selectExpr("address", "funder AS parent")
+    links = fundings.join(as_lookup(services), "funder", "left_anti").selectExpr("address", "funder AS parent")
     members = materialize(
         users.join(components(links), "address", "left").selectExpr("address", "coalesce(component, address) AS component")
     )
     clusters = members.groupBy("component").agg(*exprs("min(address) AS cluster_id", "count(*) AS cluster_users"))
-    return members.join(materialize(clusters), "component").drop("component")
+    return members.join(as_lookup(clusters), "component").drop("component")
 
 
 def components(links: DataFrame) -> DataFrame:

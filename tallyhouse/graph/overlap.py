@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.words import is_zero_address
 from tallyhouse.operators.scan import Sum, scan
+from tallyhouse.operators.skew import as_lookup
 from tallyhouse.operators.users import outside
 from tallyhouse.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ def similar_pools(providers: DataFrame, threshold: Fraction = Fraction(1, 5), le
     sizes = providers.groupBy("pool").agg(*exprs("count(*) AS size")).where(f"size >= {least_providers}")
     spread = providers.groupBy("address").agg(*exprs("count(*) AS spread")).where("spread > 1")
     # A provider of a single pool adds to that pool's size and to nothing else.
-    shared = materialize(providers.join(materialize(sizes), "pool").join(materialize(spread), "address"))
+    shared = materialize(providers.join(as_lookup(sizes), "pool").join(as_lookup(spread), "address"))
     members = shared.selectExpr("pool", "address")
     return (
         _candidates(shared, threshold)

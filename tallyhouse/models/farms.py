@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import utc_day
+from tallyhouse.operators.skew import as_lookup
 from tallyhouse.sources.scratch import materialize
 
 # What scripted accounts have in common: the amount they were funded with, their first day, and what they did.
@@ -39,7 +40,7 @@ def farm_scores(activity: DataFrame, fundings: DataFrame, clusters: DataFrame) -
     pairs = ", ".join(f"'{trait}', {trait}" for trait in TRAITS)
     traits = users.selectExpr("address", "circle", f"stack({len(TRAITS)}, {pairs}) AS (trait, value)")
     return (
-        traits.join(materialize(_twins(users, traits.where("value IS NOT NULL"))), ["circle", "trait", "value"], "left")
+        traits.join(as_lookup(_twins(users, traits.where("value IS NOT NULL"))), ["circle", "trait", "value"], "left")
         .groupBy("address", "circle")
         .agg(
             *exprs(
@@ -55,9 +56,11 @@ def _twins(users: DataFrame, traits: DataFrame) -> DataFrame:
     """For each value that several users of a circle share: their twins, and the excess over chance."""
     shared = traits.groupBy("circle", "trait", "value").agg(*exprs("count(*) AS alike")).where("alike > 1")
     frequency = "(alike_anywhere - alike) / (all_users - circle_users + 1)"
+    anywhere = traits.groupBy("trait", "value").agg(*exprs("count(*) AS alike_anywhere"))
+    circles = users.groupBy("circle").agg(*exprs("count(*) AS circle_users"))
     return (
-        shared.join(traits.groupBy("trait", "value").agg(*exprs("count(*) AS alike_anywhere")), ["trait", "value"])
-        .join(users.groupBy("circle").agg(*exprs("count(*) AS circle_users")), "circle")
+        shared.join(as_lookup(anywhere), ["trait", "value"])
+        .join(as_lookup(circles), "circle")
         .withColumn("all_users", users.selectExpr("count(*)").scalar())
         .selectExpr(
             "circle", "trait", "value", "alike - 1 AS twins", f"alike / (1 + (circle_users - 1) * {frequency}) AS excess"

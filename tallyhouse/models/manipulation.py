@@ -16,6 +16,7 @@ from tallyhouse.functions.times import seconds_between
 from tallyhouse.operators import accrual
 from tallyhouse.operators.ledger import TIME_ORDER, horizon
 from tallyhouse.operators.scan import previous, scan
+from tallyhouse.operators.skew import as_lookup
 from tallyhouse.sources.scratch import materialize
 
 SIGNALS = ("reserve_spike", "price_spike", "leverage")
@@ -38,8 +39,8 @@ def pool_signals(blocks: DataFrame) -> DataFrame:
     prices = _spikes(timed.where("kind = 'hub'"), "linking_token", "price", "price_spike")
     return (
         pools.join(reserves, "pool", "left")
-        .join(prices, "linking_token", "left")
-        .join(backing, "linking_token", "left")
+        .join(as_lookup(prices), "linking_token", "left")
+        .join(as_lookup(backing), "linking_token", "left")
         .selectExpr(
             "pool",
             "kind",

@@ -89,42 +89,33 @@ def decodable_logs(classified: DataFrame) -> DataFrame:
     return classified.where("event_name IS NOT NULL AND defect IS NULL")
 
 
-def explode_inputs(decodable: DataFrame, abis: DataFrame) -> DataFrame:
-    """One row per log and input of its event, with the input as text.
+def with_inputs(decodable: DataFrame, abis: DataFrame) -> DataFrame:
+    """Each decodable log's place, address and event_name, with its `inputs`: a list of input_name and input_value.
 
-    The layouts are joined in as data, so a new event needs only a new row in `abis`. A bytes
-    input is null if its length word or content would lie outside the log's data. The log of an
-    event without inputs gives one row with a null input_name.
+    The layouts are joined in as data, so a new event needs only a new row in `abis`. All values
+    are text. A bytes input is null if its length word or content would lie outside the log's data.
     """
-    fields = abis.selectExpr("signature", "inputs", "posexplode_outer(inputs) AS (place, field)").selectExpr(
-        "signature",
-        "field.*",
-        "size(filter(slice(inputs, 1, place), earlier -> earlier.is_indexed = field.is_indexed)) AS slot",
-    )
-    return (
-        decodable.join(fields, "signature")
-        .selectExpr("*", f"IF(is_indexed, {words.topic_word('slot')}, {words.data_word('slot')}) AS word")
-        .selectExpr("*", f"IF(input_type = 'bytes', {words.word_to_size('word')}, NULL) AS start")
-        .selectExpr("*", f"{words.data_bytes('start', WORD // 2)} AS length_word")
-        .selectExpr("*", f"{words.word_to_size('length_word')} AS byte_count")
-        .selectExpr(
-            *LOG_PLACE,
-            "address",
-            "event_name",
-            "input_name",
-            f"""CASE input_type
+    slot = "size(filter(slice(inputs, 1, place), earlier -> earlier.is_indexed = field.is_indexed))"
+    slotted = abis.selectExpr("signature", f"transform(inputs, (field, place) -> struct(field, {slot} AS slot)) AS slots")
+    word = f"IF(input.field.is_indexed, {words.topic_word('input.slot')}, {words.data_word('input.slot')})"
+    value = f"""CASE field.input_type
                     WHEN 'address' THEN {words.word_to_address("word")}
-                    WHEN 'bytes' THEN concat('0x', {words.data_bytes(f"start + {WORD // 2}", "byte_count")})
+                    WHEN 'bytes' THEN {words.word_to_bytes("word")}
                     ELSE {words.word_to_text("word")}
-                END AS input_value""",
-        )
+                END"""
+    return decodable.join(slotted, "signature").selectExpr(
+        *LOG_PLACE,
+        "address",
+        "event_name",
+        f"""zip_with(slots.field, transform(slots, input -> {word}),
+                     (field, word) -> struct(field.input_name AS input_name, {value} AS input_value)) AS inputs""",
     )
 
 
 def decoded_fields(logs: DataFrame, abis: DataFrame) -> DataFrame:
-    """Every input of every log that decodes as a known event, each log counted once."""
+    """One row per input of every log that decodes as a known event, each log counted once."""
     decodable = decodable_logs(classify_logs(logs, abis)).drop("transaction_hash", "defect")
-    return explode_inputs(decodable.distinct(), abis).where("input_name IS NOT NULL")
+    return with_inputs(decodable.distinct(), abis).selectExpr(*LOG_PLACE, "address", "event_name", "inline(inputs)")
 
 
 def _topics_hold(count: str) -> str:

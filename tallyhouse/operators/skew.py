@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task, and cutting them into slices along their order."""
+"""Keeping hot keys out of single tasks: in joins, and in groups that have to be processed in order."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import quote
-from tallyhouse.sources.scratch import input_bytes
+from tallyhouse.sources.scratch import input_bytes, materialize
 
 GROUP_ROWS_SETTING = "spark.tallyhouse.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
@@ -26,6 +26,15 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _group_rows(rows.sparkSession) * ROW_BYTES
 
 
+def as_lookup(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own grouping key, where the other side may have a hot key.
+
+    Spark overrates the size of an aggregate, and cannot split a skewed join that reuses its
+    partitioning. Once stored, it is broadcast if it turned out small, and the join can be split if not.
+    """
+    return aggregate if is_small(aggregate) else materialize(aggregate)
+
+
 def slice_number(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> str | None:
     """An expression that numbers the slices of hot groups in `order` and is null in other groups.
 

@@ -16,6 +16,7 @@ from tallyhouse.operators.accrual import index_of, per_unit, settle
 from tallyhouse.operators.decode import LOG_PLACE, decode_events
 from tallyhouse.operators.ledger import TIME_ORDER
 from tallyhouse.operators.scan import Sum, scan
+from tallyhouse.operators.skew import as_lookup
 from tallyhouse.sources.settings import Deployment, EventLayout
 
 STAKE = ("staking_contract", "staker")
@@ -40,7 +41,7 @@ def stake_events(
     """
     from_front = one_of("event", FRONT_EVENTS)
     vault = switch("emitter", {front: quote(vault) for front, vault in deployment.vaults.items()})
-    holders = share_moves.selectExpr("address AS emitter", "true AS holds_shares").distinct()
+    holders = as_lookup(share_moves.selectExpr("address AS emitter", "true AS holds_shares").distinct())
     return (
         decode_events(logs.where(before(cutoff)), layouts, dict.fromkeys(PLAIN_EVENTS + FRONT_EVENTS, STAKE_INPUTS))
         .join(holders, "emitter", "left")
@@ -63,7 +64,7 @@ def stake_events(
 
 def staking_contracts(stakes: DataFrame, column: str = "address") -> DataFrame:
     """Each contract with stake events, in a column of the given name."""
-    return stakes.selectExpr(f"staking_contract AS {column}").distinct()
+    return as_lookup(stakes.selectExpr(f"staking_contract AS {column}").distinct())
 
 
 def stake_balances(stakes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.times import before
+from tallyhouse.operators.skew import as_lookup
 
 
 def inside(rows: DataFrame, column: str, contracts: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def contacts(traces: DataFrame, transfers: DataFrame, contracts: DataFrame, list
     )
     deposits = (
         inside(transfers, "to_address", contracts)
-        .join(listed_tokens, "token_address", "left_semi")
+        .join(as_lookup(listed_tokens), "token_address", "left_semi")
         .selectExpr(*common, "'transfer'", "concat_ws(':', block_number, log_index)", "false")
     )
     return outside(calls.union(deposits), "address", contracts)

@@ -12,9 +12,10 @@ from tallyhouse.functions import wide
 from tallyhouse.functions.amounts import COIN, NOTHING, ratio
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.words import is_zero_address
-from tallyhouse.operators.ledger import DELTAS, LEDGER_COLUMNS, LEDGER_ORDER
-from tallyhouse.operators.linking import LINK_COLUMNS, opposite_hub, pool_kind
+from tallyhouse.operators.ledger import DELTAS, LEDGER_COLUMNS, LEDGER_ORDER, closing_rows, horizon
+from tallyhouse.operators.linking import LINK_COLUMNS, opposite_hub, pool_kind, with_links
 from tallyhouse.operators.scan import Sum, scan
+from tallyhouse.operators.skew import as_lookup
 
 STATE_COLUMNS = ("share_supply", "hub_balance", "linking_balance", "secondary_tokens", "price")
 
@@ -24,6 +25,7 @@ VALUE_BIT = -52
 # What a linked ledger row adds to the holdings of its pool, and to the hub pools of its linking token.
 _POOL_TERMS = {"supply": "supply_delta", "coins": "hub_delta", "tokens": "IF(kind = 'secondary', token_delta, 0)"}
 _QUOTE_TERMS = {"hub_reserve": "IF(kind = 'hub', hub_delta, 0)", "token_reserve": "IF(kind = 'hub', token_delta, 0)"}
+_POOL = ("pool", "token0", "token1")
 _POOL_BLOCK = ("pool", *LINK_COLUMNS, "block_timestamp")
 
 
@@ -57,16 +59,19 @@ def token_prices(deltas: DataFrame, hub_token: str, floor_coins: int) -> DataFra
     return reserves.selectExpr("* EXCEPT (coins, tokens)", f"{price(floor_coins)} AS price")
 
 
-def valued_ledger(linked: DataFrame, closing: DataFrame, floor_coins: int) -> DataFrame:
+def valued_ledger(ledger: DataFrame, links: DataFrame, hub_token: str, floor_coins: int) -> DataFrame:
     """Each ledger row and closing row with the state after it, and secondary_value: its secondary tokens' worth.
 
     hub_change and earlier_secondary_value tell what the row changed, so that later steps need no
     lookback. The closing rows all share one moment and get their pool's final state by a join.
     """
     columns = (*LEDGER_COLUMNS, *LINK_COLUMNS, *STATE_COLUMNS, "secondary_value", "hub_change")
-    ends = closing.join(final_states(linked, floor_coins), "pool").selectExpr(
-        "*", *(f"{NOTHING} AS {column}" for column in (*DELTAS, "hub_change"))
+    ends = (
+        closing_rows(ledger, horizon(ledger))
+        .join(final_states(ledger, links, hub_token, floor_coins), "pool")
+        .selectExpr("*", *(f"{NOTHING} AS {column}" for column in (*DELTAS, "hub_change")))
     )
+    linked = with_links(ledger, links, hub_token)
     return (
         _with_prices(_with_balances(linked, like=linked), floor_coins)
         .selectExpr(*columns, "earlier_secondary_value")
@@ -74,11 +79,11 @@ def valued_ledger(linked: DataFrame, closing: DataFrame, floor_coins: int) -> Da
     )
 
 
-def final_states(linked: DataFrame, floor_coins: int) -> DataFrame:
+def final_states(ledger: DataFrame, links: DataFrame, hub_token: str, floor_coins: int) -> DataFrame:
     """Each pool's state after the last ledger row. Totals need no order, so this is plain aggregation."""
     pools = (
-        linked.groupBy("pool", "token0", "token1", *LINK_COLUMNS)
-        .agg(*exprs(*(f"sum({term}) AS {name}" for name, term in (_POOL_TERMS | _QUOTE_TERMS).items())))
+        with_links(_netted(ledger), links, hub_token)
+        .selectExpr("*", *(f"{term} AS {name}" for name, term in (_POOL_TERMS | _QUOTE_TERMS).items()))
         .selectExpr("*", f"{_if_issued('coins')} AS hub_balance", f"{_if_issued('tokens')} AS linking_balance")
     )
     markets = pools.groupBy("market").agg(
@@ -87,22 +92,21 @@ def final_states(linked: DataFrame, floor_coins: int) -> DataFrame:
             f"{price(floor_coins, 'sum(hub_reserve)', 'sum(token_reserve)')} AS price",
         )
     )
-    return pools.join(markets, "market").selectExpr(
-        f"* EXCEPT ({', '.join(_POOL_TERMS | _QUOTE_TERMS)})",
+    return pools.join(as_lookup(markets), "market").selectExpr(
+        *_POOL,
+        *LINK_COLUMNS,
         "supply AS share_supply",
+        "hub_balance",
+        "linking_balance",
+        "secondary_tokens",
+        "price",
         f"{worth('secondary_tokens')} AS secondary_value",
     )
 
 
-def block_balances(linked: DataFrame) -> DataFrame:
-    """The running balances of a linked ledger, with the rows of each pool and block netted into one first."""
-    netted = linked.groupBy(*_POOL_BLOCK).agg(
-        *exprs(
-            "max(log_index) AS log_index",
-            *(f"sum({delta}) AS {delta}" for delta in ("supply_delta", "hub_delta", "token_delta")),
-        )
-    )
-    return _with_balances(netted.selectExpr("*", "0 AS leg", "'' AS address", f"{NOTHING} AS share_delta"))
+def block_balances(ledger: DataFrame, links: DataFrame, hub_token: str) -> DataFrame:
+    """The running balances of a ledger, with the rows of each pool and block netted into one first."""
+    return _with_balances(with_links(_netted(ledger, "block_timestamp"), links, hub_token))
 
 
 def block_states(balances: DataFrame, floor_coins: int) -> DataFrame:
@@ -132,6 +136,12 @@ def block_states_of(valued: DataFrame) -> DataFrame:
     )
 
 
+def _netted(ledger: DataFrame, *by: str) -> DataFrame:
+    """One ledger row for all rows of each pool that agree in `by`."""
+    sums = (f"sum({delta}) AS {delta}" for delta in DELTAS)
+    return ledger.groupBy(*_POOL, *by).agg(*exprs("max(log_index) AS log_index", "0 AS leg", "'' AS address", *sums))
+
+
 def _with_balances(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add to linked ledger rows the running state of their pool and of their linking token.
 

@@ -78,21 +78,19 @@ class Distribution(Plan):
         flows, deltas, legs = get_concurrently(self.raw.spark, self.history, "coin_flows", "sync_deltas", "share_legs")
         return materialize(ledger.pool_ledger(flows, deltas, legs, self.terms.cutoff))
 
-    @once
-    def closing_rows(self) -> DataFrame:
-        return ledger.closing_rows(self.pool_ledger, ledger.horizon(self.pool_ledger))
-
     @once
     def secondary_links(self) -> DataFrame:
         return materialize(linking.secondary_links(self.pool_ledger, self.history.hub_token))
 
-    @once
-    def linked_ledger(self) -> DataFrame:
-        return linking.with_links(self.pool_ledger, self.secondary_links, self.history.hub_token)
-
     @stage
     def valued_ledger(self) -> DataFrame:
-        return valuation.valued_ledger(self.linked_ledger, self.closing_rows, self.terms.price_floor_coins)
+        return valuation.valued_ledger(
+            self.pool_ledger, self.secondary_links, self.history.hub_token, self.terms.price_floor_coins
+        )
+
+    @once
+    def block_balances(self) -> DataFrame:
+        return valuation.block_balances(self.pool_ledger, self.secondary_links, self.history.hub_token)
 
     # Liquidity rewards. They are taken from the valued ledger where that is stored, and skip it otherwise.
 
@@ -100,8 +98,7 @@ class Distribution(Plan):
     def block_states(self) -> DataFrame:
         if "valued_ledger" in self.stored_stages:
             return materialize(valuation.block_states_of(self.valued_ledger))
-        balances = valuation.block_balances(self.linked_ledger)
-        return materialize(valuation.block_states(balances, self.terms.price_floor_coins))
+        return materialize(valuation.block_states(self.block_balances, self.terms.price_floor_coins))
 
     @once
     def share_moves(self) -> DataFrame:

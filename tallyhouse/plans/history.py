@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.concurrency import get_concurrently, once
 from tallyhouse.operators import ledger, pools, users, valuation
+from tallyhouse.operators.skew import as_lookup
 from tallyhouse.plans.plan import Plan, shared_stage, stage
 from tallyhouse.sources.raw import RawLedger
 from tallyhouse.sources.scratch import materialize
@@ -71,7 +72,7 @@ class History(Plan):
 
     @once
     def overflowing_pools(self) -> DataFrame:
-        return ledger.overflowing_pools(self.v2_syncs)
+        return as_lookup(ledger.overflowing_pools(self.v2_syncs))
 
     @once
     def exact_syncs(self) -> DataFrame:

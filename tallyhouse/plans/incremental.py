@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.amounts import AMOUNT, NOTHING
 from tallyhouse.functions.sql import exprs
-from tallyhouse.operators import accrual, linking, valuation
+from tallyhouse.operators import accrual, valuation
 from tallyhouse.operators.ledger import POSITION, as_ledger_rows, horizon
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
@@ -81,7 +81,7 @@ class RewardBook:
         moves = ledger.where("event = 'Transfer'").union(
             as_ledger_rows(held, event="'Opening'", log_index="0L", leg="1", share_delta="final_shares")
         )
-        balances = valuation.block_balances(linking.with_links(ledger, self._links, self._hub_token))
+        balances = valuation.block_balances(ledger, self._links, self._hub_token)
         blocks = materialize(valuation.block_states(balances, self._floor_coins))
         gained = accrual.position_rewards(accrual.position_credits(moves, blocks))
         return (

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.concurrency import map_concurrently
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
 from tallyhouse.sources.stages import StageStore
@@ -56,12 +57,14 @@ def run_distribution(
     stages: Sequence[str] = STAGES,
     expected_counts: Mapping[str, int] | None = None,
     resume: bool = False,
+    one_by_one: bool = False,
     store_type: type[StageStore] = StageStore,
 ) -> Run:
     """Build and store `stages`, each reading the stored ones before it.
 
     A new run refuses to start if one of its stages exists. With `resume`, complete stages are
     kept untouched, provided that they were made with the same parameters, and the rest are built.
+    Stages that do not depend on each other run side by side, unless `one_by_one` is set.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"no such stage: {', '.join(sorted(unknown))}")
@@ -80,8 +83,13 @@ def run_distribution(
 
     history = History(spark, input_folder, store, stages)
     distribution = Distribution(history, terms, expected_counts)
-    tables = dict(finished)
-    for name in pending:
-        log.info("building %s", name)
-        tables[name] = getattr(history if name in HISTORY_STAGES else distribution, name)
-    return Run(tables, frozenset(finished))
+    if pending and set(stages) == set(STAGES):
+        history.raw.check()
+
+    def build(name: str) -> DataFrame:
+        table = getattr(history if name in HISTORY_STAGES else distribution, name)
+        log.info("stored %s", name)
+        return table
+
+    built = map(build, pending) if one_by_one else map_concurrently(spark, build, pending)
+    return Run(finished | dict(zip(pending, built)), frozenset(finished))

@@ -45,7 +45,7 @@ def store_scenarios(history: History, scenarios: Mapping[str, Terms], output_fol
 
 def pool_rewards_by_floor(plan: Distribution, floors: Sequence[int]) -> DataFrame:
     """Each pool's reward under each price floor. Links and balances do not depend on it and are built once."""
-    balances = materialize(valuation.block_balances(plan.linked_ledger))
+    balances = materialize(plan.block_balances)
 
     def rewards(floor_coins: int) -> DataFrame:
         blocks = materialize(valuation.block_states(balances, floor_coins))

@@ -46,7 +46,8 @@ def pool_ledger(spark: SparkSession, input_folder: str) -> DataFrame:
 
 def closing_rows(spark: SparkSession, input_folder: str) -> DataFrame:
     """The row that ends each position at the ledger's last moment."""
-    return Distribution.open(spark, input_folder).closing_rows
+    rows = Distribution.open(spark, input_folder).pool_ledger
+    return ledger.closing_rows(rows, ledger.horizon(rows))
 
 
 def linking_tokens(spark: SparkSession, input_folder: str) -> DataFrame:

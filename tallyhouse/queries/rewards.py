@@ -22,7 +22,9 @@ def linking_token_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
 def pool_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
     """What each pool earned through its share of all liquidity value, and its value at the end."""
     plan = Distribution.open(spark, input_folder)
-    states = valuation.final_states(plan.linked_ledger, plan.terms.price_floor_coins)
+    states = valuation.final_states(
+        plan.pool_ledger, plan.secondary_links, plan.history.hub_token, plan.terms.price_floor_coins
+    )
     final_values = states.selectExpr("pool", f"{valuation.POOL_VALUE} AS final_value")
     return accrual.pool_rewards(plan.block_states).join(final_values, "pool")
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import suppress
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,12 +16,15 @@ from tallyhouse.operators.valuation import STATE_COLUMNS
 from tallyhouse.plans.run import STAGES, run_distribution
 from tallyhouse.sources.scratch import new_output_folder
 from tallyhouse.sources.stages import StageStore
+from tallyhouse.terms import Terms
 
+_COLLECTIBLE_STAGES = ("collectible_redeemers", "collectible_holders", "collectible_users")
 
-def _store(spark: SparkSession, input_folder: str, output_folder: str | None, *stages: str) -> DataFrame:
+
+def _store(spark: SparkSession, input_folder: str, output_folder: str | None, *stages: str, **options: Any) -> DataFrame:
     """Store the given stages, failing if one exists already, and return the last."""
     folder = output_folder or new_output_folder(spark, stages[-1])
-    return run_distribution(spark, input_folder, folder, stages=stages).tables[stages[-1]]
+    return run_distribution(spark, input_folder, folder, stages=stages, **options).tables[stages[-1]]
 
 
 def v1_pools(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
@@ -47,74 +52,89 @@ def protocol_contracts(spark: SparkSession, input_folder: str, output_folder: st
     return _store(spark, input_folder, output_folder, "protocol_contracts")
 
 
-def protocol_users(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def protocol_users(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
+) -> DataFrame:
     """Everyone who called the exchange, or sent it listed tokens or pool shares, before the cutoff."""
-    return _store(spark, input_folder, output_folder, "protocol_users")
+    return _store(spark, input_folder, output_folder, "protocol_users", terms=terms)
 
 
-def valued_ledger(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def valued_ledger(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
+) -> DataFrame:
     """The pool ledger with running supplies, balances and prices. The stored table also has the deltas."""
-    stored = _store(spark, input_folder, output_folder, "valued_ledger")
+    stored = _store(spark, input_folder, output_folder, "valued_ledger", terms=terms)
     return stored.selectExpr(*LEDGER_ORDER, *POSITION, "event", "linking_token", *STATE_COLUMNS, "secondary_value")
 
 
-def position_credits(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def position_credits(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
+) -> DataFrame:
     """What each position earned between its share movements, at one reward unit per second in all."""
-    return _store(spark, input_folder, output_folder, "valued_ledger", "position_credits")
+    return _store(spark, input_folder, output_folder, "valued_ledger", "position_credits", terms=terms)
 
 
-def provider_earnings(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def provider_earnings(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
+) -> DataFrame:
     """Each liquidity provider's reward units, after staking contracts have handed theirs on."""
-    return _store(spark, input_folder, output_folder, "position_credits", "provider_earnings")
+    return _store(spark, input_folder, output_folder, "position_credits", "provider_earnings", terms=terms)
 
 
-def collectible_redeemers(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def collectible_redeemers(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
+) -> DataFrame:
     """Everyone who burnt some of the collectible token before the cutoff."""
-    return _store(spark, input_folder, output_folder, "collectible_redeemers")
+    return _store(spark, input_folder, output_folder, "collectible_redeemers", terms=terms)
 
 
-def collectible_holders(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def collectible_holders(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
+) -> DataFrame:
     """Everyone outside the exchange with at least one whole collectible token at the cutoff."""
-    return _store(spark, input_folder, output_folder, "collectible_holders")
+    return _store(spark, input_folder, output_folder, "collectible_holders", terms=terms)
 
 
-def collectible_users(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def collectible_users(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
+) -> DataFrame:
     """The holders and redeemers together: the group that gets the collectible grant."""
-    return _store(
-        spark, input_folder, output_folder, "collectible_redeemers", "collectible_holders", "collectible_users"
-    )
+    return _store(spark, input_folder, output_folder, *_COLLECTIBLE_STAGES, terms=terms)
 
 
-def address_payouts(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def address_payouts(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
+) -> DataFrame:
     """Each address's part of the total reward, with the reasons for it."""
-    return _store(spark, input_folder, output_folder, "address_payouts")
+    return _store(spark, input_folder, output_folder, "address_payouts", terms=terms)
 
 
-def payouts_hex(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def payouts_hex(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
+) -> DataFrame:
     """The payouts with their amounts as hex counts of smallest units, cut to six decimals."""
-    return _store(spark, input_folder, output_folder, "address_payouts", "payouts_hex")
+    return _store(spark, input_folder, output_folder, "address_payouts", "payouts_hex", terms=terms)
 
 
-def payout_audit(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def payout_audit(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str | None = None,
+    terms: Terms | None = None,
+    expected_counts: Mapping[str, int] | None = None,
+) -> DataFrame:
     """The nine sanity checks, run on the stored payouts and the stored groups behind them."""
+    audited = ("protocol_contracts", "protocol_users", "provider_earnings", *_COLLECTIBLE_STAGES, "address_payouts")
     return _store(
-        spark,
-        input_folder,
-        output_folder,
-        "protocol_contracts",
-        "protocol_users",
-        "provider_earnings",
-        "collectible_redeemers",
-        "collectible_holders",
-        "collectible_users",
-        "address_payouts",
-        "payout_audit",
+        spark, input_folder, output_folder, *audited, "payout_audit", terms=terms, expected_counts=expected_counts
     )
 
 
-def distribution_run(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def distribution_run(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
+) -> DataFrame:
     """Store all fifteen stages and return the published payout list, marked with the audit's verdict."""
-    run = run_distribution(spark, input_folder, output_folder or new_output_folder(spark, "distribution"))
+    run = run_distribution(spark, input_folder, output_folder or new_output_folder(spark, "distribution"), terms)
     return run.tables["payouts_hex"].selectExpr("*", f"{run.report_audit()} AS audit_passed")
 
 
@@ -131,7 +151,7 @@ def distribution_resume(spark: SparkSession, input_folder: str, output_folder: s
     """Rehearse a restart: stop a run inside a stage, resume it, and report for each stage whether it was kept."""
     folder = output_folder or new_output_folder(spark, "distribution")
     with suppress(InterruptedError):
-        run_distribution(spark, input_folder, folder, store_type=_StoppingStore)
+        run_distribution(spark, input_folder, folder, one_by_one=True, store_type=_StoppingStore)
     run = run_distribution(spark, input_folder, folder, resume=True)
     counts = (
         run.tables[name].selectExpr(

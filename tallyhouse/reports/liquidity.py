@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import DAY, midnight, seconds_between, utc_day, utc_month
 from tallyhouse.functions.words import is_zero_address
-from tallyhouse.operators import accrual, linking, valuation
+from tallyhouse.operators import accrual, valuation
 from tallyhouse.operators.ledger import POSITION, TIME_ORDER, as_ledger_rows, horizon
 from tallyhouse.operators.scan import Last, Sum, previous, scan
+from tallyhouse.operators.skew import as_lookup
 from tallyhouse.operators.transfers import IS_SOUND
 from tallyhouse.sources.scratch import materialize
 
@@ -28,7 +29,7 @@ def daily_liquidity(blocks: DataFrame) -> DataFrame:
         .selectExpr("pool", "ledger_day", "share_supply", f"{valuation.POOL_VALUE} AS pool_value")
     )
     totals = values.groupBy("ledger_day").agg(*exprs("sum(pool_value) AS total_value"))
-    return values.join(totals, "ledger_day").selectExpr(
+    return values.join(as_lookup(totals), "ledger_day").selectExpr(
         *values.columns, "try_divide(pool_value, total_value) AS value_share"
     )
 
@@ -55,7 +56,7 @@ def monthly_rewards(ledger: DataFrame, links: DataFrame, hub_token: str, floor_c
     pool_turns = turns.selectExpr("pool", "token0", "token1", "block_timestamp").distinct()
     rows = ledger.union(as_ledger_rows(pool_turns, event="'Turn'", log_index="-1L"))
     moves = ledger.where(_HOLDER_MOVES).union(as_ledger_rows(turns, event="'Turn'", log_index="-1L"))
-    balances = valuation.block_balances(linking.with_links(rows, links, hub_token))
+    balances = valuation.block_balances(rows, links, hub_token)
     blocks = materialize(valuation.block_states(balances, floor_coins))
     return (
         accrual.settle_positions(moves, blocks)

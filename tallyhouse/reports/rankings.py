@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import exprs
 from tallyhouse.operators.scan import Sum, scan
+from tallyhouse.operators.skew import as_lookup
 from tallyhouse.operators.staking import staking_contracts
 from tallyhouse.operators.users import outside
 from tallyhouse.sources.scratch import materialize
@@ -65,7 +66,7 @@ def payout_concentration(payouts: DataFrame) -> DataFrame:
     in_top = "greatest(0, least(copies, high - (n - (n + 99) DIV 100)))"
     total = "sum(earnings * copies)"
     return (
-        ranked.join(sizes, "cohort")
+        ranked.join(as_lookup(sizes), "cohort")
         .selectExpr("*", "high - copies + 1 AS low")
         .groupBy("cohort")
         .agg(

@@ -38,11 +38,13 @@ def indirect_users(traces: DataFrame, users: DataFrame, contracts: DataFrame, cu
     reaching = exchange_calls(calls.where("trace_address IS NOT NULL"), contracts).selectExpr("transaction_hash")
     senders = (
         calls.where("trace_address IS NULL")
+        .selectExpr("transaction_hash", "from_address", "block_timestamp")
+        .distinct()
         .join(reaching.distinct(), "transaction_hash", "left_semi")
         .groupBy(*exprs("from_address AS address"))
         .agg(
             *exprs(
-                "count(DISTINCT transaction_hash) AS transactions",
+                "count(*) AS transactions",
                 "min(block_timestamp) AS first_seen",
                 "max(block_timestamp) AS last_seen",
             )

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default timestamp encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark broadcasts a stored table up to this size, enough for a registry of about a million pools.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Joins on a hot pool or address are split even where a later step must shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run compiles several hundred distinct stages, far more than the default cache holds.

@@ -62,12 +62,23 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
-    def new_temporary_folder(self) -> str:
-        """Make a new, empty subfolder that is removed when the application ends, and return its path."""
-        name = f"scratch-{uuid4().hex}"
-        self.make_folder(name)
-        self._file_system.deleteOnExit(self._entry(name))
-        return self.path(name)
-
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(self.path(name))
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside `parent`, removed at the latest when the application ends.
+
+    These are the only paths that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+        self._itself = self._hadoop_path(self._root)
+        self._file_system.mkdirs(self._itself)
+        self._file_system.deleteOnExit(self._itself)
+
+    def remove(self) -> None:
+        """Delete the folder with everything in it."""
+        self._file_system.cancelDeleteOnExit(self._itself)
+        self._file_system.delete(self._itself, True)

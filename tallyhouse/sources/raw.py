@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.concurrency import once
+from tallyhouse.concurrency import get_concurrently, once
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import InputTable
 from tallyhouse.sources.settings import Deployment, EventLayout, load_deployment, load_layouts
@@ -56,7 +56,7 @@ class RawLedger:
     @once
     def abis(self) -> DataFrame:
         """One row per known event signature."""
-        return read_table(self.spark, self.folder, schemas.EVENT_ABIS)
+        return self._checked(schemas.EVENT_ABIS)
 
     @once
     def layouts(self) -> list[EventLayout]:
@@ -66,7 +66,11 @@ class RawLedger:
     @once
     def deployment(self) -> Deployment:
         """The addresses of the exchange."""
-        return load_deployment(read_table(self.spark, self.folder, schemas.KNOWN_ADDRESSES))
+        return load_deployment(self._checked(schemas.KNOWN_ADDRESSES))
+
+    def check(self) -> None:
+        """Open all five tables now, so that a long job cannot fail on one of them halfway."""
+        get_concurrently(self.spark, self, "logs", "transfers", "traces", "layouts", "deployment")
 
     def _checked(self, table: InputTable) -> DataFrame:
         check_schema(self.spark, self.folder, table)

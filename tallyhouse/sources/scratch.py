@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
@@ -28,29 +32,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_output_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for results whose caller named no place."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and return it as a table that lasts until the application ends.
+    """Compute a frame once and return it as a working table, which lasts until the application ends.
 
     Besides cutting the lineage, Parquet lets each reader skip the columns it does not need, and
     tells Spark the table's true size, so that it is broadcast only while it really is small.
     """
     spark = frame.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid4().hex}"
-    frame.write.parquet(path)
+    path = (_scoped_folder.get() or _application_folder(spark)).path(uuid4().hex)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables that this thread makes in the block at its end, so that a stream piles none up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.remove()
+
+
 def input_bytes(frame: DataFrame) -> int:
     """The size of the files that a frame reads, without running a job; huge if Spark cannot tell."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = shared_folder(spark)
-    if shared not in _scratch_folders:
-        _scratch_folders[shared] = Folder(spark, shared).new_temporary_folder()
-    return _scratch_folders[shared]
+    if shared not in _application_folders:
+        _application_folders[shared] = TemporaryFolder(spark, shared)
+    return _application_folders[shared]

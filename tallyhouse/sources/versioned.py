@@ -12,6 +12,9 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize
 
 COMMITS = "commits"
+# A partition that has been added to more often than this is rewritten into fewer, larger files.
+MAX_APPENDS = 32
+
 _PARTITION = "period"
 _UNPARTITIONED = "all"
 
@@ -64,6 +67,8 @@ class VersionedTable:
         partitions = {value: names for value, names in self._state["partitions"].items() if value not in replacing}
         for value, name in added.items():
             partitions[value] = [*partitions.get(value, []), name]
+        if crowded := [name for names in partitions.values() if len(names) > MAX_APPENDS for name in names]:
+            partitions |= {value: [name] for value, name in self._write(self._open(crowded)).items()}
         state = {"batches": [*self._state["batches"], batch], "partitions": partitions, "added": list(added.values())}
         self._folder.write_json(f"{COMMITS}/{len(state['batches']):012d}.json", state)
         self._state = state
@@ -88,7 +93,9 @@ class VersionedTable:
             fresh = rows.selectExpr(*self._schema.names).distinct()
             if self.partitions:
                 fresh = materialize(fresh)
-                fresh = fresh.join(self.read(self.partitions_of(fresh)), list(key), "left_anti")
+                # Looking up the batch in the table, not the reverse, lets a small batch be broadcast.
+                known = self.read(self.partitions_of(fresh)).join(fresh, list(key), "left_semi")
+                fresh = fresh.join(known, list(key), "left_anti")
             self.commit(batch, fresh)
         return self._open(self._state["added"] if self._state["batches"][-1] == batch else [])
 

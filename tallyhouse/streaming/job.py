@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.times import utc_month
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.sources.schemas import CALL_TRACES, EVENT_LOGS, TOKEN_TRANSFERS
+from tallyhouse.sources.scratch import short_lived_tables
 from tallyhouse.sources.versioned import VersionedTable
 
 PLACE_SCHEMA = "block_number BIGINT, log_index BIGINT, block_timestamp TIMESTAMP"
@@ -90,8 +91,5 @@ class StreamJob(ABC):
         )
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
+        with short_lived_tables(self.folder.spark):
             self.apply(str(batch_id), rows)
-        finally:
-            rows.unpersist()

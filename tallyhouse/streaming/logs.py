@@ -29,13 +29,7 @@ class LogDecoder(StreamJob):
         return decode.classify_logs(logs, self.raw.abis).where("event_name IS NOT NULL")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        inputs = "sort_array(collect_set(struct(input_name, input_value)) FILTER (WHERE input_name IS NOT NULL))"
-        decoded = (
-            decode.explode_inputs(decode.decodable_logs(rows), self.raw.abis)
-            .groupBy(*decode.LOG_PLACE, "address", "event_name")
-            .agg(*exprs(f"{inputs} AS inputs"))
-        )
-        self.decoded.insert_new(batch, decoded, CHAIN_ORDER)
+        self.decoded.insert_new(batch, decode.with_inputs(decode.decodable_logs(rows), self.raw.abis), CHAIN_ORDER)
         self.quarantine.insert_new(batch, rows.where("defect IS NOT NULL"), CHAIN_ORDER)
 
     def result(self) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyhouse.operators import ledger, pools
 from tallyhouse.operators.decode import LOG_PLACE
 from tallyhouse.operators.linking import pool_kind
 from tallyhouse.operators.scan import previous, scan
+from tallyhouse.operators.skew import as_lookup
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.sources.schemas import CHAIN_ORDER
 from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob
@@ -155,12 +156,11 @@ class LiquidityDrains(StreamJob):
         periods = self.snapshots.partitions_of(fresh)
         touched = one_of(period("block_timestamp"), periods)
         complete = self.snapshots.read(periods)
-        rows = complete.union(self.edges.read().where(f"NOT {touched}")).join(
-            fresh.selectExpr("pool").distinct(), "pool", "left_semi"
-        )
+        changed_pools = as_lookup(fresh.selectExpr("pool").distinct())
+        rows = complete.union(self.edges.read().where(f"NOT {touched}")).join(changed_pools, "pool", "left_semi")
         earlier = previous("struct(block_timestamp, hub_reserve)")
         return (
-            scan(rows, ["pool"], CHAIN_ORDER, earlier=earlier)
+            scan(rows, ["pool"], CHAIN_ORDER, like=rows, earlier=earlier)
             .where(f"{touched} OR {period('earlier.block_timestamp')} != {period('block_timestamp')}")
             .selectExpr(*LOG_PLACE, "pool", "earlier.hub_reserve AS previous_reserve", "hub_reserve")
         )

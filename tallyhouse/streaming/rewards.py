@@ -51,6 +51,7 @@ class StakeMatches(StreamJob):
         return events.unionByName(moves, allowMissingColumns=True)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
+        rows = materialize(rows)
         self.transfers.commit(batch, rows.where("event IS NULL"))
         periods = self.events.partitions_of(rows)
         columns = (*LOG_PLACE, *_MOVEMENT, "emitter", "event")
@@ -83,7 +84,6 @@ class LiveRewards(StreamJob):
 
     def __init__(self, folder: JobFolder, plan: Distribution) -> None:
         super().__init__(folder, plan)
-        self._overflowing = materialize(plan.history.overflowing_pools)
         self.book = RewardBook(
             folder.spark, folder.path, plan.secondary_links, plan.history.hub_token, plan.terms.price_floor_coins
         )
@@ -105,7 +105,7 @@ class LiveRewards(StreamJob):
         """The batch's reserve changes. The book's reserves stand in for each pool's last earlier snapshot."""
         history = self.history
         syncs = pools.v2_syncs(pools.sync_logs(rows, history.raw.layouts), history.v2_pools, history.hub_token)
-        snapshots = materialize(ledger.exact_syncs(syncs, self._overflowing))
+        snapshots = materialize(ledger.exact_syncs(syncs, history.overflowing_pools))
         carried = self.book.pools.read().selectExpr("*", "0L AS log_index")
         continued = snapshots.unionByName(carried, allowMissingColumns=True)
         return ledger.sync_deltas(continued).where("block_number IS NOT NULL")
