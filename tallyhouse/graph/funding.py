@@ -16,7 +16,7 @@ MAX_FUNDED_USERS = 30
 
 
 def first_fundings(traces: DataFrame, users: DataFrame, cutoff: datetime) -> DataFrame:
-    """For each user that was sent coins directly before the cutoff: the first funder, when, and how much."""
+    """For each user that was sent coins directly before the cutoff: the first funder, and how much it sent."""
     return (
         traces.where(
             f"""{before(cutoff)} AND trace_address IS NULL AND call_type = 'call'
@@ -24,8 +24,8 @@ def first_fundings(traces: DataFrame, users: DataFrame, cutoff: datetime) -> Dat
         )
         .join(users.selectExpr("address AS to_address"), "to_address", "left_semi")
         .groupBy(*exprs("to_address AS address"))
-        .agg(*exprs("min(struct(block_number, from_address, block_timestamp, value)) AS first"))
-        .selectExpr("address", "first.from_address AS funder", "first.block_timestamp AS funded", "first.value AS funding")
+        .agg(*exprs("min(struct(block_number, from_address, value)) AS first"))
+        .selectExpr("address", "first.from_address AS funder", "first.value AS funding")
     )
 
 
@@ -33,9 +33,8 @@ def funding_clusters(users: DataFrame, fundings: DataFrame, max_funded: int = MA
     """For each user, the least user address in its cluster and the number of users there. Pass stored tables."""
     services = fundings.groupBy("funder").agg(*exprs("count(*) AS funded_users")).where(f"funded_users > {max_funded}")
     links = fundings.join(as_lookup(services), "funder", "left_anti").selectExpr("address", "funder AS parent")
-    members = materialize(
-        users.join(components(links), "address", "left").selectExpr("address", "coalesce(component, address) AS component")
-    )
+    labelled = users.join(components(links), "address", "left")
+    members = materialize(labelled.selectExpr("address", "coalesce(component, address) AS component"))
     clusters = members.groupBy("component").agg(*exprs("min(address) AS cluster_id", "count(*) AS cluster_users"))
     return members.join(as_lookup(clusters), "component").drop("component")
 

@@ -55,14 +55,12 @@ def farm_scores(activity: DataFrame, fundings: DataFrame, clusters: DataFrame) -
 def _twins(users: DataFrame, traits: DataFrame) -> DataFrame:
     """For each value that several users of a circle share: their twins, and the excess over chance."""
     shared = traits.groupBy("circle", "trait", "value").agg(*exprs("count(*) AS alike")).where("alike > 1")
-    frequency = "(alike_anywhere - alike) / (all_users - circle_users + 1)"
+    by_chance = "(circle_users - 1) * (alike_anywhere - alike) / (all_users - circle_users + 1)"
     anywhere = traits.groupBy("trait", "value").agg(*exprs("count(*) AS alike_anywhere"))
     circles = users.groupBy("circle").agg(*exprs("count(*) AS circle_users"))
     return (
         shared.join(as_lookup(anywhere), ["trait", "value"])
         .join(as_lookup(circles), "circle")
         .withColumn("all_users", users.selectExpr("count(*)").scalar())
-        .selectExpr(
-            "circle", "trait", "value", "alike - 1 AS twins", f"alike / (1 + (circle_users - 1) * {frequency}) AS excess"
-        )
+        .selectExpr("circle", "trait", "value", "alike - 1 AS twins", f"alike / (1 + {by_chance}) AS excess")
     )

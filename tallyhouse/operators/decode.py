@@ -96,7 +96,9 @@ def with_inputs(decodable: DataFrame, abis: DataFrame) -> DataFrame:
     are text. A bytes input is null if its length word or content would lie outside the log's data.
     """
     slot = "size(filter(slice(inputs, 1, place), earlier -> earlier.is_indexed = field.is_indexed))"
-    slotted = abis.selectExpr("signature", f"transform(inputs, (field, place) -> struct(field, {slot} AS slot)) AS slots")
+    slotted = abis.selectExpr(
+        "signature", f"transform(inputs, (field, place) -> struct(field, {slot} AS slot)) AS slots"
+    )
     word = f"IF(input.field.is_indexed, {words.topic_word('input.slot')}, {words.data_word('input.slot')})"
     value = f"""CASE field.input_type
                     WHEN 'address' THEN {words.word_to_address("word")}

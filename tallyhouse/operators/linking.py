@@ -19,7 +19,8 @@ LINK_COLUMNS = ("kind", "linking_token", "market")
 
 def pool_kind(hub_token: str) -> str:
     """'v1', 'hub' or 'secondary', from a ledger row's tokens."""
-    return f"CASE WHEN token0 = '' THEN 'v1' WHEN {quote(hub_token)} IN (token0, token1) THEN 'hub' ELSE 'secondary' END"
+    has_hub_side = f"{quote(hub_token)} IN (token0, token1)"
+    return f"CASE WHEN token0 = '' THEN 'v1' WHEN {has_hub_side} THEN 'hub' ELSE 'secondary' END"
 
 
 def opposite_hub(hub_token: str, side0: str = "token0", side1: str = "token1") -> str:

@@ -70,7 +70,8 @@ def with_hex_units(rows: DataFrame, tokens: str, name: str) -> DataFrame:
     large for a bigint ends in zero bits, which are split off as whole hex digits and appended again.
     """
     half = f"{16**15}BD"
-    digits = without_leading_zeros(f"concat(hex(_units DIV {half}), lpad(hex(CAST(_units % {half} AS BIGINT)), 15, '0'))")
+    upper, lower = f"hex(_units DIV {half})", f"lpad(hex(CAST(_units % {half} AS BIGINT)), 15, '0')"
+    digits = without_leading_zeros(f"concat({upper}, {lower})")
     return (
         rows.selectExpr("*", f"IF({tokens} >= 0 AND {tokens} < double('inf'), {tokens}, NULL) AS _tokens")
         .selectExpr("*", "CAST(ceil(log(16, greatest(_tokens / pow(16, 14), 1D))) AS INT) AS _zeros")

@@ -116,13 +116,12 @@ def _openings(
     """For each slice of a hot group, one row that stands for all the slices before it."""
     place = f"struct({', '.join(order)})"
     earlier = _window(by, [f"_slice {_direction(backward)}"], inclusive=False)
+    carried = [f"{fold.over(name, earlier)} AS {name}" for name, fold in folds.items()]
     return (
         sliced.where("_slice IS NOT NULL")
         .groupBy(*by, "_slice")
         .agg(*exprs(*(f"{fold.of_slice(name, place, backward)} AS {name}" for name, fold in folds.items())))
-        .selectExpr(
-            *by, "_slice", "true AS _opening", *(f"{fold.over(name, earlier)} AS {name}" for name, fold in folds.items())
-        )
+        .selectExpr(*by, "_slice", "true AS _opening", *carried)
     )
 
 

@@ -80,7 +80,9 @@ def transfer_log_mismatches(transfers: DataFrame, logs: DataFrame, layouts: Sequ
         .where("NOT listed <=> logged")
         .selectExpr(
             *CHAIN_ORDER,
-            "CASE WHEN logged IS NULL THEN 'no_log' WHEN listed IS NULL THEN 'no_transfer' ELSE 'differs' END AS problem",
+            """CASE WHEN logged IS NULL THEN 'no_log'
+                    WHEN listed IS NULL THEN 'no_transfer'
+                    ELSE 'differs' END AS problem""",
             "coalesce(listed.token_address, logged.token_address) AS token_address",
         )
     )

@@ -89,7 +89,7 @@ def user_evidence(spark: SparkSession, input_folder: str) -> DataFrame:
 def indirect_users(spark: SparkSession, input_folder: str) -> DataFrame:
     """Accounts that used the exchange only through other contracts, and so miss the user grant."""
     plan = Distribution.open(spark, input_folder)
-    return usage.indirect_users(plan.raw.traces, plan.protocol_users, plan.history.protocol_contracts, plan.terms.cutoff)
+    return usage.indirect_users(plan.raw.traces, plan.protocol_users, plan.history.protocol_contracts, Terms.cutoff)
 
 
 def user_retention(spark: SparkSession, input_folder: str) -> DataFrame:

@@ -21,7 +21,9 @@ from tallyhouse.terms import Terms
 _COLLECTIBLE_STAGES = ("collectible_redeemers", "collectible_holders", "collectible_users")
 
 
-def _store(spark: SparkSession, input_folder: str, output_folder: str | None, *stages: str, **options: Any) -> DataFrame:
+def _store(
+    spark: SparkSession, input_folder: str, output_folder: str | None, *stages: str, **options: Any
+) -> DataFrame:
     """Store the given stages, failing if one exists already, and return the last."""
     folder = output_folder or new_output_folder(spark, stages[-1])
     return run_distribution(spark, input_folder, folder, stages=stages, **options).tables[stages[-1]]

@@ -16,8 +16,9 @@ def daily_price_bars(prices: DataFrame) -> DataFrame:
 
     Both windows are bounded: a token has at most one price per second, and one bar per day.
     """
+    second_of_day = f"pmod(unix_seconds(block_timestamp), {DAY})"
     bars = (
-        prices.selectExpr("token", "price", f"{utc_day()} AS price_day", f"pmod(unix_seconds(block_timestamp), {DAY}) AS at")
+        prices.selectExpr("token", "price", f"{utc_day()} AS price_day", f"{second_of_day} AS at")
         .selectExpr("*", f"lead(at, 1, {DAY}) OVER (PARTITION BY token, price_day ORDER BY at) - at AS lasts")
         .groupBy("token", "price_day")
         .agg(

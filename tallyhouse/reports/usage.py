@@ -12,7 +12,7 @@ from tallyhouse.operators.users import exchange_calls, outside
 
 
 def user_activity(contacts: DataFrame, cutoff: datetime) -> DataFrame:
-    """For each user, the contacts before the cutoff that qualify it. failed_only marks those with failed calls alone."""
+    """For each user, the contacts before the cutoff that qualify it; failed_only if all are failed calls."""
     return (
         contacts.where(before(cutoff))
         .distinct()

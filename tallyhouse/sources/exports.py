@@ -70,15 +70,12 @@ def read_export(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
 def monthly_summary(stored: DataFrame, table_name: str) -> DataFrame:
     """Rows, block range and null cells per month of a loaded table, to compare with the export's source."""
     null_cells = " + ".join(f"count_if({column} IS NULL)" for column in stored.columns)
-    return (
-        stored.groupBy(*exprs(f"{quote(table_name)} AS table_name", "block_month"))
-        .agg(
-            *exprs(
-                "count(*) AS row_count",
-                "min(block_number) AS first_block",
-                "max(block_number) AS last_block",
-                f"{null_cells} AS null_cells",
-            )
+    return stored.groupBy(*exprs(f"{quote(table_name)} AS table_name", "block_month")).agg(
+        *exprs(
+            "count(*) AS row_count",
+            "min(block_number) AS first_block",
+            "max(block_number) AS last_block",
+            f"{null_cells} AS null_cells",
         )
     )
 

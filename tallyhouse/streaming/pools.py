@@ -79,15 +79,15 @@ class HourlyFlows(StreamJob):
         self.flows = folder.table(
             "flows", f"{PLACE_SCHEMA}, pool STRING, event STRING, hub_delta {AMOUNT}", "block_timestamp"
         )
-        self.hours = folder.table(
-            "hours", f"pool STRING, hour_start TIMESTAMP, trades BIGINT, volume {AMOUNT}, net_flow {AMOUNT}", "hour_start"
-        )
+        totals = f"trades BIGINT, volume {AMOUNT}, net_flow {AMOUNT}"
+        self.hours = folder.table("hours", f"pool STRING, hour_start TIMESTAMP, {totals}", "hour_start")
 
     def select(self, logs: DataFrame) -> DataFrame:
         return pools.trade_logs(logs, self.raw.layouts)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        fresh = self.flows.insert_new(batch, ledger.coin_flows(pools.v1_trades(rows, self.history.v1_pools)), CHAIN_ORDER)
+        flows = ledger.coin_flows(pools.v1_trades(rows, self.history.v1_pools))
+        fresh = self.flows.insert_new(batch, flows, CHAIN_ORDER)
         is_purchase = "event IN ('TokenPurchase', 'EthPurchase')"
         changes = fresh.selectExpr(
             "pool",

@@ -38,7 +38,8 @@ class StakeMatches(StreamJob):
 
     def select(self, logs: DataFrame, transfers: DataFrame) -> DataFrame:
         staker = word_to_address("staker")
-        events = decode_events(logs, self.raw.layouts, dict.fromkeys(staking.PLAIN_EVENTS, staking.STAKE_INPUTS)).selectExpr(
+        wanted = dict.fromkeys(staking.PLAIN_EVENTS, staking.STAKE_INPUTS)
+        events = decode_events(logs, self.raw.layouts, wanted).selectExpr(
             *LOG_PLACE,
             "transaction_hash",
             f"IF(event = 'Staked', {staker}, emitter) AS from_address",

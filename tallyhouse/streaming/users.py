@@ -32,7 +32,8 @@ class CollectibleUsers(StreamJob):
         return transfers.where(f"token_address = {quote(self.raw.deployment.collectible_token)}")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        fresh = self.moves.insert_new(batch, collectibles.collectible_transfers(rows, self.raw.deployment.collectible_token), CHAIN_ORDER)
+        moves = collectibles.collectible_transfers(rows, self.raw.deployment.collectible_token)
+        fresh = self.moves.insert_new(batch, moves, CHAIN_ORDER)
         self.accounts.merge(batch, collectibles.accounts(fresh), self._add_up)
         standing = (
             self.accounts.read()
@@ -65,9 +66,8 @@ class FirstContacts(StreamJob):
         self.users = folder.table("users", "address STRING, first_contact TIMESTAMP, first_kind STRING")
 
     def select(self, traces: DataFrame, transfers: DataFrame) -> DataFrame:
-        return users.contacts(traces, transfers, self.history.protocol_contracts, self.history.listed_tokens).selectExpr(
-            "address", "block_timestamp AS first_contact", "kind AS first_kind"
-        )
+        contacts = users.contacts(traces, transfers, self.history.protocol_contracts, self.history.listed_tokens)
+        return contacts.selectExpr("address", "block_timestamp AS first_contact", "kind AS first_kind")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         self.users.merge(batch, rows, self._earliest)
@@ -110,7 +110,8 @@ class CallerSessions(StreamJob):
         fresh = self.calls.insert_new(batch, rows, ["trace_id"])
         # Calls within one stretch of the gap's length always share a session. Folding them first
         # leaves even the busiest account with a number of rows that is bounded by the time span.
-        fragments = fresh.groupBy(*exprs("address", f"floor(unix_seconds(block_timestamp) / {self._gap}) AS stretch")).agg(
+        stretch = f"floor(unix_seconds(block_timestamp) / {self._gap}) AS stretch"
+        fragments = fresh.groupBy(*exprs("address", stretch)).agg(
             *exprs(
                 "min(block_timestamp) AS session_start",
                 "max(block_timestamp) AS session_end",

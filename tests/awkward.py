@@ -54,9 +54,11 @@ def awkward_chain(seed: int = 1, blocks: int = 90) -> Chain:
     for moment in sorted({*moments, *close_by, *turns, Terms.cutoff - timedelta(seconds=1)}):
         chain.at(moment)
         for _ in range(random.randint(3, 12)):
-            random.choice([_sync, _sync, _trade, _move_shares, _move_shares, _stake, _move_tokens, _call])(chain, random)
+            action = random.choice([_sync, _sync, _trade, _move_shares, _move_shares, _stake, _move_tokens, _call])
+            action(chain, random)
     chain.sync(address("overflowing"), COIN, 2**256 - 1).sync(address("overflowing"), 10**29, 1)
     _corrupt(chain.at(40))
+    chain.at(50).call(address("indirect"), FARMS[0]).call(FARMS[0], ROUTER, trace_address="0")
     for rows in (chain.logs, chain.transfers, chain.traces):
         rows += random.choices(rows, k=len(rows) // 5)
         random.shuffle(rows)
@@ -133,7 +135,8 @@ def _call(chain: Chain, random: Random) -> None:
 
 def _corrupt(chain: Chain) -> None:
     pool, good = address("hub x"), "0x" + word(7)
-    for data in [None, "", "0x", good, good + word(1)[:-1], good + word(1)[:-1] + "\n", good + "g" * 64, "1x" + word(1) * 2]:
+    cut = good + word(1)[:-1]
+    for data in [None, "", "0x", good, cut, cut + "\n", good + "g" * 64, "1x" + word(1) * 2]:
         chain.emit(pool, "Sync", 1, 1, data=data)
     staked = signature("Staked")
     for topics in [None, [], [None], [staked], [staked, None], [staked, good[:-1]], [staked, good, good], [staked, ""]]:

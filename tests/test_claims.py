@@ -15,11 +15,16 @@ from tests.frames import frame, mapping, tuples
 
 def published(spark, count):
     """A payout list with `count` claims, and two payouts that are worth nothing."""
-    rows = [(address(str(number)), 400 + number * 7e9, ["user", "collectible,lp,user"][number % 2]) for number in range(count)]
+    reasons = ["user", "collectible,lp,user"]
+    rows = [(address(str(number)), 400 + number * 7e9, reasons[number % 2]) for number in range(count)]
     rows += [(address("dust"), 4e-7, "user"), (address("debt"), -1.0, "lp,user")]
     return payouts.payouts_hex(frame(spark, "address STRING, earnings DOUBLE, reasons STRING", rows))
 
 
+def digest(text):
+    return sha256(text.encode()).hexdigest()
+
+
 def tree(leaves):
     """The proof of each leaf, and the root."""
     level = [(leaf, [place]) for place, leaf in enumerate(leaves)]
@@ -29,7 +34,7 @@ def tree(leaves):
         for (left, left_places), (right, right_places) in zip(level[::2], level[1::2]):
             for place in left_places + right_places:
                 proofs[place].append(right if place in left_places else left)
-            parents.append((sha256("".join(sorted([left, right])).encode()).hexdigest(), left_places + right_places))
+            parents.append((digest("".join(sorted([left, right]))), left_places + right_places))
         level = parents + level[2 * len(parents) :]
     return proofs, level[0][0]
 
@@ -37,7 +42,7 @@ def tree(leaves):
 @pytest.mark.parametrize(("count", "subtree_levels"), [(1, 10), (16, 2), (17, 2), (43, 10), (43, 3)])
 def test_proofs_do_not_depend_on_how_the_tree_is_divided(spark, count, subtree_levels):
     rows = sorted(claims.with_proofs(claims.numbered_claims(published(spark, count)), subtree_levels).collect())
-    leaves = [sha256(f"{place}:{row.address}:{row.earnings_hex}".encode()).hexdigest() for place, row in enumerate(rows)]
+    leaves = [digest(f"{place}:{row.address}:{row.earnings_hex}") for place, row in enumerate(rows)]
     proofs, root = tree(leaves)
     assert len(rows) == count
     assert [(row.leaf, row.proof, row.root) for row in rows] == [(*claim, root) for claim in zip(leaves, proofs)]

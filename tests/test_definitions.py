@@ -14,12 +14,20 @@ from tallyhouse.queries.definitions import definition
 from tests.background import run_cases
 from tests.comparing import assert_same_table, run_sql
 
-DEFINED = {name: definition(name) for name in QUERIES if (files("tallyhouse.queries") / f"sql/{name}.sql").is_file()} | {
+SQL_FOLDER = files("tallyhouse.queries") / "sql"
+DEFINED = {name: definition(name) for name in QUERIES if (SQL_FOLDER / f"{name}.sql").is_file()} | {
     "payout_scenarios": payouts.SCENARIO_PAYOUTS_SQL,
     "price_floor_sensitivity": payouts.POOL_REWARDS_BY_FLOOR_SQL,
     "payouts_merge": upkeep.PAYOUT_CHANGES_SQL,
 }
-END_TO_END = ["decoded_fields", "valued_ledger", "position_credits", "address_payouts", "payout_audit", "token_balances"]
+END_TO_END = [
+    "decoded_fields",
+    "valued_ledger",
+    "position_credits",
+    "address_payouts",
+    "payout_audit",
+    "token_balances",
+]
 SCANNING = [
     "provider_earnings",
     "valued_ledger",

@@ -52,16 +52,16 @@ def test_rolling_senders_fall_to_zero_in_a_long_pause(spark, tmp_path):
 
 
 def test_transfer_quantiles(spark, large_ledger):
-    sizes = exact(
-        large_ledger, "SELECT token_address, list_sort(list(value::DOUBLE)) FROM sound_transfers GROUP BY ALL", "sound_transfers"
-    )
+    sorted_values = "SELECT token_address, list_sort(list(value::DOUBLE)) FROM sound_transfers GROUP BY ALL"
+    sizes = exact(large_ledger, sorted_values, "sound_transfers")
     rows = estimates.approx_transfer_quantiles(spark, large_ledger).collect()
     assert {row.token_address: row.transfers for row in rows} == {token: len(values) for token, values in sizes.items()}
     for row in rows:
         values, slack = sizes[row.token_address], 0.005 * row.transfers + 1
         for quantile, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert value in values
-            assert bisect_left(values, value) + 1 - slack <= quantile * row.transfers <= bisect_right(values, value) + slack
+            first_place, last_place = bisect_left(values, value) + 1, bisect_right(values, value)
+            assert first_place - slack <= quantile * row.transfers <= last_place + slack
 
 
 def test_hot_emitters_stand_out_among_more_addresses_than_the_sketches_hold(spark):

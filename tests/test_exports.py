@@ -33,7 +33,8 @@ def folder(spark, tmp_path_factory):
     source = chain.write(root / "source")
     for table in exports.EXPORTED_TABLES:
         text_format, path = exports.EXPORT_FORMATS[table.name], root / "exports" / table.name
-        read_table(spark, source, table).write.options(**exports.FORMAT_OPTIONS[text_format]).save(str(path), text_format)
+        writer = read_table(spark, source, table).write.options(**exports.FORMAT_OPTIONS[text_format])
+        writer.save(str(path), text_format)
         header = [",".join(table.schema.names)] if text_format == "csv" else []
         (path / "broken").write_text("\n".join([*header, *BROKEN_LINES[table.name]]) + "\n")
     exports.load_exports(spark, str(root / "exports"), str(root / "loaded"))
@@ -60,4 +61,5 @@ def test_loading_again_changes_nothing(spark, folder):
 
 
 def test_loaded_tables_serve_as_input(spark, folder):
-    assert RawLedger(spark, str(folder / "loaded")).logs.columns == RawLedger(spark, str(folder / "source")).logs.columns
+    source, loaded = (RawLedger(spark, str(folder / name)) for name in ("source", "loaded"))
+    assert loaded.logs.columns == source.logs.columns

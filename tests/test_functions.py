@@ -88,7 +88,8 @@ def test_the_calendar_ignores_the_time_zone(spark, zone):
     session.conf.set("spark.sql.session.timeZone", zone)
     late = times.moment(datetime(2020, 6, 30, 23, 59, 59, tzinfo=UTC))
     since_midnight = times.seconds_between(times.midnight(times.utc_day(late)), times.utc_hour(late))
-    parts = session.range(1).selectExpr(times.utc_day(late), times.utc_month(late), times.utc_quarter(late), since_midnight)
+    dates = (times.utc_day(late), times.utc_month(late), times.utc_quarter(late))
+    parts = session.range(1).selectExpr(*dates, since_midnight)
     assert tuples(parts) == [(date(2020, 6, 30), date(2020, 6, 1), date(2020, 4, 1), 23 * 3600)]
 
 

@@ -14,9 +14,11 @@ from tests.frames import frame, mapping
 def test_clusters_follow_long_chains_and_cycles_but_not_services(spark):
     funders = {f"chain {place:02}": f"chain {place + 1:02}" for place in range(40)}
     funders |= {f"ring {place}": f"ring {(place + 1) % 7}" for place in range(7)} | {"a tail": "ring 3"}
-    funders |= {f"family {place}": "parent" for place in range(3)} | {f"client {place}": "service" for place in range(4)}
+    funders |= {f"family {place}": "parent" for place in range(3)}
+    funders |= {f"client {place}": "service" for place in range(4)}
     users = frame(spark, "address STRING", [(user,) for user in [*funders, "loner"]])
-    clusters = funding.funding_clusters(users, frame(spark, "address STRING, funder STRING", funders.items()), max_funded=3)
+    fundings = frame(spark, "address STRING, funder STRING", funders.items())
+    clusters = funding.funding_clusters(users, fundings, max_funded=3)
     by_prefix = {"chain": ("chain 00", 40), "ring": ("a tail", 8), "a": ("a tail", 8), "family": ("family 0", 3)}
     assert mapping(clusters, "address", "(cluster_id, cluster_users)") == {
         user: by_prefix.get(user.split()[0], (user, 1)) for user in [*funders, "loner"]
@@ -34,7 +36,8 @@ def test_a_token_is_priced_by_its_deepest_link_among_the_shortest(spark):
         (1, 6, "emptied", "c", "d", 1, 1),
         (2, 0, "emptied", "c", "d", 1, 0),
     ]
-    schema = "block_number LONG, log_index LONG, pool STRING, token0 STRING, token1 STRING, reserve0 LONG, reserve1 LONG"
+    schema = """block_number LONG, log_index LONG, pool STRING,
+        token0 STRING, token1 STRING, reserve0 LONG, reserve1 LONG"""
     prices = price_paths.multi_hop_prices(frame(spark, schema, snapshots), "hub")
     assert mapping(prices, "token", "(hops, via_pool, price)") == {
         "hub": (0, None, 1),
@@ -71,6 +74,7 @@ def test_similar_pools_are_exactly_those_of_a_comparison_of_all_pairs(spark, mon
         (one, other): len(pools[one] & pools[other]) / len(pools[one] | pools[other])
         for one, other in combinations([pool for pool, members in pools.items() if len(members) >= 3], 2)
     }
-    providers = frame(spark, "pool STRING, address STRING", [(pool, member) for pool in pools for member in pools[pool]])
+    memberships = [(pool, member) for pool in pools for member in pools[pool]]
+    providers = frame(spark, "pool STRING, address STRING", memberships)
     found = mapping(overlap.similar_pools(providers), "(pool_a, pool_b)", "similarity")
     assert found == {pair: share for pair, share in similarity.items() if share >= 0.2}

@@ -69,7 +69,8 @@ def test_each_fault_fails_its_check(spark):
 
 def test_an_empty_list_fails_without_null_verdicts(spark):
     checks = audited(spark, {})
-    assert (checks["total_paid"], checks["minimum_payout"], checks["users"]) == ((None, False), (None, False), (0, False))
+    assert checks["total_paid"] == checks["minimum_payout"] == (None, False)
+    assert checks["users"] == (0, False)
 
 
 def test_a_misspelt_group_is_refused(spark):

@@ -59,7 +59,8 @@ def locked_shares_do_not_dilute_and_a_pool_without_shares_is_worthless(chain):
 
 
 def a_pool_that_overflows_after_the_cutoff_never_earns(chain):
-    chain.mint(HUB_POOL, ALICE, 1).sync(HUB_POOL, COIN, 1).mint(OLD_POOL, BOB, 1).emit(OLD_POOL, "AddLiquidity", BOB, 1, 1)
+    chain.mint(HUB_POOL, ALICE, 1).sync(HUB_POOL, COIN, 1)
+    chain.mint(OLD_POOL, BOB, 1).emit(OLD_POOL, "AddLiquidity", BOB, 1, 1)
     chain.at(Terms.cutoff).sync(HUB_POOL, COIN, 10**29)
     return {ALICE: 0, BOB: 100}
 
@@ -86,7 +87,8 @@ def stakers_split_each_credit_by_the_stakes_before_it(chain):
 
 
 def a_front_stakes_for_its_vault_and_an_excluded_contract_keeps_its_reward(chain):
-    chain.mint(HUB_POOL, VAULT, 1).mint(HUB_POOL, EXCLUDED_STAKING, 2).mint(HUB_POOL, ROUTER, 1).sync(HUB_POOL, COIN, COIN)
+    chain.mint(HUB_POOL, VAULT, 1).mint(HUB_POOL, EXCLUDED_STAKING, 2).mint(HUB_POOL, ROUTER, 1)
+    chain.sync(HUB_POOL, COIN, COIN)
     chain.emit(FRONT, "FrontStaked", ALICE, 1, 1, 96, 0).emit(EXCLUDED_STAKING, "Staked", BOB, 1)
     return {ALICE: 25, EXCLUDED_STAKING: 50}
 

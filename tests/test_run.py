@@ -85,7 +85,8 @@ def test_missing_and_mistyped_columns_are_refused(spark, tmp_path):
     path = tmp_path / "event_logs.parquet"
     logs = pq.read_table(path).drop_columns("data")
     pq.write_table(logs.set_column(1, "log_index", logs["log_index"].cast("string")), path)
-    with pytest.raises(SchemaError, match="log_index should be bigint but is string; data should be string but is missing"):
+    problems = "log_index should be bigint but is string; data should be string but is missing"
+    with pytest.raises(SchemaError, match=problems):
         run_distribution(spark, folder, str(tmp_path / "out"))
 
 

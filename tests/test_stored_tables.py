@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyhouse.functions.amounts import COIN
 from tallyhouse.functions.words import ZERO_ADDRESS
 from tallyhouse.plans.distribution import Distribution
+from tallyhouse.plans.history import History
 from tallyhouse.plans.incremental import OutOfOrderError, RewardBook
 from tallyhouse.plans.merges import BalanceBook, PayoutBook
+from tallyhouse.sources import versioned
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.raw import RawLedger
-from tallyhouse.sources.scratch import materialize, shared_folder
+from tallyhouse.sources.scratch import materialize, shared_folder, short_lived_tables
 from tallyhouse.sources.versioned import VersionedTable
 from tests.chain import HUB, START, Chain, address
 from tests.frames import frame, mapping, tuples
@@ -64,6 +68,15 @@ def test_a_replayed_insert_returns_the_same_new_rows(spark, tmp_path):
     assert by_tens(spark, tmp_path).read().count() == 2
 
 
+def test_many_small_additions_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_APPENDS", 2)
+    table = by_tens(spark, tmp_path)
+    for number in range(3):
+        assert tuples(table.insert_new(str(number), frame(spark, SCHEMA, [(number, 1)]), ["id"])) == [(number, 1)]
+    assert len(table.read().inputFiles()) == 1
+    assert mapping(table.read(), "id", "size") == {0: 1, 1: 1, 2: 1}
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = by_tens(spark, tmp_path), by_tens(spark, tmp_path)
     one.commit("a", frame(spark, SCHEMA, [(1, 1)]))
@@ -121,6 +134,15 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_short_lived_tables_go_but_those_of_a_plan_stay(spark, awkward_ledger):
+    history = History(spark, awkward_ledger)
+    with short_lived_tables(spark):
+        files = [Path(urlparse(file).path) for file in materialize(history.v1_pools).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert history.v1_pools.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

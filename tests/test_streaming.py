@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -40,11 +39,13 @@ class Feed:
 
     def deliver(self, *columns: str, repeat_later: bool = True) -> list[tuple]:
         """Deliver the chain's rows and return the job's sorted result."""
-        rows = {"event_logs": self.chain.logs, "token_transfers": self.chain.transfers, "call_traces": self.chain.traces}
+        chain = self.chain
+        rows = {"event_logs": chain.logs, "token_transfers": chain.transfers, "call_traces": chain.traces}
         self._deliveries += 1
         for inbox in self._job_type.inboxes:
             for table in INBOXES[inbox]:
-                write_rows(rows[table.name] * 2, table, self._inboxes / inbox / f"{table.name}-{self._deliveries}.parquet")
+                path = self._inboxes / inbox / f"{table.name}-{self._deliveries}.parquet"
+                write_rows(rows[table.name] * 2, table, path)
         if not repeat_later:
             for delivered in rows.values():
                 delivered.clear()
@@ -54,7 +55,7 @@ class Feed:
                 super().apply(batch, batch_rows)
                 raise InterruptedError
 
-        with suppress(StreamingQueryException):
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
             Stopping(self._folder, self._plan).start(str(self._inboxes)).awaitTermination()
         job = self._job_type(self._folder, self._plan)
         job.start(str(self._inboxes)).awaitTermination()
