@@ -11,6 +11,7 @@ them. The idea is the pre-rounding of Demmel and Nguyen, "Parallel Reproducible
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 LIMBS = 8
 LIMB_BITS = 28
@@ -25,9 +26,18 @@ ZERO = _array(["0D"] * LIMBS)
 
 def split(number: str, lowest_bit: int) -> str:
     """A double as a wide number, rounded to a multiple of 2^lowest_bit. The top limb is open-ended."""
+    return _array(_limbs(number, lowest_bit))
+
+
+def exact_sum(number: str, lowest_bit: int) -> str:
+    """The sum of a column of doubles, as a double that is the same in every order of addition."""
+    return "(" + " + ".join(f"sum({limb})" for limb in _limbs(number, lowest_bit)) + ")"
+
+
+def _limbs(number: str, lowest_bit: int) -> list[str]:
     grids = [2.0 ** (lowest_bit + LIMB_BITS * limb) for limb in range(LIMBS)]
     rounded = [f"rint({number} / {grid!r}D) * {grid!r}D" for grid in grids]
-    return _array([*(f"{fine} - {coarse}" for fine, coarse in zip(rounded, rounded[1:])), rounded[-1]])
+    return [*(f"{fine} - {coarse}" for fine, coarse in pairwise(rounded)), rounded[-1]]
 
 
 def total(number: str, over: str = "") -> str:

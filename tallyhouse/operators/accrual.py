@@ -28,6 +28,8 @@ from tallyhouse.operators.scan import Fold, Sum, WideSum, previous, scan
 
 # The finest binary place of an index: far below one second's reward per unit of the greatest value.
 INDEX_BIT = -224
+# The same for a sum of rewards, which is then exact from 10^-56 to 10^18 reward units.
+REWARD_BIT = -188
 
 _BY_BLOCK = ("block_timestamp",)
 
@@ -42,6 +44,11 @@ def index_of(unit_yield: str, inclusive: bool = True) -> WideSum:
     return WideSum(wide.split(unit_yield, INDEX_BIT), inclusive)
 
 
+def reward_sum(reward: str) -> str:
+    """The aggregate for rewards. It makes payouts, and with them the published root, the same in every run."""
+    return wide.exact_sum(reward, REWARD_BIT)
+
+
 def settle(changes: DataFrame, holder: Sequence[str], order: Sequence[str], like: DataFrame) -> DataFrame:
     """Given each change's delta and unit_index, add the holder's balance, and what it earned `since` the last one."""
     held = scan(
@@ -174,7 +181,7 @@ def position_credits(moves: DataFrame, blocks: DataFrame) -> DataFrame:
 def position_rewards(credits: DataFrame) -> DataFrame:
     """Each position's whole reward, and final_shares from its closing row, the only one with leg 0."""
     return credits.groupBy(*POSITION).agg(
-        *exprs("sum(earned) AS reward", "max(share_balance) FILTER (WHERE leg = 0) AS final_shares")
+        *exprs(f"{reward_sum('earned')} AS reward", "max(share_balance) FILTER (WHERE leg = 0) AS final_shares")
     )
 
 

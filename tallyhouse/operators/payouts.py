@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.amounts import COIN, without_leading_zeros
 from tallyhouse.functions.sql import double, exprs
+from tallyhouse.operators.accrual import reward_sum
 from tallyhouse.terms import Terms
 
-# Published amounts are cut to six decimals, which hides the last digits of floating-point sums.
+# Published amounts are cut to six decimals.
 PUBLISHED_UNIT = 10**12
 
 
@@ -29,7 +30,7 @@ def entitlements(users: DataFrame, collectible_users: DataFrame, providers: Data
 def payout_per_reward_unit(entitled: DataFrame, terms: Terms) -> float:
     """The pot over all providers' earnings; zero if they earned nothing."""
     users, collectors, provided = entitled.selectExpr(
-        "count_if(is_user)", "count_if(is_collectible)", "sum(provided)"
+        "count_if(is_user)", "count_if(is_collectible)", reward_sum("provided")
     ).first()
     pot = terms.total_reward - users * terms.user_reward - collectors * terms.collectible_reward
     return pot / provided if provided else 0.0

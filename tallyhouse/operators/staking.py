@@ -12,7 +12,7 @@ from tallyhouse.functions.amounts import NOTHING
 from tallyhouse.functions.sql import exprs, one_of, quote, switch
 from tallyhouse.functions.times import END_OF_TIME, before
 from tallyhouse.functions.words import word_to_address, word_to_amount
-from tallyhouse.operators.accrual import index_of, per_unit, settle
+from tallyhouse.operators.accrual import index_of, per_unit, reward_sum, settle
 from tallyhouse.operators.decode import LOG_PLACE, decode_events
 from tallyhouse.operators.ledger import TIME_ORDER
 from tallyhouse.operators.scan import Sum, scan
@@ -88,7 +88,7 @@ def contract_credits(credits: DataFrame, stakes: DataFrame) -> DataFrame:
 
 def sum_credits(received: DataFrame) -> DataFrame:
     """One credit per staking contract and place."""
-    return received.groupBy("staking_contract", *TIME_ORDER).agg(*exprs("sum(earned) AS earned"))
+    return received.groupBy("staking_contract", *TIME_ORDER).agg(*exprs(f"{reward_sum('earned')} AS earned"))
 
 
 def with_total_stake(received: DataFrame, stakes: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def staker_rewards(received: DataFrame, stakes: DataFrame) -> DataFrame:
     return (
         settle(changes.union(closing), STAKE, TIME_ORDER, like=stakes)
         .groupBy(*STAKE)
-        .agg(*exprs("sum(earned) AS reward", "sum(delta) AS final_stake"))
+        .agg(*exprs(f"{reward_sum('earned')} AS reward", "sum(delta) AS final_stake"))
     )
 
 
@@ -129,10 +129,10 @@ def own_rewards(rewards: DataFrame, stakes: DataFrame, contracts: DataFrame) ->
 
 def provider_earnings(handed_on: DataFrame, credits: DataFrame, stakes: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each provider's earnings: what its own positions earned, plus the rewards handed on to it as a staker."""
-    by_address = credits.groupBy("address").agg(*exprs("sum(earned) AS reward"))
+    by_address = credits.groupBy("address").agg(*exprs(f"{reward_sum('earned')} AS reward"))
     return (
         own_rewards(by_address, stakes, contracts)
         .union(handed_on.selectExpr("staker", "reward"))
         .groupBy("address")
-        .agg(*exprs("sum(reward) AS earnings"))
+        .agg(*exprs(f"{reward_sum('reward')} AS earnings"))
     )

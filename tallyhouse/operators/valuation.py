@@ -12,7 +12,7 @@ from tallyhouse.functions import wide
 from tallyhouse.functions.amounts import COIN, NOTHING, ratio
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.words import is_zero_address
-from tallyhouse.operators.ledger import DELTAS, LEDGER_COLUMNS, LEDGER_ORDER, closing_rows, horizon
+from tallyhouse.operators.ledger import DELTAS, LEDGER_ORDER, POSITION, closing_rows, horizon
 from tallyhouse.operators.linking import LINK_COLUMNS, opposite_hub, pool_kind, with_links
 from tallyhouse.operators.scan import Sum, scan
 from tallyhouse.operators.skew import as_lookup
@@ -65,7 +65,8 @@ def valued_ledger(ledger: DataFrame, links: DataFrame, hub_token: str, floor_coi
     hub_change and earlier_secondary_value tell what the row changed, so that later steps need no
     lookback. The closing rows all share one moment and get their pool's final state by a join.
     """
-    columns = (*LEDGER_COLUMNS, *LINK_COLUMNS, *STATE_COLUMNS, "secondary_value", "hub_change")
+    row = (*LEDGER_ORDER, *POSITION, "event", *DELTAS)
+    columns = (*row, *LINK_COLUMNS, *STATE_COLUMNS, "secondary_value", "hub_change")
     ends = (
         closing_rows(ledger, horizon(ledger))
         .join(final_states(ledger, links, hub_token, floor_coins), "pool")
@@ -93,7 +94,7 @@ def final_states(ledger: DataFrame, links: DataFrame, hub_token: str, floor_coin
         )
     )
     return pools.join(as_lookup(markets), "market").selectExpr(
-        *_POOL,
+        "pool",
         *LINK_COLUMNS,
         "supply AS share_supply",
         "hub_balance",

@@ -70,7 +70,7 @@ def run_distribution(
         raise ValueError(f"no such stage: {', '.join(sorted(unknown))}")
     terms = terms or Terms()
     parameters = terms.as_json() | {
-        "input_folder": input_folder.rstrip("/"),
+        "input_folder": str(input_folder).rstrip("/"),
         "expected_counts": dict(expected_counts or {}),
     }
     store = store_type(spark, output_folder, parameters)

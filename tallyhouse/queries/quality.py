@@ -6,9 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.accrual import pool_rewards
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
-from tallyhouse.quality import inputs, rewards, validation
+from tallyhouse.quality import fairness, inputs, rewards, validation
+from tallyhouse.reports.liquidity import holding_spells
 from tallyhouse.sources.raw import RawLedger
 from tallyhouse.sources.scratch import materialize, new_output_folder
 
@@ -63,3 +65,25 @@ def contract_payouts(spark: SparkSession, input_folder: str) -> DataFrame:
     """Payouts to contracts, which may be unable to claim them or may hide further stakers."""
     plan = Distribution.open(spark, input_folder)
     return rewards.contract_payouts(plan.address_payouts, plan.raw.traces, plan.raw.logs, plan.terms.cutoff)
+
+
+def idle_grantees(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Addresses that get the user grant only because a share transfer or a stake event names them."""
+    plan = Distribution.open(spark, input_folder)
+    spells = holding_spells(plan.pool_ledger)
+    return fairness.idle_grantees(plan.provider_earnings, plan.protocol_users, spells, plan.stake_events)
+
+
+def unrewarded_pools(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Pools whose holders earned nothing, and why."""
+    plan = Distribution.open(spark, input_folder)
+    blocks, spells = plan.block_states, holding_spells(plan.pool_ledger)
+    return fairness.unrewarded_pools(pool_rewards(blocks), spells, blocks, plan.history.overflowing_pools)
+
+
+def timed_staker_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
+    """What each staker gets, beside what it would get if rewards were split second by second."""
+    plan = Distribution.open(spark, input_folder)
+    return fairness.timed_staker_rewards(
+        plan.pool_ledger, plan.secondary_links, plan.stake_events, plan.history.hub_token, plan.terms.price_floor_coins
+    )

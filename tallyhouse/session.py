@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""A Spark session with the settings that suit the library's jobs. No result depends on them."""
 
 from __future__ import annotations
 
@@ -6,25 +6,37 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
+    # A run compiles several hundred distinct stages, far more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default timestamp encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Spark broadcasts a stored table up to this size, enough for a registry of about a million pools.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # Joins on a hot pool or address are split even where a later step must shuffle again.
+    # Joins on a hot pool or address are split even where a later step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A run compiles several hundred distinct stages, far more than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a running session those of the runtime settings that it was not started with."""
+    given = spark.sparkContext.getConf()
+    for name, value in RUNTIME_SETTINGS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
 
 
 def local_session(cores: int | str = "*", memory: str = "8g", partitions: int = 8) -> SparkSession:

@@ -59,6 +59,7 @@ def awkward_chain(seed: int = 1, blocks: int = 90) -> Chain:
     chain.sync(address("overflowing"), COIN, 2**256 - 1).sync(address("overflowing"), 10**29, 1)
     _corrupt(chain.at(40))
     chain.at(50).call(address("indirect"), FARMS[0]).call(FARMS[0], ROUTER, trace_address="0")
+    chain.mint(address("x y"), address("passer-by"), 5).burn(address("x y"), address("passer-by"), 5)
     for rows in (chain.logs, chain.transfers, chain.traces):
         rows += random.choices(rows, k=len(rows) // 5)
         random.shuffle(rows)

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.operators.skew import GROUP_ROWS_SETTING
+from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.run import STAGES, run_distribution
 from tallyhouse.queries import stages
 from tallyhouse.queries.catalog import QUERIES
@@ -48,6 +50,15 @@ def test_every_stored_stage_is_right(spark, small_ledger, resumed, stage):
     assert report.where(f"stage = '{stage}'").first().row_count == expected.num_rows
 
 
+def test_payouts_are_the_same_to_the_last_bit_under_another_partitioning(spark, small_ledger, resumed):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "4")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    again = Distribution.open(session, small_ledger).payouts_hex
+    assert sorted(again.collect()) == sorted(spark.read.parquet(f"{resumed[0]}/payouts_hex").collect())
+
+
 def test_resuming_a_finished_run_builds_nothing(small_ledger, resumed):
     folder, _ = resumed
     before = modification_times(folder)
