@@ -21,6 +21,11 @@ def is_address(text: str) -> str:
     return rf"{text} RLIKE r'^0x[0-9a-f]{{{ADDRESS_DIGITS}}}\z'"
 
 
+def is_hex(text: str) -> str:
+    """Whether `text` is 0x plus hex digits. Decoding them is many times faster than a regular expression."""
+    return f"(startswith({text}, '0x') AND unhex(substr({text}, 3)) IS NOT NULL)"
+
+
 def topic_word(slot: int | str) -> str:
     """The word of a log's indexed input number `slot`, counted from 0."""
     return f"substr(get(topics, {slot} + 1), 3)"

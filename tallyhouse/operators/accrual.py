@@ -25,6 +25,8 @@ from tallyhouse.functions.times import seconds_between
 from tallyhouse.functions.words import is_zero_address
 from tallyhouse.operators.ledger import LEDGER_ORDER, POSITION, TIME_ORDER, closing_rows, horizon
 from tallyhouse.operators.scan import Fold, Sum, WideSum, previous, scan
+from tallyhouse.operators.skew import is_small
+from tallyhouse.sources.scratch import materialize
 
 # The finest binary place of an index: far below one second's reward per unit of the greatest value.
 INDEX_BIT = -224
@@ -101,6 +103,8 @@ def with_coin_index(blocks: DataFrame) -> DataFrame:
     """Add to block states the coin_index, and token_yield: what a linking token unit earns until its next row."""
     yields = value_timeline(blocks).selectExpr("block_timestamp", "coin_yield")
     index = scan(yields, [], _BY_BLOCK, backward=True, coin_index=index_of("coin_yield", inclusive=False))
+    # A short timeline lies in one partition. Left to itself, Spark might pull all the blocks in there.
+    index = index.hint("broadcast") if is_small(blocks) else materialize(index)
     indexed = blocks.drop("hub_change", "secondary_change").join(index.drop("coin_yield"), "block_timestamp")
     return _back_per_market(indexed, blocks, next_index=previous("coin_index")).selectExpr(
         "* EXCEPT (next_index)", f"CAST(price AS DOUBLE) * {wide.difference('coin_index', 'next_index')} AS token_yield"

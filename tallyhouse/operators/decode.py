@@ -3,13 +3,16 @@
 A log's first topic is the signature of its event. The other topics hold the indexed inputs, and
 `data` holds the rest, one word each. A log *decodes* if it has an emitter, exactly one well-formed
 topic per indexed input, and data made of whole words, at least one per other input.
+All layouts come from the `event_abis` table, so a new event needs only a new row there.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import words
 from tallyhouse.functions.sql import one_of, quote, switch
@@ -19,6 +22,9 @@ from tallyhouse.sources.settings import EventLayout, SettingsError
 SIGNATURE = "get(topics, 0)"
 LOG_PLACE = ("block_number", "log_index", "block_timestamp")
 
+_LAYOUTS_TYPE = """ARRAY<STRUCT<signature STRING, event_name STRING, topic_words INT, data_words INT,
+    fields ARRAY<STRUCT<name STRING, input_type STRING, is_indexed BOOLEAN, slot INT>>>>"""
+
 
 def decode_events(
     logs: DataFrame, layouts: Sequence[EventLayout], events: Mapping[str, Mapping[str, str]]
@@ -45,7 +51,7 @@ def decode_events(
     return logs.where(
         f"""{one_of(SIGNATURE, [layout.signature for layout in wanted])}
         AND address IS NOT NULL
-        AND {_topics_hold(by_signature([layout.topic_words for layout in wanted]))}
+        AND {_topics_hold(by_signature([layout.topic_words for layout in wanted]), wanted)}
         AND {_data_holds(by_signature([layout.data_words for layout in wanted]))}"""
     ).selectExpr(
         *LOG_PLACE,
@@ -56,28 +62,27 @@ def decode_events(
     )
 
 
-def classify_logs(logs: DataFrame, abis: DataFrame) -> DataFrame:
+def drop_repeats(rows: DataFrame) -> DataFrame:
+    """One copy of each log. Unlike `distinct`, this spreads a hot pool again after a join on the pool."""
+    return rows.dropDuplicates(list(LOG_PLACE))
+
+
+def classify_logs(logs: DataFrame, layouts: Sequence[EventLayout]) -> DataFrame:
     """Add each log's signature, its event_name, and the defect that keeps it from decoding.
 
     event_name is null for an unknown signature. defect is null for those and for logs that
     decode, and otherwise 'no_address', 'bad_topics' or 'bad_data'.
     """
-    shapes = abis.selectExpr(
-        "signature",
-        "event_name",
-        "size(filter(inputs, field -> field.is_indexed)) AS topic_words",
-        "size(filter(inputs, field -> NOT field.is_indexed)) AS data_words",
-    )
     return (
         logs.selectExpr("*", f"{SIGNATURE} AS signature")
-        .join(shapes, "signature", "left")
+        .join(_layout_table(logs.sparkSession, layouts), "signature", "left")
         .selectExpr(
             *logs.columns,
             "signature",
             "event_name",
             f"""CASE WHEN event_name IS NULL THEN NULL
                      WHEN address IS NULL THEN 'no_address'
-                     WHEN NOT {_topics_hold("topic_words")} THEN 'bad_topics'
+                     WHEN NOT {_topics_hold("topic_words", layouts)} THEN 'bad_topics'
                      WHEN {_data_holds("data_words")} IS NOT TRUE THEN 'bad_data'
                 END AS defect""",
         )
@@ -89,46 +94,63 @@ def decodable_logs(classified: DataFrame) -> DataFrame:
     return classified.where("event_name IS NOT NULL AND defect IS NULL")
 
 
-def with_inputs(decodable: DataFrame, abis: DataFrame) -> DataFrame:
+def with_inputs(decodable: DataFrame, layouts: Sequence[EventLayout]) -> DataFrame:
     """Each decodable log's place, address and event_name, with its `inputs`: a list of input_name and input_value.
 
-    The layouts are joined in as data, so a new event needs only a new row in `abis`. All values
-    are text. A bytes input is null if its length word or content would lie outside the log's data.
+    All values are text. A bytes input is null if its length word or content would lie outside the log's data.
     """
-    slot = "size(filter(slice(inputs, 1, place), earlier -> earlier.is_indexed = field.is_indexed))"
-    slotted = abis.selectExpr(
-        "signature", f"transform(inputs, (field, place) -> struct(field, {slot} AS slot)) AS slots"
-    )
-    word = f"IF(input.field.is_indexed, {words.topic_word('input.slot')}, {words.data_word('input.slot')})"
+    word = f"IF(field.is_indexed, {words.topic_word('field.slot')}, {words.data_word('field.slot')})"
     value = f"""CASE field.input_type
                     WHEN 'address' THEN {words.word_to_address("word")}
                     WHEN 'bytes' THEN {words.word_to_bytes("word")}
                     ELSE {words.word_to_text("word")}
                 END"""
-    return decodable.join(slotted, "signature").selectExpr(
+    fields = _layout_table(decodable.sparkSession, layouts).selectExpr("signature", "fields")
+    return decodable.join(fields, "signature").selectExpr(
         *LOG_PLACE,
         "address",
         "event_name",
-        f"""zip_with(slots.field, transform(slots, input -> {word}),
-                     (field, word) -> struct(field.input_name AS input_name, {value} AS input_value)) AS inputs""",
+        f"""zip_with(fields, transform(fields, field -> {word}),
+                     (field, word) -> struct(field.name AS input_name, {value} AS input_value)) AS inputs""",
     )
 
 
-def decoded_fields(logs: DataFrame, abis: DataFrame) -> DataFrame:
+def decoded_fields(logs: DataFrame, layouts: Sequence[EventLayout]) -> DataFrame:
     """One row per input of every log that decodes as a known event, each log counted once."""
-    decodable = decodable_logs(classify_logs(logs, abis)).drop("transaction_hash", "defect")
-    return with_inputs(decodable.distinct(), abis).selectExpr(*LOG_PLACE, "address", "event_name", "inline(inputs)")
+    decodable = decodable_logs(classify_logs(logs, layouts)).drop("transaction_hash", "defect")
+    # With a plain `inline`, Spark would decode each log a second time just to see whether it has inputs.
+    return (
+        with_inputs(decodable.distinct(), layouts)
+        .selectExpr(*LOG_PLACE, "address", "event_name", "inline_outer(inputs)")
+        .where("input_name IS NOT NULL")
+    )
 
 
-def _topics_hold(count: str) -> str:
-    """Joins the topics into one text, because a test per element would leave generated code."""
-    joined = f"array_join(slice(topics, 2, {count}), ' ', '?')"
-    return rf"""(size(topics) = 1 + {count}
-        AND octet_length({joined}) = greatest({WORD + 3} * {count} - 1, 0)
-        AND {joined} RLIKE r'^(0x[0-9a-f]{{{WORD}}}( |\z))*\z')"""
+def _layout_table(spark: SparkSession, layouts: Sequence[EventLayout]) -> DataFrame:
+    """The layouts as a table to join on signature. It is always broadcast: settings have a checked size."""
+    rows = [
+        {
+            "signature": layout.signature,
+            "event_name": layout.event_name,
+            "topic_words": layout.topic_words,
+            "data_words": layout.data_words,
+            "fields": [asdict(field) for field in layout.inputs.values()],
+        }
+        for layout in layouts
+    ]
+    return spark.sql(f"SELECT inline(from_json({quote(json.dumps(rows))}, '{_LAYOUTS_TYPE}'))").hint("broadcast")
+
+
+def _topics_hold(count: str, layouts: Sequence[EventLayout]) -> str:
+    """Tests each topic by its place, because a function over the list would leave generated code."""
+    topics = [f"get(topics, {slot + 1})" for slot in range(max(layout.topic_words for layout in layouts))]
+    checks = (
+        f"({count} <= {slot} OR (octet_length({topic}) = {2 + WORD} AND {words.is_hex(topic)}) IS TRUE)"
+        for slot, topic in enumerate(topics)
+    )
+    return "(" + " AND ".join([f"size(topics) = 1 + {count}", *checks]) + ")"
 
 
 def _data_holds(count: str) -> str:
-    return rf"""(octet_length(data) % {WORD} = 2
-        AND octet_length(data) >= 2 + {WORD} * {count}
-        AND data RLIKE r'^0x[0-9a-f]*+\z')"""
+    length = "octet_length(data)"
+    return f"({length} % {WORD} = 2 AND {length} >= 2 + {WORD} * {count} AND {words.is_hex('data')})"

@@ -16,7 +16,7 @@ from tallyhouse.functions.amounts import FITTING_DIGITS, NOTHING, to_amount
 from tallyhouse.functions.sql import exprs, one_of
 from tallyhouse.functions.times import before
 from tallyhouse.functions.words import is_zero_address
-from tallyhouse.operators.decode import LOG_PLACE
+from tallyhouse.operators.decode import LOG_PLACE, drop_repeats
 from tallyhouse.operators.scan import Sum, previous, scan
 from tallyhouse.operators.transfers import IS_SOUND, double_entry
 
@@ -51,19 +51,11 @@ def share_legs(transfers: DataFrame, pools: DataFrame, trimmed_pools: Sequence[s
     The debit also carries supply_delta: what the whole transfer mints minus what it burns.
     """
     minted, burnt = (f"IF({is_zero_address(party)}, amount, 0)" for party in ("from_address", "to_address"))
-    moves = (
-        transfers.where(f"{IS_SOUND} AND {amounts.fits(share_digits(trimmed_pools))}")
-        .selectExpr(
-            *LOG_PLACE,
-            "token_address AS pool",
-            "from_address",
-            "to_address",
-            f"{to_amount(share_digits(trimmed_pools))} AS amount",
-        )
-        .join(pools, "pool")
-        .distinct()
-        .selectExpr("*", f"{minted} - {burnt} AS issued")
+    digits = share_digits(trimmed_pools)
+    fitting = transfers.where(f"{IS_SOUND} AND {amounts.fits(digits)}").selectExpr(
+        *LOG_PLACE, "token_address AS pool", "from_address", "to_address", f"{to_amount(digits)} AS amount"
     )
+    moves = drop_repeats(fitting.join(pools, "pool")).selectExpr("*", f"{minted} - {burnt} AS issued")
     return double_entry(moves).selectExpr(
         *LOG_PLACE,
         "leg",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.amounts import NOTHING, to_amount
 from tallyhouse.functions.sql import exprs, one_of, quote
 from tallyhouse.functions.words import word_to_address, word_to_text
-from tallyhouse.operators.decode import LOG_PLACE, decode_events
+from tallyhouse.operators.decode import LOG_PLACE, decode_events, drop_repeats
 from tallyhouse.sources.settings import Deployment, EventLayout
 
 # For each event, the inputs that fill the common columns.
@@ -94,8 +94,7 @@ def v2_syncs(snapshots: DataFrame, pools: DataFrame, hub_token: str) -> DataFram
     hub_reserve is the hub token's side: 0 if the pool has none, null if it does not fit.
     """
     return (
-        snapshots.join(pools, "pool")
-        .distinct()
+        drop_repeats(snapshots.join(pools, "pool"))
         .selectExpr(
             *LOG_PLACE,
             "pool",
@@ -120,17 +119,13 @@ def trade_logs(logs: DataFrame, layouts: Sequence[EventLayout]) -> DataFrame:
 
 def v1_trades(trades: DataFrame, pools: DataFrame) -> DataFrame:
     """Each trade and liquidity event of a registered v1 pool, once, with its amounts as exact text."""
-    return (
-        trades.join(pools, "pool")
-        .dropDuplicates(list(LOG_PLACE))
-        .selectExpr(
-            *LOG_PLACE,
-            "transaction_hash",
-            "pool",
-            "token",
-            "event",
-            f"{word_to_address('caller')} AS caller",
-            f"{word_to_text('eth')} AS eth",
-            f"{word_to_text('tokens')} AS tokens",
-        )
+    return drop_repeats(trades.join(pools, "pool")).selectExpr(
+        *LOG_PLACE,
+        "transaction_hash",
+        "pool",
+        "token",
+        "event",
+        f"{word_to_address('caller')} AS caller",
+        f"{word_to_text('eth')} AS eth",
+        f"{word_to_text('tokens')} AS tokens",
     )

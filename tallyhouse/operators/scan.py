@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import wide
 from tallyhouse.functions.sql import exprs
-from tallyhouse.operators.skew import is_small, slice_number
+from tallyhouse.operators.skew import find_hot_groups, is_small
 from tallyhouse.sources.scratch import materialize
 
 
@@ -90,20 +90,23 @@ def scan(
             rows. Without it, large `rows` are first stored to be examined.
     """
     terms = rows.selectExpr("*", *(f"{fold.value} AS {name}" for name, fold in folds.items()))
-    number = None
+    hot = None
     if like is None and not is_small(rows):
         terms = materialize(terms)
-        number = slice_number(terms, by, order)
+        hot = find_hot_groups(terms, by, order)
     elif like is not None and not is_small(like):
-        number = slice_number(like, by, order)
-        terms = materialize(terms) if number and like is not rows else terms
+        hot = find_hot_groups(like, by, order)
+        terms = materialize(terms) if hot and like is not rows else terms
 
     keys = [f"{column} {_direction(backward)}" for column in order]
-    if number is None:
+    if hot is None:
         return terms.selectExpr(*rows.columns, *_folded(folds, by, keys))
-    sliced = terms.selectExpr("*", f"{number} AS _slice")
+    sliced = terms.selectExpr("*", f"IF({hot.is_hot}, {hot.slice_number}, 0) AS _slice")
+    openings = _openings(sliced.where(hot.is_hot), by, order, backward, folds)
+    # Without the explicit shuffle, Spark would keep rows that are already partitioned by group alone.
     return (
-        sliced.unionByName(_openings(sliced, by, order, backward, folds), allowMissingColumns=True)
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .repartition(*by, "_slice")
         .selectExpr(*rows.columns, "_opening", *_folded(folds, [*by, "_slice"], ["_opening NULLS LAST", *keys]))
         .where("_opening IS NULL")
         .drop("_opening")
@@ -118,8 +121,7 @@ def _openings(
     earlier = _window(by, [f"_slice {_direction(backward)}"], inclusive=False)
     carried = [f"{fold.over(name, earlier)} AS {name}" for name, fold in folds.items()]
     return (
-        sliced.where("_slice IS NOT NULL")
-        .groupBy(*by, "_slice")
+        sliced.groupBy(*by, "_slice")
         .agg(*exprs(*(f"{fold.of_slice(name, place, backward)} AS {name}" for name, fold in folds.items())))
         .selectExpr(*by, "_slice", "true AS _opening", *carried)
     )

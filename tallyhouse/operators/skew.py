@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,20 @@ GROUP_ROWS_SETTING = "spark.tallyhouse.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
 # The typical size of a stored row, for telling from file sizes alone that a table is small.
-ROW_BYTES = 80
+ROW_BYTES = 50
 # A group just at the limit is expected to show this many rows in a sample.
 SAMPLED_ROWS = 64
 # Slices are a fraction of the limit, so that tasks stay even when several slices meet in one.
 SLICES_PER_LIMIT = 4
 
 
+class HotGroups(NamedTuple):
+    """Two expressions over a row: whether its group is hot, and the number of its slice if so."""
+
+    is_hot: str
+    slice_number: str
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind `rows` are so small that no group in them can be a burden."""
     return input_bytes(rows) <= _group_rows(rows.sparkSession) * ROW_BYTES
@@ -35,12 +43,12 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
     return aggregate if is_small(aggregate) else materialize(aggregate)
 
 
-def slice_number(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> str | None:
-    """An expression that numbers the slices of hot groups in `order` and is null in other groups.
+def find_hot_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> HotGroups | None:
+    """The hot groups, if there are any, cut along `order` into slices of similar size.
 
-    Returns None if no group is hot, that is, larger than both `spark.tallyhouse.groupRows` and an
-    average shuffle partition. The number of hot groups and of cuts is thus bounded by the number
-    of partitions. Both come from samples, which decide only how work is spread, never a result.
+    A group is hot if it is larger than both `spark.tallyhouse.groupRows` and an average shuffle
+    partition. The number of hot groups and of cuts is thus bounded by the number of partitions.
+    Both come from samples, which decide only how work is spread, never a result.
     """
     spark = rows.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -54,7 +62,7 @@ def slice_number(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> st
         return None
     is_hot = f"{group} IN ({', '.join(f'{key}L' for key in hot)})"
     places = rows.where(is_hot).selectExpr(*order).sample(min(1.0, SAMPLED_ROWS / limit), seed=0)
-    return f"IF({is_hot}, {_quantile_number(places, ceil(SLICES_PER_LIMIT * sum(hot.values()) / limit))}, NULL)"
+    return HotGroups(is_hot, _quantile_number(places, ceil(SLICES_PER_LIMIT * sum(hot.values()) / limit)))
 
 
 def _quantile_number(sample: DataFrame, quantiles: int) -> str:

@@ -20,10 +20,10 @@ from tallyhouse.sources.settings import EventLayout
 TRANSFER_EVENTS = {"Transfer": {"sender": "sender", "receiver": "receiver", "amount": "amount"}}
 
 
-def signature_census(logs: DataFrame, abis: DataFrame, contracts: DataFrame) -> DataFrame:
+def signature_census(logs: DataFrame, layouts: Sequence[EventLayout], contracts: DataFrame) -> DataFrame:
     """Per signature: its logs, how many decode, how many the exchange emitted, and from how many emitters."""
     per_emitter = (
-        classify_logs(logs, abis)
+        classify_logs(logs, layouts)
         .selectExpr(
             *CHAIN_ORDER,
             "coalesce(signature, 'none') AS signature",

@@ -15,6 +15,7 @@ from tallyhouse.operators.ledger import share_digits
 from tallyhouse.operators.transfers import HAS_ADDRESSES
 from tallyhouse.plans.history import History
 from tallyhouse.sources.schemas import CHAIN_ORDER, EVENT_LOGS, TOKEN_TRANSFERS
+from tallyhouse.sources.settings import EventLayout
 from tallyhouse.sources.stages import StageStore
 
 
@@ -22,9 +23,9 @@ class LostRowsError(RuntimeError):
     """Accepted and rejected rows do not add up to the input."""
 
 
-def judge_logs(logs: DataFrame, abis: DataFrame) -> DataFrame:
+def judge_logs(logs: DataFrame, layouts: Sequence[EventLayout]) -> DataFrame:
     """Add `reason`: why a log with a known signature does not decode, and null for all other logs."""
-    return classify_logs(logs, abis).selectExpr(*logs.columns, "defect AS reason")
+    return classify_logs(logs, layouts).selectExpr(*logs.columns, "defect AS reason")
 
 
 def judge_transfers(transfers: DataFrame, pools: DataFrame, trimmed_pools: Sequence[str]) -> DataFrame:
@@ -54,7 +55,7 @@ def validate(history: History, output_folder: str) -> DataFrame:
     raw = history.raw
     inputs = {EVENT_LOGS.name: raw.logs, TOKEN_TRANSFERS.name: raw.transfers}
     judged = {
-        EVENT_LOGS.name: judge_logs(raw.logs, raw.abis),
+        EVENT_LOGS.name: judge_logs(raw.logs, raw.layouts),
         TOKEN_TRANSFERS.name: judge_transfers(raw.transfers, history.all_pools, raw.deployment.trimmed_pools),
     }
     store = StageStore(raw.spark, output_folder)

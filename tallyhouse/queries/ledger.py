@@ -13,7 +13,7 @@ from tallyhouse.sources.raw import RawLedger
 def decoded_fields(spark: SparkSession, input_folder: str) -> DataFrame:
     """Every input of every log of a known event as text, including 256-bit numbers and bytes."""
     raw = RawLedger(spark, input_folder)
-    return decode.decoded_fields(raw.logs, raw.abis).drop("block_timestamp")
+    return decode.decoded_fields(raw.logs, raw.layouts).drop("block_timestamp")
 
 
 def share_legs(spark: SparkSession, input_folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ def rejected_rows(spark: SparkSession, input_folder: str, output_folder: str | N
 def signature_census(spark: SparkSession, input_folder: str) -> DataFrame:
     """Logs by signature: what the known layouts cover, and who else emits them."""
     history = History(spark, input_folder)
-    return inputs.signature_census(history.raw.logs, history.raw.abis, history.protocol_contracts)
+    return inputs.signature_census(history.raw.logs, history.raw.layouts, history.protocol_contracts)
 
 
 def transfer_log_mismatches(spark: SparkSession, input_folder: str) -> DataFrame:

@@ -53,15 +53,10 @@ class RawLedger:
         """One row per call, contract creation or block reward, possibly repeated."""
         return self._checked(schemas.CALL_TRACES)
 
-    @once
-    def abis(self) -> DataFrame:
-        """One row per known event signature."""
-        return self._checked(schemas.EVENT_ABIS)
-
     @once
     def layouts(self) -> list[EventLayout]:
         """The layouts of the known events."""
-        return load_layouts(self.abis)
+        return load_layouts(self._checked(schemas.EVENT_ABIS))
 
     @once
     def deployment(self) -> Deployment:

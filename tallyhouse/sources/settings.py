@@ -46,6 +46,7 @@ class EventInput:
     """One input of an event. `slot` is its place among the indexed inputs, or among the others."""
 
     name: str
+    input_type: str
     is_indexed: bool
     slot: int
 
@@ -104,7 +105,7 @@ def load_layouts(event_abis: DataFrame) -> list[EventLayout]:
         inputs: dict[str, EventInput] = {}
         for field in row.inputs:
             slot = sum(earlier.is_indexed == field.is_indexed for earlier in inputs.values())
-            inputs[field.input_name] = EventInput(field.input_name, field.is_indexed, slot)
+            inputs[field.input_name] = EventInput(field.input_name, field.input_type, field.is_indexed, slot)
         layouts.append(EventLayout(row.signature, row.event_name, inputs))
     return sorted(layouts, key=lambda layout: layout.signature)
 

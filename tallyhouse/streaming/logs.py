@@ -26,10 +26,10 @@ class LogDecoder(StreamJob):
         )
 
     def select(self, logs: DataFrame) -> DataFrame:
-        return decode.classify_logs(logs, self.raw.abis).where("event_name IS NOT NULL")
+        return decode.classify_logs(logs, self.raw.layouts).where("event_name IS NOT NULL")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.decoded.insert_new(batch, decode.with_inputs(decode.decodable_logs(rows), self.raw.abis), CHAIN_ORDER)
+        self.decoded.insert_new(batch, decode.with_inputs(decode.decodable_logs(rows), self.raw.layouts), CHAIN_ORDER)
         self.quarantine.insert_new(batch, rows.where("defect IS NOT NULL"), CHAIN_ORDER)
 
     def result(self) -> DataFrame:

@@ -33,7 +33,7 @@ def test_each_defect_is_named(spark, tmp_path):
     for overrides, _ in cases:
         chain.emit(POOL, "Staked", ALICE, 5, **overrides)
     raw = RawLedger(spark, chain.write(tmp_path))
-    defects = mapping(decode.classify_logs(raw.logs, raw.abis), "log_index", "defect")
+    defects = mapping(decode.classify_logs(raw.logs, raw.layouts), "log_index", "defect")
     assert defects == {place: defect for place, (_, defect) in enumerate(cases)}
     decoded = decode.decode_events(raw.logs, raw.layouts, {"Staked": {"size": "amount"}})
     assert mapping(decoded, "log_index", "size") == {0: word(5), 1: word(1)}
@@ -44,7 +44,7 @@ def test_an_event_known_only_to_the_table_of_layouts_decodes(spark, tmp_path):
     for offset, *tail in [(64, 2, 0xBEEF << 240), (64, 0), (64, 33, 1), (65, 0), (2**255,)]:
         chain.emit(POOL, "Noted", offset, 2**200 + int(ALICE, 16), 2**256 - 1, *tail)
     raw = RawLedger(spark, chain.write(tmp_path))
-    fields = mapping(decode.decoded_fields(raw.logs, raw.abis), "(log_index, input_name)", "input_value")
+    fields = mapping(decode.decoded_fields(raw.logs, raw.layouts), "(log_index, input_name)", "input_value")
     assert [fields[place, "note"] for place in range(5)] == ["0xbeef", "0x", None, None, None]
     assert (fields[0, "author"], fields[0, "grade"]) == (ALICE, str(2**256 - 1))
 

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.functions import wide
 from tallyhouse.operators.scan import Last, Sum, WideSum, previous, scan
-from tallyhouse.operators.skew import slice_number
+from tallyhouse.operators.skew import find_hot_groups
 from tests.frames import frame, mapping, tuples
 
 SCHEMA = "key STRING, block BIGINT, place BIGINT, value BIGINT"
@@ -66,14 +66,15 @@ def test_scan_equals_a_loop(request, spark, sliced, grouped, backward):
 
 def test_a_hot_group_is_cut_evenly_even_inside_a_hot_block(spark):
     rows = spark.range(900_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "least(id, 300000) AS block", "id")
-    number = slice_number(rows, ["key"], ["block", "id"])
-    sizes = tuples(rows.selectExpr("key < 0 AS hot", f"{number} AS slice").groupBy("hot", "slice").count())
-    assert [(number, size) for hot, number, size in sizes if not hot] == [(None, 600_000)]
-    assert max(size for hot, _, size in sizes if hot) < 900_000 / 16
+    hot = find_hot_groups(rows, ["key"], ["block", "id"])
+    sliced = rows.where(hot.is_hot).selectExpr("key", f"{hot.slice_number} AS slice")
+    keys, _, sizes = zip(*tuples(sliced.groupBy("key", "slice").count()))
+    assert (set(keys), sum(sizes)) == ({-1}, 300_000)
+    assert max(sizes) < 900_000 / 16
 
 
 def test_even_groups_are_not_cut(spark):
-    assert slice_number(spark.range(900_000).selectExpr("id % 100 AS key", "id"), ["key"], ["id"]) is None
+    assert find_hot_groups(spark.range(900_000).selectExpr("id % 100 AS key", "id"), ["key"], ["id"]) is None
 
 
 def test_nothing_to_scan(spark, hot_groups):
