@@ -18,7 +18,7 @@ def multi_hop_prices(snapshots: DataFrame, hub_token: str) -> DataFrame:
     """
     links = materialize(_links(snapshots))
     hub = f"SELECT {quote(hub_token)} AS token, 0 AS hops, CAST(NULL AS STRING) AS via_pool, 1D AS price"
-    rings = [snapshots.sparkSession.sql(hub)]
+    rings = [materialize(snapshots.sparkSession.sql(hub))]
     while True:
         # A neighbour of the outermost ring is either new or in one of the last two rings.
         known = reduce(DataFrame.union, rings[-2:])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import DAY, midnight, seconds_between, utc_day, utc_month
@@ -21,8 +21,9 @@ _HOLDER_MOVES = f"event = 'Transfer' AND NOT {is_zero_address('address')}"
 
 def daily_liquidity(blocks: DataFrame) -> DataFrame:
     """Each pool's supply, value and share of all value at the end of every day since its first row."""
-    balances = _every_day(blocks, ["pool", "linking_token"], ["share_supply", "hub_balance", "linking_balance"])
-    prices = _every_day(blocks.where("kind = 'hub'"), ["linking_token"], ["price"])
+    end = horizon(blocks)
+    balances = _every_day(blocks, ["pool", "linking_token"], ["share_supply", "hub_balance", "linking_balance"], end)
+    prices = _every_day(blocks.where("kind = 'hub'"), ["linking_token"], ["price"], end)
     values = materialize(
         balances.join(prices, ["linking_token", "ledger_day"], "left")
         .fillna(0, ["price"])
@@ -30,17 +31,17 @@ def daily_liquidity(blocks: DataFrame) -> DataFrame:
     )
     totals = values.groupBy("ledger_day").agg(*exprs("sum(pool_value) AS total_value"))
     return values.join(as_lookup(totals), "ledger_day").selectExpr(
-        *values.columns, "try_divide(pool_value, total_value) AS value_share"
+        *values.columns, "try_divide(pool_value, total_value) + 0D AS value_share"
     )
 
 
-def _every_day(blocks: DataFrame, key: list[str], state: list[str]) -> DataFrame:
-    """The last state of each day, repeated over quiet days. The window sees one row per day at most."""
+def _every_day(blocks: DataFrame, key: list[str], state: list[str], end: Column) -> DataFrame:
+    """The last state of each day, repeated over quiet days up to `end`. The window sees one row per day at most."""
     next_day = f"lead(active_day) OVER (PARTITION BY {', '.join(key)} ORDER BY active_day)"
     return (
         blocks.groupBy(*key, *exprs(f"{utc_day()} AS active_day"))
         .agg(*exprs(f"max_by(struct({', '.join(state)}), struct(block_timestamp, log_index)) AS state"))
-        .withColumn("horizon", horizon(blocks))
+        .withColumn("horizon", end)
         .selectExpr("*", f"coalesce({next_day} - 1, {utc_day('horizon')}) AS through")
         .selectExpr(*key, "explode(sequence(active_day, through)) AS ledger_day", "state.*")
     )
