@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import Context
 from functools import cached_property
-from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,7 +30,7 @@ def get_concurrently(spark: SparkSession, owner: object, *names: str) -> list[An
 
 
 class once(cached_property):
-    """A cached property that is built a single time, even if several threads ask for it together.
+    """A cached property that threads can share: one builds it, and the others wait for its value or error.
 
     It outlives whoever asked first, and is therefore built outside that caller's context.
     """
@@ -39,5 +38,12 @@ class once(cached_property):
     def __get__(self, instance: object, owner: type | None = None) -> Any:
         if instance is None:
             return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
-            return Context().run(super().__get__, instance, owner)
+        slot, attempt = f"_building_{self.attrname}", Future()
+        if (running := vars(instance).setdefault(slot, attempt)) is not attempt:
+            return running.result()
+        try:
+            attempt.set_result(Context().run(super().__get__, instance, owner))
+        except BaseException as error:
+            attempt.set_exception(error)
+        del vars(instance)[slot]
+        return attempt.result()

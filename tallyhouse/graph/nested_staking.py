@@ -14,9 +14,7 @@ from tallyhouse.sources.scratch import materialize
 MAX_SPLITS = 10
 
 
-def final_staker_rewards(
-    received: DataFrame, stakes: DataFrame, max_splits: int = MAX_SPLITS
-) -> DataFrame:
+def final_staker_rewards(received: DataFrame, stakes: DataFrame, max_splits: int = MAX_SPLITS) -> DataFrame:
     """Rows of staker and reward that add up to what finally stays with each staker.
 
     A portion for a staker that is itself a staking contract is split again, by the stakes at the

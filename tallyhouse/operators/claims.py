@@ -19,7 +19,7 @@ LEAF = "sha2(concat_ws(':', claim_index, address, earnings_hex), 256)"
 def numbered_claims(published: DataFrame) -> DataFrame:
     """The published payouts that are worth something, with a claim_index from 0 in address order."""
     claims = materialize(published.where("earnings_hex != '0x0'"))
-    counted = scan(claims, [], ["address"], place=Sum("1L"))
+    counted = scan(claims, [], ["address"], like=claims, place=Sum("1L"))
     return counted.selectExpr("address", "place - 1 AS claim_index", "earnings", "earnings_hex", "reasons")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.sql import exprs
+from tallyhouse.functions.times import END_OF_TIME
 from tallyhouse.operators import accrual, staking, valuation
 from tallyhouse.operators.ledger import as_ledger_rows, horizon
 from tallyhouse.operators.skew import as_lookup
@@ -57,8 +58,8 @@ def timed_staker_rewards(
     """Each staker's reward beside the timed_reward that a split second by second would give.
 
     A contract's earnings are split only when its shares move, by the stakes at that moment, so a
-    stake that is logged just before takes part in rewards from before its time. Settling all of a
-    contract's positions in each block with its stake events removes that effect.
+    stake that is logged just before takes part in rewards from before its time. Settling a
+    contract's open positions in each block with its stake events removes that effect.
     """
     moves = materialize(
         ledger.where("event = 'Transfer'").join(staking.staking_contracts(stakes), "address", "left_semi")
@@ -68,8 +69,14 @@ def timed_staker_rewards(
         .groupBy(*exprs("staking_contract AS address", "block_timestamp"))
         .agg(*exprs("min(log_index) AS log_index"))
     )
-    positions = as_lookup(moves.selectExpr("address", "pool", "token0", "token1").distinct())
-    marks = materialize(as_ledger_rows(first_events.join(positions, "address"), event="'Mark'"))
+    positions = moves.groupBy("address", "pool", "token0", "token1").agg(
+        *exprs(
+            "min(block_timestamp) AS opened",
+            f"IF(sum(share_delta) = 0, max(block_timestamp), {END_OF_TIME}) AS closed",
+        )
+    )
+    while_open = first_events.join(as_lookup(positions), "address").where("block_timestamp BETWEEN opened AND closed")
+    marks = materialize(as_ledger_rows(while_open, event="'Mark'"))
     balances = valuation.block_balances(ledger.unionByName(marks), links, hub_token)
     blocks = materialize(valuation.block_states(balances, floor_coins))
 

@@ -17,7 +17,7 @@ def provider_ranking(providers: DataFrame) -> DataFrame:
     order = ("descending", "address")
     table = materialize(providers.selectExpr("address", "earnings", "-earnings AS descending"))
     return (
-        scan(table, [], order, place=Sum("1L"), so_far=Sum("earnings"))
+        scan(table, [], order, like=table, place=Sum("1L"), so_far=Sum("earnings"))
         .withColumn("total", table.selectExpr("sum(earnings)").scalar())
         .selectExpr("address", "earnings", "place", "try_divide(so_far, total) AS cumulative_share")
     )
@@ -58,7 +58,7 @@ def payout_concentration(payouts: DataFrame) -> DataFrame:
         .agg(*exprs("count(*) AS copies"))
     )
     sizes = runs.groupBy("cohort").agg(*exprs("sum(copies) AS n"))
-    ranked = scan(runs, ["cohort"], ["earnings"], high=Sum("copies"))
+    ranked = scan(runs, ["cohort"], ["earnings"], like=runs, high=Sum("copies"))
 
     def at_rank(rank: str) -> str:
         return f"max(IF({rank} BETWEEN low AND high, earnings, NULL))"

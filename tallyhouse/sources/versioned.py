@@ -35,8 +35,10 @@ class VersionedTable:
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         commits = self._folder.children(COMMITS)
-        empty = {"batches": [], "partitions": {}, "added": []}
+        empty = {"partition_by": partition_by, "batches": [], "partitions": {}, "added": []}
         self._state = self._folder.read_json(f"{COMMITS}/{commits[-1]}") if commits else empty
+        if self._state["partition_by"] != partition_by:
+            raise ValueError(f"{folder} is partitioned by {self._state['partition_by']}, not by {partition_by}")
 
     @property
     def partitions(self) -> list[str]:
@@ -69,8 +71,9 @@ class VersionedTable:
             partitions[value] = [*partitions.get(value, []), name]
         if crowded := [name for names in partitions.values() if len(names) > MAX_APPENDS for name in names]:
             partitions |= {value: [name] for value, name in self._write(self._open(crowded)).items()}
-        state = {"batches": [*self._state["batches"], batch], "partitions": partitions, "added": list(added.values())}
-        self._folder.write_json(f"{COMMITS}/{len(state['batches']):012d}.json", state)
+        batches = [*self._state["batches"], batch]
+        state = self._state | {"batches": batches, "partitions": partitions, "added": list(added.values())}
+        self._folder.write_json(f"{COMMITS}/{len(batches):012d}.json", state)
         self._state = state
 
     def overwrite(self, batch: str, rows: DataFrame) -> None:

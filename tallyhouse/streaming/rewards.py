@@ -93,7 +93,8 @@ class LiveRewards(StreamJob):
         return blocks.where(before(self.plan.terms.cutoff))
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        history, raw = self.history, self.history.raw
+        # The columns of the other table are null, so each decoder passes over the rows that are not its own.
+        history, raw = self.history, self.raw
         flows = ledger.coin_flows(pools.v1_trades(pools.trade_logs(rows, raw.layouts), history.v1_pools))
         legs = ledger.share_legs(rows, history.all_pools, raw.deployment.trimmed_pools)
         self.book.extend(batch, ledger.pool_ledger(flows, self._sync_deltas(rows), legs, self.plan.terms.cutoff))

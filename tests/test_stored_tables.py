@@ -77,6 +77,12 @@ def test_many_small_additions_are_compacted(spark, tmp_path, monkeypatch):
     assert mapping(table.read(), "id", "size") == {0: 1, 1: 1, 2: 1}
 
 
+def test_a_table_cannot_be_reopened_with_other_partitions(spark, tmp_path):
+    by_tens(spark, tmp_path).commit("a", frame(spark, SCHEMA, [(1, 1)]))
+    with pytest.raises(ValueError, match="partitioned by id DIV 10"):
+        VersionedTable(spark, str(tmp_path), SCHEMA, partition_by="id DIV 100")
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = by_tens(spark, tmp_path), by_tens(spark, tmp_path)
     one.commit("a", frame(spark, SCHEMA, [(1, 1)]))
