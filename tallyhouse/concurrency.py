@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextvars import Context
+from contextvars import copy_context
 from functools import cached_property
 from typing import Any, TypeVar
 
@@ -18,31 +18,35 @@ Result = TypeVar("Result")
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply `work` to each item in threads that inherit the caller's job group and scheduler pool."""
+    """Apply `work` to each item in threads that inherit the caller's context, job group and scheduler pool."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as threads:
-        pending = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [threads.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in pending]
 
 
-def get_concurrently(spark: SparkSession, owner: object, *names: str) -> list[Any]:
+def get_concurrently(spark: SparkSession, owner: Lazy, *names: str) -> list[Any]:
     """The values of several `once` properties of an object, built side by side."""
     return map_concurrently(spark, lambda name: getattr(owner, name), names)
 
 
-class once(cached_property):
-    """A cached property that threads can share: one builds it, and the others wait for its value or error.
+class Lazy:
+    """An object with `once` properties. They outlive whoever asks first, and so are built in its own context."""
+
+    def __init__(self) -> None:
+        self.context = copy_context()
 
-    It outlives whoever asked first, and is therefore built outside that caller's context.
-    """
 
-    def __get__(self, instance: object, owner: type | None = None) -> Any:
+class once(cached_property):
+    """A cached property that threads can share: one builds it, and the others wait for its value or error."""
+
+    def __get__(self, instance: Lazy | None, owner: type | None = None) -> Any:
         if instance is None:
             return self
         slot, attempt = f"_building_{self.attrname}", Future()
         if (running := vars(instance).setdefault(slot, attempt)) is not attempt:
             return running.result()
         try:
-            attempt.set_result(Context().run(super().__get__, instance, owner))
+            attempt.set_result(instance.context.copy().run(super().__get__, instance, owner))
         except BaseException as error:
             attempt.set_exception(error)
         del vars(instance)[slot]

@@ -8,7 +8,7 @@ from tallyhouse.functions.amounts import AMOUNT, NOTHING
 from tallyhouse.functions.sql import exprs
 from tallyhouse.operators import accrual, valuation
 from tallyhouse.operators.ledger import POSITION, as_ledger_rows, horizon
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, short_lived_tables
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.terms import Terms
 
@@ -57,8 +57,11 @@ class RewardBook:
 
         The pools are committed last: a batch that stops in between finds their old totals again.
         """
-        if self.pools.has_applied(batch):
-            return
+        if not self.pools.has_applied(batch):
+            with short_lived_tables(rows.sparkSession):
+                self._book(batch, rows)
+
+    def _book(self, batch: str, rows: DataFrame) -> None:
         ledger = materialize(as_ledger_rows(rows).union(self._pools_brought_forward()))
         if ledger.selectExpr(
             "min(IF(event != 'Opening', block_timestamp, NULL)) <= max(IF(event = 'Opening', block_timestamp, NULL))"

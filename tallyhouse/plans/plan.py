@@ -7,15 +7,16 @@ from functools import wraps
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.concurrency import once
+from tallyhouse.concurrency import Lazy, once
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stages import StageStore
 
 
-class Plan:
+class Plan(Lazy):
     """The stages named in `stored_stages` are kept in `store`, and everything after them reads them from there."""
 
     def __init__(self, store: StageStore | None = None, stored_stages: Collection[str] = ()) -> None:
+        super().__init__()
         self.store = store
         self.stored_stages = stored_stages
 

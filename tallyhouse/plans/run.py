@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
+from tallyhouse.sources.scratch import short_lived_tables
 from tallyhouse.sources.stages import StageStore
 from tallyhouse.terms import Terms
 
@@ -81,15 +83,16 @@ def run_distribution(
             store.set_aside_if_unfinished(name)
         store.require_absent(name)
 
-    history = History(spark, input_folder, store, stages)
-    distribution = Distribution(history, terms, expected_counts)
-    if pending and set(stages) == set(STAGES):
-        history.raw.check()
+    with short_lived_tables(spark):
+        distribution = Distribution(History(spark, input_folder, store, stages), terms, expected_counts)
+        if pending and set(stages) == set(STAGES):
+            distribution.raw.check()
+        build = partial(_build_stage, distribution)
+        built = list(map(build, pending)) if one_by_one else map_concurrently(spark, build, pending)
+    return Run(finished | dict(zip(pending, built)), frozenset(finished))
 
-    def build(name: str) -> DataFrame:
-        table = getattr(history if name in HISTORY_STAGES else distribution, name)
-        log.info("stored %s", name)
-        return table
 
-    built = map(build, pending) if one_by_one else map_concurrently(spark, build, pending)
-    return Run(finished | dict(zip(pending, built)), frozenset(finished))
+def _build_stage(distribution: Distribution, name: str) -> DataFrame:
+    table = getattr(distribution.history if name in HISTORY_STAGES else distribution, name)
+    log.info("stored %s", name)
+    return table

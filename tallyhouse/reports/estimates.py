@@ -20,12 +20,13 @@ TRACKED_EMITTERS = 4096
 
 
 def contract_callers(traces: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The estimated distinct outside callers of each exchange contract, and of 'all' of them."""
+    """The estimated distinct outside callers of each exchange contract, and of 'all', even if there are none."""
     calls = outside(exchange_calls(traces, contracts), "from_address", contracts)
     return (
         calls.groupBy("to_address")
         .agg(*exprs(f"hll_sketch_agg(from_address, {HLL_BITS}) AS sketch"))
         .selectExpr("explode(array(to_address, 'all')) AS contract", "sketch")
+        .union(traces.sparkSession.sql("SELECT 'all', NULL"))
         .groupBy("contract")
         .agg(*exprs("hll_sketch_estimate(hll_union_agg(sketch)) AS callers"))
     )

@@ -12,7 +12,7 @@ from tallyhouse.functions.sql import exprs, one_of, quote
 from tallyhouse.functions.times import utc_month
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import CALL_TRACES, EVENT_LOGS, TOKEN_TRANSFERS, InputTable
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, short_lived_tables
 
 EXPORTED_TABLES = (EVENT_LOGS, TOKEN_TRANSFERS, CALL_TRACES)
 
@@ -50,7 +50,8 @@ def load_exports(spark: SparkSession, export_folder: str, output_folder: str) ->
         _quarantine(parsed.where("line IS NOT NULL"), output, table)
         return _append_new_rows(parsed.where("line IS NULL"), output, table)
 
-    return dict(zip(EXPORT_FORMATS, map_concurrently(spark, load, EXPORTED_TABLES)))
+    with short_lived_tables(spark):
+        return dict(zip(EXPORT_FORMATS, map_concurrently(spark, load, EXPORTED_TABLES)))
 
 
 def read_export(spark: SparkSession, path: str, table: InputTable) -> DataFrame:

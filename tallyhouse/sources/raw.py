@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.concurrency import get_concurrently, once
+from tallyhouse.concurrency import Lazy, get_concurrently, once
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import InputTable
 from tallyhouse.sources.settings import Deployment, EventLayout, load_deployment, load_layouts
@@ -31,10 +31,11 @@ def check_schema(spark: SparkSession, folder: str, table: InputTable) -> None:
         raise SchemaError(f"{table.name}: {'; '.join(problems)}")
 
 
-class RawLedger:
+class RawLedger(Lazy):
     """The raw tables and settings of a ledger. Each is opened and checked on first use."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__()
         self.spark = spark
         self.folder = folder
 

@@ -49,7 +49,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the working tables that this thread makes in the block at its end, so that a stream piles none up."""
+    """Remove the working tables made in the block at its end, not only with the application.
+
+    The block must store its results elsewhere. Plans that were opened before it keep their tables.
+    """
     folder = TemporaryFolder(spark, shared_folder(spark))
     outer = _scoped_folder.set(folder)
     try:

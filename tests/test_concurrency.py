@@ -6,10 +6,10 @@ import time
 
 import pytest
 
-from tallyhouse.concurrency import get_concurrently, map_concurrently, once
+from tallyhouse.concurrency import Lazy, get_concurrently, map_concurrently, once
 
 
-class Flaky:
+class Flaky(Lazy):
     attempts = 0
 
     @once
