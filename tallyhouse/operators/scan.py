@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import wide
 from tallyhouse.functions.sql import exprs
-from tallyhouse.operators.skew import find_hot_groups, is_small
+from tallyhouse.operators.skew import find_hot_groups, is_small, store_if_large
 from tallyhouse.sources.scratch import materialize
 
 
@@ -89,15 +89,13 @@ def scan(
             groups are looked for there. It may be `rows` itself, if that always gives the same
             rows. Without it, large `rows` are first stored to be examined.
     """
-    terms = rows.selectExpr("*", *(f"{fold.value} AS {name}" for name, fold in folds.items()))
-    hot = None
-    if like is None and not is_small(rows):
-        terms = materialize(terms)
-        hot = find_hot_groups(terms, by, order)
-    elif like is not None and not is_small(like):
-        hot = find_hot_groups(like, by, order)
-        terms = materialize(terms) if hot and like is not rows else terms
+    if like is None:
+        rows = like = store_if_large(rows)
+    hot = None if is_small(like) else find_hot_groups(like, by, order)
+    if hot and rows is not like:
+        rows = materialize(rows)
 
+    terms = rows.selectExpr("*", *(f"{fold.value} AS {name}" for name, fold in folds.items()))
     keys = [f"{column} {_direction(backward)}" for column in order]
     if hot is None:
         return terms.selectExpr(*rows.columns, *_folded(folds, by, keys))

@@ -34,13 +34,18 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _group_rows(rows.sparkSession) * ROW_BYTES
 
 
+def store_if_large(rows: DataFrame) -> DataFrame:
+    """Materialize a frame, unless it is so small that computing it again costs less than writing it."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def as_lookup(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own grouping key, where the other side may have a hot key.
 
     Spark overrates the size of an aggregate, and cannot split a skewed join that reuses its
     partitioning. Once stored, it is broadcast if it turned out small, and the join can be split if not.
     """
-    return aggregate if is_small(aggregate) else materialize(aggregate)
+    return store_if_large(aggregate)
 
 
 def find_hot_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> HotGroups | None:

@@ -15,7 +15,7 @@ from tallyhouse.functions.words import is_zero_address
 from tallyhouse.operators.ledger import DELTAS, LEDGER_ORDER, POSITION, closing_rows, horizon
 from tallyhouse.operators.linking import LINK_COLUMNS, opposite_hub, pool_kind, with_links
 from tallyhouse.operators.scan import Sum, scan
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.skew import as_lookup, store_if_large
 
 STATE_COLUMNS = ("share_supply", "hub_balance", "linking_balance", "secondary_tokens", "price")
 
@@ -72,9 +72,8 @@ def valued_ledger(ledger: DataFrame, links: DataFrame, hub_token: str, floor_coi
         .join(final_states(ledger, links, hub_token, floor_coins), "pool")
         .selectExpr("*", *(f"{NOTHING} AS {column}" for column in (*DELTAS, "hub_change")))
     )
-    linked = with_links(ledger, links, hub_token)
     return (
-        _with_prices(_with_balances(linked, like=linked), floor_coins)
+        _with_prices(_with_balances(with_links(ledger, links, hub_token)), floor_coins)
         .selectExpr(*columns, "earlier_secondary_value")
         .union(ends.selectExpr(*columns, "secondary_value"))
     )
@@ -107,7 +106,7 @@ def final_states(ledger: DataFrame, links: DataFrame, hub_token: str, floor_coin
 
 def block_balances(ledger: DataFrame, links: DataFrame, hub_token: str) -> DataFrame:
     """The running balances of a ledger, with the rows of each pool and block netted into one first."""
-    return _with_balances(with_links(_netted(ledger, "block_timestamp"), links, hub_token))
+    return _with_balances(store_if_large(with_links(_netted(ledger, "block_timestamp"), links, hub_token)))
 
 
 def block_states(balances: DataFrame, floor_coins: int) -> DataFrame:
@@ -143,8 +142,8 @@ def _netted(ledger: DataFrame, *by: str) -> DataFrame:
     return ledger.groupBy(*_POOL, *by).agg(*exprs("max(log_index) AS log_index", "0 AS leg", "'' AS address", *sums))
 
 
-def _with_balances(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add to linked ledger rows the running state of their pool and of their linking token.
+def _with_balances(rows: DataFrame) -> DataFrame:
+    """Add to linked ledger rows, which must be cheap to read, the running state of their pool and linking token.
 
     Per pool: share_supply, hub_balance and linking_balance, and hub_change and linking_change,
     by which the row's log moves the two balances. Per linking token: secondary_tokens, the sum of
@@ -160,7 +159,7 @@ def _with_balances(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
 
     between_legs = f"supply - supply_delta - IF({is_zero_address('address')}, share_delta, 0)"
     pools = (
-        scan(rows, ["pool"], LEDGER_ORDER, like=like, **{name: Sum(term) for name, term in _POOL_TERMS.items()})
+        scan(rows, ["pool"], LEDGER_ORDER, like=rows, **{name: Sum(term) for name, term in _POOL_TERMS.items()})
         .selectExpr("*", f"IF(leg < 0, {between_legs}, supply) AS share_supply")
         .selectExpr(
             f"* EXCEPT ({', '.join(_POOL_TERMS)})",
@@ -171,7 +170,7 @@ def _with_balances(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
         )
     )
     quotes = {name: Sum(term) for name, term in _QUOTE_TERMS.items()}
-    return scan(pools, ["market"], [*LEDGER_ORDER, "pool"], like=like, secondary_tokens=Sum("linking_change"), **quotes)
+    return scan(pools, ["market"], [*LEDGER_ORDER, "pool"], like=rows, secondary_tokens=Sum("linking_change"), **quotes)
 
 
 def _with_prices(balances: DataFrame, floor_coins: int) -> DataFrame:
