@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.functions.times import utc_day, utc_month, utc_quarter
 from tallyhouse.plans.distribution import Distribution
+from tallyhouse.plans.publishing import export_claims, publish_proofs
 from tallyhouse.plans.run import run_distribution
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import build_session
@@ -44,6 +45,13 @@ def _run(spark: SparkSession, options: Namespace) -> int:
     return 0 if run.report_audit() else 1
 
 
+def _publish(spark: SparkSession, options: Namespace) -> int:
+    published = spark.read.parquet(f"{options.run}/payouts_hex")
+    export_claims(published, options.output)
+    publish_proofs(published, options.output)
+    return 0
+
+
 def _query(spark: SparkSession, options: Namespace) -> int:
     result = QUERIES[options.name](spark, options.input)
     if options.output:
@@ -85,6 +93,11 @@ def _parser() -> ArgumentParser:
     )
     run.add_argument("--resume", action="store_true", help="keep the stages that an earlier attempt finished")
 
+    publish = commands.add_parser("publish", help="write a finished run's claim files, proofs and root")
+    publish.set_defaults(action=_publish)
+    publish.add_argument("run", help="folder of the run's stage tables")
+    publish.add_argument("output", help="new folder for the published files")
+
     query = commands.add_parser("query", help="run one query under the default terms")
     query.set_defaults(action=_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see `list`")

@@ -64,27 +64,29 @@ def run_distribution(
 ) -> Run:
     """Build and store `stages`, each reading the stored ones before it.
 
-    A new run refuses to start if one of its stages exists. With `resume`, complete stages are
-    kept untouched, provided that they were made with the same parameters, and the rest are built.
+    Without `resume`, none of `stages` may exist yet. Whatever is complete in the folder is read
+    and left untouched, provided that it was made with the same parameters.
     Stages that do not depend on each other run side by side, unless `one_by_one` is set.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"no such stage: {', '.join(sorted(unknown))}")
     terms = terms or Terms()
-    parameters = terms.as_json() | {
-        "input_folder": str(input_folder).rstrip("/"),
-        "expected_counts": dict(expected_counts or {}),
-    }
-    store = store_type(spark, output_folder, parameters)
-    finished = {name: store.read(name) for name in stages if resume and store.is_complete(name)}
-    pending = [name for name in STAGES if name in stages and name not in finished]
-    for name in pending:
+    store = store_type(
+        spark,
+        output_folder,
+        terms.as_json() | {"input_folder": str(input_folder).rstrip("/")},
+        {"payout_audit": {"expected_counts": dict(expected_counts or {})}},
+    )
+    for name in stages:
         if resume:
             store.set_aside_if_unfinished(name)
-        store.require_absent(name)
+        else:
+            store.require_absent(name)
+    finished = {name: store.read(name) for name in STAGES if store.is_complete(name)}
+    pending = [name for name in STAGES if name in stages and name not in finished]
 
     with short_lived_tables(spark):
-        distribution = Distribution(History(spark, input_folder, store, stages), terms, expected_counts)
+        distribution = Distribution(History(spark, input_folder, store, {*finished, *pending}), terms, expected_counts)
         if pending and set(stages) == set(STAGES):
             distribution.raw.check()
         build = partial(_build_stage, distribution)

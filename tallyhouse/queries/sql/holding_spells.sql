@@ -8,7 +8,8 @@ WITH balances AS (
     WINDOW so_far AS (PARTITION BY pool, address ORDER BY block_timestamp)
 ), numbered AS (
     SELECT *, count(*) FILTER (shares <= 0) OVER (PARTITION BY pool, address ORDER BY block_timestamp) AS spell,
-           (epoch(coalesce(until, (SELECT max(block_timestamp) FROM pool_ledger))) - epoch(block_timestamp))::BIGINT AS seconds
+           (epoch(coalesce(until, (SELECT max(block_timestamp) FROM pool_ledger))) - epoch(block_timestamp))::BIGINT
+               AS seconds
     FROM balances
 )
 SELECT pool, address, min(block_timestamp) AS spell_start, arg_max_null(until, block_timestamp) AS spell_end,

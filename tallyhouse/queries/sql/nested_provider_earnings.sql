@@ -10,6 +10,7 @@ SELECT address, fsum(reward) AS earnings
 FROM (
     SELECT address, reward FROM own_positions
     UNION ALL SELECT staker, 0 FROM stake_events
-    UNION ALL SELECT holder, amount FROM portions WHERE splits = 10 OR holder NOT IN (SELECT staking_contract FROM stake_events)
+    UNION ALL SELECT holder, amount FROM portions
+    WHERE splits = 10 OR holder NOT IN (SELECT staking_contract FROM stake_events)
 )
 GROUP BY address

@@ -1,6 +1,7 @@
 -- uses: address_payouts protocol_contracts collectible_users protocol_users provider_earnings
 WITH measured(test_case, test_value) AS (
-    SELECT 'valid_addresses', count(*)::DOUBLE FROM address_payouts WHERE NOT regexp_full_match(address, '0x[0-9a-f]{40}')
+    SELECT 'valid_addresses', count(*)::DOUBLE FROM address_payouts
+    WHERE NOT regexp_full_match(address, '0x[0-9a-f]{40}')
     UNION ALL SELECT 'no_contracts', count(*) FROM address_payouts WHERE address IN (FROM protocol_contracts)
     UNION ALL SELECT 'total_paid', fsum(earnings) FROM address_payouts
     UNION ALL SELECT 'minimum_payout', min(earnings) FROM address_payouts

@@ -1,6 +1,7 @@
 -- uses: pool_intervals
 WITH intervals AS (
-    SELECT starts, any_value(seconds) AS seconds, any_value(total_value) AS total_value FROM pool_intervals GROUP BY starts
+    SELECT starts, any_value(seconds) AS seconds, any_value(total_value) AS total_value
+    FROM pool_intervals GROUP BY starts
 )
 SELECT starts AS block_timestamp, total_value,
        lag(seconds, 1, 0) OVER (ORDER BY starts)::BIGINT AS granted,

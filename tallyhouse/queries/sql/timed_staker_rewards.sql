@@ -7,8 +7,10 @@ WITH periods AS (
     WINDOW so_far AS (PARTITION BY staking_contract ORDER BY block_timestamp)
 ), yields AS (
     SELECT staking_contract, opens,
-           fsum(reward * (least(epoch(ends), closes) - greatest(epoch(starts), opens)) / seconds) / total::DOUBLE AS gain
-    FROM periods JOIN position_intervals ON address = staking_contract AND epoch(starts) < closes AND epoch(ends) > opens
+           fsum(reward * (least(epoch(ends), closes) - greatest(epoch(starts), opens)) / seconds)
+               / total::DOUBLE AS gain
+    FROM periods
+    JOIN position_intervals ON address = staking_contract AND epoch(starts) < closes AND epoch(ends) > opens
     WHERE total != 0
     GROUP BY staking_contract, opens, total
 ), gains AS (

@@ -15,8 +15,10 @@ WITH sided AS (
     WINDOW by_pool AS (PARTITION BY pool ORDER BY block_timestamp, log_index, leg),
            by_token AS (PARTITION BY linking_token ORDER BY block_timestamp, log_index, leg)
 ), shown AS (
-    SELECT *, coins * (share_supply != 0)::INTEGER AS hub_balance, tokens * (share_supply != 0)::INTEGER AS linking_balance,
-           CASE WHEN hub_side < (SELECT price_floor_coins FROM terms) * 1000000000000000000::HUGEINT OR other_side = 0 THEN 0
+    SELECT *, coins * (share_supply != 0)::INTEGER AS hub_balance,
+           tokens * (share_supply != 0)::INTEGER AS linking_balance,
+           CASE WHEN hub_side < (SELECT price_floor_coins FROM terms) * 1000000000000000000::HUGEINT
+                  OR other_side = 0 THEN 0
                 ELSE (hub_side * 1000000000 + other_side // 2) // other_side
            END::DECIMAL(38, 0) * 0.000000001 AS price,
            dense_rank() OVER (ORDER BY block_timestamp, log_index) AS step

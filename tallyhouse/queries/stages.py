@@ -1,8 +1,11 @@
-"""The stages of a distribution, one at a time and as a whole run."""
+"""The stages of a distribution, one at a time and as a whole run.
+
+Each stores its table and fails if that exists. Given the same `output_folder`, they build on each other.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from functools import reduce
 from typing import Any
@@ -22,11 +25,19 @@ _COLLECTIBLE_STAGES = ("collectible_redeemers", "collectible_holders", "collecti
 
 
 def _store(
-    spark: SparkSession, input_folder: str, output_folder: str | None, *stages: str, **options: Any
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str | None,
+    *stages: str,
+    reading: Sequence[str] = (),
+    **options: Any,
 ) -> DataFrame:
-    """Store the given stages, failing if one exists already, and return the last."""
+    """Store `stages`, which must be new, and return the last. Stages in `reading` are stored first if missing."""
     folder = output_folder or new_output_folder(spark, stages[-1])
-    return run_distribution(spark, input_folder, folder, stages=stages, **options).tables[stages[-1]]
+    for name in stages:
+        StageStore(spark, folder).require_absent(name)
+    run = run_distribution(spark, input_folder, folder, stages=(*reading, *stages), resume=True, **options)
+    return run.tables[stages[-1]]
 
 
 def v1_pools(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
@@ -73,14 +84,14 @@ def position_credits(
     spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
 ) -> DataFrame:
     """What each position earned between its share movements, at one reward unit per second in all."""
-    return _store(spark, input_folder, output_folder, "valued_ledger", "position_credits", terms=terms)
+    return _store(spark, input_folder, output_folder, "position_credits", reading=["valued_ledger"], terms=terms)
 
 
 def provider_earnings(
     spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
 ) -> DataFrame:
     """Each liquidity provider's reward units, after staking contracts have handed theirs on."""
-    return _store(spark, input_folder, output_folder, "position_credits", "provider_earnings", terms=terms)
+    return _store(spark, input_folder, output_folder, "provider_earnings", reading=["position_credits"], terms=terms)
 
 
 def collectible_redeemers(
@@ -115,7 +126,7 @@ def payouts_hex(
     spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms | None = None
 ) -> DataFrame:
     """The payouts with their amounts as hex counts of smallest units, cut to six decimals."""
-    return _store(spark, input_folder, output_folder, "address_payouts", "payouts_hex", terms=terms)
+    return _store(spark, input_folder, output_folder, "payouts_hex", reading=["address_payouts"], terms=terms)
 
 
 def payout_audit(
@@ -127,9 +138,8 @@ def payout_audit(
 ) -> DataFrame:
     """The nine sanity checks, run on the stored payouts and the stored groups behind them."""
     audited = ("protocol_contracts", "protocol_users", "provider_earnings", *_COLLECTIBLE_STAGES, "address_payouts")
-    return _store(
-        spark, input_folder, output_folder, *audited, "payout_audit", terms=terms, expected_counts=expected_counts
-    )
+    options = {"terms": terms, "expected_counts": expected_counts}
+    return _store(spark, input_folder, output_folder, "payout_audit", reading=audited, **options)
 
 
 def distribution_run(

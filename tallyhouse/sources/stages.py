@@ -27,12 +27,20 @@ class StageStore:
 
     A table is written under `_unfinished`, renamed into place, and then marked complete by a
     record of its schema and of the parameters it was made with. The store never deletes anything.
+    `parameters` concern all stages, and `stage_parameters` single ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, parameters: Mapping[str, object] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        parameters: Mapping[str, object] | None = None,
+        stage_parameters: Mapping[str, Mapping[str, object]] | None = None,
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, folder)
-        self._parameters = dict(parameters or {})
+        self._parameters = parameters or {}
+        self._stage_parameters = stage_parameters or {}
 
     def is_complete(self, stage: str) -> bool:
         """Whether the stage's table was written to the end."""
@@ -46,8 +54,8 @@ class StageStore:
     def read(self, stage: str) -> DataFrame:
         """A complete stage table, provided that it was made with this store's parameters."""
         record = self._folder.read_json(f"{stage}/{RECORD}")
-        if record["parameters"] != self._parameters:
-            raise ParameterMismatchError(f"{stage} was made with {record['parameters']}, not {self._parameters}")
+        if record["parameters"] != (present := self._parameters_of(stage)):
+            raise ParameterMismatchError(f"{stage} was made with {record['parameters']}, not {present}")
         return self._open(stage, StructType.fromJson(record["schema"]))
 
     def write(self, stage: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +73,11 @@ class StageStore:
 
     def _publish(self, stage: str, attempt: str, schema: StructType) -> None:
         self._folder.rename(attempt, stage)
-        self._folder.write_json(f"{stage}/{RECORD}", {"parameters": self._parameters, "schema": schema.jsonValue()})
+        record = {"parameters": self._parameters_of(stage), "schema": schema.jsonValue()}
+        self._folder.write_json(f"{stage}/{RECORD}", record)
+
+    def _parameters_of(self, stage: str) -> dict[str, object]:
+        return {**self._parameters, **self._stage_parameters.get(stage, {})}
 
     def _open(self, stage: str, schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(self._folder.path(stage)).selectExpr(*schema.names)

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from tallyhouse import cli
 from tallyhouse.sources import exports
 from tallyhouse.sources.raw import RawLedger, read_table
 from tests.awkward import awkward_chain
@@ -56,7 +57,7 @@ def test_unreadable_lines_are_set_aside(spark, folder, table_name):
 
 def test_loading_again_changes_nothing(spark, folder):
     files = set((folder / "loaded").rglob("part-*"))
-    exports.load_exports(spark, str(folder / "exports"), str(folder / "loaded"))
+    assert cli.main(["load", str(folder / "exports"), str(folder / "loaded")]) == 0
     assert set((folder / "loaded").rglob("part-*")) == files
 
 

@@ -10,6 +10,8 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.operators.skew import GROUP_ROWS_SETTING
 from tallyhouse.plans.distribution import Distribution
+from tallyhouse.plans.history import History
+from tallyhouse.plans.publishing import read_claims
 from tallyhouse.plans.run import STAGES, run_distribution
 from tallyhouse.queries import stages
 from tallyhouse.queries.catalog import QUERIES
@@ -66,6 +68,13 @@ def test_resuming_a_finished_run_builds_nothing(small_ledger, resumed):
     assert modification_times(folder) == before
 
 
+def test_a_finished_run_is_published_with_nearly_its_whole_total(spark, resumed, tmp_path):
+    assert cli.main(["publish", resumed[0], str(tmp_path)]) == 0
+    root = spark.read.parquet(str(tmp_path / "claim_root")).first()
+    assert root.claims == read_claims(spark, str(tmp_path)).count()
+    assert 0 <= Terms.total_reward * 10**18 - int(root.total_units) < root.claims * 10**12
+
+
 def test_a_new_run_does_not_overwrite(spark, small_ledger, resumed):
     with pytest.raises(StageExistsError):
         run_distribution(spark, small_ledger, resumed[0])
@@ -84,6 +93,15 @@ def test_a_table_without_its_record_is_set_aside_and_built_again(spark, small_le
     assert len(list(tmp_path.glob("_unfinished/*/part-0.parquet"))) == 1
 
 
+def test_single_stages_build_on_each_other_in_one_folder(spark, small_ledger, tmp_path, monkeypatch):
+    stages.v2_pools(spark, small_ledger, str(tmp_path))
+    monkeypatch.delattr(History, "registry")
+    syncs = stages.v2_syncs(spark, small_ledger, str(tmp_path))
+    assert_same_table(syncs, run_sql(small_ledger, definition("v2_syncs")))
+    with pytest.raises(StageExistsError):
+        stages.v2_syncs(spark, small_ledger, str(tmp_path))
+
+
 def test_a_failed_audit_is_reported_and_does_not_stop_the_run(spark, awkward_ledger, caplog):
     published = stages.distribution_run(spark, awkward_ledger)
     assert published.columns == ["address", "earnings", "earnings_hex", "reasons", "audit_passed"]
