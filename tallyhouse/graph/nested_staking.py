@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators import staking
 from tallyhouse.operators.ledger import TIME_ORDER
 from tallyhouse.operators.scan import Sum, scan
+from tallyhouse.operators.skew import as_lookup, spread
 from tallyhouse.sources.scratch import materialize
 
 MAX_SPLITS = 10
@@ -44,7 +45,8 @@ def final_staker_rewards(received: DataFrame, stakes: DataFrame, max_splits: int
 def _portions_for_contracts(credits: DataFrame, stakes: DataFrame, nested_stakes: DataFrame) -> DataFrame:
     """The credits that one split of `credits` gives to stakers that are staking contracts."""
     splittable = staking.with_total_stake(credits, stakes).where("staker IS NULL AND total_stake != 0")
-    lookups = splittable.drop("staker").join(nested_stakes.selectExpr(*staking.STAKE).distinct(), "staking_contract")
+    receivers = as_lookup(nested_stakes.selectExpr(*staking.STAKE).distinct())
+    lookups = spread(splittable.drop("staker"), *TIME_ORDER).join(receivers, "staking_contract")
     # A lookup has a null in is_change, which sorts it before a change at the same place.
     changes = nested_stakes.selectExpr(*staking.STAKE, *TIME_ORDER, "stake_delta", "true AS is_change")
     rows = lookups.unionByName(changes, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.words import is_zero_address
 from tallyhouse.operators.scan import Sum, scan
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.operators.skew import as_lookup, spread
 from tallyhouse.operators.users import outside
 from tallyhouse.sources.scratch import materialize
 
@@ -33,9 +33,9 @@ def similar_pools(providers: DataFrame, threshold: Fraction = Fraction(1, 5), le
     """
     providers = materialize(providers)
     sizes = providers.groupBy("pool").agg(*exprs("count(*) AS size")).where(f"size >= {least_providers}")
-    spread = providers.groupBy("address").agg(*exprs("count(*) AS spread")).where("spread > 1")
+    reach = providers.groupBy("address").agg(*exprs("count(*) AS reach")).where("reach > 1")
     # A provider of a single pool adds to that pool's size and to nothing else.
-    shared = materialize(providers.join(as_lookup(sizes), "pool").join(as_lookup(spread), "address"))
+    shared = materialize(providers.join(as_lookup(sizes), "pool").join(as_lookup(reach), "address"))
     members = shared.selectExpr("pool", "address")
     return (
         _candidates(shared, threshold)
@@ -54,8 +54,8 @@ def similar_pools(providers: DataFrame, threshold: Fraction = Fraction(1, 5), le
 
 def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a small and a large pool with a common provider after which enough others `remain` in both."""
-    listed = scan(shared, ["pool"], ["spread", "address"], backward=True, like=shared, remain=Sum("1L"))
-    salts = f"ceil(spread / {POOLS_PER_SALT})"
+    listed = scan(shared, ["pool"], ["reach", "address"], backward=True, like=shared, remain=Sum("1L"))
+    salts = f"ceil(reach / {POOLS_PER_SALT})"
     as_small = listed.where(_is_enough("remain", "2 * size", threshold)).selectExpr(
         "address", f"pmod(xxhash64(pool), {salts}) AS salt", "struct(size, pool, remain) AS small"
     )
@@ -64,7 +64,8 @@ def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
     )
     both_sizes = "small.size + large.size"
     return (
-        as_small.join(as_large, ["address", "salt"])
+        spread(as_small, "small")
+        .join(as_large, ["address", "salt"])
         .where(f"small < large AND {_is_enough('least(small.remain, large.remain)', both_sizes, threshold)}")
         .selectExpr("small.pool AS small", "large.pool AS large", f"{both_sizes} AS both_sizes")
         .distinct()

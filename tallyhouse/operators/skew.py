@@ -48,6 +48,11 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
     return store_if_large(aggregate)
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Put rows on all cores ahead of a join that multiplies them; Spark sizes tasks by their input alone."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+
+
 def find_hot_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> HotGroups | None:
     """The hot groups, if there are any, cut along `order` into slices of similar size.
 

@@ -13,7 +13,7 @@ from tallyhouse.functions.sql import exprs, one_of, quote, switch
 from tallyhouse.functions.times import END_OF_TIME, before
 from tallyhouse.functions.words import word_to_address, word_to_amount
 from tallyhouse.operators.accrual import index_of, per_unit, reward_sum, settle
-from tallyhouse.operators.decode import LOG_PLACE, decode_events
+from tallyhouse.operators.decode import LOG_PLACE, decode_events, drop_repeats
 from tallyhouse.operators.ledger import TIME_ORDER
 from tallyhouse.operators.scan import Sum, scan
 from tallyhouse.operators.skew import as_lookup
@@ -42,8 +42,9 @@ def stake_events(
     from_front = one_of("event", FRONT_EVENTS)
     vault = switch("emitter", {front: quote(vault) for front, vault in deployment.vaults.items()})
     holders = as_lookup(share_moves.selectExpr("address AS emitter", "true AS holds_shares").distinct())
+    events = dict.fromkeys(PLAIN_EVENTS + FRONT_EVENTS, STAKE_INPUTS)
     return (
-        decode_events(logs.where(before(cutoff)), layouts, dict.fromkeys(PLAIN_EVENTS + FRONT_EVENTS, STAKE_INPUTS))
+        drop_repeats(decode_events(logs.where(before(cutoff)), layouts, events))
         .join(holders, "emitter", "left")
         .where(
             f"""IF({from_front},
@@ -58,7 +59,6 @@ def stake_events(
             f"IF({one_of('event', DEPOSIT_EVENTS)}, 1, -1) * {word_to_amount('amount')} AS stake_delta",
         )
         .where("stake_delta IS NOT NULL")
-        .distinct()
     )
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.concurrency import map_concurrently
+from tallyhouse.functions import wide
 from tallyhouse.functions.sql import exprs
-from tallyhouse.functions.times import END_OF_TIME
-from tallyhouse.operators import accrual, staking, valuation
-from tallyhouse.operators.ledger import as_ledger_rows, horizon
-from tallyhouse.operators.skew import as_lookup
+from tallyhouse.functions.times import seconds_between
+from tallyhouse.functions.words import is_zero_address
+from tallyhouse.operators import accrual, staking
+from tallyhouse.operators.ledger import TIME_ORDER
+from tallyhouse.operators.scan import WideSum, previous, scan
 from tallyhouse.sources.scratch import materialize
 
 
@@ -52,39 +53,41 @@ def unrewarded_pools(rewards: DataFrame, spells: DataFrame, blocks: DataFrame, o
     )
 
 
-def timed_staker_rewards(
-    ledger: DataFrame, links: DataFrame, stakes: DataFrame, hub_token: str, floor_coins: int
-) -> DataFrame:
-    """Each staker's reward beside the timed_reward that a split second by second would give.
+def timed_staker_rewards(moves: DataFrame, blocks: DataFrame, stakes: DataFrame) -> DataFrame:
+    """Each staker's reward beside its timed_reward, for which every credit is spread over the time it took to earn.
 
     A contract's earnings are split only when its shares move, by the stakes at that moment, so a
-    stake that is logged just before takes part in rewards from before its time. Settling a
-    contract's open positions in each block with its stake events removes that effect.
+    stake that is logged just before takes part in rewards from before its time. Paying a credit
+    out evenly over its seconds, by the stakes in each, removes that effect.
     """
-    moves = materialize(
-        ledger.where("event = 'Transfer'").join(staking.staking_contracts(stakes), "address", "left_semi")
-    )
-    first_events = (
-        stakes.where(stakes["block_timestamp"] <= horizon(ledger))
-        .groupBy(*exprs("staking_contract AS address", "block_timestamp"))
-        .agg(*exprs("min(log_index) AS log_index"))
-    )
-    positions = moves.groupBy("address", "pool", "token0", "token1").agg(
-        *exprs(
-            "min(block_timestamp) AS opened",
-            f"IF(sum(share_delta) = 0, max(block_timestamp), {END_OF_TIME}) AS closed",
+    contract_moves = moves.join(staking.staking_contracts(stakes), "address", "left_semi")
+    settled = accrual.settle_positions(contract_moves, blocks)
+    credits = materialize(
+        settled.where(f"earned != 0 AND NOT {is_zero_address('address')}").selectExpr(
+            "address AS staking_contract", *TIME_ORDER, "since", "earned"
         )
     )
-    while_open = first_events.join(as_lookup(positions), "address").where("block_timestamp BETWEEN opened AND closed")
-    marks = materialize(as_ledger_rows(while_open, event="'Mark'"))
-    balances = valuation.block_balances(ledger.unionByName(marks), links, hub_token)
-    blocks = materialize(valuation.block_states(balances, floor_coins))
+    paid = staking.staker_rewards(staking.sum_credits(credits), stakes)
+    timed = staking.staker_rewards(_spread_evenly(credits, stakes), stakes)
+    return paid.drop("final_stake").join(timed.selectExpr(*staking.STAKE, "reward AS timed_reward"), [*staking.STAKE])
 
-    def split_at(settlements: DataFrame) -> DataFrame:
-        credits = materialize(accrual.position_credits(settlements, blocks))
-        return staking.staker_rewards(staking.contract_credits(credits, stakes), stakes)
 
-    paid, timed = map_concurrently(ledger.sparkSession, split_at, [moves, moves.unionByName(marks)])
-    return paid.join(timed.selectExpr(*staking.STAKE, "reward AS timed_reward"), list(staking.STAKE)).selectExpr(
-        *staking.STAKE, "reward", "timed_reward"
+def _spread_evenly(credits: DataFrame, stakes: DataFrame) -> DataFrame:
+    """The same earnings as instalments, one ahead of each block in which the rate of pay or a stake changes."""
+    rate = f"earned / {seconds_between('since', 'block_timestamp')}"
+    changes = (
+        credits.selectExpr("staking_contract", f"stack(2, since, {rate}, block_timestamp, -{rate}) AS (moment, change)")
+        .union(stakes.selectExpr("staking_contract", "block_timestamp", "0D"))
+        .selectExpr("staking_contract", "moment", f"{wide.split('change', accrual.REWARD_BIT)} AS change")
+        .groupBy("staking_contract", "moment")
+        .agg(*exprs(f"{wide.total('change')} AS change"))
+    )
+    rates = scan(
+        changes, ["staking_contract"], ["moment"], rate=WideSum("change", inclusive=False), since=previous("moment")
+    )
+    return rates.where("since IS NOT NULL").selectExpr(
+        "staking_contract",
+        "moment AS block_timestamp",
+        "-1L AS log_index",
+        f"{wide.to_double('rate')} * {seconds_between('since', 'moment')} AS earned",
     )

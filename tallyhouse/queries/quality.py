@@ -82,8 +82,6 @@ def unrewarded_pools(spark: SparkSession, input_folder: str) -> DataFrame:
 
 
 def timed_staker_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
-    """What each staker gets, beside what it would get if rewards were split second by second."""
+    """What each staker gets, beside what it would get if each credit were paid out over the time it took to earn."""
     plan = Distribution.open(spark, input_folder)
-    return fairness.timed_staker_rewards(
-        plan.pool_ledger, plan.secondary_links, plan.stake_events, plan.history.hub_token, plan.terms.price_floor_coins
-    )
+    return fairness.timed_staker_rewards(plan.share_moves, plan.block_states, plan.stake_events)

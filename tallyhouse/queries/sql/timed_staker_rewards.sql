@@ -1,5 +1,9 @@
--- uses: staker_rewards stake_events position_intervals
-WITH periods AS (
+-- uses: staker_rewards stake_events position_credits
+WITH credits AS (
+    SELECT address, earned, epoch(block_timestamp) AS ends,
+           lag(ends) OVER (PARTITION BY pool, address ORDER BY block_timestamp, log_index, leg) AS starts
+    FROM position_credits
+), periods AS (
     SELECT staking_contract, epoch(block_timestamp) AS opens,
            lead(epoch(block_timestamp), 1, 1e12) OVER so_far AS closes, sum(sum(stake_delta)) OVER so_far AS total
     FROM stake_events
@@ -7,11 +11,9 @@ WITH periods AS (
     WINDOW so_far AS (PARTITION BY staking_contract ORDER BY block_timestamp)
 ), yields AS (
     SELECT staking_contract, opens,
-           fsum(reward * (least(epoch(ends), closes) - greatest(epoch(starts), opens)) / seconds)
-               / total::DOUBLE AS gain
-    FROM periods
-    JOIN position_intervals ON address = staking_contract AND epoch(starts) < closes AND epoch(ends) > opens
-    WHERE total != 0
+           fsum(earned * (least(ends, closes) - greatest(starts, opens)) / (ends - starts)) / total::DOUBLE AS gain
+    FROM periods JOIN credits ON address = staking_contract AND starts < closes AND ends > opens
+    WHERE total != 0 AND starts < ends
     GROUP BY staking_contract, opens, total
 ), gains AS (
     SELECT staking_contract, staker, gain * sum(stake_delta)::DOUBLE AS gained
