@@ -17,9 +17,9 @@ from tallyhouse.sources.scratch import materialize
 POOLS_PER_SALT = 1000
 
 
-def pool_providers(ledger: DataFrame, contracts: DataFrame) -> DataFrame:
+def pool_providers(legs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each pool with each outside address that ever received its shares."""
-    receipts = ledger.where(f"share_delta > 0 AND NOT {is_zero_address('address')}").selectExpr("pool", "address")
+    receipts = legs.where(f"share_delta > 0 AND NOT {is_zero_address('address')}").selectExpr("pool", "address")
     return outside(receipts.distinct(), "address", contracts)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import utc_day
 from tallyhouse.operators import decode
@@ -29,8 +30,11 @@ class LogDecoder(StreamJob):
         return decode.classify_logs(logs, self.raw.layouts).where("event_name IS NOT NULL")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.decoded.insert_new(batch, decode.with_inputs(decode.decodable_logs(rows), self.raw.layouts), CHAIN_ORDER)
-        self.quarantine.insert_new(batch, rows.where("defect IS NOT NULL"), CHAIN_ORDER)
+        routed = {
+            self.decoded: decode.with_inputs(decode.decodable_logs(rows), self.raw.layouts),
+            self.quarantine: rows.where("defect IS NOT NULL"),
+        }
+        map_concurrently(rows.sparkSession, lambda table: table.insert_new(batch, routed[table], CHAIN_ORDER), routed)
 
     def result(self) -> DataFrame:
         """The number of decoded and of quarantined logs per day and event."""

@@ -176,6 +176,24 @@ def test_job(told_stories, name):
     told_stories[name].result()
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    chain = Chain().v1_pool(OLD_POOL, X)
+    plan = Distribution.open(spark, chain.write(tmp_path))
+    job = STREAM_JOBS["hourly_flows"](JobFolder(spark, str(tmp_path / "job")), plan)
+    inbox = tmp_path / "inboxes" / "event_logs"
+    inbox.mkdir(parents=True)
+    query = job.start(str(inbox.parent), every="1 second")
+    try:
+        for number in range(1, 3):
+            chain.emit(OLD_POOL, "TokenPurchase", ALICE, 5, 1)
+            write_rows(chain.logs, *INBOXES["event_logs"], tmp_path / "next.parquet")
+            (tmp_path / "next.parquet").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+            assert tuples(job.result().select("trades", "volume")) == [(number, 5 * number)]
+    finally:
+        query.stop()
+
+
 def test_a_job_runs_from_the_command_line(spark, tmp_path):
     chain = Chain().v1_pool(OLD_POOL, X)
     ledger = chain.write(tmp_path)
