@@ -25,8 +25,8 @@ def exchange_calls(traces: DataFrame, contracts: DataFrame) -> DataFrame:
     return inside(traces.where("call_type = 'call'"), "to_address", contracts)
 
 
-def contacts(traces: DataFrame, transfers: DataFrame, contracts: DataFrame, listed_tokens: DataFrame) -> DataFrame:
-    """Each time an outside address called the exchange, or sent it a listed token or pool shares.
+def approaches(traces: DataFrame, transfers: DataFrame, contracts: DataFrame, listed_tokens: DataFrame) -> DataFrame:
+    """Each time any address called the exchange, or sent it a listed token or pool shares.
 
     kind is 'call' or 'transfer'. Repeated raw rows stay repeated, and agree in kind and contact_id.
     """
@@ -39,9 +39,14 @@ def contacts(traces: DataFrame, transfers: DataFrame, contracts: DataFrame, list
         .join(as_lookup(listed_tokens), "token_address", "left_semi")
         .selectExpr(*common, "'transfer'", "concat_ws(':', block_number, log_index)", "false")
     )
-    return outside(calls.union(deposits), "address", contracts)
+    return calls.union(deposits)
 
 
-def protocol_users(all_contacts: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each address with a contact before the cutoff."""
-    return all_contacts.where(before(cutoff)).selectExpr("address").distinct()
+def contacts(all_approaches: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The approaches that come from outside the exchange."""
+    return outside(all_approaches, "address", contracts)
+
+
+def protocol_users(all_approaches: DataFrame, contracts: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each address with a contact before the cutoff. The busy routers are one row each when they are dropped."""
+    return outside(all_approaches.where(before(cutoff)).selectExpr("address").distinct(), "address", contracts)

@@ -47,7 +47,7 @@ class Distribution(Plan):
 
     @shared_stage
     def protocol_users(self) -> DataFrame:
-        return users.protocol_users(self.history.contacts, self.terms.cutoff)
+        return users.protocol_users(self.history.approaches, self.history.protocol_contracts, self.terms.cutoff)
 
     @once
     def collectible_accounts(self) -> DataFrame:

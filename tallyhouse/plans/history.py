@@ -58,9 +58,13 @@ class History(Plan):
     def protocol_contracts(self) -> DataFrame:
         return pools.protocol_contracts(self.all_pools, self.raw.deployment)
 
+    @once
+    def approaches(self) -> DataFrame:
+        return users.approaches(self.raw.traces, self.raw.transfers, self.protocol_contracts, self.listed_tokens)
+
     @once
     def contacts(self) -> DataFrame:
-        return users.contacts(self.raw.traces, self.raw.transfers, self.protocol_contracts, self.listed_tokens)
+        return users.contacts(self.approaches, self.protocol_contracts)
 
     @stage
     def v1_trades(self) -> DataFrame:

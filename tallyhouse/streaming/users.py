@@ -66,7 +66,8 @@ class FirstContacts(StreamJob):
         self.users = folder.table("users", "address STRING, first_contact TIMESTAMP, first_kind STRING")
 
     def select(self, traces: DataFrame, transfers: DataFrame) -> DataFrame:
-        contacts = users.contacts(traces, transfers, self.history.protocol_contracts, self.history.listed_tokens)
+        contracts = self.history.protocol_contracts
+        contacts = users.contacts(users.approaches(traces, transfers, contracts, self.history.listed_tokens), contracts)
         return contacts.selectExpr("address", "block_timestamp AS first_contact", "kind AS first_kind")
 
     def apply(self, batch: str, rows: DataFrame) -> None:

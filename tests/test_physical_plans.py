@@ -38,7 +38,8 @@ def test_known_addresses_and_the_cutoff_reach_the_scans(plan, explain):
 
 
 def test_unused_wide_columns_are_not_read(plan, explain):
-    read = explain(users.protocol_users(plan.history.contacts, plan.terms.cutoff), "ReadSchema")
+    found = users.protocol_users(plan.history.approaches, plan.history.protocol_contracts, plan.terms.cutoff)
+    read = explain(found, "ReadSchema")
     assert "from_address" in read
     assert not re.search("transaction_hash|trace_id|value", read)
     assert "transaction_hash" not in explain(plan.history.coin_flows, "ReadSchema")
