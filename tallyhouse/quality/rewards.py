@@ -28,7 +28,7 @@ def reward_reconciliation(
     """
     kept = (
         credits.groupBy("address")
-        .agg(*exprs("sum(earned) AS amount"))
+        .agg(*exprs(f"{accrual.reward_sum('earned')} AS amount"))
         .join(staking.staking_contracts(stakes), "address", "left_anti")
         .join(contracts.selectExpr("contract AS address", "contract"), "address", "left")
         .selectExpr("IF(contract IS NULL, 'direct', 'protocol') AS bucket", "amount")
@@ -38,7 +38,8 @@ def reward_reconciliation(
     )
     idle = accrual.value_timeline(blocks).where("earlier_value = 0").selectExpr("'no_value'", "CAST(granted AS DOUBLE)")
     every_bucket = credits.sparkSession.sql("VALUES " + ", ".join(f"('{bucket}', 0D)" for bucket in BUCKETS))
-    return kept.union(staked).union(idle).union(every_bucket).groupBy("bucket").agg(*exprs("sum(amount) AS amount"))
+    amounts = kept.union(staked).union(idle).union(every_bucket)
+    return amounts.groupBy("bucket").agg(*exprs(f"{accrual.reward_sum('amount')} AS amount"))
 
 
 def stake_backing(stakes: DataFrame, share_legs: DataFrame, excluded: Sequence[str]) -> DataFrame:
