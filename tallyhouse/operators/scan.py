@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import wide
 from tallyhouse.functions.sql import exprs
-from tallyhouse.operators.skew import find_hot_groups, is_small, store_if_large
+from tallyhouse.operators.skew import HotGroups, find_hot_groups, is_small, store_if_large
 from tallyhouse.sources.scratch import materialize
 
 
@@ -94,7 +94,19 @@ def scan(
     hot = None if is_small(like) else find_hot_groups(like, by, order)
     if hot and rows is not like:
         rows = materialize(rows)
+    return scan_in_slices(rows, by, order, hot, backward=backward, **folds)
 
+
+def scan_in_slices(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    hot: HotGroups | None,
+    *,
+    backward: bool = False,
+    **folds: Fold,
+) -> DataFrame:
+    """`scan` with given slices, whose numbers must not fall along `order`. It reads `rows` twice if there are any."""
     terms = rows.selectExpr("*", *(f"{fold.value} AS {name}" for name, fold in folds.items()))
     keys = [f"{column} {_direction(backward)}" for column in order]
     if hot is None:

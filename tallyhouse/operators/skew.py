@@ -13,6 +13,8 @@ from tallyhouse.sources.scratch import input_bytes, materialize
 
 GROUP_ROWS_SETTING = "spark.tallyhouse.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
+BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 # The typical size of a stored row, for telling from file sizes alone that a table is small.
 ROW_BYTES = 50
@@ -48,6 +50,17 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
     return store_if_large(aggregate)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table of flat columns for broadcasting if its rows are few and short enough.
+
+    This spares the other side of a join its shuffle. A larger table is returned as it is.
+    """
+    lengths = [f"ifnull(octet_length({name}), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
+    size = table.selectExpr(f"sum({' + '.join([f'{8 * (len(table.columns) + 2)}L', *lengths])})").first()[0]
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return table.hint("broadcast") if (size or 0) <= limit else table
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Put rows on all cores ahead of a join that multiplies them; Spark sizes tasks by their input alone."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)

@@ -21,6 +21,10 @@ class Folder:
         """The full path of an entry, for Spark's readers and writers."""
         return f"{self._root}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The path of an entry with its scheme and authority, for libraries that lack Spark's defaults."""
+        return self._file_system.makeQualified(self._entry(name)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._file_system.exists(self._entry(name))
@@ -54,10 +58,14 @@ class Folder:
 
     def write_json(self, name: str, content: Any) -> None:
         """Create a small JSON file, which readers see either whole or not at all."""
+        self.write_bytes(name, json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file, which readers see either whole or not at all."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._file_system.create(self._entry(draft), False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +42,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     tells Spark the table's true size, so that it is broadcast only while it really is small.
     """
     spark = frame.sparkSession
-    path = (_scoped_folder.get() or _application_folder(spark)).path(uuid4().hex)
+    path = (_scoped_folder.get() or application_folder(spark)).path(uuid4().hex)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the working tables made in the block at its end, not only with the application.
 
-    The block must store its results elsewhere. Plans that were opened before it keep their tables.
+    The block must store its results elsewhere, or through the function that it is given, which
+    materializes a frame outside the block. Plans that were opened before it keep their tables.
     """
-    folder = TemporaryFolder(spark, shared_folder(spark))
+    folder, outside = TemporaryFolder(spark, shared_folder(spark)), copy_context()
     outer = _scoped_folder.set(folder)
     try:
-        yield
+        yield lambda frame: outside.copy().run(materialize, frame)
     finally:
         _scoped_folder.reset(outer)
         folder.remove()
@@ -68,7 +69,8 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
 
 
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """This application's own part of the shared folder, which is removed when it ends."""
     shared = shared_folder(spark)
     if shared not in _application_folders:
         _application_folders[shared] = TemporaryFolder(spark, shared)
