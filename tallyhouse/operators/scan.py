@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import wide
 from tallyhouse.functions.sql import exprs
-from tallyhouse.operators.skew import HotGroups, find_hot_groups, is_small, store_if_large
+from tallyhouse.operators.skew import HotGroups, find_hot_groups, store_if_large
 from tallyhouse.sources.scratch import materialize
 
 
@@ -91,7 +91,7 @@ def scan(
     """
     if like is None:
         rows = like = store_if_large(rows)
-    hot = None if is_small(like) else find_hot_groups(like, by, order)
+    hot = find_hot_groups(like, by, order)
     if hot and rows is not like:
         rows = materialize(rows)
     return scan_in_slices(rows, by, order, hot, backward=backward, **folds)
@@ -111,7 +111,7 @@ def scan_in_slices(
     keys = [f"{column} {_direction(backward)}" for column in order]
     if hot is None:
         return terms.selectExpr(*rows.columns, *_folded(folds, by, keys))
-    sliced = terms.selectExpr("*", f"IF({hot.is_hot}, {hot.slice_number}, 0) AS _slice")
+    sliced = hot.with_slice(terms)
     openings = _openings(sliced.where(hot.is_hot), by, order, backward, folds)
     # Without the explicit shuffle, Spark would keep rows that are already partitioned by group alone.
     return (

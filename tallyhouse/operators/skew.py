@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from math import ceil
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.sql import quote
+from tallyhouse.functions.sql import double
 from tallyhouse.sources.scratch import input_bytes, materialize
 
 GROUP_ROWS_SETTING = "spark.tallyhouse.groupRows"
@@ -16,29 +16,41 @@ DEFAULT_GROUP_ROWS = 100_000
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
-# The typical size of a stored row, for telling from file sizes alone that a table is small.
+# The typical size of a stored row, for telling from file sizes whether a frame is worth storing.
 ROW_BYTES = 50
 # A group just at the limit is expected to show this many rows in a sample.
 SAMPLED_ROWS = 64
 # Slices are a fraction of the limit, so that tasks stay even when several slices meet in one.
 SLICES_PER_LIMIT = 4
 
+_surveys: WeakKeyDictionary[DataFrame, dict[object, Any]] = WeakKeyDictionary()
+
 
 class HotGroups(NamedTuple):
-    """Two expressions over a row: whether its group is hot, and the number of its slice if so."""
+    """Two expressions over a row: whether its group is hot, and the number of its slice if so.
+
+    If there is a table of `cuts`, the second may refer to them as the sorted array `_cuts`.
+    """
 
     is_hot: str
     slice_number: str
+    cuts: DataFrame | None = None
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `_slice`, which is 0 outside the hot groups."""
+        if self.cuts is not None:
+            rows = rows.withColumn("_cuts", self.cuts.selectExpr("sort_array(collect_list(struct(*)))").scalar())
+        return rows.selectExpr("*", f"IF({self.is_hot}, {self.slice_number}, 0) AS _slice").drop("_cuts")
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind `rows` are so small that no group in them can be a burden."""
-    return input_bytes(rows) <= _group_rows(rows.sparkSession) * ROW_BYTES
+    """Whether a frame has so few rows that no group in it can be a burden. They are counted once per frame."""
+    return _surveyed(rows, "rows", rows.count) <= _group_rows(rows.sparkSession)
 
 
 def store_if_large(rows: DataFrame) -> DataFrame:
-    """Materialize a frame, unless it is so small that computing it again costs less than writing it."""
-    return rows if is_small(rows) else materialize(rows)
+    """Materialize a frame, unless it reads so little that computing it again costs less than writing it."""
+    return rows if input_bytes(rows) <= _group_rows(rows.sparkSession) * ROW_BYTES else materialize(rows)
 
 
 def as_lookup(aggregate: DataFrame) -> DataFrame:
@@ -71,32 +83,45 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
 
     A group is hot if it is larger than both `spark.tallyhouse.groupRows` and an average shuffle
     partition. The number of hot groups and of cuts is thus bounded by the number of partitions.
-    Both come from samples, which decide only how work is spread, never a result.
+    Both come from samples, which decide only how work is spread, never a result. They are taken
+    once per frame and keys.
     """
+    key = (tuple(by), tuple(order), _group_rows(rows.sparkSession))
+    return None if is_small(rows) else _surveyed(rows, key, lambda: _sample_hot_groups(rows, by, order))
+
+
+def _sample_hot_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> HotGroups | None:
     spark = rows.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    group = f"xxhash64({', '.join(by)})" if by else "0L"
-    rate = min(1.0, SAMPLED_ROWS / _group_rows(spark))
-    sizes = rows.selectExpr(f"{group} AS key").sample(rate, seed=0).rollup("key").count()
-    largest = {key: count / rate for key, count in sizes.orderBy("count", ascending=False).take(partitions + 1)}
-    limit = max(_group_rows(spark), largest.pop(None, 0) / partitions)
-    hot = {key: size for key, size in largest.items() if size > limit}
-    if not hot:
-        return None
-    is_hot = f"{group} IN ({', '.join(f'{key}L' for key in hot)})"
-    places = rows.where(is_hot).selectExpr(*order).sample(min(1.0, SAMPLED_ROWS / limit), seed=0)
-    return HotGroups(is_hot, _quantile_number(places, ceil(SLICES_PER_LIMIT * sum(hot.values()) / limit)))
-
-
-def _quantile_number(sample: DataFrame, quantiles: int) -> str:
-    """An expression that finds a row's quantile among the sampled places, by binary search."""
-    places = sample.selectExpr("transform(sort_array(collect_set(struct(*))), place -> to_json(place))").first()[0]
-    cuts = places[:: max(len(places) // quantiles, 1)]
-    listed = f"from_json({quote('[' + ','.join(cuts) + ']')}, 'array<{sample.schema.simpleString()}>')"
-    strides = ", ".join(str(2**bit) for bit in reversed(range(max(len(cuts), 1).bit_length())))
-    reached = f"get({listed}, passed + stride - 1) <= struct({', '.join(sample.columns)})"
+    limit = max(_group_rows(spark), _surveyed(rows, "rows", rows.count) / partitions)
+    rate, is_hot = min(1.0, SAMPLED_ROWS / limit), "true"
+    if by:
+        group = f"xxhash64({', '.join(by)})"
+        sizes = rows.selectExpr(f"{group} AS key").sample(rate, seed=0).groupBy("key").count()
+        if not (hot := sizes.where(f"count > {double(limit * rate)}").collect()):
+            return None
+        is_hot = f"{group} IN ({', '.join(f'{row.key}L' for row in hot)})"
+    # The sample is sorted and thinned in Spark, so that only the cuts leave the executors.
+    places = rows.where(is_hot).selectExpr(*order).sample(rate, seed=0).orderBy(*order)
+    stride = max(1, round(limit * rate / SLICES_PER_LIMIT))
+    cuts = places.selectExpr("*", "monotonically_increasing_id() AS _nth").where(f"_nth % {stride} = 0").drop("_nth")
+    table = cuts.toArrow()
+    return HotGroups(is_hot, _cuts_passed(order, len(table)), spark.createDataFrame(table, cuts.schema))
+
+
+def _cuts_passed(order: Sequence[str], count: int) -> str:
+    """How many of the `_cuts` lie at or before a row, by binary search."""
+    strides = ", ".join(str(2**bit) for bit in reversed(range(max(count, 1).bit_length())))
+    reached = f"get(_cuts, passed + stride - 1) <= struct({', '.join(order)})"
     return f"aggregate(array({strides}), 0, (passed, stride) -> IF({reached}, passed + stride, passed))"
 
 
+def _surveyed(rows: DataFrame, question: object, answer: Callable[[], Any]) -> Any:
+    answers = _surveys.setdefault(rows, {})
+    if question not in answers:
+        answers[question] = answer()
+    return answers[question]
+
+
 def _group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))

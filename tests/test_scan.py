@@ -8,7 +8,8 @@ import pytest
 
 from tallyhouse.functions import wide
 from tallyhouse.operators.scan import Last, Sum, WideSum, previous, scan
-from tallyhouse.operators.skew import find_hot_groups
+from tallyhouse.operators.skew import GROUP_ROWS_SETTING, find_hot_groups
+from tallyhouse.sources.scratch import materialize
 from tests.frames import frame, mapping, tuples
 
 SCHEMA = "key STRING, block BIGINT, place BIGINT, value BIGINT"
@@ -67,12 +68,27 @@ def test_scan_equals_a_loop(request, spark, sliced, grouped, backward):
 def test_a_hot_group_is_cut_evenly_even_inside_a_hot_block(spark):
     rows = spark.range(900_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "least(id, 300000) AS block", "id")
     hot = find_hot_groups(rows, ["key"], ["block", "id"])
-    sliced = rows.where(hot.is_hot).selectExpr("key", f"{hot.slice_number} AS slice")
-    keys, _, sizes = zip(*tuples(sliced.groupBy("key", "slice").count()))
+    assert find_hot_groups(rows, ["key"], ["block", "id"]) is hot
+    keys, _, sizes = zip(*tuples(hot.with_slice(rows.where(hot.is_hot)).groupBy("key", "_slice").count()))
     assert (set(keys), sum(sizes)) == ({-1}, 300_000)
     assert max(sizes) < 900_000 / 16
 
 
+def test_a_join_that_multiplies_small_files_is_cut(spark):
+    small = materialize(spark.range(1000).selectExpr("0 AS key", "id"))
+    assert find_hot_groups(small, ["key"], ["id"]) is None
+    assert find_hot_groups(small.join(small.toDF("key", "other"), "key"), ["key"], ["id", "other"])
+
+
+def test_with_many_partitions_the_cuts_are_few_and_stay_out_of_the_sql(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    session.conf.set(GROUP_ROWS_SETTING, "100")
+    hot = find_hot_groups(session.range(2_000_000), [], ["id"])
+    assert 3 * 2000 < hot.cuts.count() < 5 * 2000
+    assert len(hot.is_hot + hot.slice_number) < 300
+
+
 def test_even_groups_are_not_cut(spark):
     assert find_hot_groups(spark.range(900_000).selectExpr("id % 100 AS key", "id"), ["key"], ["id"]) is None
 
