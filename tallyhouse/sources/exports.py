@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.sql import exprs, one_of, quote
 from tallyhouse.functions.times import utc_month
+from tallyhouse.sources.csv_lines import read_csv
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import CALL_TRACES, EVENT_LOGS, TOKEN_TRANSFERS, InputTable
 from tallyhouse.sources.scratch import materialize, short_lived_tables
@@ -24,9 +25,7 @@ FORMAT_OPTIONS = {
     "csv": {
         "timeZone": "UTC",
         "header": True,
-        "enforceSchema": False,
         "escape": '"',
-        "multiLine": True,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },
@@ -45,7 +44,7 @@ def load_exports(spark: SparkSession, export_folder: str, output_folder: str) ->
     """
 
     def load(table: InputTable) -> DataFrame:
-        parsed = materialize(read_export(spark, f"{export_folder}/{table.name}", table))
+        parsed = read_export(spark, f"{export_folder}/{table.name}", table)
         output = Folder(spark, output_folder)
         _quarantine(parsed.where("line IS NOT NULL"), output, table)
         return _append_new_rows(parsed.where("line IS NULL"), output, table)
@@ -57,15 +56,18 @@ def load_exports(spark: SparkSession, export_folder: str, output_folder: str) ->
 def read_export(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
     """An export with its declared columns, plus `file` and `line`, which is null unless the row is unreadable."""
     text_format = EXPORT_FORMATS[table.name]
-    schema = StructType([*table.schema, StructField("line", StringType())])
     # By default Spark also reads a quoted empty field as null; a marker that no field holds prevents that.
-    reader = spark.read.options(**FORMAT_OPTIONS[text_format], columnNameOfCorruptRecord="line", nullValue=uuid4().hex)
+    options = FORMAT_OPTIONS[text_format] | {"columnNameOfCorruptRecord": "line", "nullValue": uuid4().hex}
+    if text_format == "csv":
+        return read_csv(spark, path, table, options)
+    schema = StructType([*table.schema, StructField("line", StringType())])
     incomplete = " OR ".join(f"{column} IS NULL" for column in table.required)
-    return reader.load(path, text_format, schema).selectExpr(
+    parsed = spark.read.load(path, text_format, schema, **options).selectExpr(
         *table.schema.names,
         "_metadata.file_path AS file",
         f"coalesce(line, IF({incomplete}, to_json(struct({', '.join(table.schema.names)})), NULL)) AS line",
     )
+    return materialize(parsed)
 
 
 def monthly_summary(stored: DataFrame, table_name: str) -> DataFrame:

@@ -8,9 +8,11 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.sources import exports
-from tallyhouse.sources.raw import RawLedger, read_table
+from tallyhouse.sources.raw import RawLedger, SchemaError, read_table
+from tallyhouse.sources.schemas import TOKEN_TRANSFERS
 from tests.awkward import awkward_chain
 from tests.chain import HUB
+from tests.frames import mapping
 
 AWKWARD_TEXTS = ["", " padded ", 'say "hi"', '""', "a,b", "back\\slash\\", "\\N", "null", "two\nlines", "a\r\nb", "#"]
 BROKEN_LINES = {
@@ -64,3 +66,27 @@ def test_loading_again_changes_nothing(spark, folder):
 def test_loaded_tables_serve_as_input(spark, folder):
     source, loaded = (RawLedger(spark, str(folder / name)) for name in ("source", "loaded"))
     assert loaded.logs.columns == source.logs.columns
+
+
+def test_a_cut_line_costs_only_itself_in_a_file_that_many_tasks_read(spark, tmp_path):
+    def line(number, value):
+        return f"{number},0,2020-05-01T00:00:00Z,0x,0x,0x,0x,{value}"
+
+    values = {number: f"first\n{number}\n\nlast" if number % 3 == 0 else str(number) for number in range(1000)}
+    lines = [line(number, f'"{value}"') for number, value in values.items()]
+    cut = [line(-1, '"never closed'), line(-2, '"')]
+    header = ",".join(TOKEN_TRANSFERS.schema.names)
+    text = "\r\n".join([header, *lines[:10], cut[0], *lines[10:900], cut[1], *lines[900:]])
+    (tmp_path / "transfers.csv").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    read = exports.read_export(session, str(tmp_path), TOKEN_TRANSFERS)
+    assert mapping(read.where("line IS NULL"), "block_number", "value") == values
+    assert sorted(row.line.strip() for row in read.where("line IS NOT NULL").collect()) == cut
+    assert len(read.inputFiles()) > 10
+
+
+def test_a_file_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "transfers.csv").write_text(",".join(reversed(TOKEN_TRANSFERS.schema.names)))
+    with pytest.raises(SchemaError, match="header"):
+        exports.read_export(spark, str(tmp_path), TOKEN_TRANSFERS)
