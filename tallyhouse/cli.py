@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import UTC, datetime
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -36,9 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: Namespace) -> int:
-    terms = Terms(
-        options.cutoff, options.total_reward, options.user_reward, options.collectible_reward, options.price_floor_coins
-    )
+    terms = _terms(options)
     run = run_distribution(
         spark, options.input, options.output, terms, expected_counts=dict(options.expect), resume=options.resume
     )
@@ -53,7 +53,13 @@ def _publish(spark: SparkSession, options: Namespace) -> int:
 
 
 def _query(spark: SparkSession, options: Namespace) -> int:
-    result = QUERIES[options.name](spark, options.input)
+    query = QUERIES[options.name]
+    if not _given_terms(options):
+        result = query(spark, options.input)
+    elif "terms" in signature(query).parameters:
+        result = query(spark, options.input, terms=_terms(options))
+    else:
+        raise SystemExit(f"{options.name} takes no cutoff, rewards or price floor")
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -83,11 +89,7 @@ def _parser() -> ArgumentParser:
     run.set_defaults(action=_run)
     run.add_argument("input", help="folder of the five input tables")
     run.add_argument("output", help="folder for the stage tables")
-    run.add_argument("--cutoff", type=_moment, default=Terms.cutoff, help="ISO date or time, UTC unless stated")
-    run.add_argument("--total-reward", type=float, default=Terms.total_reward)
-    run.add_argument("--user-reward", type=float, default=Terms.user_reward)
-    run.add_argument("--collectible-reward", type=float, default=Terms.collectible_reward)
-    run.add_argument("--price-floor-coins", type=int, default=Terms.price_floor_coins)
+    _add_terms(run)
     run.add_argument(
         "--expect", type=_count, action="append", default=[], metavar="GROUP=N", help="a group size for the audit"
     )
@@ -98,11 +100,12 @@ def _parser() -> ArgumentParser:
     publish.add_argument("run", help="folder of the run's stage tables")
     publish.add_argument("output", help="new folder for the published files")
 
-    query = commands.add_parser("query", help="run one query under the default terms")
+    query = commands.add_parser("query", help="run one query")
     query.set_defaults(action=_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see `list`")
     query.add_argument("input", help="folder of the five input tables")
     query.add_argument("output", nargs="?", help="new Parquet table for the result; without it, some rows are shown")
+    _add_terms(query)
 
     load = commands.add_parser("load", help="add text exports to the raw tables")
     load.set_defaults(action=_load)
@@ -121,6 +124,22 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_terms(command: ArgumentParser) -> None:
+    command.add_argument("--cutoff", type=_moment, help="ISO date or time, UTC unless stated")
+    command.add_argument("--total-reward", type=float)
+    command.add_argument("--user-reward", type=float)
+    command.add_argument("--collectible-reward", type=float)
+    command.add_argument("--price-floor-coins", type=int)
+
+
+def _given_terms(options: Namespace) -> dict[str, object]:
+    return {field.name: value for field in fields(Terms) if (value := getattr(options, field.name)) is not None}
+
+
+def _terms(options: Namespace) -> Terms:
+    return Terms(**_given_terms(options))
+
+
 def _moment(text: str) -> datetime:
     when = datetime.fromisoformat(text)
     return when if when.tzinfo else when.replace(tzinfo=UTC)

@@ -84,11 +84,11 @@ def _carried(high: str, middle: str, low: str) -> tuple[str, str, str]:
 
 
 def ratio(numerator: str, denominator: str) -> str:
-    """The quotient of two amounts as DECIMAL(38,9), rounded half up.
+    """The quotient of two amounts as DECIMAL(38,9), rounded half up; null if it is 10^29 or more.
 
     Spark keeps nine decimals only for a numerator of up to 29 digits and six for a longer one.
     A longer one is therefore divided in thousandths, and the decimal point is moved afterwards.
     """
     short = f"try_cast({numerator} AS DECIMAL({FITTING_DIGITS},0)) / ({denominator})"
-    thousandths = f"({numerator}) / (CAST({denominator} AS DECIMAL(34,0)) * 0.001BD)"
+    thousandths = f"try_divide({numerator}, CAST({denominator} AS DECIMAL(34,0)) * 0.001BD)"
     return f"coalesce({short}, CAST(concat(CAST({thousandths} AS STRING), 'E-3') AS DECIMAL(38,9)))"

@@ -6,13 +6,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.amounts import NOTHING
+from tallyhouse.functions.sql import exprs
+from tallyhouse.functions.times import END_OF_TIME
 from tallyhouse.operators import staking
 from tallyhouse.operators.ledger import TIME_ORDER
-from tallyhouse.operators.scan import Sum, scan
+from tallyhouse.operators.scan import Sum, previous, scan
 from tallyhouse.operators.skew import as_lookup, spread
 from tallyhouse.sources.scratch import materialize
 
 MAX_SPLITS = 10
+# A long range of credits is unrolled by several tasks, this many numbers at a time.
+STRETCH = 10_000
 
 
 def final_staker_rewards(received: DataFrame, stakes: DataFrame, max_splits: int = MAX_SPLITS) -> DataFrame:
@@ -25,12 +30,11 @@ def final_staker_rewards(received: DataFrame, stakes: DataFrame, max_splits: int
     passed through a contract is then handed to its ordinary stakers in a single step.
     """
     contracts = staking.staking_contracts(stakes, "staker")
-    nested_stakes = materialize(stakes.join(contracts, "staker", "left_semi"))
     passed_through = []
     pending = materialize(received)
     for _ in range(max_splits):
         passed_through.append(pending)
-        pending = materialize(_portions_for_contracts(pending, stakes, nested_stakes))
+        pending = materialize(_portions_for_contracts(pending, stakes, contracts))
         if pending.isEmpty():
             break
     credits = staking.sum_credits(reduce(DataFrame.unionByName, passed_through))
@@ -42,17 +46,31 @@ def final_staker_rewards(received: DataFrame, stakes: DataFrame, max_splits: int
     )
 
 
-def _portions_for_contracts(credits: DataFrame, stakes: DataFrame, nested_stakes: DataFrame) -> DataFrame:
-    """The credits that one split of `credits` gives to stakers that are staking contracts."""
-    splittable = staking.with_total_stake(credits, stakes).where("staker IS NULL AND total_stake != 0")
-    receivers = as_lookup(nested_stakes.selectExpr(*staking.STAKE).distinct())
-    lookups = spread(splittable.drop("staker"), *TIME_ORDER).join(receivers, "staking_contract")
-    # A lookup has a null in is_change, which sorts it before a change at the same place.
-    changes = nested_stakes.selectExpr(*staking.STAKE, *TIME_ORDER, "stake_delta", "true AS is_change")
-    rows = lookups.unionByName(changes, allowMissingColumns=True)
+def _portions_for_contracts(credits: DataFrame, stakes: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The credits that one split of `credits` gives to stakers that are staking contracts.
+
+    A contract's credits are numbered. A stake that is not zero lasts for a range of those numbers
+    and is joined to just these, so the join has one row per portion.
+    """
+    splittable = "staker IS NULL AND total_stake != 0"
+    totalled = staking.with_total_stake(credits, stakes)
+    numbered = materialize(scan(totalled, ["staking_contract"], staking.SPLIT_ORDER, nth=Sum(f"bigint({splittable})")))
+    changes = numbered.join(contracts, "staker", "left_semi").select(*staking.STAKE, *TIME_ORDER, "stake_delta", "nth")
+    last_numbers = as_lookup(numbered.groupBy("staking_contract").agg(*exprs("max(nth) AS nth")))
+    closing = changes.select(*staking.STAKE).distinct().join(last_numbers, "staking_contract")
+    spans = scan(
+        changes.union(closing.selectExpr(*staking.STAKE, END_OF_TIME, "0L", NOTHING, "nth")),
+        staking.STAKE,
+        TIME_ORDER,
+        like=stakes,
+        stake=Sum("stake_delta", inclusive=False),
+        since=previous("nth"),
+    ).where("stake != 0 AND nth > since")
+    stretches = spans.selectExpr("*", f"explode(sequence(since + 1, nth, {STRETCH})) AS first")
     portions = (
-        scan(rows, staking.STAKE, [*TIME_ORDER, "is_change"], stake=Sum("stake_delta"))
-        .where("is_change IS NULL AND stake != 0")
+        spread(stretches, *staking.STAKE, "first")
+        .selectExpr(*staking.STAKE, "stake", f"explode(sequence(first, least(nth, first + {STRETCH - 1}))) AS nth")
+        .join(numbered.where(splittable).drop("staker"), ["staking_contract", "nth"])
         .selectExpr(
             "staker AS staking_contract",
             *TIME_ORDER,

@@ -36,7 +36,7 @@ def pool_signals(blocks: DataFrame) -> DataFrame:
     backing = pools.where("kind = 'hub'").groupBy("linking_token").agg(*exprs("sum(reward) AS hub_reward"))
     timed = blocks.withColumn("horizon", horizon(blocks))
     reserves = _spikes(timed, "pool", "hub_balance + linking_balance", "reserve_spike")
-    prices = _spikes(timed.where("kind = 'hub'"), "linking_token", "price", "price_spike")
+    prices = _spikes(timed.where("kind = 'hub'"), "linking_token", "unit_price", "price_spike")
     return (
         pools.join(reserves, "pool", "left")
         .join(as_lookup(prices), "linking_token", "left")

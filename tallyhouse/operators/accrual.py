@@ -23,7 +23,7 @@ from tallyhouse.functions.amounts import COIN, NOTHING
 from tallyhouse.functions.sql import double, exprs
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.functions.words import is_zero_address
-from tallyhouse.operators.ledger import LEDGER_ORDER, POSITION, TIME_ORDER, closing_rows, horizon
+from tallyhouse.operators.ledger import CLOSING_LOG_INDEX, LEDGER_ORDER, POSITION, TIME_ORDER, closing_rows, horizon
 from tallyhouse.operators.scan import Fold, Sum, WideSum, previous, scan
 from tallyhouse.operators.skew import is_small
 from tallyhouse.sources.scratch import materialize
@@ -80,6 +80,7 @@ def value_timeline(blocks: DataFrame) -> DataFrame:
         changes,
         [],
         _BY_BLOCK,
+        like=blocks,
         hub_total=Sum("hub_change"),
         secondary_total=WideSum("secondary_change"),
         started=previous("block_timestamp"),
@@ -95,19 +96,20 @@ def value_timeline(blocks: DataFrame) -> DataFrame:
 
 def reward_rate(blocks: DataFrame) -> DataFrame:
     """The timeline with reward_per_coin: what one coin of liquidity has earned since the start."""
-    rates = scan(value_timeline(blocks), [], _BY_BLOCK, reward_per_coin=Sum(f"coin_yield * {double(COIN)}"))
+    per_coin = Sum(f"coin_yield * {double(COIN)}")
+    rates = scan(value_timeline(blocks), [], _BY_BLOCK, like=blocks, reward_per_coin=per_coin)
     return rates.selectExpr("block_timestamp", "total_value", "granted", "reward_per_coin")
 
 
 def with_coin_index(blocks: DataFrame) -> DataFrame:
     """Add to block states the coin_index, and token_yield: what a linking token unit earns until its next row."""
     yields = value_timeline(blocks).selectExpr("block_timestamp", "coin_yield")
-    index = scan(yields, [], _BY_BLOCK, backward=True, coin_index=index_of("coin_yield", inclusive=False))
-    # A short timeline lies in one partition. Left to itself, Spark might pull all the blocks in there.
+    index = scan(yields, [], _BY_BLOCK, backward=True, like=blocks, coin_index=index_of("coin_yield", inclusive=False))
+    # The timeline has no more rows than `blocks`. A short one lies in one partition, where Spark might pull them all.
     index = index.hint("broadcast") if is_small(blocks) else materialize(index)
     indexed = blocks.drop("hub_change", "secondary_change").join(index.drop("coin_yield"), "block_timestamp")
     return _back_per_market(indexed, blocks, next_index=previous("coin_index")).selectExpr(
-        "* EXCEPT (next_index)", f"CAST(price AS DOUBLE) * {wide.difference('coin_index', 'next_index')} AS token_yield"
+        "* EXCEPT (next_index)", f"unit_price * {wide.difference('coin_index', 'next_index')} AS token_yield"
     )
 
 
@@ -153,15 +155,50 @@ def pool_rewards(blocks: DataFrame) -> DataFrame:
     return pool_earnings(blocks).groupBy("market", "pool", "kind").agg(*exprs("sum(earned) AS reward")).drop("market")
 
 
-def settle_positions(moves: DataFrame, blocks: DataFrame) -> DataFrame:
+def share_indexes(blocks: DataFrame) -> DataFrame:
+    """For each pool and block, unit_index: what one share, held from there to the horizon, earns."""
+    yields = pool_earnings(blocks).selectExpr(
+        "market", "pool", "block_timestamp", f"{per_unit('earned', 'share_supply')} AS share_yield"
+    )
+    return _back_per_pool(yields, blocks, unit_index=index_of("share_yield"))
+
+
+def share_reward_index(valued: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each valued ledger row with what its pool earned since its last row, and the reward so far per 10^18 shares.
+
+    An auditor gets any credit from it: the position's earlier balance times the rise in reward_per_share.
+    """
+    # What a pool earns after a block enters the scan as a row behind all others of that block.
+    intervals = pool_earnings(blocks).selectExpr(
+        "pool",
+        "block_timestamp",
+        f"{CLOSING_LOG_INDEX + 1}L AS log_index",
+        "earned",
+        f"{per_unit('earned', 'share_supply')} AS share_yield",
+    )
+    rows = valued.selectExpr(*LEDGER_ORDER, *POSITION, "share_supply")
+    indexed = scan(
+        rows.unionByName(intervals, allowMissingColumns=True),
+        ["pool"],
+        [*LEDGER_ORDER, "address"],
+        like=valued,
+        pool_earned=previous("coalesce(earned, 0D)"),
+        per_share=index_of("share_yield"),
+    )
+    return indexed.where("earned IS NULL").selectExpr(
+        *rows.columns,
+        "coalesce(pool_earned, 0D) + 0D AS pool_earned",
+        f"{wide.to_double('per_share')} * {double(COIN)} + 0D AS reward_per_share",
+    )
+
+
+def settle_positions(moves: DataFrame, blocks: DataFrame, shares: DataFrame | None = None) -> DataFrame:
     """Settle each position at each of its share movements, and in a closing row at the horizon.
 
     `moves` are ledger rows with an address. Each needs a state of its pool and block in `blocks`.
+    `shares` are the share indexes of `blocks`, if they are at hand.
     """
-    yields = pool_earnings(blocks).selectExpr(
-        "market", "pool", "block_timestamp", f"{per_unit('earned', 'share_supply')} AS share_yield"
-    )
-    shares = _back_per_pool(yields, blocks, unit_index=index_of("share_yield"))
+    shares = share_indexes(blocks) if shares is None else shares
     columns = (*LEDGER_ORDER, *POSITION)
     changes = (
         moves.selectExpr(*columns, "share_delta")
@@ -172,12 +209,12 @@ def settle_positions(moves: DataFrame, blocks: DataFrame) -> DataFrame:
     return settle(changes, POSITION, LEDGER_ORDER, like=moves)
 
 
-def position_credits(moves: DataFrame, blocks: DataFrame) -> DataFrame:
+def position_credits(moves: DataFrame, blocks: DataFrame, shares: DataFrame | None = None) -> DataFrame:
     """For each share movement and closing row: the share_balance, and what the position earned since its last row.
 
     The zero address, whose balance is minus the supply, earns nothing.
     """
-    return settle_positions(moves, blocks).selectExpr(
+    return settle_positions(moves, blocks, shares).selectExpr(
         *LEDGER_ORDER, *POSITION, "balance AS share_balance", f"IF({is_zero_address('address')}, 0D, earned) AS earned"
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import amounts
@@ -16,24 +18,27 @@ from tallyhouse.operators.users import outside
 from tallyhouse.sources.scratch import materialize
 
 ACCOUNT = ("token_address", "address")
-_PARTS = ("high", "middle", "low")
+PARTS = ("high", "middle", "low")
 
 
 def exact_balances(transfers: DataFrame) -> DataFrame:
     """Every non-zero balance as base-10 text, exact for amounts of the full 256 bits and beyond."""
     in_parts = sound_transfers(transfers, *PARTIES).selectExpr(
-        *PARTIES, *(f"{part} AS {name}" for name, part in zip(_PARTS, amounts.parts("value")))
+        *PARTIES, *(f"{part} AS {name}" for name, part in zip(PARTS, amounts.parts("value")))
     )
+    sums = double_entry(in_parts).groupBy(*ACCOUNT).agg(*exprs(*(f"sum(leg * {name}) AS {name}" for name in PARTS)))
+    return with_exact_text(sums.where(f"NOT {amounts.parts_are_zero(*PARTS)}"), PARTS, "balance")
+
+
+def with_exact_text(rows: DataFrame, parts: Sequence[str], name: str) -> DataFrame:
+    """Replace the columns of a number's three parts, of any size and sign, by one with its base-10 text."""
+    (high, middle, low), others = parts, rows.drop(*parts).columns
     return (
-        double_entry(in_parts)
-        .groupBy(*ACCOUNT)
-        .agg(*exprs(*(f"sum(leg * {name}) AS {name}" for name in _PARTS)))
-        .where(f"NOT {amounts.parts_are_zero(*_PARTS)}")
-        .selectExpr("*", "high = 0 AND middle = 0 AS short")
-        .selectExpr("*", f"IF(short, low < 0, {amounts.parts_are_negative(*_PARTS)}) AS negative")
-        .selectExpr(*ACCOUNT, "short", "negative", *(f"IF(negative, -1, 1) * {name} AS {name}" for name in _PARTS))
-        .selectExpr("*", f"IF(short, CAST(low AS STRING), {amounts.parts_to_text(*_PARTS)}) AS digits")
-        .selectExpr(*ACCOUNT, "concat(IF(negative, '-', ''), digits) AS balance")
+        rows.selectExpr("*", f"{high} = 0 AND {middle} = 0 AS short")
+        .selectExpr("*", f"IF(short, {low} < 0, {amounts.parts_are_negative(*parts)}) AS negative")
+        .selectExpr(*others, "short", "negative", *(f"IF(negative, -1, 1) * {part} AS {part}" for part in parts))
+        .selectExpr("*", f"IF(short, CAST({low} AS STRING), {amounts.parts_to_text(*parts)}) AS digits")
+        .selectExpr(*others, f"concat(IF(negative, '-', ''), digits) AS {name}")
     )
 
 

@@ -19,11 +19,11 @@ def collectible_transfers(transfers: DataFrame, token: str) -> DataFrame:
     return fitting_transfers(transfers.where(f"token_address = {quote(token)}"), "from_address", "to_address")
 
 
-def accounts(moves: DataFrame) -> DataFrame:
+def accounts(moves: DataFrame, *periods: str) -> DataFrame:
     """Each address's net_amount, and how much it has burnt: null if it never sent to the zero address."""
     return (
         double_entry(moves.selectExpr("*", f"{is_zero_address('to_address')} AS is_burn"))
-        .groupBy("address")
+        .groupBy("address", *periods)
         .agg(*exprs("sum(leg * amount) AS net_amount", "sum(amount) FILTER (WHERE is_burn AND leg < 0) AS burnt"))
     )
 

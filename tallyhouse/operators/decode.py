@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions import words
 from tallyhouse.functions.sql import one_of, quote, switch
 from tallyhouse.functions.words import WORD
+from tallyhouse.sources.schemas import CHAIN_ORDER
 from tallyhouse.sources.settings import EventLayout, SettingsError
 
 SIGNATURE = "get(topics, 0)"
@@ -62,9 +63,15 @@ def decode_events(
     )
 
 
+def pick_events(decoded: DataFrame, events: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """From logs that were decoded as more events, what `decode_events` gives for just these."""
+    columns = dict.fromkeys(column for fields in events.values() for column in fields)
+    return decoded.where(one_of("event", events)).select(*LOG_PLACE, "transaction_hash", "emitter", "event", *columns)
+
+
 def drop_repeats(rows: DataFrame) -> DataFrame:
-    """One copy of each log. Unlike `distinct`, this spreads a hot pool again after a join on the pool."""
-    return rows.dropDuplicates(list(LOG_PLACE))
+    """One copy of each log. Shuffling by place spreads a hot pool again after a join on the pool."""
+    return rows.repartition(*CHAIN_ORDER).distinct()
 
 
 def classify_logs(logs: DataFrame, layouts: Sequence[EventLayout]) -> DataFrame:

@@ -78,6 +78,7 @@ def with_links(ledger: DataFrame, links: DataFrame, hub_token: str) -> DataFrame
     """Add each ledger row's kind and linking_token, and token_delta: the change in that token's reserve.
 
     A `market` is the set of pools that share a price: those of one linking token, or a single v1 pool.
+    The shares of a v1 pool can be a linking token too, so the two kinds have keys of their own.
     """
     on_side0 = f"linking_token = token0 AND token0 != {quote(hub_token)}"
     return (
@@ -89,7 +90,7 @@ def with_links(ledger: DataFrame, links: DataFrame, hub_token: str) -> DataFrame
         )
         .selectExpr(
             "*",
-            "IF(kind = 'v1', pool, linking_token) AS market",
+            "IF(kind = 'v1', concat('v1:', pool), linking_token) AS market",
             f"IF({on_side0}, reserve0_delta, reserve1_delta) AS token_delta",
         )
     )

@@ -85,7 +85,12 @@ def protocol_contracts(pools: DataFrame, deployment: Deployment) -> DataFrame:
 
 def sync_logs(logs: DataFrame, layouts: Sequence[EventLayout]) -> DataFrame:
     """The reserve snapshots of any emitter, named as pool, with both reserves still as words."""
-    return decode_events(logs, layouts, SYNC_EVENTS).selectExpr(*LOG_PLACE, "emitter AS pool", "reserve0", "reserve1")
+    return as_snapshots(decode_events(logs, layouts, SYNC_EVENTS))
+
+
+def as_snapshots(decoded: DataFrame) -> DataFrame:
+    """Decoded sync events in the shape of `sync_logs`."""
+    return decoded.selectExpr(*LOG_PLACE, "emitter AS pool", "reserve0", "reserve1")
 
 
 def v2_syncs(snapshots: DataFrame, pools: DataFrame, hub_token: str) -> DataFrame:
@@ -129,3 +134,9 @@ def v1_trades(trades: DataFrame, pools: DataFrame) -> DataFrame:
         f"{word_to_text('eth')} AS eth",
         f"{word_to_text('tokens')} AS tokens",
     )
+
+
+def v1_coin_trades(trades: DataFrame, pools: DataFrame) -> DataFrame:
+    """Of `v1_trades`, only place, pool, event and eth. The other columns are neither read nor shuffled."""
+    narrow = trades.select(*LOG_PLACE, "pool", "event", "eth").join(pools, "pool", "left_semi")
+    return drop_repeats(narrow).selectExpr(*LOG_PLACE, "pool", "event", f"{word_to_text('eth')} AS eth")

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import wide
 from tallyhouse.functions.amounts import NOTHING
 from tallyhouse.functions.sql import exprs, one_of, quote, switch
-from tallyhouse.functions.times import END_OF_TIME, before
+from tallyhouse.functions.times import END_OF_TIME
 from tallyhouse.functions.words import word_to_address, word_to_amount
 from tallyhouse.operators.accrual import index_of, per_unit, reward_sum, settle
-from tallyhouse.operators.decode import LOG_PLACE, decode_events, drop_repeats
+from tallyhouse.operators.decode import LOG_PLACE, drop_repeats
 from tallyhouse.operators.ledger import TIME_ORDER
 from tallyhouse.operators.scan import Sum, scan
 from tallyhouse.operators.skew import as_lookup
-from tallyhouse.sources.settings import Deployment, EventLayout
+from tallyhouse.sources.settings import Deployment
 
 STAKE = ("staking_contract", "staker")
 
@@ -26,15 +23,14 @@ PLAIN_EVENTS = ("Staked", "Withdrawn")
 FRONT_EVENTS = ("FrontStaked", "FrontUnstaked")
 DEPOSIT_EVENTS = ("Staked", "FrontStaked")
 STAKE_INPUTS = {"staker": "user", "amount": "amount"}
+STAKE_EVENTS = dict.fromkeys(PLAIN_EVENTS + FRONT_EVENTS, STAKE_INPUTS)
 
 # A credit has no staker and so sorts before a stake event at the same place.
-_SPLIT_ORDER = (*TIME_ORDER, "staker")
+SPLIT_ORDER = (*TIME_ORDER, "staker")
 
 
-def stake_events(
-    logs: DataFrame, layouts: Sequence[EventLayout], share_moves: DataFrame, deployment: Deployment, cutoff: datetime
-) -> DataFrame:
-    """Each deposit and withdrawal before the cutoff, once, as a signed stake_delta.
+def stake_events(decoded: DataFrame, share_moves: DataFrame, deployment: Deployment) -> DataFrame:
+    """Each deposit and withdrawal among logs decoded as `STAKE_EVENTS`, once, as a signed stake_delta.
 
     Many unrelated contracts emit the plain events, so these count only from addresses that
     appear in `share_moves` and are not excluded. Amounts that do not fit are left out.
@@ -42,9 +38,8 @@ def stake_events(
     from_front = one_of("event", FRONT_EVENTS)
     vault = switch("emitter", {front: quote(vault) for front, vault in deployment.vaults.items()})
     holders = as_lookup(share_moves.selectExpr("address AS emitter", "true AS holds_shares").distinct())
-    events = dict.fromkeys(PLAIN_EVENTS + FRONT_EVENTS, STAKE_INPUTS)
     return (
-        drop_repeats(decode_events(logs.where(before(cutoff)), layouts, events))
+        drop_repeats(decoded.drop("transaction_hash"))
         .join(holders, "emitter", "left")
         .where(
             f"""IF({from_front},
@@ -96,7 +91,7 @@ def with_total_stake(received: DataFrame, stakes: DataFrame) -> DataFrame:
     rows = stakes.selectExpr(*STAKE, *TIME_ORDER, "stake_delta", "0D AS earned").unionByName(
         received.selectExpr("*", "CAST(NULL AS STRING) AS staker", f"{NOTHING} AS stake_delta")
     )
-    return scan(rows, ["staking_contract"], _SPLIT_ORDER, total_stake=Sum("stake_delta"))
+    return scan(rows, ["staking_contract"], SPLIT_ORDER, total_stake=Sum("stake_delta"))
 
 
 def staker_rewards(received: DataFrame, stakes: DataFrame) -> DataFrame:
@@ -110,7 +105,7 @@ def staker_rewards(received: DataFrame, stakes: DataFrame) -> DataFrame:
         *columns, "stake_delta AS delta", f"{per_unit('earned', 'total_stake')} AS stake_yield"
     )
     changes = (
-        scan(yields, ["staking_contract"], _SPLIT_ORDER, backward=True, unit_index=index_of("stake_yield"))
+        scan(yields, ["staking_contract"], SPLIT_ORDER, backward=True, unit_index=index_of("stake_yield"))
         .where("staker IS NOT NULL")
         .selectExpr(*columns, "delta", "unit_index")
     )

@@ -1,13 +1,17 @@
-"""Who used the exchange."""
+"""Who used the exchange.
 
-from __future__ import annotations
+An *approach* from outside the exchange is a *contact*. Its own routers are by far the busiest
+callers, so approaches are always reduced per address before those are left out.
+"""
 
-from datetime import datetime
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.times import before
+from tallyhouse.functions.sql import exprs
+from tallyhouse.functions.times import utc_day, utc_hour
 from tallyhouse.operators.skew import as_lookup
+from tallyhouse.sources.scratch import materialize
 
 
 def inside(rows: DataFrame, column: str, contracts: DataFrame) -> DataFrame:
@@ -42,11 +46,30 @@ def approaches(traces: DataFrame, transfers: DataFrame, contracts: DataFrame, li
     return calls.union(deposits)
 
 
-def contacts(all_approaches: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The approaches that come from outside the exchange."""
-    return outside(all_approaches, "address", contracts)
+def protocol_users(all_approaches: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each address with a contact."""
+    return outside(all_approaches.selectExpr("address").distinct(), "address", contracts)
+
+
+def user_activity(all_approaches: DataFrame, contracts: DataFrame) -> DataFrame:
+    """For each user, the contacts that qualify it; failed_only if all are failed calls."""
+    activity = all_approaches.distinct().groupBy("address").agg(
+        *exprs(
+            "count_if(kind = 'call') AS calls",
+            "count_if(failed) AS failed_calls",
+            "count_if(kind = 'transfer') AS transfers",
+            "count(DISTINCT to_address) AS contracts",
+            f"count(DISTINCT {utc_day()}) AS active_days",
+            "min(block_timestamp) AS first_contact",
+            "max(block_timestamp) AS last_contact",
+            "every(failed) AS failed_only",
+        )
+    )
+    return outside(activity, "address", contracts)
 
 
-def protocol_users(all_approaches: DataFrame, contracts: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each address with a contact before the cutoff. The busy routers are one row each when they are dropped."""
-    return outside(all_approaches.where(before(cutoff)).selectExpr("address").distinct(), "address", contracts)
+def visits(all_approaches: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each user at each block_timestamp of a contact. The contracts are left out by hour, which spreads a busy one."""
+    seen = materialize(all_approaches.selectExpr("address", "block_timestamp", f"{utc_hour()} AS hour").distinct())
+    own_hours = materialize(inside(seen.selectExpr("address", "hour").distinct(), "address", contracts))
+    return seen.join(own_hours, ["address", "hour"], "left_anti").drop("hour")

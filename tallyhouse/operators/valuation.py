@@ -17,7 +17,7 @@ from tallyhouse.operators.linking import LINK_COLUMNS, opposite_hub, pool_kind,
 from tallyhouse.operators.scan import Sum, scan
 from tallyhouse.operators.skew import as_lookup, store_if_large
 
-STATE_COLUMNS = ("share_supply", "hub_balance", "linking_balance", "secondary_tokens", "price")
+STATE_COLUMNS = ("share_supply", "hub_balance", "linking_balance", "secondary_tokens", "unit_price")
 
 # The finest binary place of a value as a wide number, which then holds 10^-9 to 10^58 exactly.
 VALUE_BIT = -52
@@ -35,16 +35,21 @@ def price(floor_coins: int, hub_reserve: str = "hub_reserve", token_reserve: str
     return f"IF({priced}, {ratio(hub_reserve, token_reserve)}, CAST(0 AS DECIMAL(38,9)))"
 
 
-def worth(tokens: str, unit_price: str = "price") -> str:
+def unit_price(rounded: str = "price", hub_reserve: str = "hub_reserve", token_reserve: str = "token_reserve") -> str:
+    """A price as the double that is computed with. It is also there where the decimal is null for being too large."""
+    return f"coalesce(CAST({rounded} AS DOUBLE), try_divide(double({hub_reserve}), double({token_reserve})))"
+
+
+def worth(tokens: str, at_price: str = "unit_price") -> str:
     """An amount of tokens in hub units, as a double: the exact product can have 67 digits."""
-    return f"IF({tokens} = 0, 0D, CAST({tokens} AS DOUBLE) * CAST({unit_price} AS DOUBLE))"
+    return f"IF({tokens} = 0, 0D, CAST({tokens} AS DOUBLE) * {at_price})"
 
 
 POOL_VALUE = f"CAST(hub_balance AS DOUBLE) + {worth('linking_balance')}"
 
 
 def token_prices(deltas: DataFrame, hub_token: str, floor_coins: int) -> DataFrame:
-    """Each token's reserves over all its hub pools, and its price, after every block that touches them."""
+    """Each token's reserves over all its hub pools, and its price and unit_price, after each block of theirs."""
     blocks = (
         deltas.where(f"{pool_kind(hub_token)} = 'hub'")
         .groupBy(*exprs(f"{opposite_hub(hub_token)} AS token", "block_timestamp"))
@@ -56,7 +61,9 @@ def token_prices(deltas: DataFrame, hub_token: str, floor_coins: int) -> DataFra
         )
     )
     reserves = scan(blocks, ["token"], ["block_timestamp"], hub_reserve=Sum("coins"), token_reserve=Sum("tokens"))
-    return reserves.selectExpr("* EXCEPT (coins, tokens)", f"{price(floor_coins)} AS price")
+    return reserves.selectExpr("* EXCEPT (coins, tokens)", f"{price(floor_coins)} AS price").selectExpr(
+        "*", f"{unit_price()} AS unit_price"
+    )
 
 
 def valued_ledger(ledger: DataFrame, links: DataFrame, hub_token: str, floor_coins: int) -> DataFrame:
@@ -66,7 +73,7 @@ def valued_ledger(ledger: DataFrame, links: DataFrame, hub_token: str, floor_coi
     lookback. The closing rows all share one moment and get their pool's final state by a join.
     """
     row = (*LEDGER_ORDER, *POSITION, "event", *DELTAS)
-    columns = (*row, *LINK_COLUMNS, *STATE_COLUMNS, "secondary_value", "hub_change")
+    columns = (*row, *LINK_COLUMNS, *STATE_COLUMNS, "price", "secondary_value", "hub_change")
     ends = (
         closing_rows(ledger, horizon(ledger))
         .join(final_states(ledger, links, hub_token, floor_coins), "pool")
@@ -86,10 +93,12 @@ def final_states(ledger: DataFrame, links: DataFrame, hub_token: str, floor_coin
         .selectExpr("*", *(f"{term} AS {name}" for name, term in (_POOL_TERMS | _QUOTE_TERMS).items()))
         .selectExpr("*", f"{_if_issued('coins')} AS hub_balance", f"{_if_issued('tokens')} AS linking_balance")
     )
+    reserves = ("sum(hub_reserve)", "sum(token_reserve)")
     markets = pools.groupBy("market").agg(
         *exprs(
             "sum(linking_balance) AS secondary_tokens",
-            f"{price(floor_coins, 'sum(hub_reserve)', 'sum(token_reserve)')} AS price",
+            f"{price(floor_coins, *reserves)} AS price",
+            f"{unit_price(price(floor_coins, *reserves), *reserves)} AS unit_price",
         )
     )
     return pools.join(as_lookup(markets), "market").selectExpr(
@@ -100,6 +109,7 @@ def final_states(ledger: DataFrame, links: DataFrame, hub_token: str, floor_coin
         "linking_balance",
         "secondary_tokens",
         "price",
+        "unit_price",
         f"{worth('secondary_tokens')} AS secondary_value",
     )
 
@@ -174,10 +184,12 @@ def _with_balances(rows: DataFrame) -> DataFrame:
 
 
 def _with_prices(balances: DataFrame, floor_coins: int) -> DataFrame:
-    earlier_price = price(floor_coins, *(f"{name} - {term}" for name, term in _QUOTE_TERMS.items()))
+    earlier_reserves = [f"{name} - {term}" for name, term in _QUOTE_TERMS.items()]
+    earlier_price = unit_price(price(floor_coins, *earlier_reserves), *earlier_reserves)
     return balances.selectExpr("*", f"{price(floor_coins)} AS price").selectExpr(
         "*",
-        f"{worth('secondary_tokens')} AS secondary_value",
+        f"{unit_price()} AS unit_price",
+        f"{worth('secondary_tokens', unit_price())} AS secondary_value",
         f"{worth('(secondary_tokens - linking_change)', earlier_price)} AS earlier_secondary_value",
     )
 

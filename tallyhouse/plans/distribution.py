@@ -11,6 +11,7 @@ from tallyhouse.functions.times import before
 from tallyhouse.operators import accrual, audit, collectibles, ledger, linking, payouts, staking, users, valuation
 from tallyhouse.plans.history import History
 from tallyhouse.plans.plan import Plan, shared_stage, stage
+from tallyhouse.sources.raw import LedgerSource
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.settings import Deployment
 from tallyhouse.terms import Terms
@@ -32,9 +33,9 @@ class Distribution(Plan):
         self.expected_counts = expected_counts
 
     @classmethod
-    def open(cls, spark: SparkSession, input_folder: str, terms: Terms | None = None) -> Distribution:
-        """A distribution over the raw ledger in `input_folder` that stores no stages."""
-        return cls(History(spark, input_folder), terms)
+    def open(cls, spark: SparkSession, source: LedgerSource, terms: Terms | None = None) -> Distribution:
+        """A distribution over the raw ledger in `source` that stores no stages."""
+        return cls(History(spark, source, one_pass=True), terms)
 
     def under(self, terms: Terms) -> Distribution:
         """The distribution under other terms. It reuses this one's pool ledger if that reaches far enough."""
@@ -45,13 +46,21 @@ class Distribution(Plan):
 
     # Users and collectors
 
+    @once
+    def approaches(self) -> DataFrame:
+        return self.history.approaches(self.terms.cutoff)
+
+    @once
+    def user_activity(self) -> DataFrame:
+        return users.user_activity(self.approaches, self.history.protocol_contracts)
+
     @shared_stage
     def protocol_users(self) -> DataFrame:
-        return users.protocol_users(self.history.approaches, self.history.protocol_contracts, self.terms.cutoff)
+        return users.protocol_users(self.approaches, self.history.protocol_contracts)
 
     @once
     def collectible_accounts(self) -> DataFrame:
-        transfers = self.raw.transfers.where(before(self.terms.cutoff))
+        transfers = self.raw.transfers_before(self.terms.cutoff)
         moves = collectibles.collectible_transfers(transfers, self.raw.deployment.collectible_token)
         return materialize(collectibles.accounts(moves))
 
@@ -71,7 +80,8 @@ class Distribution(Plan):
 
     @once
     def share_legs(self) -> DataFrame:
-        return self.history.share_legs.where(before(self.terms.cutoff))
+        transfers = self.raw.transfers_before(self.terms.cutoff)
+        return ledger.share_legs(transfers, self.history.all_pools, self.raw.deployment.trimmed_pools)
 
     @once
     def pool_ledger(self) -> DataFrame:
@@ -119,7 +129,8 @@ class Distribution(Plan):
 
     def decode_stakes(self, share_moves: DataFrame, deployment: Deployment) -> DataFrame:
         """The stake events for given share movements. Taking those from `share_legs` spares the pool ledger."""
-        return staking.stake_events(self.raw.logs, self.raw.layouts, share_moves, deployment, self.terms.cutoff)
+        decoded = self.history.events(staking.STAKE_EVENTS).where(before(self.terms.cutoff))
+        return staking.stake_events(decoded, share_moves, deployment)
 
     @once
     def contract_credits(self) -> DataFrame:
@@ -147,6 +158,12 @@ class Distribution(Plan):
     def address_payouts(self) -> DataFrame:
         return payouts.address_payouts(self.entitlements, self.terms)
 
+    @once
+    def payout_breakdown(self) -> DataFrame:
+        self.staker_rewards = materialize(self.staker_rewards)
+        own = staking.own_rewards(self.position_rewards, self.stake_events, self.history.protocol_contracts)
+        return payouts.payout_breakdown(self.entitlements, own, self.staker_rewards, self.terms)
+
     @stage
     def payouts_hex(self) -> DataFrame:
         return payouts.payouts_hex(self.address_payouts)

@@ -2,32 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.concurrency import get_concurrently, once
-from tallyhouse.operators import ledger, pools, users, valuation
+from tallyhouse.operators import decode, ledger, pools, staking, users, valuation
 from tallyhouse.operators.skew import as_lookup
 from tallyhouse.plans.plan import Plan, shared_stage, stage
-from tallyhouse.sources.raw import RawLedger
+from tallyhouse.sources.raw import LedgerSource, RawLedger
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stages import StageStore
 from tallyhouse.terms import Terms
 
 
 class History(Plan):
-    """Wires the operators to the raw ledger in `input_folder`. The operators describe each table."""
+    """Wires the operators to the raw ledger in `source`. The operators describe each table.
+
+    With `one_pass`, snapshots, trades and stakes are decoded together into a narrow working table.
+    That pays as soon as two of them are needed, since the raw logs are the largest input.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        input_folder: str,
+        source: LedgerSource,
         store: StageStore | None = None,
         stored_stages: Collection[str] = (),
+        one_pass: bool = False,
     ) -> None:
         super().__init__(store, stored_stages)
-        self.raw = RawLedger(spark, input_folder)
+        self.raw = RawLedger(spark, source)
+        self._one_pass = one_pass
+
+    def events(self, wanted: Mapping[str, Mapping[str, str]]) -> DataFrame:
+        """The logs of any emitter that decode as the sync, trade or stake events in `wanted`."""
+        if self._one_pass:
+            return decode.pick_events(self._decoded_logs, wanted)
+        return decode.decode_events(self.raw.logs, self.raw.layouts, wanted)
+
+    @once
+    def _decoded_logs(self) -> DataFrame:
+        wanted = pools.SYNC_EVENTS | pools.TRADE_EVENTS | staking.STAKE_EVENTS
+        logs, layouts = get_concurrently(self.raw.spark, self.raw, "logs", "layouts")
+        return materialize(decode.decode_events(logs, layouts, wanted))
+
+    @once
+    def _trade_logs(self) -> DataFrame:
+        return self.events(pools.TRADE_EVENTS).withColumnRenamed("emitter", "pool")
 
     @property
     def hub_token(self) -> str:
@@ -58,21 +81,19 @@ class History(Plan):
     def protocol_contracts(self) -> DataFrame:
         return pools.protocol_contracts(self.all_pools, self.raw.deployment)
 
-    @once
-    def approaches(self) -> DataFrame:
-        return users.approaches(self.raw.traces, self.raw.transfers, self.protocol_contracts, self.listed_tokens)
-
-    @once
-    def contacts(self) -> DataFrame:
-        return users.contacts(self.approaches, self.protocol_contracts)
+    def approaches(self, cutoff: datetime | None = None) -> DataFrame:
+        """The approaches before a cutoff, or all. They include those of the exchange's own contracts."""
+        traces = self.raw.traces_before(cutoff) if cutoff else self.raw.traces
+        transfers = self.raw.transfers_before(cutoff) if cutoff else self.raw.transfers
+        return users.approaches(traces, transfers, self.protocol_contracts, self.listed_tokens)
 
     @stage
     def v1_trades(self) -> DataFrame:
-        return pools.v1_trades(pools.trade_logs(self.raw.logs, self.raw.layouts), self.v1_pools)
+        return pools.v1_trades(self._trade_logs, self.v1_pools)
 
     @shared_stage
     def v2_syncs(self) -> DataFrame:
-        return pools.v2_syncs(pools.sync_logs(self.raw.logs, self.raw.layouts), self.v2_pools, self.hub_token)
+        return pools.v2_syncs(pools.as_snapshots(self.events(pools.SYNC_EVENTS)), self.v2_pools, self.hub_token)
 
     @once
     def overflowing_pools(self) -> DataFrame:
@@ -88,7 +109,8 @@ class History(Plan):
 
     @once
     def coin_flows(self) -> DataFrame:
-        return ledger.coin_flows(self.v1_trades)
+        is_stored = "v1_trades" in self.stored_stages
+        return ledger.coin_flows(self.v1_trades if is_stored else pools.v1_coin_trades(self._trade_logs, self.v1_pools))
 
     @once
     def share_legs(self) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions import wide
 from tallyhouse.functions.amounts import AMOUNT, NOTHING
 from tallyhouse.functions.sql import exprs
+from tallyhouse.functions.words import is_zero_address
 from tallyhouse.operators import accrual, valuation
 from tallyhouse.operators.ledger import POSITION, as_ledger_rows, horizon
 from tallyhouse.sources.scratch import materialize, short_lived_tables
@@ -30,6 +32,8 @@ class RewardBook:
 
     As in bookkeeping, a new period starts with the balances brought forward: the stored totals
     become ledger rows at the old horizon, and the usual accrual runs over those and the new rows.
+    A position is stored anew only when its shares move. In between, it follows its pool's
+    `share_index`, the reward per share so far, so a batch writes one row per pool and per mover.
     `links` gives the linking token of each secondary pool and must be the same for all batches.
     """
 
@@ -42,12 +46,12 @@ class RewardBook:
         floor_coins: int = Terms.price_floor_coins,
     ) -> None:
         totals = ", ".join(f"{name} {AMOUNT}" for name in _POOL_TOTALS)
+        since = "block_timestamp TIMESTAMP, share_index ARRAY<DOUBLE>"
         self.pools = VersionedTable(
-            spark, f"{folder}/pools", f"pool STRING, token0 STRING, token1 STRING, block_timestamp TIMESTAMP, {totals}"
-        )
-        self.positions = VersionedTable(
-            spark, f"{folder}/positions", f"pool STRING, address STRING, reward DOUBLE, final_shares {AMOUNT}"
+            spark, f"{folder}/pools", f"pool STRING, token0 STRING, token1 STRING, {totals}, {since}"
         )
+        position = f"pool STRING, address STRING, reward DOUBLE, final_shares {AMOUNT}, {since}"
+        self.positions = VersionedTable(spark, f"{folder}/positions", position, combine=_last_settlements)
         self._links = links
         self._hub_token = hub_token
         self._floor_coins = floor_coins
@@ -61,34 +65,69 @@ class RewardBook:
             with short_lived_tables(rows.sparkSession):
                 self._book(batch, rows)
 
+    def rewards(self, as_of: str | None = None) -> DataFrame:
+        """Each position's reward and final_shares after the last whole batch, or after the one named."""
+        batch = as_of or self.pools.latest_batch
+        return _up_to_date(self.positions.read(as_of=batch), self.pools.read(as_of=batch)).drop("block_timestamp")
+
     def _book(self, batch: str, rows: DataFrame) -> None:
         ledger = materialize(as_ledger_rows(rows).union(self._pools_brought_forward()))
         if ledger.selectExpr(
             "min(IF(event != 'Opening', block_timestamp, NULL)) <= max(IF(event = 'Opening', block_timestamp, NULL))"
         ).first()[0]:
             raise OutOfOrderError(f"batch {batch} has rows at or before the stored horizon")
-        if not self.positions.has_applied(batch):
-            self.positions.overwrite(batch, self._rewards_after(ledger))
-        totals = ledger.groupBy("pool", "token0", "token1").agg(
-            *exprs(*(f"sum({delta}) AS {total}" for total, delta in _POOL_TOTALS.items()))
-        )
-        self.pools.overwrite(batch, totals.withColumn("block_timestamp", horizon(ledger)))
+        balances = valuation.block_balances(ledger, self._links, self._hub_token)
+        blocks = materialize(valuation.block_states(balances, self._floor_coins))
+        shares = materialize(accrual.share_indexes(blocks))
+        pools = materialize(self._pools_after(ledger, shares))
+        settled = self._settled(ledger.where("event = 'Transfer'"), blocks, shares)
+        self.positions.commit(batch, settled.join(pools, "pool"))
+        self.pools.commit(batch, pools, overwrite=True)
 
     def _pools_brought_forward(self) -> DataFrame:
         deltas = {delta: total for total, delta in _POOL_TOTALS.items()}
         return as_ledger_rows(self.pools.read(), event="'Opening'", log_index="0L", **deltas)
 
-    def _rewards_after(self, ledger: DataFrame) -> DataFrame:
-        stored = self.positions.read()
-        held = stored.where("final_shares != 0").withColumn("block_timestamp", horizon(self.pools.read()))
-        moves = ledger.where("event = 'Transfer'").union(
-            as_ledger_rows(held, event="'Opening'", log_index="0L", leg="1", share_delta="final_shares")
+    def _pools_after(self, ledger: DataFrame, shares: DataFrame) -> DataFrame:
+        totals = ledger.groupBy("pool", "token0", "token1").agg(
+            *exprs(*(f"sum({delta}) AS {total}" for total, delta in _POOL_TOTALS.items()))
         )
-        balances = valuation.block_balances(ledger, self._links, self._hub_token)
-        blocks = materialize(valuation.block_states(balances, self._floor_coins))
-        gained = accrual.position_rewards(accrual.position_credits(moves, blocks))
+        indexes = (
+            shares.selectExpr("pool", f"{wide.split('share_yield', accrual.INDEX_BIT)} AS share_index")
+            .union(self.pools.read().select("pool", "share_index"))
+            .groupBy("pool")
+            .agg(*exprs(f"{wide.total('share_index')} AS share_index"))
+        )
+        return totals.join(indexes, "pool").withColumn("block_timestamp", horizon(ledger))
+
+    def _settled(self, moves: DataFrame, blocks: DataFrame, shares: DataFrame) -> DataFrame:
+        """The whole reward and the shares, at the new horizon, of the positions that have `moves`."""
+        stored = materialize(_up_to_date(self.positions.read(moves.select(*POSITION)), self.pools.read()))
+        held = stored.where("final_shares != 0")
+        opening = as_ledger_rows(held, event="'Opening'", log_index="0L", leg="1", share_delta="final_shares")
         return (
-            gained.union(stored.selectExpr(*POSITION, "reward", NOTHING))
+            accrual.position_rewards(accrual.position_credits(moves.union(opening), blocks, shares))
+            .union(stored.selectExpr(*POSITION, "reward", NOTHING))
             .groupBy(*POSITION)
             .agg(*exprs("sum(reward) AS reward", "sum(final_shares) AS final_shares"))
         )
+
+
+def _last_settlements(positions: DataFrame) -> DataFrame:
+    last = "max(struct(block_timestamp, reward, final_shares, share_index)) AS last"
+    return positions.groupBy(*POSITION).agg(*exprs(last)).selectExpr(*POSITION, "last.*")
+
+
+def _up_to_date(positions: DataFrame, pools: DataFrame) -> DataFrame:
+    """Positions with what their shares have earned since they were settled, as of the pools' block_timestamp."""
+    since_then = f"CAST(final_shares AS DOUBLE) * {wide.difference('share_index', 'settled_index')}"
+    return (
+        positions.selectExpr(*POSITION, "reward", "final_shares", "share_index AS settled_index")
+        .join(pools, "pool")
+        .selectExpr(
+            *POSITION,
+            f"reward + IF({is_zero_address('address')}, 0D, {since_then}) AS reward",
+            "final_shares",
+            "block_timestamp",
+        )
+    )

@@ -18,11 +18,12 @@ class BalanceBook:
     """The non-zero balance of every address in every token, kept in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = VersionedTable(spark, folder, "token_address STRING, address STRING, balance DECIMAL(38,0)")
+        schema = "token_address STRING, address STRING, balance DECIMAL(38,0)"
+        self.table = VersionedTable(spark, folder, schema, combine=add_up_balances)
 
     def apply(self, batch: str, transfers: DataFrame) -> None:
         """Book a batch of raw transfers that shares none with other batches. A known batch name is skipped."""
-        self.table.merge(batch, net_flows(transfers).withColumnRenamed("net", "balance"), add_up_balances)
+        self.table.commit(batch, net_flows(transfers).withColumnRenamed("net", "balance"))
 
 
 class PayoutBook:
@@ -39,10 +40,10 @@ class PayoutBook:
         else:
             self._changes.set_aside_if_unfinished(revision)
             changes = self._changes.write(revision, payout_changes(self.table.read(), payouts))
-        remaining = changes.where("change != 'delete'")
-        self.table.overwrite(
-            revision, remaining.selectExpr("address", "new_earnings AS earnings", "new_reasons AS reasons")
+        remaining = changes.where("change != 'delete'").selectExpr(
+            "address", "new_earnings AS earnings", "new_reasons AS reasons"
         )
+        self.table.commit(revision, remaining, overwrite=True)
         return changes
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
+from tallyhouse.sources.raw import LedgerSource, describe_source
 from tallyhouse.sources.scratch import short_lived_tables
 from tallyhouse.sources.stages import StageStore
 from tallyhouse.terms import Terms
@@ -32,6 +33,8 @@ STAGES = (
     "payouts_hex",
     "payout_audit",
 )
+# The stages that rest on the pool ledger, and so on several kinds of logs.
+_LEDGER_STAGES = {"valued_ledger", "position_credits", "provider_earnings", "address_payouts", "payout_audit"}
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ class Run:
 
 def run_distribution(
     spark: SparkSession,
-    input_folder: str,
+    source: LedgerSource,
     output_folder: str,
     terms: Terms | None = None,
     *,
@@ -74,7 +77,7 @@ def run_distribution(
     store = store_type(
         spark,
         output_folder,
-        terms.as_json() | {"input_folder": str(input_folder).rstrip("/")},
+        terms.as_json() | describe_source(source),
         {"payout_audit": {"expected_counts": dict(expected_counts or {})}},
     )
     for name in stages:
@@ -86,7 +89,9 @@ def run_distribution(
     pending = [name for name in STAGES if name in stages and name not in finished]
 
     with short_lived_tables(spark):
-        distribution = Distribution(History(spark, input_folder, store, {*finished, *pending}), terms, expected_counts)
+        one_pass = "valued_ledger" not in finished and not _LEDGER_STAGES.isdisjoint(pending)
+        history = History(spark, source, store, {*finished, *pending}, one_pass)
+        distribution = Distribution(history, terms, expected_counts)
         if pending and set(stages) == set(STAGES):
             distribution.raw.check()
         build = partial(_build_stage, distribution)

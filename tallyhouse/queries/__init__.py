@@ -1,6 +1,7 @@
-"""Ready-made jobs under the default terms.
+"""Ready-made jobs.
 
 Each takes a session and the folder of the input tables, and returns a DataFrame. A job that
 stores tables also takes an `output_folder`; without one it uses a new folder under
-`spark.checkpoint.dir`. The `sql` folder defines the same results a second time, in plain SQL.
+`spark.checkpoint.dir`. One whose result depends on the cutoff, the rewards or the price floor takes
+`terms`. The `sql` folder defines the same results a second time, in plain SQL.
 """

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.times import before
 from tallyhouse.plans.history import History
 from tallyhouse.reports import estimates
 from tallyhouse.sources.raw import RawLedger
 from tallyhouse.sources.scratch import new_output_folder
 from tallyhouse.sources.stages import StageStore
-from tallyhouse.terms import Terms
+from tallyhouse.terms import DEFAULT_TERMS, Terms
 
 
-def approx_contract_callers(spark: SparkSession, input_folder: str) -> DataFrame:
+def approx_contract_callers(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """About how many addresses called each exchange contract, and the exchange as a whole, before the cutoff."""
     history = History(spark, input_folder)
-    return estimates.contract_callers(history.raw.traces.where(before(Terms.cutoff)), history.protocol_contracts)
+    return estimates.contract_callers(history.raw.traces_before(terms.cutoff), history.protocol_contracts)
 
 
 def approx_rolling_senders(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:

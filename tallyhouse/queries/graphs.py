@@ -11,36 +11,36 @@ from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
 from tallyhouse.sources.raw import RawLedger
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.terms import Terms
+from tallyhouse.terms import DEFAULT_TERMS, Terms
 
 
-def nested_provider_earnings(spark: SparkSession, input_folder: str) -> DataFrame:
+def nested_provider_earnings(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Provider earnings with rewards handed on through contracts that stake in other contracts."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     received, stakes = plan.contract_credits, plan.stake_events
     handed_on = nested_staking.final_staker_rewards(received, stakes)
     return staking.provider_earnings(handed_on, plan.position_credits, stakes, plan.history.protocol_contracts)
 
 
-def multi_hop_prices(spark: SparkSession, input_folder: str) -> DataFrame:
+def multi_hop_prices(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Prices at the cutoff for all tokens that some chain of pools connects to the hub token."""
     history = History(spark, input_folder)
-    return price_paths.multi_hop_prices(history.exact_syncs.where(before(Terms.cutoff)), history.hub_token)
+    return price_paths.multi_hop_prices(history.exact_syncs.where(before(terms.cutoff)), history.hub_token)
 
 
-def funding_clusters(spark: SparkSession, input_folder: str) -> DataFrame:
+def funding_clusters(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Users grouped through their first funders, which shows one owner collecting many user grants."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     users = materialize(plan.protocol_users)
-    return funding.funding_clusters(users, materialize(funding.first_fundings(plan.raw.traces, users, Terms.cutoff)))
+    return funding.funding_clusters(users, materialize(funding.first_fundings(plan.raw.traces, users, terms.cutoff)))
 
 
-def address_rank(spark: SparkSession, input_folder: str) -> DataFrame:
+def address_rank(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """PageRank in the transfer graph before the cutoff, to tell established accounts from throwaway ones."""
-    return rank.page_rank(rank.transfer_edges(RawLedger(spark, input_folder).transfers.where(before(Terms.cutoff))))
+    return rank.page_rank(rank.transfer_edges(RawLedger(spark, input_folder).transfers_before(terms.cutoff)))
 
 
-def pool_overlap(spark: SparkSession, input_folder: str) -> DataFrame:
+def pool_overlap(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """The pairs of pools that have at least a fifth of their providers in common."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     return overlap.similar_pools(overlap.pool_providers(plan.share_legs, plan.history.protocol_contracts))

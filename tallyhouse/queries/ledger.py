@@ -8,6 +8,7 @@ from tallyhouse.operators import decode, ledger, linking
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
 from tallyhouse.sources.raw import RawLedger
+from tallyhouse.terms import DEFAULT_TERMS, Terms
 
 
 def decoded_fields(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -39,23 +40,23 @@ def v1_flows(spark: SparkSession, input_folder: str) -> DataFrame:
     return ledger.with_coin_reserve(history.coin_flows)
 
 
-def pool_ledger(spark: SparkSession, input_folder: str) -> DataFrame:
+def pool_ledger(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Trades, reserve changes and share movements of all pools before the cutoff, as signed deltas."""
-    return Distribution.open(spark, input_folder).pool_ledger.drop("supply_delta")
+    return Distribution.open(spark, input_folder, terms).pool_ledger.drop("supply_delta")
 
 
-def closing_rows(spark: SparkSession, input_folder: str) -> DataFrame:
+def closing_rows(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """The row that ends each position at the ledger's last moment."""
-    rows = Distribution.open(spark, input_folder).pool_ledger
+    rows = Distribution.open(spark, input_folder, terms).pool_ledger
     return ledger.closing_rows(rows, ledger.horizon(rows))
 
 
-def linking_tokens(spark: SparkSession, input_folder: str) -> DataFrame:
+def linking_tokens(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """For each pool, the token through which its liquidity is valued."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     return linking.linking_tokens(plan.pool_ledger, plan.secondary_links, plan.history.hub_token)
 
 
-def token_prices(spark: SparkSession, input_folder: str) -> DataFrame:
-    """Each token's price history in hub units; zero while its hub pools are thin."""
-    return History(spark, input_folder).token_prices()
+def token_prices(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
+    """Each token's price history in hub units; zero while its hub pools are thin, and null from 10^29 on."""
+    return History(spark, input_folder).token_prices(terms.price_floor_coins).drop("unit_price")

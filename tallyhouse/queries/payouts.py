@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.amounts import COIN
-from tallyhouse.functions.sql import double
-from tallyhouse.operators import payouts, staking
+from tallyhouse.functions.sql import double, quote
+from tallyhouse.operators import collectibles, payouts, staking
 from tallyhouse.operators.transfers import fitting_transfers
 from tallyhouse.plans import publishing, scenarios
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
+from tallyhouse.plans.run import run_distribution
+from tallyhouse.plans.statements import issue_statements
 from tallyhouse.queries.definitions import definition
+from tallyhouse.reports import cutoffs
+from tallyhouse.sources.catalog import CatalogStore
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.raw import RawLedger
+from tallyhouse.sources.schemas import INPUT_TABLES
 from tallyhouse.sources.scratch import materialize, new_output_folder
-from tallyhouse.terms import Terms
+from tallyhouse.terms import DEFAULT_TERMS, Terms
 
 SCENARIOS = {
     "base": Terms(),
@@ -24,6 +31,7 @@ SCENARIOS = {
     "late": Terms(cutoff=datetime(2020, 9, 15, tzinfo=UTC), total_reward=200_000_000),
 }
 PRICE_FLOORS = (0, 1, 10, 100)
+STATEMENT_TERMS = Terms(datetime(2020, 8, 15, tzinfo=UTC), 120_000_000, user_reward=300, collectible_reward=750)
 
 SCENARIO_PAYOUTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS scenario, * FROM ({definition('address_payouts', terms)})" for name, terms in SCENARIOS.items()
@@ -35,23 +43,44 @@ POOL_REWARDS_BY_FLOOR_SQL = "\nUNION ALL\n".join(
 )
 
 
-def payout_breakdown(spark: SparkSession, input_folder: str) -> DataFrame:
+def payout_breakdown(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Each address's payout by grant, pool and staking contract, to answer why it got what it got."""
-    plan = Distribution.open(spark, input_folder)
-    plan.staker_rewards = materialize(plan.staker_rewards)
-    own = staking.own_rewards(plan.position_rewards, plan.stake_events, plan.history.protocol_contracts)
-    return payouts.payout_breakdown(plan.entitlements, own, plan.staker_rewards, plan.terms)
+    return Distribution.open(spark, input_folder, terms).payout_breakdown
+
+
+def payee_statements(
+    spark: SparkSession, input_folder: str, namespace: str | None = None, terms: Terms = STATEMENT_TERMS
+) -> DataFrame:
+    """Run a distribution into named tables of a new namespace, and issue each payee a statement from those."""
+    namespace = namespace or f"distribution_{uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {quote(new_output_folder(spark, 'namespace'))}")
+    sources = {table.name: f"{namespace}.{table.name}" for table in INPUT_TABLES}
+    for table, name in sources.items():
+        spark.sql(f"CREATE VIEW {name} AS SELECT * FROM parquet.`{Folder(spark, input_folder).path(table)}.parquet`")
+    run_distribution(spark, sources, namespace, terms, store_type=CatalogStore)
+    return issue_statements(spark, namespace)
+
+
+def cutoff_costs(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
+    """For each possible cutoff day, the users and collectors so far and the pot that their grants would leave."""
+    history = History(spark, input_folder)
+    raw, contracts, legs = history.raw, history.protocol_contracts, materialize(history.share_legs)
+    stakes = materialize(staking.stake_events(history.events(staking.STAKE_EVENTS), legs, raw.deployment))
+    moves = collectibles.collectible_transfers(raw.transfers, raw.deployment.collectible_token)
+    users = cutoffs.user_changes(history.approaches(), legs, stakes, contracts)
+    changes = [users, cutoffs.collector_changes(moves, contracts)]
+    return cutoffs.cutoff_costs(changes, [raw.logs, raw.transfers, raw.traces], terms)
 
 
 def payout_scenarios(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
     """The payouts under three sets of terms, side by side."""
     folder = output_folder or new_output_folder(spark, "scenarios")
-    return scenarios.store_scenarios(History(spark, input_folder), SCENARIOS, folder)
+    return scenarios.store_scenarios(History(spark, input_folder, one_pass=True), SCENARIOS, folder)
 
 
-def price_floor_sensitivity(spark: SparkSession, input_folder: str) -> DataFrame:
+def price_floor_sensitivity(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """How each pool's reward depends on the least hub liquidity that a price requires."""
-    return scenarios.pool_rewards_by_floor(Distribution.open(spark, input_folder), PRICE_FLOORS)
+    return scenarios.pool_rewards_by_floor(Distribution.open(spark, input_folder, terms), PRICE_FLOORS)
 
 
 def hex_amounts(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -62,13 +91,17 @@ def hex_amounts(spark: SparkSession, input_folder: str) -> DataFrame:
     return payouts.with_hex_units(amounts, "amount", "amount_hex")
 
 
-def claims_export(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def claims_export(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms = DEFAULT_TERMS
+) -> DataFrame:
     """Export the payouts as numbered claim files with a manifest, and return them as read back."""
-    published = Distribution.open(spark, input_folder).payouts_hex
+    published = Distribution.open(spark, input_folder, terms).payouts_hex
     return publishing.export_claims(published, output_folder or new_output_folder(spark, "claims"))
 
 
-def claim_proofs(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def claim_proofs(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms = DEFAULT_TERMS
+) -> DataFrame:
     """Each claim with the proof that ties it to the one root to publish."""
-    published = Distribution.open(spark, input_folder).payouts_hex
+    published = Distribution.open(spark, input_folder, terms).payouts_hex
     return publishing.publish_proofs(published, output_folder or new_output_folder(spark, "proofs"))

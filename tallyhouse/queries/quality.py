@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.accrual import pool_rewards
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
-from tallyhouse.quality import fairness, inputs, rewards, validation
+from tallyhouse.quality import fairness, inputs, reserves, rewards, validation
 from tallyhouse.reports.liquidity import holding_spells
 from tallyhouse.sources.raw import RawLedger
 from tallyhouse.sources.scratch import materialize, new_output_folder
+from tallyhouse.terms import DEFAULT_TERMS, Terms
 
 
 def rejected_rows(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
@@ -45,43 +46,49 @@ def oversized_tokens(spark: SparkSession, input_folder: str) -> DataFrame:
     return inputs.oversized_tokens(history.raw.transfers, history.all_pools)
 
 
-def reward_reconciliation(spark: SparkSession, input_folder: str) -> DataFrame:
+def reserve_mismatches(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Each pool's reported reserves against its token balances by transfers, to find snapshots not to be trusted."""
+    history = History(spark, input_folder)
+    return reserves.reserve_mismatches(history.v2_syncs, history.v2_pools, history.raw.transfers)
+
+
+def reward_reconciliation(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Every second of reward, by whether it was paid directly, paid to stakers, or lost, and why."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     return rewards.reward_reconciliation(
         plan.position_credits, plan.block_states, plan.stake_events, plan.history.protocol_contracts
     )
 
 
-def stake_backing(spark: SparkSession, input_folder: str) -> DataFrame:
+def stake_backing(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Reported stakes against shares held, also for excluded contracts, to find events that cannot be trusted."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     deployment, legs = plan.raw.deployment, materialize(plan.share_legs)
     stakes = plan.decode_stakes(legs, replace(deployment, excluded_staking=()))
     return rewards.stake_backing(stakes, legs, deployment.excluded_staking)
 
 
-def contract_payouts(spark: SparkSession, input_folder: str) -> DataFrame:
+def contract_payouts(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Payouts to contracts, which may be unable to claim them or may hide further stakers."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     return rewards.contract_payouts(plan.address_payouts, plan.raw.traces, plan.raw.logs, plan.terms.cutoff)
 
 
-def idle_grantees(spark: SparkSession, input_folder: str) -> DataFrame:
+def idle_grantees(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Addresses that get the user grant only because a share transfer or a stake event names them."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     spells = holding_spells(plan.pool_ledger)
     return fairness.idle_grantees(plan.provider_earnings, plan.protocol_users, spells, plan.stake_events)
 
 
-def unrewarded_pools(spark: SparkSession, input_folder: str) -> DataFrame:
+def unrewarded_pools(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Pools whose holders earned nothing, and why."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     blocks, spells = plan.block_states, holding_spells(plan.pool_ledger)
     return fairness.unrewarded_pools(pool_rewards(blocks), spells, blocks, plan.history.overflowing_pools)
 
 
-def timed_staker_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
+def timed_staker_rewards(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """What each staker gets, beside what it would get if each credit were paid out over the time it took to earn."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     return fairness.timed_staker_rewards(plan.share_moves, plan.block_states, plan.stake_events)

@@ -4,48 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.times import before
 from tallyhouse.operators import balances
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
-from tallyhouse.reports import liquidity, prices, rankings, usage
+from tallyhouse.reports import liquidity, ownership, prices, rankings, usage
 from tallyhouse.sources.raw import RawLedger
-from tallyhouse.terms import Terms
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.terms import DEFAULT_TERMS, Terms
 
 
-def provider_ranking(spark: SparkSession, input_folder: str) -> DataFrame:
+def provider_ranking(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """All liquidity providers by earnings, with their place and the cumulative share."""
-    return rankings.provider_ranking(Distribution.open(spark, input_folder).provider_earnings)
+    return rankings.provider_ranking(Distribution.open(spark, input_folder, terms).provider_earnings)
 
 
-def top_providers(spark: SparkSession, input_folder: str) -> DataFrame:
+def top_providers(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """The ten holders who earned most in each pool."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     return rankings.top_providers(plan.position_rewards, plan.stake_events, plan.history.protocol_contracts)
 
 
-def payout_concentration(spark: SparkSession, input_folder: str) -> DataFrame:
+def payout_concentration(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """How unequal the payouts are, overall and for each combination of reasons."""
-    return rankings.payout_concentration(Distribution.open(spark, input_folder).address_payouts)
+    return rankings.payout_concentration(Distribution.open(spark, input_folder, terms).address_payouts)
 
 
-def monthly_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
+def monthly_rewards(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Each holder's liquidity reward by calendar month, for paying in epochs."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     return liquidity.monthly_rewards(
         plan.pool_ledger, plan.secondary_links, plan.history.hub_token, plan.terms.price_floor_coins
     )
 
 
-def holding_spells(spark: SparkSession, input_folder: str) -> DataFrame:
+def holding_spells(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Each unbroken period in which an address held a pool's shares, with its time-weighted holding."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     return liquidity.holding_spells(plan.pool_ledger)
 
 
-def daily_liquidity(spark: SparkSession, input_folder: str) -> DataFrame:
+def daily_liquidity(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Each pool's value and its share of the exchange at the end of every day."""
-    return liquidity.daily_liquidity(Distribution.open(spark, input_folder).block_states)
+    return liquidity.daily_liquidity(Distribution.open(spark, input_folder, terms).block_states)
 
 
 def liquidity_migrations(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -59,9 +59,18 @@ def running_token_totals(spark: SparkSession, input_folder: str) -> DataFrame:
     return balances.running_totals(RawLedger(spark, input_folder).transfers)
 
 
-def token_balances(spark: SparkSession, input_folder: str) -> DataFrame:
+def token_balances(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Every address's exact balance of every token at the cutoff."""
-    return balances.exact_balances(RawLedger(spark, input_folder).transfers.where(before(Terms.cutoff)))
+    return balances.exact_balances(RawLedger(spark, input_folder).transfers_before(terms.cutoff))
+
+
+def underlying_holdings(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
+    """The tokens that each address owns at the cutoff, directly or through pool shares and stakes."""
+    plan = Distribution(History(spark, input_folder), terms)
+    legs = materialize(plan.share_legs)
+    traded = plan.history.registry.selectExpr("explode(array(token0, token1)) AS token_address", "pool AS address")
+    held = balances.exact_balances(plan.raw.transfers_before(terms.cutoff))
+    return ownership.underlying_holdings(held, traded, legs, plan.decode_stakes(legs, plan.raw.deployment))
 
 
 def token_holder_snapshots(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -70,28 +79,31 @@ def token_holder_snapshots(spark: SparkSession, input_folder: str) -> DataFrame:
     return balances.holder_snapshots(history.raw.transfers, history.protocol_contracts)
 
 
-def daily_price_bars(spark: SparkSession, input_folder: str) -> DataFrame:
+def daily_price_bars(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Each token's hub price per day as a bar with a time-weighted mean."""
-    return prices.daily_price_bars(History(spark, input_folder).token_prices())
+    return prices.daily_price_bars(History(spark, input_folder).token_prices(terms.price_floor_coins))
 
 
-def daily_transfer_value(spark: SparkSession, input_folder: str) -> DataFrame:
+def daily_transfer_value(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """The value of all transfers per token and day, each at the hub price in force at its time."""
     history = History(spark, input_folder)
-    return prices.daily_transfer_value(history.raw.transfers, history.token_prices(), history.hub_token)
+    quotes = history.token_prices(terms.price_floor_coins)
+    return prices.daily_transfer_value(history.raw.transfers, quotes, history.hub_token)
 
 
-def user_evidence(spark: SparkSession, input_folder: str) -> DataFrame:
+def user_evidence(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """The calls and transfers that qualify each user, and who qualifies by failed calls alone."""
-    return usage.user_activity(History(spark, input_folder).contacts, Terms.cutoff).drop("active_days")
+    return Distribution.open(spark, input_folder, terms).user_activity.drop("active_days")
 
 
-def indirect_users(spark: SparkSession, input_folder: str) -> DataFrame:
+def indirect_users(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Accounts that used the exchange only through other contracts, and so miss the user grant."""
-    plan = Distribution.open(spark, input_folder)
-    return usage.indirect_users(plan.raw.traces, plan.protocol_users, plan.history.protocol_contracts, Terms.cutoff)
+    plan = Distribution.open(spark, input_folder, terms)
+    traces = plan.raw.traces_before(terms.cutoff)
+    return usage.indirect_users(traces, plan.protocol_users, plan.history.protocol_contracts)
 
 
 def user_retention(spark: SparkSession, input_folder: str) -> DataFrame:
     """Users by the month of their first contact, and how many came back in each later month."""
-    return usage.user_retention(History(spark, input_folder).contacts)
+    history = History(spark, input_folder)
+    return usage.user_retention(history.approaches(), history.protocol_contracts)

@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import accrual, staking, valuation
 from tallyhouse.plans.distribution import Distribution
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.plans.history import History
+from tallyhouse.reports import ownership
+from tallyhouse.sources.scratch import materialize, new_output_folder, short_lived_tables
+from tallyhouse.sources.stages import StageStore
+from tallyhouse.terms import DEFAULT_TERMS, Terms
 
 
-def reward_rate(spark: SparkSession, input_folder: str) -> DataFrame:
+def reward_rate(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """The exchange's total liquidity value after each block, and what one coin of it has earned so far."""
-    return accrual.reward_rate(Distribution.open(spark, input_folder).block_states)
+    return accrual.reward_rate(Distribution.open(spark, input_folder, terms).block_states)
 
 
-def linking_token_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
+def linking_token_rewards(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """The reward that flows through each linking token to pools without a hub side."""
-    return accrual.linking_token_rewards(Distribution.open(spark, input_folder).block_states)
+    return accrual.linking_token_rewards(Distribution.open(spark, input_folder, terms).block_states)
 
 
-def pool_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
+def pool_rewards(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """What each pool earned through its share of all liquidity value, and its value at the end."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     states = valuation.final_states(
         plan.pool_ledger, plan.secondary_links, plan.history.hub_token, plan.terms.price_floor_coins
     )
@@ -29,22 +33,42 @@ def pool_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
     return accrual.pool_rewards(plan.block_states).join(final_values, "pool")
 
 
-def position_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
+def share_reward_index(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms = DEFAULT_TERMS
+) -> DataFrame:
+    """Store each pool's earnings and reward per share at every ledger row, from which any credit can be recomputed."""
+    store = StageStore(spark, output_folder or new_output_folder(spark, "index"), terms.as_json())
+    store.require_absent("share_reward_index")
+    with short_lived_tables(spark):
+        valued = materialize(Distribution.open(spark, input_folder, terms).valued_ledger)
+        blocks = materialize(valuation.block_states_of(valued))
+        return store.write("share_reward_index", accrual.share_reward_index(valued, blocks))
+
+
+def position_rewards(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """What each holder earned in each pool, before staking contracts hand anything on."""
-    return Distribution.open(spark, input_folder).position_rewards
+    return Distribution.open(spark, input_folder, terms).position_rewards
 
 
-def stake_events(spark: SparkSession, input_folder: str) -> DataFrame:
+def stake_events(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """The deposits and withdrawals at contracts that stake pool shares, as one signed flow."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution(History(spark, input_folder), terms)
     return plan.decode_stakes(plan.share_legs, plan.raw.deployment)
 
 
-def stake_balances(spark: SparkSession, input_folder: str) -> DataFrame:
+def stake_balances(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """Each staker's balance and each staking contract's total after every stake event."""
-    return staking.stake_balances(materialize(stake_events(spark, input_folder)))
+    return staking.stake_balances(materialize(stake_events(spark, input_folder, terms)))
 
 
-def staker_rewards(spark: SparkSession, input_folder: str) -> DataFrame:
+def staker_rewards(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
     """What each staking contract earned, split among its stakers by their stakes at the time."""
-    return Distribution.open(spark, input_folder).staker_rewards
+    return Distribution.open(spark, input_folder, terms).staker_rewards
+
+
+def depositor_rewards(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
+    """The rewards of contracts that hold shares without stake events, traced back to those who put the shares in."""
+    plan = Distribution.open(spark, input_folder, terms)
+    moves = plan.share_moves
+    keepers = ownership.custodians(plan.raw.traces, moves, plan.stake_events, plan.history.protocol_contracts)
+    return ownership.depositor_rewards(moves, plan.position_credits, keepers)

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import quote
 from tallyhouse.operators.ledger import LEDGER_ORDER, POSITION
-from tallyhouse.operators.valuation import STATE_COLUMNS
 from tallyhouse.plans.run import STAGES, run_distribution
 from tallyhouse.sources.scratch import new_output_folder
 from tallyhouse.sources.stages import StageStore
@@ -77,7 +76,8 @@ def valued_ledger(
 ) -> DataFrame:
     """The pool ledger with running supplies, balances and prices. The stored table also has the deltas."""
     stored = _store(spark, input_folder, output_folder, "valued_ledger", terms=terms)
-    return stored.selectExpr(*LEDGER_ORDER, *POSITION, "event", "linking_token", *STATE_COLUMNS, "secondary_value")
+    state = ("share_supply", "hub_balance", "linking_balance", "secondary_tokens", "price", "secondary_value")
+    return stored.selectExpr(*LEDGER_ORDER, *POSITION, "event", "linking_token", *state)
 
 
 def position_credits(

@@ -16,7 +16,7 @@ from tallyhouse.plans.scenarios import payouts_under
 from tallyhouse.queries.definitions import definition
 from tallyhouse.sources.raw import RawLedger
 from tallyhouse.sources.scratch import new_output_folder
-from tallyhouse.terms import Terms
+from tallyhouse.terms import DEFAULT_TERMS, Terms
 
 EARLIER_TERMS = Terms(cutoff=datetime(2020, 7, 1, tzinfo=UTC))
 FIRST_RUN_ENDS = datetime(2020, 8, 1, tzinfo=UTC)
@@ -45,23 +45,27 @@ def balances_merge(spark: SparkSession, input_folder: str, output_folder: str |
     return book.table.read()
 
 
-def payouts_merge(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def payouts_merge(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms = DEFAULT_TERMS
+) -> DataFrame:
     """Store the payout list of an earlier cutoff, merge in the current one, and return what changed."""
     book = PayoutBook(spark, output_folder or new_output_folder(spark, "payouts"))
-    earlier, current = payouts_under(History(spark, input_folder), [EARLIER_TERMS, Terms()])
-    book.table.overwrite(f"{EARLIER_TERMS.cutoff:%Y-%m-%d}", earlier)
-    return book.merge(f"{Terms.cutoff:%Y-%m-%d}", current)
+    earlier, current = payouts_under(History(spark, input_folder, one_pass=True), [EARLIER_TERMS, terms])
+    book.table.commit(f"{EARLIER_TERMS.cutoff:%Y-%m-%d}", earlier, overwrite=True)
+    return book.merge(f"{terms.cutoff:%Y-%m-%d}", current)
 
 
-def incremental_rewards(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def incremental_rewards(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None, terms: Terms = DEFAULT_TERMS
+) -> DataFrame:
     """Accrue position rewards in two runs, the second from the first's stored state, and show both totals."""
-    plan = Distribution.open(spark, input_folder)
+    plan = Distribution.open(spark, input_folder, terms)
     folder = output_folder or new_output_folder(spark, "rewards")
 
     def run(batch: str, condition: str) -> DataFrame:
-        book = RewardBook(spark, folder, plan.secondary_links, plan.history.hub_token)
+        book = RewardBook(spark, folder, plan.secondary_links, plan.history.hub_token, terms.price_floor_coins)
         book.extend(batch, plan.pool_ledger.where(condition))
-        return book.positions.read()
+        return book.rewards(as_of=batch)
 
     first = run("first", before(FIRST_RUN_ENDS)).selectExpr(*POSITION, "reward AS first_reward")
     second = run("second", f"NOT {before(FIRST_RUN_ENDS)}")

@@ -14,9 +14,10 @@ from tallyhouse.operators.users import exchange_calls, outside
 HLL_BITS = 14
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 2000
-# Emitters are spread over this many frequent-item sketches, each of which tracks this many of them.
-EMITTER_SKETCHES = 16
-TRACKED_EMITTERS = 4096
+# One task merges the frequent-item sketches of this many input partitions, and passes on their leaders.
+SKETCHES_PER_MERGE = 64
+TRACKED_EMITTERS = 8192
+LEADING_EMITTERS = 2000
 
 
 def contract_callers(traces: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -66,17 +67,26 @@ def transfer_quantiles(transfers: DataFrame) -> DataFrame:
 def hot_emitters(logs: DataFrame, share: float = 0.01) -> DataFrame:
     """Every address that emitted at least `share` of the logs as delivered, with its estimated log_count.
 
-    Counts are off by less than 0.1% of all logs. Addresses are reported from three quarters of
-    `share` on, so that this error cannot hide one.
+    Each input partition gives one sketch. These are merged in groups of a fixed size, and the
+    groups' leaders are added up by address, so no task grows with the input. Counts are off by less
+    than 0.1% of all logs. Addresses are reported from three quarters of `share` on, so that this
+    error cannot hide one.
     """
     reported_share = 0.75 * share
-    most = int(1 / reported_share) + 1
+    leaders = f"approx_top_k(address, {LEADING_EMITTERS}, {TRACKED_EMITTERS})"
+    # The number of all logs travels as the count of the null address, which is the largest.
+    counts = "array_append(top, named_struct('item', CAST(NULL AS STRING), 'count', logs))"
     return (
         logs.where("address IS NOT NULL")
-        .groupBy(*exprs(f"pmod(hash(address), {EMITTER_SKETCHES})"))
-        .agg(*exprs("count(*) AS logs", f"approx_top_k(address, {most}, {max(TRACKED_EMITTERS, most)}) AS top"))
-        .selectExpr("sum(logs) AS all_logs", "flatten(collect_list(top)) AS top")
-        .selectExpr("all_logs", "inline(top) AS (address, log_count)")
-        .where(f"log_count >= {double(reported_share)} * all_logs")
+        .selectExpr("address", f"spark_partition_id() DIV {SKETCHES_PER_MERGE} AS merge")
+        .groupBy("merge")
+        .agg(*exprs("count(*) AS logs", f"{leaders} AS top"))
+        .selectExpr(f"inline({counts}) AS (address, log_count)")
+        .groupBy("address")
+        .agg(*exprs("sum(log_count) AS log_count"))
+        .orderBy("log_count", ascending=False)
+        .limit(int(1 / reported_share) + 2)
+        .selectExpr("*", "max(log_count) OVER () AS all_logs")
+        .where(f"address IS NOT NULL AND log_count >= {double(reported_share)} * all_logs")
         .drop("all_logs")
     )

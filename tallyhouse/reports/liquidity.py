@@ -23,10 +23,10 @@ def daily_liquidity(blocks: DataFrame) -> DataFrame:
     """Each pool's supply, value and share of all value at the end of every day since its first row."""
     end = horizon(blocks)
     balances = _every_day(blocks, ["pool", "linking_token"], ["share_supply", "hub_balance", "linking_balance"], end)
-    prices = _every_day(blocks.where("kind = 'hub'"), ["linking_token"], ["price"], end)
+    prices = _every_day(blocks.where("kind = 'hub'"), ["linking_token"], ["unit_price"], end)
     values = materialize(
         balances.join(prices, ["linking_token", "ledger_day"], "left")
-        .fillna(0, ["price"])
+        .fillna(0, ["unit_price"])
         .selectExpr("pool", "ledger_day", "share_supply", f"{valuation.POOL_VALUE} AS pool_value")
     )
     totals = values.groupBy("ledger_day").agg(*exprs("sum(pool_value) AS total_value"))

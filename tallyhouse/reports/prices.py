@@ -14,28 +14,30 @@ from tallyhouse.operators.transfers import fitting_transfers
 def daily_price_bars(prices: DataFrame) -> DataFrame:
     """Open, high, low, close and time-weighted mean of each token on each day with price updates.
 
+    A price too large for its column is shown as null, and counts with its true value.
     Both windows are bounded: a token has at most one price per second, and one bar per day.
     """
     second_of_day = f"pmod(unix_seconds(block_timestamp), {DAY})"
     bars = (
-        prices.selectExpr("token", "price", f"{utc_day()} AS price_day", f"{second_of_day} AS at")
+        prices.selectExpr("token", "price", "unit_price", f"{utc_day()} AS price_day", f"{second_of_day} AS at")
         .selectExpr("*", f"lead(at, 1, {DAY}) OVER (PARTITION BY token, price_day ORDER BY at) - at AS lasts")
         .groupBy("token", "price_day")
         .agg(
             *exprs(
                 "count(*) AS updates",
                 "min_by(price, at) AS open_price",
-                "max(price) AS high_price",
+                "IF(count(price) = count(*), max(price), NULL) AS high_price",
                 "min(price) AS low_price",
                 "max_by(price, at) AS close_price",
                 "min(at) AS opens",
-                "sum(CAST(price AS DOUBLE) * lasts) AS area",
+                "sum(unit_price * lasts) AS area",
+                "max_by(unit_price, at) AS closes_at",
             )
         )
     )
-    overnight = "CAST(lag(close_price) OVER (PARTITION BY token ORDER BY price_day) AS DOUBLE)"
+    overnight = "lag(closes_at) OVER (PARTITION BY token ORDER BY price_day)"
     return bars.selectExpr(
-        "* EXCEPT (opens, area)",
+        "* EXCEPT (opens, area, closes_at)",
         f"coalesce(({overnight} * opens + area) / {DAY}, area / ({DAY} - opens)) AS mean_price",
     )
 
@@ -47,7 +49,7 @@ def daily_transfer_value(transfers: DataFrame, prices: DataFrame, hub_token: str
         .groupBy("token_address", "block_timestamp")
         .agg(*exprs("count(*) AS transfers", "sum(amount) AS amount"))
     )
-    quotes = prices.selectExpr("token AS token_address", "block_timestamp", "CAST(price AS DOUBLE) AS quoted")
+    quotes = prices.selectExpr("token AS token_address", "block_timestamp", "unit_price AS quoted")
     # A quote has a null in `transfers`, which sorts it before the transfers of its own block.
     rows = blocks.unionByName(quotes, allowMissingColumns=True)
     return (

@@ -2,39 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import exprs
-from tallyhouse.functions.times import before, utc_day, utc_month
+from tallyhouse.functions.times import utc_month
 from tallyhouse.operators.users import exchange_calls, outside
 
 
-def user_activity(contacts: DataFrame, cutoff: datetime) -> DataFrame:
-    """For each user, the contacts before the cutoff that qualify it; failed_only if all are failed calls."""
-    return (
-        contacts.where(before(cutoff))
-        .distinct()
-        .groupBy("address")
-        .agg(
-            *exprs(
-                "count_if(kind = 'call') AS calls",
-                "count_if(failed) AS failed_calls",
-                "count_if(kind = 'transfer') AS transfers",
-                "count(DISTINCT to_address) AS contracts",
-                f"count(DISTINCT {utc_day()}) AS active_days",
-                "min(block_timestamp) AS first_contact",
-                "max(block_timestamp) AS last_contact",
-                "every(failed) AS failed_only",
-            )
-        )
-    )
-
-
-def indirect_users(traces: DataFrame, users: DataFrame, contracts: DataFrame, cutoff: datetime) -> DataFrame:
+def indirect_users(traces: DataFrame, users: DataFrame, contracts: DataFrame) -> DataFrame:
     """Senders of transactions that reached the exchange through other contracts, who are not users themselves."""
-    calls = traces.where(f"{before(cutoff)} AND transaction_hash IS NOT NULL")
+    calls = traces.where("transaction_hash IS NOT NULL")
     reaching = exchange_calls(calls.where("trace_address IS NOT NULL"), contracts).selectExpr("transaction_hash")
     senders = (
         calls.where("trace_address IS NULL")
@@ -53,14 +30,14 @@ def indirect_users(traces: DataFrame, users: DataFrame, contracts: DataFrame, cu
     return outside(senders, "address", contracts).join(users, "address", "left_anti")
 
 
-def user_retention(contacts: DataFrame) -> DataFrame:
+def user_retention(approaches: DataFrame, contracts: DataFrame) -> DataFrame:
     """For each month of first contact, how many of its users were active each number of months later.
 
     Each set and each window here holds at most one entry per month.
     """
+    active = approaches.groupBy("address").agg(*exprs(f"collect_set({utc_month()}) AS months"))
     return (
-        contacts.groupBy("address")
-        .agg(*exprs(f"collect_set({utc_month()}) AS months"))
+        outside(active, "address", contracts)
         .selectExpr("array_min(months) AS cohort_month", "explode(months) AS month")
         .groupBy("cohort_month", *exprs("CAST(months_between(month, cohort_month) AS INT) AS months_later"))
         .agg(*exprs("count(*) AS active_users"))

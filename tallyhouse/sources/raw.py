@@ -1,14 +1,21 @@
-"""The input tables of one ledger, read from a folder of `<table>.parquet` files or folders."""
+"""The input tables of one ledger: Parquet tables in a folder, tables in a catalog, or given frames."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.concurrency import Lazy, get_concurrently, once
+from tallyhouse.functions.times import before
 from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import InputTable
 from tallyhouse.sources.settings import Deployment, EventLayout, load_deployment, load_layouts
 
+# A folder of `<table>.parquet` files or folders, or else a catalog name or a frame for each table.
+LedgerSource = str | Mapping[str, str | DataFrame]
+
 
 class SchemaError(ValueError):
     """An input table lacks a declared column or holds it with another type."""
@@ -19,9 +26,9 @@ def read_table(spark: SparkSession, folder: str, table: InputTable) -> DataFrame
     return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet").selectExpr(*table.schema.names)
 
 
-def check_schema(spark: SparkSession, folder: str, table: InputTable) -> None:
+def check_schema(rows: DataFrame, table: InputTable) -> None:
     """Fail if the stored columns are not the declared ones; Spark would read a missing one as nulls."""
-    stored = dict(spark.read.parquet(f"{folder}/{table.name}.parquet").dtypes)
+    stored = dict(rows.dtypes)
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
         for field in table.schema
@@ -31,43 +38,78 @@ def check_schema(spark: SparkSession, folder: str, table: InputTable) -> None:
         raise SchemaError(f"{table.name}: {'; '.join(problems)}")
 
 
+def describe_source(source: LedgerSource) -> dict[str, object]:
+    """Where a ledger comes from, as plain values to record with a run. A frame has no name to record."""
+    if isinstance(source, Mapping):
+        return {"input_tables": {table: name if isinstance(name, str) else None for table, name in source.items()}}
+    return {"input_folder": str(source).rstrip("/")}
+
+
 class RawLedger(Lazy):
     """The raw tables and settings of a ledger. Each is opened and checked on first use."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, source: LedgerSource) -> None:
         super().__init__()
         self.spark = spark
-        self.folder = folder
+        self.source = source
 
     @once
     def logs(self) -> DataFrame:
         """One row per event that any contract emitted, possibly repeated."""
-        return self._checked(schemas.EVENT_LOGS)
+        return self._open(schemas.EVENT_LOGS).selectExpr(*schemas.EVENT_LOGS.schema.names)
 
     @once
     def transfers(self) -> DataFrame:
         """One row per movement of any token, possibly repeated."""
-        return self._checked(schemas.TOKEN_TRANSFERS)
+        return self._transfers.selectExpr(*schemas.TOKEN_TRANSFERS.schema.names)
 
     @once
     def traces(self) -> DataFrame:
         """One row per call, contract creation or block reward, possibly repeated."""
-        return self._checked(schemas.CALL_TRACES)
+        return self._traces.selectExpr(*schemas.CALL_TRACES.schema.names)
+
+    def transfers_before(self, cutoff: datetime) -> DataFrame:
+        """The transfers strictly before a moment. Later partitions of `block_month` are not read."""
+        return _until(self._transfers, cutoff).selectExpr(*schemas.TOKEN_TRANSFERS.schema.names)
+
+    def traces_before(self, cutoff: datetime) -> DataFrame:
+        """The traces strictly before a moment. Later partitions of `block_month` are not read."""
+        return _until(self._traces, cutoff).selectExpr(*schemas.CALL_TRACES.schema.names)
 
     @once
     def layouts(self) -> list[EventLayout]:
         """The layouts of the known events."""
-        return load_layouts(self._checked(schemas.EVENT_ABIS))
+        return load_layouts(self._open(schemas.EVENT_ABIS).selectExpr(*schemas.EVENT_ABIS.schema.names))
 
     @once
     def deployment(self) -> Deployment:
         """The addresses of the exchange."""
-        return load_deployment(self._checked(schemas.KNOWN_ADDRESSES))
+        return load_deployment(self._open(schemas.KNOWN_ADDRESSES).selectExpr(*schemas.KNOWN_ADDRESSES.schema.names))
 
     def check(self) -> None:
         """Open all five tables now, so that a long job cannot fail on one of them halfway."""
         get_concurrently(self.spark, self, "logs", "transfers", "traces", "layouts", "deployment")
 
-    def _checked(self, table: InputTable) -> DataFrame:
-        check_schema(self.spark, self.folder, table)
-        return read_table(self.spark, self.folder, table)
+    @once
+    def _transfers(self) -> DataFrame:
+        return self._open(schemas.TOKEN_TRANSFERS)
+
+    @once
+    def _traces(self) -> DataFrame:
+        return self._open(schemas.CALL_TRACES)
+
+    def _open(self, table: InputTable) -> DataFrame:
+        """A checked table, still with its partition columns."""
+        if isinstance(self.source, Mapping):
+            given = self.source[table.name]
+            check_schema(rows := self.spark.table(given) if isinstance(given, str) else given, table)
+            return rows
+        path = f"{self.source}/{table.name}.parquet"
+        check_schema(self.spark.read.parquet(path), table)
+        return self.spark.read.schema(table.schema).parquet(path)
+
+
+def _until(rows: DataFrame, cutoff: datetime) -> DataFrame:
+    if ("block_month", "date") in rows.dtypes:
+        rows = rows.where(f"block_month <= DATE '{(cutoff - timedelta(microseconds=1)).astimezone(UTC):%Y-%m-%d}'")
+    return rows.where(before(cutoff))

@@ -100,3 +100,5 @@ EVENT_ABIS = InputTable(
     key=("signature",),
     required=("signature", "event_name", "inputs"),
 )
+
+INPUT_TABLES = (EVENT_LOGS, TOKEN_TRANSFERS, CALL_TRACES, KNOWN_ADDRESSES, EVENT_ABIS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,10 @@ class StageStore:
         if self._folder.exists(stage):
             raise StageExistsError(f"{self._folder.path(stage)} exists already")
 
+    def recorded_parameters(self, stage: str) -> dict[str, Any]:
+        """The parameters with which a complete stage table was made."""
+        return self._folder.read_json(f"{stage}/{RECORD}")["parameters"]
+
     def read(self, stage: str) -> DataFrame:
         """A complete stage table, provided that it was made with this store's parameters."""
         record = self._folder.read_json(f"{stage}/{RECORD}")

@@ -3,114 +3,172 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from itertools import pairwise
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.sql import exprs
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize
 
 COMMITS = "commits"
-# A partition that has been added to more often than this is rewritten into fewer, larger files.
-MAX_APPENDS = 32
+BATCHES = "batches"
+# More additions of one generation than this are rewritten into a single one of the next.
+MAX_APPENDS = 8
+# A lookup by block filters on at most this many ranges of blocks.
+BLOCK_RANGES = 32
 
 _PARTITION = "period"
 _UNPARTITIONED = "all"
+_BLOCK = "block_number"
 
 
 class VersionedTable:
     """A table with a single writer whose state is its latest commit record.
 
-    A batch writes new files and then a record that lists the files of every partition and the
-    batches applied so far. A stop before the record leaves the previous state, and a batch that
-    is delivered again is skipped. Only the partitions that a batch touches are rewritten.
+    A batch writes new files and then a record that lists the current ones. A stop before the record
+    leaves the previous state, and a batch that is delivered again is skipped.
+
+    A batch writes only its own rows. Where they change stored rows, `combine` reduces both to what
+    remains whenever the table is read; it must be associative. Small additions are rewritten
+    together, so a row is rewritten, and a record grows, only with the logarithm of the batches.
 
     `partition_by` is an expression with few values, such as the month of a timestamp.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition_by: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
+        self._combine = combine
         commits = self._folder.children(COMMITS)
-        empty = {"partition_by": partition_by, "batches": [], "partitions": {}, "added": []}
+        empty = {"partition_by": partition_by, "version": 0, "batch": None, "partitions": {}, "added": []}
         self._state = self._folder.read_json(f"{COMMITS}/{commits[-1]}") if commits else empty
         if self._state["partition_by"] != partition_by:
             raise ValueError(f"{folder} is partitioned by {self._state['partition_by']}, not by {partition_by}")
 
     @property
-    def partitions(self) -> list[str]:
-        """The partition values that have rows, as text."""
-        return sorted(self._state["partitions"])
+    def latest_batch(self) -> str | None:
+        """The name of the last batch that was committed."""
+        return self._state["batch"]
 
     def has_applied(self, batch: str) -> bool:
         """Whether a batch of this name was committed."""
-        return batch in self._state["batches"]
+        return batch == self.latest_batch or self._folder.exists(_marker(batch))
+
+    def read(self, matching: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
+        """The current rows, or those right after the batch `as_of`. Later commits do not change the frame.
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or some. Later commits do not change the returned frame."""
+        With `matching`, only the rows that agree with one of its rows in all its columns are combined.
+        """
+        state = self._state
+        if as_of not in (None, self.latest_batch):
+            state = self._folder.read_json(_record(self._folder.read_json(_marker(as_of))))
+        rows = self._open([name for additions in state["partitions"].values() for name, _ in additions])
+        return self._combined(rows if matching is None else rows.join(matching, matching.columns, "left_semi"))
+
+    def read_partitions(self, values: Collection[str]) -> DataFrame:
+        """The current rows of some partitions."""
         stored = self._state["partitions"]
-        wanted = stored if partitions is None else partitions
-        return self._open([name for partition in wanted for name in stored.get(partition, [])])
+        return self._combined(self._open([name for value in values for name, _ in stored.get(value, [])]))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the blocks of `rows`, and some near them. Files are sorted by block, so few are read."""
+        stretches = (
+            rows.groupBy(*exprs(f"{self._partition_value} AS value", f"shiftright({_BLOCK}, 12)"))
+            .agg(*exprs(f"min({_BLOCK}) AS first", f"max({_BLOCK}) AS last"))
+            .collect()
+        )
+        ranges = _bridged(sorted((stretch.first, stretch.last) for stretch in stretches), BLOCK_RANGES)
+        near = " OR ".join(f"({_BLOCK} >= {first} AND {_BLOCK} <= {last})" for first, last in ranges)
+        return self.read_partitions({stretch.value for stretch in stretches}).where(near or "false")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values that the given rows fall into."""
-        if self._partition_by is None:
-            return [_UNPARTITIONED]
-        return rows.selectExpr(f"collect_set(CAST({self._partition_by} AS STRING))").first()[0]
+        return rows.selectExpr(f"collect_set({self._partition_value})").first()[0]
 
-    def commit(self, batch: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Empty the partitions in `replacing` and add `rows`, unless the batch was applied before."""
+    def commit(self, batch: str, rows: DataFrame, overwrite: bool = False) -> None:
+        """Add `rows`, or replace all stored rows by them, unless the batch was applied before."""
         if self.has_applied(batch):
             return
         added = self._write(rows.selectExpr(*self._schema.names))
-        partitions = {value: names for value, names in self._state["partitions"].items() if value not in replacing}
+        partitions = {} if overwrite else dict(self._state["partitions"])
         for value, name in added.items():
-            partitions[value] = [*partitions.get(value, []), name]
-        if crowded := [name for names in partitions.values() if len(names) > MAX_APPENDS for name in names]:
-            partitions |= {value: [name] for value, name in self._write(self._open(crowded)).items()}
-        batches = [*self._state["batches"], batch]
-        state = self._state | {"batches": batches, "partitions": partitions, "added": list(added.values())}
-        self._folder.write_json(f"{COMMITS}/{len(batches):012d}.json", state)
+            partitions[value] = self._compacted([*partitions.get(value, []), [name, 0]])
+        # A record names only its own batch, so the one before is marked as applied before it is superseded.
+        if self.latest_batch is not None and not self._folder.exists(marker := _marker(self.latest_batch)):
+            self._folder.write_json(marker, self._state["version"])
+        version = self._state["version"] + 1
+        state = self._state | {"version": version, "batch": batch, "partitions": partitions, "added": [*added.values()]}
+        self._folder.write_json(_record(version), state)
         self._state = state
 
-    def overwrite(self, batch: str, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self.commit(batch, rows, replacing=self.partitions)
-
-    def merge(self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: `combine` gets the changes together with the stored rows and returns what is to remain."""
-        if self.has_applied(batch):
-            return
-        touched = self.partitions_of(changes) if self.partitions else []
-        self.commit(batch, combine(self.read(touched).union(changes.selectExpr(*self._schema.names))), touched)
-
     def insert_new(self, batch: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add, once each, the rows whose key is not stored yet, and return them.
+        """Add, once each, the rows of any blocks whose key is not stored yet, and return them.
 
         If the latest batch is delivered again, the rows that it added the first time are returned.
         """
         if not self.has_applied(batch):
             fresh = rows.selectExpr(*self._schema.names).distinct()
-            if self.partitions:
+            if self._state["partitions"]:
                 fresh = materialize(fresh)
                 # Looking up the batch in the table, not the reverse, lets a small batch be broadcast.
-                known = self.read(self.partitions_of(fresh)).join(fresh, list(key), "left_semi")
+                known = self.read_around(fresh).join(fresh, list(key), "left_semi")
                 fresh = fresh.join(known, list(key), "left_anti")
             self.commit(batch, fresh)
-        return self._open(self._state["added"] if self._state["batches"][-1] == batch else [])
+        return self._open(self._state["added"] if self.latest_batch == batch else [])
+
+    @property
+    def _partition_value(self) -> str:
+        return f"CAST({self._partition_by} AS STRING)" if self._partition_by else f"'{_UNPARTITIONED}'"
+
+    def _compacted(self, additions: list[list]) -> list[list]:
+        """A partition's additions as name and generation, oldest first, with no generation too numerous."""
+        while len(additions) > MAX_APPENDS and (generation := additions[-1][1]) == additions[-1 - MAX_APPENDS][1]:
+            additions, crowd = additions[: -1 - MAX_APPENDS], additions[-1 - MAX_APPENDS :]
+            rewritten = self._write(self._open([name for name, _ in crowd]))
+            additions += [[name, generation + 1] for name in rewritten.values()]
+        return additions
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return (self._combine(rows) if self._combine else rows).selectExpr(*self._schema.names)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        name = f"data/{uuid4().hex}"
+        name, rows = f"data/{uuid4().hex}", self._combined(rows)
         if self._partition_by is None:
             rows.write.parquet(self._folder.path(name))
             return {_UNPARTITIONED: name}
         labelled = rows.selectExpr("*", f"{self._partition_by} AS {_PARTITION}").hint("rebalance", _PARTITION)
-        labelled.write.parquet(self._folder.path(name), partitionBy=_PARTITION)
+        ordered = labelled.sortWithinPartitions(_PARTITION, *{_BLOCK} & {*rows.columns})
+        ordered.write.parquet(self._folder.path(name), partitionBy=_PARTITION)
         written = [child for child in self._folder.children(name) if child.startswith(f"{_PARTITION}=")]
         return {child.removeprefix(f"{_PARTITION}="): f"{name}/{child}" for child in written}
 
     def _open(self, names: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*map(self._folder.path, names))
+
+
+def _record(version: int) -> str:
+    return f"{COMMITS}/{version:012d}.json"
+
+
+def _marker(batch: str) -> str:
+    return f"{BATCHES}/{quote(batch, safe='')}.json"
+
+
+def _bridged(ranges: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """At most `most` ranges that cover the given sorted ones; only the widest gaps are left open."""
+    by_gap = sorted(range(1, len(ranges)), key=lambda place: ranges[place - 1][1] - ranges[place][0])
+    borders = [0, *sorted(by_gap[: most - 1]), len(ranges)] if ranges else []
+    return [(ranges[start][0], max(last for _, last in ranges[start:end])) for start, end in pairwise(borders)]

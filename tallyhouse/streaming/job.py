@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import utc_month
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.sources.schemas import CALL_TRACES, EVENT_LOGS, TOKEN_TRANSFERS
@@ -26,29 +27,50 @@ INBOXES = {
     "block_ranges": (EVENT_LOGS, TOKEN_TRANSFERS),
 }
 
+# By default Spark skips a file whose time lies a week behind the newest, as that of a renamed backfill does.
+_ANY_AGE = "1000000d"
+
 
 def read_inbox(spark: SparkSession, inbox_folder: str, inbox: str) -> DataFrame:
     """Stream the files that appear anywhere below one inbox, with the declared columns of its tables."""
     fields = {field.name: field for table in INBOXES[inbox] for field in table.schema}
-    reader = spark.readStream.schema(StructType(list(fields.values())))
+    reader = spark.readStream.schema(StructType(list(fields.values()))).option("maxFileAge", _ANY_AGE)
     return reader.parquet(f"{inbox_folder}/{inbox}", recursiveFileLookup=True)
 
 
+def replacing(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The changes that put `new` rows in the place of some stored ones: `entered` is 1, or -1 to take a row out."""
+    return new.selectExpr("*", "1L AS entered").union(stored.selectExpr(*new.columns, "-entered"))
+
+
+def net_entries(changes: DataFrame) -> DataFrame:
+    """Such changes without those that cancel each other."""
+    details = changes.drop("entered").columns
+    return changes.groupBy(*details).agg(*exprs("sum(entered) AS entered")).where("entered != 0")
+
+
 @dataclass(frozen=True)
 class JobFolder:
     """Where a job keeps its checkpoint and its tables.
 
-    `period` maps a timestamp to the date by which tables are partitioned. A batch rewrites whole
-    periods, so a busy ledger is better served by `utc_day`.
+    `period` maps a timestamp to the date by which tables are partitioned. A batch looks into the
+    periods that it touches, so a busy ledger is better served by `utc_day`.
     """
 
     spark: SparkSession
     path: str
     period: Callable[[str], str] = utc_month
 
-    def table(self, name: str, schema: str, timed_by: str | None = None) -> VersionedTable:
+    def table(
+        self,
+        name: str,
+        schema: str,
+        timed_by: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> VersionedTable:
         """One of the job's tables, partitioned by the period of the column `timed_by` if that is given."""
-        return VersionedTable(self.spark, f"{self.path}/{name}", schema, self.period(timed_by) if timed_by else None)
+        partition_by = self.period(timed_by) if timed_by else None
+        return VersionedTable(self.spark, f"{self.path}/{name}", schema, partition_by, combine)
 
 
 class StreamJob(ABC):

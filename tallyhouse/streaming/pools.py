@@ -14,7 +14,8 @@ from tallyhouse.operators.scan import previous, scan
 from tallyhouse.operators.skew import as_lookup
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.sources.schemas import CHAIN_ORDER
-from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob, net_entries, replacing
 
 
 class PoolRegistry(StreamJob):
@@ -22,15 +23,14 @@ class PoolRegistry(StreamJob):
 
     def __init__(self, folder: JobFolder, plan: Distribution) -> None:
         super().__init__(folder, plan)
-        self.registry = folder.table(
-            "registry", f"pool STRING, {PLACE_SCHEMA}, pool_version INT, token0 STRING, token1 STRING"
-        )
+        announcement = f"pool STRING, {PLACE_SCHEMA}, pool_version INT, token0 STRING, token1 STRING"
+        self.registry = folder.table("registry", announcement, combine=pools.first_announcements)
 
     def select(self, logs: DataFrame) -> DataFrame:
         return pools.announcements(logs, self.raw.layouts, self.raw.deployment)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.registry.merge(batch, rows, pools.first_announcements)
+        self.registry.commit(batch, rows)
 
     def result(self) -> DataFrame:
         """Each pool with its generation, its tokens, and when it was created."""
@@ -49,14 +49,15 @@ class LatestReserves(StreamJob):
     def __init__(self, folder: JobFolder, plan: Distribution) -> None:
         super().__init__(folder, plan)
         self._pools = PoolRegistry(folder, plan)
-        self.reserves = folder.table("reserves", f"{PLACE_SCHEMA}, pool STRING, reserve0 STRING, reserve1 STRING")
+        snapshot = f"{PLACE_SCHEMA}, pool STRING, reserve0 STRING, reserve1 STRING"
+        self.reserves = folder.table("reserves", snapshot, combine=self._last_snapshots)
 
     def select(self, logs: DataFrame) -> DataFrame:
         return self._pools.select(logs).unionByName(pools.sync_logs(logs, self.raw.layouts), allowMissingColumns=True)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         self._pools.apply(batch, rows.where("pool_version IS NOT NULL"))
-        self.reserves.merge(batch, rows.where("pool_version IS NULL"), self._last_snapshots)
+        self.reserves.commit(batch, rows.where("pool_version IS NULL"))
 
     def result(self) -> DataFrame:
         """The last snapshot of each registered v2 pool."""
@@ -80,7 +81,7 @@ class HourlyFlows(StreamJob):
             "flows", f"{PLACE_SCHEMA}, pool STRING, event STRING, hub_delta {AMOUNT}", "block_timestamp"
         )
         totals = f"trades BIGINT, volume {AMOUNT}, net_flow {AMOUNT}"
-        self.hours = folder.table("hours", f"pool STRING, hour_start TIMESTAMP, {totals}", "hour_start")
+        self.hours = folder.table("hours", f"pool STRING, hour_start TIMESTAMP, {totals}", "hour_start", self._add_up)
 
     def select(self, logs: DataFrame) -> DataFrame:
         return pools.trade_logs(logs, self.raw.layouts)
@@ -96,7 +97,7 @@ class HourlyFlows(StreamJob):
             f"IF({is_purchase}, abs(hub_delta), 0) AS volume",
             "hub_delta AS net_flow",
         )
-        self.hours.merge(batch, changes, self._add_up)
+        self.hours.commit(batch, changes)
 
     def result(self) -> DataFrame:
         """One row per pool and hour with any flow."""
@@ -122,10 +123,9 @@ class LiquidityDrains(StreamJob):
         self._hub_pools = self.history.v2_pools.where(f"{pool_kind(self.history.hub_token)} = 'hub'")
         snapshot = f"{PLACE_SCHEMA}, pool STRING, hub_reserve {AMOUNT}"
         self.snapshots = folder.table("snapshots", snapshot, "block_timestamp")
-        self.edges = folder.table("edges", snapshot)
-        self.alerts = folder.table(
-            "alerts", f"{PLACE_SCHEMA}, pool STRING, previous_reserve {AMOUNT}, hub_reserve {AMOUNT}"
-        )
+        self.edges = folder.table("edges", snapshot, combine=self._first_and_last)
+        alert = f"{PLACE_SCHEMA}, pool STRING, previous_reserve {AMOUNT}, hub_reserve {AMOUNT}, entered BIGINT"
+        self.alerts = folder.table("alerts", alert, combine=net_entries)
 
     def select(self, logs: DataFrame) -> DataFrame:
         return pools.sync_logs(logs, self.raw.layouts)
@@ -133,14 +133,14 @@ class LiquidityDrains(StreamJob):
     def apply(self, batch: str, rows: DataFrame) -> None:
         syncs = pools.v2_syncs(rows, self._hub_pools, self.history.hub_token).where("hub_reserve IS NOT NULL")
         fresh = self.snapshots.insert_new(batch, syncs, CHAIN_ORDER)
-        self.edges.merge(batch, fresh, self._first_and_last)
-        steps = self._steps_around(fresh)
+        self.edges.commit(batch, fresh)
+        steps = materialize(self._steps_around(fresh))
         drains = steps.where(f"previous_reserve >= {COIN} AND previous_reserve > 2 * hub_reserve")
-        self.alerts.overwrite(batch, self.alerts.read().join(steps, list(CHAIN_ORDER), "left_anti").unionByName(drains))
+        self.alerts.commit(batch, replacing(self.alerts.read(steps.select(*CHAIN_ORDER)), drains))
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
-        return self.alerts.read()
+        return self.alerts.read().drop("entered")
 
     def _first_and_last(self, snapshots: DataFrame) -> DataFrame:
         snapshot = f"struct({', '.join(LOG_PLACE)}, hub_reserve)"
@@ -155,9 +155,10 @@ class LiquidityDrains(StreamJob):
         period = self.folder.period
         periods = self.snapshots.partitions_of(fresh)
         touched = one_of(period("block_timestamp"), periods)
-        complete = self.snapshots.read(periods)
+        complete = self.snapshots.read_partitions(periods)
         changed_pools = as_lookup(fresh.selectExpr("pool").distinct())
-        rows = complete.union(self.edges.read().where(f"NOT {touched}")).join(changed_pools, "pool", "left_semi")
+        elsewhere = self.edges.read(changed_pools).where(f"NOT {touched}")
+        rows = complete.join(changed_pools, "pool", "left_semi").unionByName(elsewhere)
         earlier = previous("struct(block_timestamp, hub_reserve)")
         return (
             scan(rows, ["pool"], CHAIN_ORDER, like=rows, earlier=earlier)

@@ -22,18 +22,19 @@ _MOVEMENT = ["transaction_hash", "from_address", "to_address", "value"]
 class StakeMatches(StreamJob):
     """Keeps each stake event with the first transfer in its transaction that moves the same amount the same way.
 
-    A transaction lies in one block, so both sides of a match fall into the same period, however
-    far apart they arrive.
+    A transaction lies in one block, so each side of a match looks the other up by its block,
+    however far apart they arrive.
     """
 
     inboxes = ("event_logs", "token_transfers")
 
     def __init__(self, folder: JobFolder, plan: Distribution) -> None:
         super().__init__(folder, plan)
-        movement = ", ".join([PLACE_SCHEMA, *(f"{column} STRING" for column in _MOVEMENT), "token_address STRING"])
-        self.transfers = folder.table("transfers", movement, "block_timestamp")
+        movement = ", ".join([PLACE_SCHEMA, *(f"{column} STRING" for column in _MOVEMENT)])
+        self.transfers = folder.table("transfers", f"{movement}, token_address STRING", "block_timestamp")
+        backing = "backing STRUCT<transfer_log_index BIGINT, token_address STRING>"
         self.events = folder.table(
-            "events", f"{movement}, emitter STRING, event STRING, transfer_log_index BIGINT", "block_timestamp"
+            "events", f"{movement}, emitter STRING, event STRING, {backing}", "block_timestamp", self._first_backings
         )
 
     def select(self, logs: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -53,25 +54,29 @@ class StakeMatches(StreamJob):
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         rows = materialize(rows)
-        self.transfers.commit(batch, rows.where("event IS NULL"))
-        periods = self.events.partitions_of(rows)
+        transfers = rows.where("event IS NULL")
+        self.transfers.commit(batch, transfers)
         columns = (*LOG_PLACE, *_MOVEMENT, "emitter", "event")
-        arrived = rows.where("event IS NOT NULL").selectExpr(*columns)
-        events = materialize(self.events.read(periods).selectExpr(*columns).union(arrived).distinct())
+        affected = self.events.read_around(transfers).join(transfers, _MOVEMENT, "left_semi")
+        events = materialize(affected.select(*columns).union(rows.where("event IS NOT NULL").select(*columns)))
         backing = (
-            self.transfers.read(periods)
+            self.transfers.read_around(events)
             .join(events, _MOVEMENT, "left_semi")
             .groupBy(_MOVEMENT)
-            .agg(*exprs("min(log_index) AS transfer_log_index", "min_by(token_address, log_index) AS token_address"))
+            .agg(*exprs("min(struct(log_index AS transfer_log_index, token_address)) AS backing"))
         )
-        self.events.commit(batch, events.join(backing, _MOVEMENT, "left"), replacing=periods)
+        self.events.commit(batch, events.join(backing, _MOVEMENT, "left"))
 
     def result(self) -> DataFrame:
         """Every stake event, with nulls where no transfer backs it."""
         return self.events.read().selectExpr(
-            "block_number", "log_index", "emitter", "event", "token_address", "transfer_log_index"
+            "block_number", "log_index", "emitter", "event", "backing.token_address", "backing.transfer_log_index"
         )
 
+    @staticmethod
+    def _first_backings(events: DataFrame) -> DataFrame:
+        return events.groupBy(*events.drop("backing").columns).agg(*exprs("min(backing) AS backing"))
+
 
 class LiveRewards(StreamJob):
     """Keeps each position's reward up to the latest block.
@@ -101,13 +106,13 @@ class LiveRewards(StreamJob):
 
     def result(self) -> DataFrame:
         """Each position's reward and shares so far."""
-        return self.book.positions.read()
+        return self.book.rewards()
 
     def _sync_deltas(self, rows: DataFrame) -> DataFrame:
         """The batch's reserve changes. The book's reserves stand in for each pool's last earlier snapshot."""
         history = self.history
         syncs = pools.v2_syncs(pools.sync_logs(rows, history.raw.layouts), history.v2_pools, history.hub_token)
         snapshots = materialize(ledger.exact_syncs(syncs, history.overflowing_pools))
-        carried = self.book.pools.read().selectExpr("*", "0L AS log_index")
+        carried = self.book.pools.read().selectExpr("* EXCEPT (share_index)", "0L AS log_index")
         continued = snapshots.unionByName(carried, allowMissingColumns=True)
         return ledger.sync_deltas(continued).where("block_number IS NOT NULL")

@@ -10,7 +10,8 @@ from tallyhouse.functions.times import HOUR, before, seconds_between
 from tallyhouse.operators import collectibles, users
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.sources.schemas import CHAIN_ORDER
-from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob, net_entries, replacing
 
 
 class CollectibleUsers(StreamJob):
@@ -23,10 +24,10 @@ class CollectibleUsers(StreamJob):
         self.moves = folder.table(
             "moves", f"{PLACE_SCHEMA}, from_address STRING, to_address STRING, amount {AMOUNT}", "block_timestamp"
         )
-        self.accounts = folder.table("accounts", f"address STRING, net_amount {AMOUNT}, burnt {AMOUNT}")
-        self.eligible = folder.table(
-            "eligible", f"address STRING, net_amount {AMOUNT}, is_holder BOOLEAN, is_redeemer BOOLEAN"
-        )
+        account = f"address STRING, net_amount {AMOUNT}, burnt {AMOUNT}"
+        self.accounts = folder.table("accounts", account, combine=self._add_up)
+        standing = f"address STRING, net_amount {AMOUNT}, is_holder BOOLEAN, is_redeemer BOOLEAN"
+        self.eligible = folder.table("eligible", f"{standing}, entered BIGINT", combine=net_entries)
 
     def select(self, transfers: DataFrame) -> DataFrame:
         return transfers.where(f"token_address = {quote(self.raw.deployment.collectible_token)}")
@@ -34,9 +35,10 @@ class CollectibleUsers(StreamJob):
     def apply(self, batch: str, rows: DataFrame) -> None:
         moves = collectibles.collectible_transfers(rows, self.raw.deployment.collectible_token)
         fresh = self.moves.insert_new(batch, moves, CHAIN_ORDER)
-        self.accounts.merge(batch, collectibles.accounts(fresh), self._add_up)
+        changes = materialize(collectibles.accounts(fresh))
+        self.accounts.commit(batch, changes)
         standing = (
-            self.accounts.read()
+            self.accounts.read(changes.select("address"))
             .join(self.history.protocol_contracts.selectExpr("contract AS address", "contract"), "address", "left")
             .selectExpr(
                 "address",
@@ -45,11 +47,12 @@ class CollectibleUsers(StreamJob):
                 f"{collectibles.HAS_REDEEMED} AS is_redeemer",
             )
         )
-        self.eligible.overwrite(batch, standing.where("is_holder OR is_redeemer"))
+        earlier = self.eligible.read(changes.select("address"))
+        self.eligible.commit(batch, replacing(earlier, standing.where("is_holder OR is_redeemer")))
 
     def result(self) -> DataFrame:
         """Each address that qualifies now."""
-        return self.eligible.read()
+        return self.eligible.read().drop("entered")
 
     @staticmethod
     def _add_up(accounts: DataFrame) -> DataFrame:
@@ -63,15 +66,15 @@ class FirstContacts(StreamJob):
 
     def __init__(self, folder: JobFolder, plan: Distribution) -> None:
         super().__init__(folder, plan)
-        self.users = folder.table("users", "address STRING, first_contact TIMESTAMP, first_kind STRING")
+        contact = "address STRING, first_contact TIMESTAMP, first_kind STRING"
+        self.users = folder.table("users", contact, combine=self._earliest)
 
     def select(self, traces: DataFrame, transfers: DataFrame) -> DataFrame:
-        contracts = self.history.protocol_contracts
-        contacts = users.contacts(users.approaches(traces, transfers, contracts, self.history.listed_tokens), contracts)
-        return contacts.selectExpr("address", "block_timestamp AS first_contact", "kind AS first_kind")
+        approaches = users.approaches(traces, transfers, self.history.protocol_contracts, self.history.listed_tokens)
+        return approaches.selectExpr("address", "block_timestamp AS first_contact", "kind AS first_kind")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.users.merge(batch, rows, self._earliest)
+        self.users.commit(batch, users.outside(self._earliest(rows), "address", self.history.protocol_contracts))
 
     def result(self) -> DataFrame:
         """Each user's first contact, and whether that makes it eligible."""
@@ -92,19 +95,18 @@ class CallerSessions(StreamJob):
     def __init__(self, folder: JobFolder, plan: Distribution, gap_seconds: int = HOUR) -> None:
         super().__init__(folder, plan)
         self._gap = gap_seconds
-        self.calls = folder.table(
-            "calls", "trace_id STRING, block_timestamp TIMESTAMP, address STRING, failed BOOLEAN", "block_timestamp"
-        )
+        call = "trace_id STRING, block_number BIGINT, block_timestamp TIMESTAMP, address STRING, failed BOOLEAN"
+        self.calls = folder.table("calls", call, "block_timestamp")
         self.sessions = folder.table(
             "sessions",
             "address STRING, session_start TIMESTAMP, session_end TIMESTAMP, calls BIGINT, failed_calls BIGINT",
-            "session_end",
+            combine=self._join_up,
         )
 
     def select(self, traces: DataFrame) -> DataFrame:
         direct = traces.where("trace_address IS NULL AND from_address IS NOT NULL")
         return users.exchange_calls(direct, self.history.protocol_contracts).selectExpr(
-            "trace_id", "block_timestamp", "from_address AS address", "status <=> 0 AS failed"
+            "trace_id", "block_number", "block_timestamp", "from_address AS address", "status <=> 0 AS failed"
         )
 
     def apply(self, batch: str, rows: DataFrame) -> None:
@@ -120,12 +122,7 @@ class CallerSessions(StreamJob):
                 "count_if(failed) AS failed_calls",
             )
         )
-        reach = self.folder.period(f"min(block_timestamp) - INTERVAL {self._gap} SECONDS")
-        first_period = fresh.selectExpr(f"CAST({reach} AS STRING)").first()[0]
-        if first_period is not None:
-            periods = [period for period in self.sessions.partitions if period >= first_period]
-            pieces = self.sessions.read(periods).unionByName(fragments.drop("stretch"))
-            self.sessions.commit(batch, self._join_up(pieces), replacing=periods)
+        self.sessions.commit(batch, fragments)
 
     def result(self) -> DataFrame:
         """One row per address and session, including those that may still go on."""

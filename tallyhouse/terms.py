@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, fields
 from datetime import UTC, datetime
+from typing import Any
 
 
 @dataclass(frozen=True)
@@ -31,3 +33,12 @@ class Terms:
     def as_json(self) -> dict[str, str | float]:
         """The terms as plain values, to be recorded beside the tables made with them."""
         return asdict(self) | {"cutoff": self.cutoff.astimezone(UTC).isoformat()}
+
+    @classmethod
+    def from_json(cls, recorded: Mapping[str, Any]) -> Terms:
+        """The terms among the parameters that were recorded with a run."""
+        values = {field.name: recorded[field.name] for field in fields(cls)}
+        return cls(**values | {"cutoff": datetime.fromisoformat(values["cutoff"])})
+
+
+DEFAULT_TERMS = Terms()

@@ -58,6 +58,7 @@ def awkward_chain(seed: int = 1, blocks: int = 90) -> Chain:
             action(chain, random)
     chain.sync(address("overflowing"), COIN, 2**256 - 1).sync(address("overflowing"), 10**29, 1)
     _corrupt(chain.at(40))
+    _trade_shares(chain.at(45))
     chain.at(50).call(address("indirect"), FARMS[0]).call(FARMS[0], ROUTER, trace_address="0")
     chain.mint(address("x y"), address("passer-by"), 5).burn(address("x y"), address("passer-by"), 5)
     for rows in (chain.logs, chain.transfers, chain.traces):
@@ -80,6 +81,14 @@ def _announce(chain: Chain) -> None:
     chain.emit(V1_FACTORY, "PairCreated", X, Y, address("wrong factory"), 1).v1_pool(ROUTER, W)
 
 
+def _trade_shares(chain: Chain) -> None:
+    """Pools that price, and are linked through, the shares of a v1 pool and of a v2 pool."""
+    for shares in (address("v1 x"), address("x y")):
+        priced, linked = address(f"hub {shares}"), address(f"{shares} far")
+        chain.v2_pool(priced, HUB, shares).mint(priced, PEOPLE[2], COIN).sync(priced, 6 * COIN, 2 * COIN)
+        chain.v2_pool(linked, shares, FAR).mint(linked, PEOPLE[3], COIN).sync(linked, 5 * COIN, 1)
+
+
 def _sync(chain: Chain, random: Random) -> None:
     chain.sync(random.choice([*V2_POOLS, address("rival"), address("v1 x")]), _amount(random), _amount(random))
 

@@ -6,12 +6,13 @@ import re
 
 import pytest
 
-from tallyhouse.functions.times import before
+from tallyhouse.functions.times import before, utc_month
 from tallyhouse.operators import accrual, collectibles, pools, users
 from tallyhouse.operators.scan import Sum, scan
 from tallyhouse.operators.skew import is_small
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.queries import reports
+from tallyhouse.sources.raw import RawLedger
 from tests.chain import COLLECTIBLE, V1_FACTORY
 
 
@@ -38,13 +39,42 @@ def test_known_addresses_and_the_cutoff_reach_the_scans(plan, explain):
 
 
 def test_unused_wide_columns_are_not_read(plan, explain):
-    found = users.protocol_users(plan.history.approaches, plan.history.protocol_contracts, plan.terms.cutoff)
+    found = users.protocol_users(plan.approaches, plan.history.protocol_contracts)
     read = explain(found, "ReadSchema")
     assert "from_address" in read
     assert not re.search("transaction_hash|trace_id|value", read)
     assert "transaction_hash" not in explain(plan.history.coin_flows, "ReadSchema")
 
 
+def test_a_distribution_reads_the_raw_logs_only_for_its_registry_and_its_decoded_table(plan):
+    history = plan.history
+    stakes = plan.decode_stakes(plan.share_legs, plan.raw.deployment)
+    for rows in (history.events(pools.SYNC_EVENTS), history.v1_trades, history.coin_flows, stakes):
+        assert rows.inputFiles() and not any("event_logs" in file for file in rows.inputFiles())
+
+
+def test_repeats_are_dropped_without_sorting(plan, explain):
+    for rows in (plan.history.v1_trades, plan.share_legs):
+        assert explain(rows, "HashAggregate") and not explain(rows, "SortAggregate")
+
+
+def test_the_cutoff_prunes_the_months_of_a_partitioned_table(spark, plan, explain, tmp_path):
+    monthly = plan.raw.transfers.selectExpr("*", f"{utc_month()} AS block_month")
+    monthly.write.partitionBy("block_month").parquet(str(tmp_path / "token_transfers.parquet"))
+    early = RawLedger(spark, str(tmp_path)).transfers_before(plan.terms.cutoff)
+    assert "<= 2020-08-31" in explain(early, "PartitionFilters")
+    given = RawLedger(spark, {"token_transfers": plan.raw.transfers}).transfers_before(plan.terms.cutoff)
+    assert early.columns == given.columns and early.count() == given.count() < monthly.count()
+
+
+def test_busy_routers_are_reduced_before_a_shuffled_join_leaves_them_out(spark, awkward_ledger, explain):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    activity = Distribution.open(session, awkward_ledger).user_activity
+    steps = explain(activity, r"^[ :+-]*(\w+Join LeftAnti|HashAggregate|Union)").split()
+    assert steps.index("LeftAnti") < steps.index("HashAggregate") < steps.index("Union")
+
+
 def test_the_accrual_stays_in_the_jvm_and_joins_only_on_keys(plan, explain):
     credits = accrual.position_credits(plan.share_moves, plan.block_states)
     assert explain(credits, "Window")

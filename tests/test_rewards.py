@@ -79,6 +79,12 @@ def an_absurd_price_leaves_no_trace_once_it_is_gone(chain):
     return {ALICE: 90, BOB: 10}
 
 
+def a_price_too_large_for_a_decimal_still_values_a_pool(chain):
+    chain.v2_pool(FARM, HUB, X).sync(FARM, 9 * 10**28, 0).mint(HUB_POOL, ALICE, 1).sync(HUB_POOL, 9 * 10**28, 1)
+    chain.at(10).mint(SIDE_POOL, BOB, 1).sync(SIDE_POOL, 7, 1)
+    return {ALICE: 10 + 30, BOB: 60}
+
+
 def stakers_split_each_credit_by_the_stakes_before_it(chain):
     chain.mint(HUB_POOL, FARM, 1).sync(HUB_POOL, COIN, COIN)
     chain.at(10).mint(HUB_POOL, FARM, 1).emit(FARM, "Staked", ALICE, 1)
@@ -105,6 +111,7 @@ CASES = {
         a_pool_that_overflows_after_the_cutoff_never_earns,
         early_dust_does_not_drown_later_rewards,
         an_absurd_price_leaves_no_trace_once_it_is_gone,
+        a_price_too_large_for_a_decimal_still_values_a_pool,
         stakers_split_each_credit_by_the_stakes_before_it,
         a_front_stakes_for_its_vault_and_an_excluded_contract_keeps_its_reward,
     )

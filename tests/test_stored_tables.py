@@ -9,11 +9,13 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhouse.functions.amounts import COIN
+from tallyhouse.functions.times import DAY
 from tallyhouse.functions.words import ZERO_ADDRESS
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
 from tallyhouse.plans.incremental import OutOfOrderError, RewardBook
 from tallyhouse.plans.merges import BalanceBook, PayoutBook
+from tallyhouse.queries.upkeep import incremental_rewards
 from tallyhouse.sources import versioned
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.raw import RawLedger
@@ -22,65 +24,78 @@ from tallyhouse.sources.versioned import VersionedTable
 from tests.chain import HUB, START, Chain, address
 from tests.frames import frame, mapping, tuples
 
-SCHEMA = "id BIGINT, size BIGINT"
+KEY = "block_number"
+SCHEMA = "block_number BIGINT, size BIGINT"
 ALICE, BOB, POOL, TOKEN = map(address, ["alice", "bob", "pool", "token"])
 
 
-def by_tens(spark, folder):
-    return VersionedTable(spark, str(folder), SCHEMA, partition_by="id DIV 10")
+def by_tens(spark, folder, combine=None):
+    return VersionedTable(spark, str(folder), SCHEMA, "block_number DIV 10", combine)
 
 
 def add_up(rows):
-    return rows.groupBy("id").sum("size").toDF("id", "size").where("size != 0")
+    return rows.groupBy(KEY).sum("size").toDF(KEY, "size").where("size != 0")
 
 
 def stop(*_, **__):
     raise InterruptedError
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_a_change_leaves_the_stored_files_untouched_and_earlier_states_readable(spark, tmp_path):
+    table = by_tens(spark, tmp_path, add_up)
+    table.commit("a/b", frame(spark, SCHEMA, [(1, 5), (11, 5), (21, 5)]))
+    stored = set(table.read().inputFiles())
+    table.commit("c", frame(spark, SCHEMA, [(11, 1), (12, 1), (21, -5)]))
+    reopened = by_tens(spark, tmp_path, add_up)
+    assert mapping(reopened.read(), KEY, "size") == {1: 5, 11: 6, 12: 1}
+    assert mapping(reopened.read(as_of="a/b"), KEY, "size") == {1: 5, 11: 5, 21: 5}
+    assert spark.read.parquet(*set(reopened.read().inputFiles()) - stored).count() == 3
+    assert stored < set(reopened.read().inputFiles())
+
+
+def test_a_lookup_by_block_reads_only_around_its_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "BLOCK_RANGES", 2)
     table = by_tens(spark, tmp_path)
-    table.merge("a", frame(spark, SCHEMA, [(1, 5), (11, 5), (21, 5)]), add_up)
-    untouched = table.read(["0"]).inputFiles()
-    table.merge("b", frame(spark, SCHEMA, [(11, 1), (12, 1), (21, -5)]), add_up)
-    reopened = by_tens(spark, tmp_path)
-    assert mapping(reopened.read(), "id", "size") == {1: 5, 11: 6, 12: 1}
-    assert reopened.read(["0"]).inputFiles() == untouched
+    table.commit("a", frame(spark, SCHEMA, [(block, 1) for block in range(40)]))
+    near = table.read_around(frame(spark, SCHEMA, [(8, 0), (11, 0), (35, 0)]))
+    assert set(mapping(near, KEY, "size")) == {8, 9, 10, 11, 35}
 
 
 def test_a_stop_before_the_commit_leaves_the_previous_state(spark, tmp_path, monkeypatch):
     ones = frame(spark, SCHEMA, [(1, 1)])
-    by_tens(spark, tmp_path).merge("a", ones, add_up)
+    by_tens(spark, tmp_path, add_up).commit("a", ones)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "rename", stop)
-        by_tens(spark, tmp_path).merge("b", ones, add_up)
+        by_tens(spark, tmp_path, add_up).commit("b", ones)
     assert tuples(by_tens(spark, tmp_path).read()) == [(1, 1)]
     for batch in ("b", "b", "a"):
-        by_tens(spark, tmp_path).merge(batch, ones, add_up)
-    assert tuples(by_tens(spark, tmp_path).read()) == [(1, 2)]
+        by_tens(spark, tmp_path, add_up).commit(batch, ones)
+    assert tuples(by_tens(spark, tmp_path, add_up).read()) == [(1, 2)]
 
 
 def test_a_replayed_insert_returns_the_same_new_rows(spark, tmp_path):
-    by_tens(spark, tmp_path).insert_new("a", frame(spark, SCHEMA, [(1, 1), (1, 1)]), ["id"])
+    by_tens(spark, tmp_path).insert_new("a", frame(spark, SCHEMA, [(1, 1), (1, 1)]), [KEY])
     for _ in range(2):
-        fresh = by_tens(spark, tmp_path).insert_new("b", frame(spark, SCHEMA, [(1, 1), (2, 2), (2, 2)]), ["id"])
+        fresh = by_tens(spark, tmp_path).insert_new("b", frame(spark, SCHEMA, [(1, 1), (2, 2), (2, 2)]), [KEY])
         assert tuples(fresh) == [(2, 2)]
     assert by_tens(spark, tmp_path).read().count() == 2
 
 
 def test_many_small_additions_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_APPENDS", 2)
+    monkeypatch.setattr(versioned, "MAX_APPENDS", 1)
     table = by_tens(spark, tmp_path)
-    for number in range(3):
-        assert tuples(table.insert_new(str(number), frame(spark, SCHEMA, [(number, 1)]), ["id"])) == [(number, 1)]
+    for number in range(4):
+        assert tuples(table.insert_new(str(number), frame(spark, SCHEMA, [(number, 1)]), [KEY])) == [(number, 1)]
     assert len(table.read().inputFiles()) == 1
-    assert mapping(table.read(), "id", "size") == {0: 1, 1: 1, 2: 1}
+    assert mapping(table.read(), KEY, "size") == {0: 1, 1: 1, 2: 1, 3: 1}
+    first, *_, last = sorted((tmp_path / versioned.COMMITS).glob("0*.json"))
+    assert last.stat().st_size == first.stat().st_size
 
 
 def test_a_table_cannot_be_reopened_with_other_partitions(spark, tmp_path):
     by_tens(spark, tmp_path).commit("a", frame(spark, SCHEMA, [(1, 1)]))
-    with pytest.raises(ValueError, match="partitioned by id DIV 10"):
-        VersionedTable(spark, str(tmp_path), SCHEMA, partition_by="id DIV 100")
+    with pytest.raises(ValueError, match="partitioned by block_number DIV 10"):
+        VersionedTable(spark, str(tmp_path), SCHEMA, partition_by="block_number DIV 100")
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -129,11 +144,20 @@ def test_rewards_survive_a_stop_between_their_two_tables_and_refuse_old_rows(spa
         stopping.extend("late", late)
     for _ in range(2):
         book().extend("late", late)
-    assert mapping(book().positions.read(), "address", "reward") == pytest.approx({ZERO_ADDRESS: 0, ALICE: 20, BOB: 10})
+    assert mapping(book().rewards(), "address", "reward") == pytest.approx({ZERO_ADDRESS: 0, ALICE: 20, BOB: 10})
     with pytest.raises(OutOfOrderError):
         book().extend("late again", late)
 
 
+def test_only_the_positions_that_move_are_stored_again_and_a_repeated_run_gives_the_same_rows(spark, tmp_path):
+    chain = Chain().v2_pool(POOL, HUB, TOKEN).mint(POOL, ALICE, 1).sync(POOL, COIN, COIN).at(10).sync(POOL, COIN, 1)
+    ledger = chain.at(100 * DAY).mint(POOL, BOB, 1).write(tmp_path)
+    for _ in range(2):
+        rewards = incremental_rewards(spark, ledger, str(tmp_path / "book")).where(f"address = '{ALICE}'")
+        assert tuples(rewards.select("first_reward", "reward")) == [pytest.approx((10, 100 * DAY))]
+    assert spark.read.parquet(f"{tmp_path}/book/positions/data/*").where(f"address = '{ALICE}'").count() == 1
+
+
 def test_working_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -27,7 +29,10 @@ def seconds(timestamp: str) -> str:
 
 
 class Feed:
-    """Delivers a growing chain to a job. Every delivery is processed twice, with a stop before its checkpoint."""
+    """Delivers a growing chain to a job. Every delivery is processed twice, with a stop before its checkpoint.
+
+    Each delivery's files look months older than those before, like a backfill that is renamed into the inbox.
+    """
 
     def __init__(self, spark, folder: Path, job_name: str) -> None:
         self.chain = Chain().v2_pool(POOL, HUB, X).v1_pool(OLD_POOL, X)
@@ -46,6 +51,7 @@ class Feed:
             for table in INBOXES[inbox]:
                 path = self._inboxes / inbox / f"{table.name}-{self._deliveries}.parquet"
                 write_rows(rows[table.name] * 2, table, path)
+                os.utime(path, (0, time.time() - 200 * DAY * self._deliveries))
         if not repeat_later:
             for delivered in rows.values():
                 delivered.clear()
