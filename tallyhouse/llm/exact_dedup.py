@@ -129,7 +129,8 @@ def _merge_round(runs: DataFrame, level: int, fan_in: int) -> DataFrame:
         .agg(*exprs("sort_array(flatten(collect_list(entries))) AS merged"))
     )
     # A run holds a key once, so all of an entry's equals are among the next `fan_in - 1`.
-    equals = [f"IF(get(merged, i + {step}).key = entry.key, get(merged, i + {step}), NULL)" for step in range(1, fan_in)]
+    followers = (f"get(merged, i + {step})" for step in range(1, fan_in))
+    equals = [f"IF({follower}.key = entry.key, {follower}, NULL)" for follower in followers]
     retained = f"""CASE WHEN get(merged, i - 1).key = entry.key THEN NULL
         WHEN get(merged, i + 1).key = entry.key THEN struct(
             entry.key AS key,

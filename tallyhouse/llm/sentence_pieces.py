@@ -71,7 +71,8 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 def encode(texts: pa.Array, model: PieceModel) -> pa.ListArray:
     """The ids of each of a block of texts."""
     marked = pc.replace_substring(texts, SPACE_MARK, " ")
-    data, offsets = unpack_bytes(pc.if_else(pc.equal(marked, ""), "", pc.binary_replace_slice(marked, 0, 0, model.prefix)))
+    prefixed = pc.if_else(pc.equal(marked, ""), "", pc.binary_replace_slice(marked, 0, 0, model.prefix))
+    data, offsets = unpack_bytes(prefixed)
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~model.joinable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[offsets] = True

@@ -32,7 +32,8 @@ _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """`vec_id` and the `vector` floor(scale * x) of each `embedding`, unless it is or holds a null, NaN or infinity."""
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
-    return embeddings.where(finite).selectExpr("vec_id", f"transform(embedding, x -> floor({scale} * double(x))) vector")
+    floored = f"transform(embedding, x -> floor({scale} * double(x)))"
+    return embeddings.where(finite).selectExpr("vec_id", f"{floored} AS vector")
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int, *, tile_components: int = TILE_COMPONENTS) -> DataFrame:
@@ -55,7 +56,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, *, tile_components: in
     sizes = ("count_if(is_query)", "count_if(NOT is_query)", "greatest(max(size(vector)), 1)")
     n_queries, n_vectors, width = queries.union(vectors).selectExpr(*sizes).first()
     shards = max(1, ceil(n_vectors * width / tile_components))
-    blocks = max(ceil(n_queries * max(width, k) / tile_components), ceil(spark.sparkContext.defaultParallelism / shards))
+    blocks = ceil(max(n_queries * max(width, k) / tile_components, spark.sparkContext.defaultParallelism / shards))
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
         part = f"int(pmod(xxhash64(vec_id, vector), {parts})) AS {own}"
@@ -104,8 +105,8 @@ class SortedLists:
             bound = _products(np.hstack([weights.clip(min=0), weights.clip(max=0)]), frontier)[:, 0]
             # An unseen vector that only ties could still win by its id.
             active = active[bound >= best_scores[active, -1]]
-        query, place = np.nonzero(best_rows < size)
-        return pa.table([query_ids[query], self.ids[best_rows[query, place]], best_scores[query, place]], schema=_ANSWERS)
+        found = np.nonzero(best_rows < size)
+        return pa.table([query_ids[found[0]], self.ids[best_rows[found]], best_scores[found]], schema=_ANSWERS)
 
 
 def _complete(rows: DataFrame, is_query: bool) -> DataFrame:

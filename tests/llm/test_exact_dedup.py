@@ -33,7 +33,8 @@ def test_several_rounds_give_the_groups_of_brute_force(spark, no_broadcasts, kee
 
 
 def test_one_row_of_each_text_stays_with_all_its_columns(spark):
-    docs = documents(spark, [(1, "a"), (2, "a"), (2, "b"), (3, "c"), (3, "c"), (4, None), (5, ""), (None, "d"), (6, "e")])
+    rows = [(1, "a"), (2, "a"), (2, "b"), (3, "c"), (3, "c"), (4, None), (5, ""), (None, "d"), (6, "e")]
+    docs = documents(spark, rows)
     kept = drop_copies(docs)
     assert kept.dtypes == docs.dtypes
     expected = [(1, "a"), (2, "b"), (3, "c"), (4, None), (None, "d"), (6, "e")]
@@ -42,7 +43,8 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
 
 def test_colliding_digests_never_merge_different_texts(spark, monkeypatch):
     def colliding(witness):
-        return lambda texts: texts.selectExpr("*", "unhex(sha2('', 256)) AS digest", "1 AS length", f"{witness} witness")
+        fingerprint = ("unhex(sha2('', 256)) AS digest", "1 AS length", f"{witness} AS witness")
+        return lambda texts: texts.selectExpr("*", *fingerprint)
 
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "a")])
     monkeypatch.setattr(exact_dedup, "_fingerprinted", colliding("xxhash64(text)"))

@@ -72,7 +72,8 @@ def test_shared_shingles_are_counted_across_blocks_and_buckets(spark):
     texts = families(0)
     sets = {doc_id: shingles(text, 3) for doc_id, text in texts.items()}
     owners = Counter(shingle for own in sets.values() for shingle in own)
-    counted = count_shared_shingles(documents(spark, texts.items()).selectExpr("doc_id", "binary(nvl(text, '')) text"), 3, 900)
+    rows = documents(spark, texts.items()).selectExpr("doc_id", "binary(ifnull(text, '')) AS text")
+    counted = count_shared_shingles(rows, 3, bucket_text_bytes=900)
     expected = [(doc_id, len(own), sum(owners[shingle] > 1 for shingle in own)) for doc_id, own in sets.items()]
     assert sorted(tuples(counted)) == sorted(expected)
 

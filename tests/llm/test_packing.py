@@ -95,7 +95,8 @@ def test_odd_rows_are_packed_whole_and_assembled(spark, tokenizer_path, library_
         for piece in pieces
         for place, token in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
     )
-    assert placed == Counter((key, *token) for key, text, _ in rows for token in enumerate([*library_ids(text), 70_000]))
+    expected = ((doc_id, *token) for doc_id, text, _ in rows for token in enumerate([*library_ids(text), 70_000]))
+    assert placed == Counter(expected)
     sequences = grouped(pieces, "sequence_id", "offset")
     for number, n_tokens, offsets, input_ids in tuples(assemble_sequences(packed, pad_id=-1, length=100)):
         own = sequences.pop(number)

@@ -16,7 +16,8 @@ def ids(rows):
 
 
 def test_each_stage_removes_its_own_kind_and_nothing_else(spark, corpus):
-    labelled = queries.read_table(spark, corpus, "documents").join(queries.read_table(spark, corpus, "labels"), "doc_id")
+    labels = queries.read_table(spark, corpus, "labels")
+    labelled = queries.read_table(spark, corpus, "documents").join(labels, "doc_id")
     clean = labelled.where("quality = 1 AND n_chars > 2000").groupBy("lang").agg({"text": "min"}).sort("lang").collect()
     texts = [text for _, text in clean]
     planted = {10: "CLICK!! HERE### NOW$$$ " * 40, 11: texts[0], 12: f"{texts[1]} And one more sentence."}

@@ -38,7 +38,9 @@ def test_the_suffix_array_finds_every_occurrence(text, short):
     text = text * 2
     patterns = [*short, text[:20] + "a", "a" * 11]
     found = Patterns([each.encode() for each in patterns]).find_in(np.frombuffer(text.encode(), np.uint8))
-    expected = [(at, which) for at in range(len(text)) for which, each in enumerate(patterns) if text.startswith(each, at)]
+    expected = [
+        (at, which) for at in range(len(text)) for which, each in enumerate(patterns) if text.startswith(each, at)
+    ]
     assert sorted(zip(*found)) == expected
 
 
@@ -88,4 +90,5 @@ def test_a_model_of_another_kind_is_refused(model_path, tmp_path):
 def test_the_corpus_is_encoded_as_by_the_library(spark, corpus, library):
     texts = mapping(queries.read_table(spark, corpus, "documents"), "doc_id", "text")
     ids = dict(zip(texts, library.encode(list(texts.values()))))
-    assert sorted(tuples(queries.piece_ids(spark, corpus))) == [(key, len(ids[key]), True, ids[key]) for key in sorted(ids)]
+    expected = [(doc_id, len(own), True, own) for doc_id, own in sorted(ids.items())]
+    assert sorted(tuples(queries.piece_ids(spark, corpus))) == expected

@@ -13,6 +13,8 @@ from tests.comparing import assert_same_table
 from tests.frames import frame, tuples
 from tests.llm.samples import run_sql, with_clashing_columns
 
+SMALL_MATRICES = arrays(np.int64, st.tuples(st.integers(1, 40), st.integers(1, 3)), elements=st.integers(-3, 3))
+
 
 def brute_force(asking, rows, k):
     for query_id, query in asking:
@@ -29,7 +31,7 @@ def vectors(spark, rows):
 
 
 @settings(deadline=None, database=None)
-@given(arrays(np.int64, st.tuples(st.integers(1, 40), st.integers(1, 3)), elements=st.integers(-3, 3)), st.integers(1, 5))
+@given(SMALL_MATRICES, st.integers(1, 5))
 def test_the_threshold_never_stops_a_query_too_early(matrix, k):
     ids, rows = np.arange(len(matrix)), list(enumerate(matrix.tolist()))
     found = SortedLists(ids, matrix).search(ids[:2], matrix[:2], k)

@@ -5,8 +5,6 @@ from __future__ import annotations
 import gzip
 from collections import Counter
 
-import pytest
-
 from tallyhouse.llm import definitions, queries
 from tallyhouse.llm.warc import GAP_BYTES, REQUEST_BYTES, ByteRange, coalesce_ranges, read_pages, write_archive
 from tallyhouse.llm.warc_records import page_record, parse_record
