@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tallyhouse.functions.sql import exprs
 from tallyhouse.llm.arrays import changes, offsets_of, owners_of, pack_lists
-from tallyhouse.llm.runtime import Columns, map_blocks
+from tallyhouse.llm.runtime import Columns, map_blocks, shuffle_partitions
 
 # The text whose shingles fill one bucket of the census.
 BUCKET_TEXT_BYTES = 8 << 20
+# Tallies are far smaller than shingles, so they are added up in fewer parts.
+BUCKETS_PER_PART = 8
 TALLY_BYTES = 32 << 20
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -59,16 +60,25 @@ def count_shared_shingles(texts: DataFrame, width: int, bucket_text_bytes: int =
     This is the only step that sees every shingle of the corpus, so it keeps them small. They travel
     in arrays, one per block of texts and range of hashes, and as the 32 bits that the range does
     not tell. A collision there can only raise the bound. A block sends a shingle once however many
-    of its documents have it, so common phrases are no hot keys.
+    of its documents have it, so common phrases are no hot keys. The tallies return in arrays too.
     """
-    buckets = max(1, ceil((texts.selectExpr("sum(octet_length(text))").first()[0] or 0) / bucket_text_bytes))
-    schema = f"bucket long, keys array<int>, owners array<long>, tallies array<struct<{_TALLY_COLUMNS}>>"
+    needed = max(1, ceil((texts.selectExpr("sum(octet_length(text))").first()[0] or 0) / bucket_text_bytes))
+    # Buckets are large and alike, so they are dealt to the tasks in turn; a hash would give some task several more.
+    tasks = min(needed, shuffle_partitions(texts.sparkSession))
+    buckets = tasks * round(needed / tasks)
+    parts, tallies = ceil(buckets / BUCKETS_PER_PART), f"tallies array<struct<{_TALLY_COLUMNS}>>"
+    schema = f"bucket int, keys array<int>, owners array<long>, {tallies}"
+
+    def tally_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_deal_tallies(found, parts) for found in _gathered(_tally_bucket(batches)))
+
     return (
         map_blocks(texts, lambda block: _deal_block(block, width, buckets), schema, bucket_text_bytes)
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_tally_bucket, _TALLY_COLUMNS)
-        .groupBy("doc_id")
-        .agg(*exprs("max(n_shingles) AS n_shingles", "sum(n_shared) AS n_shared"))
+        .applyInArrow(tally_bucket, f"part long, {tallies}")
+        .groupBy("part")
+        .applyInArrow(_add_up, _TALLY_COLUMNS)
     )
 
 
@@ -108,6 +118,24 @@ def _tally_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         keys, owners, untallied = keys[is_first], owners[is_first], (untallied & ~is_repeated)[is_first]
 
 
+def _deal_tallies(tallies: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    """One row for the tallies of each part of the documents."""
+    part = ((tallies["doc_id"].to_numpy().view(np.uint64) * _MIXER >> 32) % parts).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    starts = np.flatnonzero(changes(part[order]))
+    lists = pack_lists(tallies.take(order).to_struct_array(), np.append(starts, len(order)))
+    return pa.record_batch({"part": part[order][starts], "tallies": lists})
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = _TALLIES.empty_table()
+    for batch in _gathered(batches):
+        tallies = pa.concat_tables([totals, pa.Table.from_struct_array(batch["tallies"].flatten())])
+        totals = tallies.group_by("doc_id", use_threads=False).aggregate([("n_shingles", "max"), ("n_shared", "sum")])
+        totals = totals.rename_columns(_TALLIES.names)
+    yield from totals.to_batches()
+
+
 def _occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two masks: one occurrence of each distinct value, and all occurrences of the repeated ones."""
     order = np.argsort(values)
