@@ -22,7 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyhouse.llm.arrays import pack_bytes, unpack_bytes
 
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-CACHED_PRE_TOKENS = 1 << 18
+CACHED_PRE_TOKENS = 1 << 17
 UNSEEN, LETTER, DIGIT, OTHER, SPACE = range(5)
 
 # Vocabularies write the bytes that are not printable as the characters from U+0100 on.

@@ -36,7 +36,9 @@ from tallyhouse.operators.scan import Sum, scan_in_slices
 from tallyhouse.operators.skew import HotGroups
 
 OWN_QUEUES = 64
+TEXT_BLOCK_BYTES = 2 << 20
 
+_ENCODED = "doc_id long, source string, doc_tokens long, ids binary"
 _PIECES = """doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long,
     deficit double, ids binary"""
 
@@ -77,7 +79,7 @@ def pack_documents(
         return block["doc_id"], block["source"], np.diff(offsets), pack_bytes(ids, offsets)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(source) AS source", f"{WHOLE_TEXT} AS text")
-    encoded = store(map_blocks(texts, tokenized, "doc_id long, source string, doc_tokens long, ids binary"))
+    encoded = store(map_blocks(texts, tokenized, _ENCODED, TEXT_BLOCK_BYTES))
     sources = _largest_sources(encoded, own_queues) if targets is None else sorted(set(targets) - {None})
     # Queue 0 is the shared one.
     queue = f"int(ifnull(array_position(CAST(array({', '.join(map(quote, sources))}) AS array<string>), source), 0))"

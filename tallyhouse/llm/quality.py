@@ -19,7 +19,7 @@ from tallyhouse.functions.sql import exprs
 from tallyhouse.llm.arrays import blocks, byte_lengths, offsets_of, pack_bytes, unpack_bytes
 from tallyhouse.llm.crf import ChainModel, fit_chains
 from tallyhouse.llm.line_features import FEATURES, describe_lines
-from tallyhouse.llm.runtime import BLOCK_BYTES, Columns, map_blocks, ship_package, store
+from tallyhouse.llm.runtime import BLOCK_BYTES, Columns, map_blocks, prepare_workers, store
 
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_LINES = 100_000
@@ -90,7 +90,7 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, model: ChainModel, least_score: float) -> DataFrame:
     """The rows of `docs` that score at least `least_score`, with all their columns and without a shuffle."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.where(_score(model) >= least_score)
 
 

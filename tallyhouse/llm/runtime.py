@@ -21,6 +21,9 @@ from tallyhouse.sources.scratch import application_folder, materialize
 # A null text is an empty one, and bytes that are not UTF-8 become replacement characters.
 WHOLE_TEXT = "make_valid_utf8(ifnull(text, ''))"
 BLOCK_BYTES = 4 << 20
+# A batch on its way to Python is held several times over, outside the executor's heap.
+BATCH_BYTES = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Sequence[object]
@@ -55,9 +58,16 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Pass each partition's batches to `work`, which yields the columns of `schema` for any number of rows."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (pa.record_batch(list(out), schema=fields) for out in work(batches)), schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers outlive their tasks. Sharing numpy's allocator lets them hand all freed memory back at the end.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from (pa.record_batch(list(columns), schema=fields) for columns in work(batches))
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, schema)
 
 
 def map_blocks(
@@ -73,7 +83,14 @@ def map_blocks(
     return map_batches(rows, each_block, schema)
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for Python tasks: ship the library, and keep batches small unless their size was set."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it was submitted as an archive already."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     with _shipping:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import unpack_lists
-from tallyhouse.llm.runtime import ship_package, shuffle_partitions
+from tallyhouse.llm.runtime import prepare_workers, shuffle_partitions
 
 TILE_COMPONENTS = 1 << 20
 BATCH_QUERIES = 256
@@ -51,7 +51,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, *, tile_components: in
     if k < 1:
         raise ValueError("k must be positive")
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     queries, vectors = _complete(queries, is_query=True), _complete(vectors, is_query=False)
     sizes = ("count_if(is_query)", "count_if(NOT is_query)", "greatest(max(size(vector)), 1)")
     n_queries, n_vectors, width = queries.union(vectors).selectExpr(*sizes).first()
