@@ -7,7 +7,8 @@ backslashes stand there already one more is added, so the escaping can always be
 Prefix sums of the turns' tokens choose the windows. Each holds the system turn, some history and
 then as many new turns as fit. Only new assistant turns are under the loss mask, so every target is
 learnt once. A long conversation is first cut into *segments* of several budgets, which are windowed
-apart from each other, so that no task holds more than one segment of it.
+apart from each other, so that no task holds more than one segment of it. A conversation whose bytes
+show that it is a single segment gets the same windows from one shuffle and no working table.
 """
 
 from __future__ import annotations
@@ -22,26 +23,32 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
 from tallyhouse.functions.sql import exprs, quote
+from tallyhouse.llm.arrays import blocks, byte_lengths
 from tallyhouse.llm.byte_pairs import load_encoder
-from tallyhouse.llm.runtime import WHOLE_TEXT, Columns, map_batches, map_blocks, store
+from tallyhouse.llm.runtime import BLOCK_BYTES, WHOLE_TEXT, Columns, map_batches, map_blocks, store
 from tallyhouse.operators.scan import Sum, scan_in_slices
-from tallyhouse.operators.skew import HotGroups
+from tallyhouse.operators.skew import broadcast_if_small, find_hot_groups
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 SYSTEM_ROLE, TARGET_ROLE = "system", "assistant"
 BUDGETS_PER_SEGMENT = 32
-TURNS_PER_SLICE = 4096
+# Turns that share a number and a role are parted into slices by this many leading characters.
+SLICING_CHARACTERS = 32
 ROWS_PER_BATCH = 256
 
 _BEFORE_CONTROL = r"(?=\\*(?:turn>|text>|/turn>|\|))"
 _ESCAPED = re.compile(rf"<\\{_BEFORE_CONTROL}")
 _TURN = re.compile(f"{TURN_START}(.*?){TEXT_START}(.*?){TURN_END}", re.DOTALL)
-_WINDOWS = """conv_id long, first_turn long, repeated_turns int, n_tokens long, over_budget boolean, text string,
-    loss_spans array<struct<start: int, end: int>>"""
-_DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
-    formatted_chars long, n_windows long"""
+_ORDER = ("number", "role", "said")
+_SPANS = "array<struct<start: int, end: int>>"
+_WINDOWS = f"""conv_id long, first_turn long, repeated_turns int, n_tokens long, over_budget boolean, text string,
+    loss_spans {_SPANS}, stands_alone boolean"""
+_WINDOW = f"struct<repeated_turns: int, text: string, loss_spans: {_SPANS}>"
+_DIGEST = """struct<n_turns: long, turns_sha256: binary, loss_chars: long, loss_sha256: binary,
+    formatted_chars: long, n_windows: long>"""
 
 
 def format_windows(turns: DataFrame, tokenizer_path: str, budget: int = 2048, history: int = 512) -> DataFrame:
@@ -58,27 +65,27 @@ def format_windows(turns: DataFrame, tokenizer_path: str, budget: int = 2048, hi
 
     Returns:
         Per window `conv_id`, `text` and `n_tokens`; how many `repeated_turns` it opens with and the
-        place (from 0) of its `first_turn` that is new; `over_budget`; and `loss_spans`, the ranges
-        of code points to learn.
+        place (from 0) of its `first_turn` that is new; `over_budget`; `loss_spans`, the ranges of
+        code points to learn; and whether it `stands_alone` as the only window of a short conversation.
     """
     if not 0 <= history < budget:
         raise ValueError("the history must be shorter than the budget")
-    placed = store(_with_prefix_sums(store(_rendered(turns, tokenizer_path))))
-    span, is_system = BUDGETS_PER_SEGMENT * budget, f"place = 0 AND role = {quote(SYSTEM_ROLE)}"
-    # The last turns of a segment also go to the next one, as its history.
-    segments = (
-        placed.selectExpr("*", f"explode(sequence(before div {span}, (before + {history}) div {span})) AS segment")
-        .selectExpr("conv_id", "segment", f"struct(place, before div {span} = segment AS new, role, text, tokens) turn")
-        .groupBy("conv_id", "segment")
-        .agg(*exprs("sort_array(collect_list(turn)) AS turns"))
+    said = turns.selectExpr(
+        "bigint(conv_id) AS conv_id",
+        f"ifnull(bigint(turn), {2**63 - 1}) AS number",
+        "make_valid_utf8(ifnull(role, '')) AS role",
+        f"{WHOLE_TEXT} AS said",
+    )
+    # A token has at least one byte.
+    sizes = said.groupBy("conv_id").agg(*exprs(f"sum(octet_length({_rendered()})) AS size"))
+    long_ids = store(sizes.where(f"size > {BUDGETS_PER_SEGMENT * budget}").selectExpr("conv_id AS long_id"))
+    if long_ids.isEmpty():
+        return _short_windows(said, tokenizer_path, budget, history)
+    long_ids = broadcast_if_small(long_ids)
+    short, long = (said.join(long_ids, *exprs("conv_id <=> long_id"), kind) for kind in ("anti", "semi"))
+    return _short_windows(short, tokenizer_path, budget, history).union(
+        _long_windows(long, tokenizer_path, budget, history)
     )
-    systems = placed.where(is_system).selectExpr("conv_id AS owner", "struct(text, tokens) AS system")
-    later = segments.where("segment > 0").join(systems, *exprs("conv_id <=> owner"), "left").drop("owner")
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _columns(window for segment in _rows(batches) for window in _windows(segment, budget, history))
-
-    return map_batches(segments.where("segment = 0").unionByName(later, allowMissingColumns=True), windows, _WINDOWS)
 
 
 def unescape(text: str) -> str:
@@ -95,45 +102,100 @@ def digest_windows(windows: DataFrame) -> DataFrame:
     """Read each conversation back from its windows, to prove that formatting lost and doubled nothing.
 
     `turns_sha256` covers role, line break, text and line break of each turn, and `loss_sha256` the
-    unescaped text under the loss mask. A digest is sequential, so a conversation's windows stream
-    through one task in order; they are never held together.
+    unescaped text under the loss mask. A window that stands alone is digested before the shuffle. A
+    digest is sequential, so the windows of any other conversation stream through one task in order;
+    they are never held together.
     """
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _columns((conv_id, *_digest(own)) for conv_id, own in groupby(_rows(batches), itemgetter("conv_id")))
 
-    return map_batches(ordered.select("conv_id", "repeated_turns", "text", "loss_spans"), digests, _DIGESTS)
+    def reduced(window: dict) -> tuple:
+        content = (None, _digest([window])) if window["stands_alone"] else (window, None)
+        return window["conv_id"], window["first_turn"], *content
+
+    def digests(parts: Iterator[dict]) -> Iterator[tuple]:
+        for (conv_id, done), own in groupby(parts, lambda part: (part["conv_id"], part["window"] is None)):
+            if done:
+                yield from ((conv_id, tuple(part["digest"].values())) for part in own)
+            else:
+                yield conv_id, _digest(part["window"] for part in own)
+
+    schema = f"conv_id long, first_turn long, window {_WINDOW}, digest {_DIGEST}"
+    parts = map_batches(windows, lambda batches: _columns(map(reduced, _rows(batches))), schema)
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return (
+        map_batches(ordered, lambda batches: _columns(digests(_rows(batches))), f"conv_id long, digest {_DIGEST}")
+        .select("conv_id", "digest.*")
+        .withColumns({name: expr(f"lower(hex({name}))") for name in ("turns_sha256", "loss_sha256")})
+    )
 
 
-def _rendered(turns: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Each turn in the template, with its tokens. Turns end between pre-tokens, so their tokens add up."""
+def _rendered() -> str:
+    """A turn in the template. Turns end between pre-tokens, so their tokens add up."""
 
     def escaped(value: str) -> str:
         return f"regexp_replace({value}, {quote('<' + _BEFORE_CONTROL)}, {quote(r'<\\')})"
 
-    def with_tokens(block: pa.RecordBatch) -> Columns:
-        return *block.columns, np.diff(load_encoder(tokenizer_path).encode(block["text"])[1])
+    return f"concat({quote(TURN_START)}, {escaped('role')}, {quote(TEXT_START)}, {escaped('said')}, {quote(TURN_END)})"
+
+
+def _tokens(block: pa.RecordBatch, tokenizer_path: str) -> np.ndarray:
+    return np.diff(load_encoder(tokenizer_path).encode(block["text"])[1])
+
 
-    role = "make_valid_utf8(ifnull(role, ''))"
-    parts = (quote(TURN_START), escaped(role), quote(TEXT_START), escaped(WHOLE_TEXT), quote(TURN_END))
-    rendered = turns.selectExpr(
-        "bigint(conv_id) AS conv_id", "bigint(turn) AS turn", f"{role} AS role", f"concat({', '.join(parts)}) AS text"
+def _short_windows(said: DataFrame, tokenizer_path: str, budget: int, history: int) -> DataFrame:
+    """The windows of conversations of one segment, whose turns are counted where they meet."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(byte_lengths(batch["text"]), BLOCK_BYTES):
+                yield batch[block].append_column("tokens", pa.array(_tokens(batch[block], tokenizer_path)))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for conv_id, own in groupby(_rows(counted(batches)), itemgetter("conv_id")):
+            turns = [turn | {"place": place, "new": True} for place, turn in enumerate(own)]
+            found = list(_windows({"conv_id": conv_id, "segment": 0, "turns": turns, "system": None}, budget, history))
+            yield from ((*window, len(found) == 1) for window in found)
+
+    ordered = said.repartition("conv_id").sortWithinPartitions("conv_id", *_ORDER)
+    rendered = ordered.selectExpr("conv_id", "role", f"{_rendered()} AS text")
+    return map_batches(rendered, lambda batches: _columns(windows(batches)), _WINDOWS)
+
+
+def _long_windows(said: DataFrame, tokenizer_path: str, budget: int, history: int) -> DataFrame:
+    """The windows of conversations of any length, one segment at a time."""
+    placed = store(_with_prefix_sums(said, tokenizer_path))
+    span, is_system = BUDGETS_PER_SEGMENT * budget, f"place = 0 AND role = {quote(SYSTEM_ROLE)}"
+    # The last turns of a segment also go to the next one, as its history.
+    segments = (
+        placed.selectExpr("*", f"explode(sequence(before div {span}, (before + {history}) div {span})) AS segment")
+        .selectExpr("conv_id", "segment", f"struct(place, before div {span} = segment AS new, role, text, tokens) turn")
+        .groupBy("conv_id", "segment")
+        .agg(*exprs("sort_array(collect_list(turn)) AS turns"))
     )
-    return map_blocks(rendered, with_tokens, "conv_id long, turn long, role string, text string, tokens long")
+    systems = placed.where(is_system).selectExpr("conv_id AS owner", "struct(text, tokens) AS system")
+    later = segments.where("segment > 0").join(systems, *exprs("conv_id <=> owner"), "left").drop("owner")
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        found = (window for segment in _rows(batches) for window in _windows(segment, budget, history))
+        return _columns((*window, False) for window in found)
+
+    return map_batches(segments.where("segment = 0").unionByName(later, allowMissingColumns=True), windows, _WINDOWS)
 
 
-def _with_prefix_sums(rendered: DataFrame) -> DataFrame:
-    """Add each turn's `place` in its conversation, and the tokens `before` it."""
-    unclosed = f"left(text, length(text) - {len(TURN_END)})"
-    ordered = rendered.selectExpr(
-        "*",
-        f"ifnull(turn, {2**63 - 1}) AS number",
-        f"regexp_replace({unclosed}, {quote(_ESCAPED.pattern)}, '<') AS said",
+def _with_prefix_sums(said: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Each turn in the template, with its `place` in its conversation, its `tokens` and those `before` it."""
+
+    def with_tokens(block: pa.RecordBatch) -> Columns:
+        return *block.columns[:-1], _tokens(block, tokenizer_path)
+
+    keyed = said.selectExpr("*", f"left(said, {SLICING_CHARACTERS}) AS lead")
+    schema = "conv_id long, number long, role string, said string, lead string, tokens long"
+    counted = map_blocks(keyed.selectExpr("*", f"{_rendered()} AS text"), with_tokens, schema)
+    if hot := find_hot_groups(keyed, ["conv_id"], ["number", "role", "lead"]):
+        counted = store(counted)
+    summed = scan_in_slices(counted, ["conv_id"], _ORDER, hot, seen=Sum("1L"), end=Sum("tokens"))
+    return summed.selectExpr(
+        "conv_id", "seen - 1 AS place", "end - tokens AS before", "role", f"{_rendered()} AS text", "tokens"
     )
-    slices = HotGroups("true", f"number div {TURNS_PER_SLICE}")
-    summed = scan_in_slices(ordered, ["conv_id"], ["number", "role", "said"], slices, seen=Sum("1L"), end=Sum("tokens"))
-    return summed.selectExpr("conv_id", "seen - 1 AS place", "end - tokens AS before", "role", "text", "tokens")
 
 
 def _windows(segment: dict, budget: int, history: int) -> Iterator[tuple]:
@@ -181,7 +243,7 @@ def _digest(windows: Iterable[dict]) -> tuple:
             loss_chars += len(target)
         formatted_chars += len(window["text"])
         n_windows += 1
-    return n_turns, said.hexdigest(), loss_chars, learnt.hexdigest(), formatted_chars, n_windows
+    return n_turns, said.digest(), loss_chars, learnt.digest(), formatted_chars, n_windows
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

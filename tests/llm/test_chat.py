@@ -7,7 +7,7 @@ from hashlib import sha256
 
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import chat, queries
 from tallyhouse.llm.chat import digest_windows, format_windows, parse_turns
 from tests.frames import frame, tuples
 from tests.llm.samples import ODD_TEXTS, with_clashing_columns
@@ -61,6 +61,28 @@ def test_a_long_conversation_keeps_its_system_turn_and_history_across_segments(s
     assert sum(window.n_tokens for window in windows) > 0.85 * 120 * len(windows)
 
 
+def test_short_conversations_get_the_windows_that_segments_would_give(spark, tokenizer_path, monkeypatch):
+    roles = ("system", "user", "assistant")
+    rows = [
+        (conv_id, turn, roles[(conv_id + turn) % 3], "word " * (conv_id * turn % 23) + CONTROLS[turn % 5])
+        for conv_id in range(14)
+        for turn in range(conv_id + 1)
+    ]
+    direct = format_windows(turns(spark, rows), tokenizer_path, budget=100, history=45).cache()
+    for _, alone in tuples(direct.groupBy("conv_id").agg({"stands_alone": "collect_list"})):
+        assert set(alone) == {len(alone) == 1}
+    monkeypatch.setattr(chat, "_short_windows", chat._long_windows)
+    segmented = format_windows(turns(spark, rows), tokenizer_path, budget=100, history=45)
+    assert sorted(tuples(direct.drop("stands_alone"))) == sorted(tuples(segmented.drop("stands_alone")))
+
+
+def test_a_hot_conversation_with_few_turn_numbers_is_sliced_in_order(spark, tokenizer_path, hot_groups):
+    rows = [(None, row % 2, ("user", "assistant")[row % 3 > 0], "é" * (row % 40) + str(row % 97)) for row in range(900)]
+    rows += [(1, 0, "assistant", "short")]
+    windows = format_windows(turns(spark, rows), tokenizer_path, budget=100, history=30)
+    assert {row[:5] for row in tuples(digest_windows(windows))} == set(expected_digests(rows))
+
+
 def test_no_turns_give_no_windows(spark):
     assert queries.conversation_digests(turns(spark, [])).isEmpty()
 
