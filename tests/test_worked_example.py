@@ -149,3 +149,48 @@ def test_a_price_too_large_for_its_column_shows_as_null_and_counts_in_full(spark
     bars = QUERIES["daily_price_bars"](spark, folder).drop("token", "price_day")
     assert_rows(bars, [(2, 9 * 10**28, None, 9 * 10**28, None, 1.35e29)])
     assert_rows(QUERIES["daily_transfer_value"](spark, folder).select("coins"), [(1.8e11,)])
+
+
+def test_each_unrewarded_pool_gets_its_cause(spark, tmp_path):
+    empty, overflowing = address("empty"), address("overflowing")
+    chain = Chain().v2_pool(H, HUB, V).v2_pool(S, X, Y).v2_pool(empty, HUB, FARM).v2_pool(overflowing, HUB, SAFE)
+    chain.mint(H, ALICE, 1).sync(H, COIN, 1).mint(S, ALICE, 1).sync(S, 5, 5).mint(empty, BOB, 1).sync(empty, 0, 7)
+    chain.at(40).mint(S, BOB, 1).mint(overflowing, CAROL, 1).sync(overflowing, COIN, 10**30).at(100).sync(H, COIN, 2)
+    expected = [
+        (S, "secondary", "no_price", 2, 100 + 60),
+        (empty, "hub", "no_reserve", 1, 100),
+        (overflowing, "hub", "overflow", 1, 60),
+    ]
+    assert_rows(QUERIES["unrewarded_pools"](spark, chain.write(tmp_path)), expected)
+
+
+def test_the_rank_of_two_addresses_follows_its_closed_form(spark, tmp_path):
+    """Only Alice's edge to Bob counts, so her score a becomes (1 - 0.85 a) / 2 in each of ten steps from 1/2."""
+    chain = Chain().mint(X, ALICE, 9).transfer(X, ALICE, BOB, 1).transfer(Y, ALICE, BOB, 2).burn(X, BOB, 1)
+    chain.transfer(X, BOB, BOB, 1).transfer(X, BOB, CAROL, "1.5e+21").at(2 * DAY).transfer(X, BOB, ALICE, 1)
+    limit = 0.5 / 1.425
+    alice = limit + (0.5 - limit) * 0.425**10
+    assert_rows(QUERIES["address_rank"](spark, chain.write(tmp_path), TERMS), [(ALICE, alice), (BOB, 1 - alice)])
+
+
+def test_every_raw_row_is_accepted_once_or_quarantined(spark, tmp_path):
+    # The broken logs and transfers are made up for the test. Rows are numbered from 0 as they are added.
+    chain = Chain().v2_pool(H, HUB, X).sync(H, 1, 1).emit(None, "Sync", 1, 1).emit(H, "Sync", 1)
+    chain.emit(H, "Sync", 1, 1, topics=[]).mint(H, ALICE, 1).mint(X, ALICE, 10**40).mint(H, ALICE, 10**40)
+    chain.transfer(X, None, BOB, 1).transfer(X, ALICE, BOB, "")
+    chain.logs += chain.logs[1:3]
+    chain.transfers += chain.transfers[:1]
+    ledger, output = chain.write(tmp_path / "ledger"), str(tmp_path / "checked")
+    rejected = [
+        ("event_logs", 2, "no_address", 2),
+        ("event_logs", 3, "bad_data", 1),
+        ("token_transfers", 7, "oversized_shares", 1),
+        ("token_transfers", 8, "no_address", 1),
+        ("token_transfers", 9, "bad_value", 1),
+    ]
+    assert_rows(QUERIES["rejected_rows"](spark, ledger, output).drop("block_number"), rejected)
+    for table, places in (("event_logs", (0, 1, 4)), ("token_transfers", (5, 6))):
+        given = spark.read.parquet(f"{ledger}/{table}.parquet").where(f"log_index IN {places}").distinct()
+        accepted = spark.read.parquet(f"{output}/accepted_{table}")
+        assert accepted.count() == len(places)
+        assert tuples(accepted.sort("log_index")) == tuples(given.sort("log_index"))
