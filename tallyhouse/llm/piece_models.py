@@ -1,4 +1,6 @@
-"""A SentencePiece BPE model, prepared for encoding on a lattice.
+"""SentencePiece models, prepared for encoding on a lattice.
+
+A unigram model takes the path whose pieces have the highest sum of scores.
 
 BPE has no scores to add up along a path: it merges the best adjacent pair again and again. Its result
 is still one path through the lattice of all pieces, the only one on which every two neighbours are
@@ -8,14 +10,19 @@ from the merges by which each piece comes about.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from tallyhouse.llm.arrays import changes
 from tallyhouse.llm.suffix_arrays import Patterns
 
 SPACE_MARK = "▁"
@@ -26,37 +33,95 @@ REMEMBERED_PAIRS = 2_097_143
 _Piece = ModelProto.SentencePiece
 
 
-class PieceModel:
-    """The BPE model in a `.model` file that has byte fallback and leaves texts as they are, but for a leading blank.
+class Edges(NamedTuple):
+    """Occurrences of pieces in a text."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+
+
+class Paths(NamedTuple):
+    """For each position of a text, the last piece and the score of the path that leads there."""
+
+    last_piece: np.ndarray
+    score: np.ndarray
+
+
+class PieceModel(ABC):
+    """The vocabulary and the normalisation of a model.
 
     Attributes:
         surfaces: the bytes that each id decodes to.
-        lengths: their number.
-        byte_ids: the id that stands for each byte of a character without a piece.
+        lengths: how many bytes of a text each id covers in the lattice.
+        byte_ids: the id for each byte of a character without a piece; without byte fallback, `unknown_id`.
         patterns, pattern_ids: the pieces that encoding can give, in the order of their bytes.
         joinable: for two bytes, whether some piece holds them side by side or they are of one character.
     """
 
-    def __init__(self, path: str) -> None:
-        model = ModelProto.FromString(Path(path).read_bytes())
-        _require_supported(model, path)
-        self.prefix = " " * model.normalizer_spec.add_dummy_prefix
+    def __init__(self, model: ModelProto) -> None:
+        spec = model.normalizer_spec
+        self.prefix = " " * spec.add_dummy_prefix
+        rewrites = spec.precompiled_charsmap or spec.remove_extra_whitespaces
+        self._normalizer = SentencePieceProcessor(model_proto=model.SerializeToString()) if rewrites else None
         surfaces = [_surface(piece, model.trainer_spec.unk_surface) for piece in model.pieces]
         self.surfaces, self.lengths = pa.array(surfaces, pa.binary()), np.array(list(map(len, surfaces)))
         self.opens_word = np.array([piece.piece.startswith(SPACE_MARK) for piece in model.pieces])
         by_kind = {kind: [] for kind in _Piece.Type.values()}
         for number, piece in enumerate(model.pieces):
             by_kind[piece.type].append(number)
-        self.byte_ids = np.array(sorted(by_kind[_Piece.BYTE], key=surfaces.__getitem__))
+        (self.unknown_id,) = by_kind[_Piece.UNKNOWN]
+        self.lengths[self.unknown_id] = 1
+        self.byte_ids = np.array(sorted(by_kind[_Piece.BYTE], key=surfaces.__getitem__) or [self.unknown_id] * 256)
 
-        reachable = self._replay_merges(model, by_kind[_Piece.NORMAL])
+        ids = {model.pieces[number].piece: number for number in by_kind[_Piece.NORMAL]}
+        if any(character not in ids for text in ids for character in text):
+            raise ValueError("a piece holds a character that is no piece itself")
+        reachable = self._prepare(model, ids)
         self.pattern_ids = np.array(sorted(reachable, key=surfaces.__getitem__))
         self.patterns = Patterns([surfaces[number] for number in self.pattern_ids])
         self.joinable = np.zeros((256, 256), bool)
         self.joinable[:, 0x80:0xC0] = True
         for neighbours in {pair for number in reachable for pair in pairwise(surfaces[number])}:
             self.joinable[neighbours] = True
-        self._remembered = np.full(REMEMBERED_PAIRS, -1)
+
+    def normalise(self, texts: pa.Array) -> pa.Array:
+        """Texts as the pieces have to cover them. The library applies a model's own rewriting rules."""
+        if self._normalizer is not None:
+            texts = pa.array(map(self._normalizer.normalize, texts.to_pylist()), pa.string())
+        else:
+            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_replace_slice(texts, 0, 0, self.prefix))
+        return pc.replace_substring(texts, SPACE_MARK, " ")
+
+    @abstractmethod
+    def relax(self, edges: Edges, paths: Paths) -> None:
+        """Settle the paths to the ends of some edges, given all edges to there and the paths to their starts."""
+
+    @abstractmethod
+    def _prepare(self, model: ModelProto, ids: dict[str, int]) -> list[int]:
+        """Set up what `relax` needs, and return those of the ordinary pieces that encoding can give."""
+
+
+class UnigramModel(PieceModel):
+    """A model that takes the best sum of scores, and of equal sums the longer last piece."""
+
+    def relax(self, edges: Edges, paths: Paths) -> None:
+        scores = paths.score[edges.starts] + self._scores[edges.pieces]
+        order = np.lexsort((edges.starts, -scores, edges.ends))
+        best = order[changes(edges.ends[order])]
+        paths.last_piece[edges.ends[best]], paths.score[edges.ends[best]] = edges.pieces[best], scores[best]
+
+    def _prepare(self, model: ModelProto, ids: dict[str, int]) -> list[int]:
+        self._scores = np.array([piece.score for piece in model.pieces])
+        return list(ids.values())
+
+
+class MergeModel(PieceModel):
+    """A BPE model. An edge extends the path that ends where it starts, if it is compatible with its last piece."""
+
+    def relax(self, edges: Edges, paths: Paths) -> None:
+        fitting = np.flatnonzero(self.compatible(paths.last_piece[edges.starts], edges.pieces))
+        paths.last_piece[edges.ends[fitting]] = edges.pieces[fitting]
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of ids, whether BPE leaves the two pieces side by side."""
@@ -84,11 +149,9 @@ class PieceModel:
             open_pairs, left, right = open_pairs[going], (left + left_first)[going], (right + ~left_first)[going]
         return apart
 
-    def _replay_merges(self, model: ModelProto, normal: list[int]) -> list[int]:
+    def _prepare(self, model: ModelProto, ids: dict[str, int]) -> list[int]:
         """Record each piece's merges, with its outermost symbols before each, and return those that end as one."""
-        size, ids = len(model.pieces), {model.pieces[number].piece: number for number in normal}
-        if any(character not in ids for text in ids for character in text):
-            raise ValueError("a piece holds a character that is no piece itself")
+        size, self._remembered = len(model.pieces), np.full(REMEMBERED_PAIRS, -1)
         ranks = np.unique([-piece.score for piece in model.pieces], return_inverse=True)[1].tolist()
         merges = {
             (ids[text[:cut]], ids[text[cut:]]): number
@@ -117,16 +180,19 @@ class PieceModel:
 
 @cache
 def load_piece_model(path: str) -> PieceModel:
-    """The model in a file, prepared once per process."""
-    return PieceModel(path)
+    """The model in a `.model` file, prepared once per process."""
+    model = ModelProto.FromString(Path(path).read_bytes())
+    _require_supported(model, path)
+    return MergeModel(model) if model.trainer_spec.model_type == TrainerSpec.BPE else UnigramModel(model)
 
 
 def _require_supported(model: ModelProto, path: str) -> None:
-    trainer, normalizer = model.trainer_spec, model.normalizer_spec
-    if trainer.model_type != TrainerSpec.BPE or not trainer.byte_fallback or trainer.treat_whitespace_as_suffix:
-        raise ValueError(f"{path} is not a BPE model with byte fallback and blanks before words")
-    if normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces or not normalizer.escape_whitespaces:
-        raise ValueError(f"{path} normalises texts")
+    if model.trainer_spec.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
+        raise ValueError(f"{path} is neither a BPE nor a unigram model")
+    if model.trainer_spec.treat_whitespace_as_suffix or not model.normalizer_spec.escape_whitespaces:
+        raise ValueError(f"{path} does not mark the blanks before words")
+    if model.denormalizer_spec.precompiled_charsmap:
+        raise ValueError(f"{path} rewrites texts after decoding")
     if any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in model.pieces):
         raise ValueError(f"{path} has user-defined or unused pieces")
 

@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding, with the ids of the `sentencepiece` library.
+"""SentencePiece encoding and decoding for BPE and unigram models, with the ids of the `sentencepiece` library.
 
 A task cuts a block of texts wherever no piece can span the cut, and concatenates the distinct
 *fragments*, which are about its words. It builds the suffix array of that text and binary-searches
@@ -27,7 +27,7 @@ from tallyhouse.llm.arrays import (
     unpack_bytes,
     unpack_lists,
 )
-from tallyhouse.llm.piece_models import SPACE_MARK, PieceModel, load_piece_model
+from tallyhouse.llm.piece_models import Edges, Paths, PieceModel, load_piece_model
 from tallyhouse.llm.runtime import WHOLE_TEXT, Columns, map_batches, map_blocks
 from tallyhouse.llm.suffix_arrays import SEPARATOR
 
@@ -40,8 +40,11 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`): `doc_id`, its `ids`, and whether decoding them is a `round_trip`.
 
     No begin or end token is added, and a null or empty text has no ids. Repeated rows and null ids
-    are encoded like any other. As in the library, U+2581 is taken for a blank; that is the one
-    thing that a round trip does not restore.
+    are encoded like any other. As in the library, U+2581 is taken for a blank. A round trip does
+    not restore that, nor what a model normalises away or, without byte fallback, does not know.
+
+    Unigram scores are added per fragment in double precision. The library adds them along the whole
+    text in single precision, so it can choose otherwise where two paths are within its rounding.
     """
 
     def encoded(block: pa.RecordBatch) -> Columns:
@@ -70,9 +73,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
 def encode(texts: pa.Array, model: PieceModel) -> pa.ListArray:
     """The ids of each of a block of texts."""
-    marked = pc.replace_substring(texts, SPACE_MARK, " ")
-    prefixed = pc.if_else(pc.equal(marked, ""), "", pc.binary_replace_slice(marked, 0, 0, model.prefix))
-    data, offsets = unpack_bytes(prefixed)
+    data, offsets = unpack_bytes(model.normalise(texts))
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~model.joinable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[offsets] = True
@@ -81,7 +82,7 @@ def encode(texts: pa.Array, model: PieceModel) -> pa.ListArray:
     distinct = fragments.dictionary
     parts = [_encode_fragments(distinct[block], model) for block in blocks(byte_lengths(distinct), INDEX_BYTES)]
     ids = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(fragments.indices)
-    return pack_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
+    return _join_unknown(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)], model)
 
 
 def decode(ids: pa.ListArray, model: PieceModel) -> pa.Array:
@@ -100,6 +101,13 @@ def _decode_block(lists: pa.ListArray, model: PieceModel) -> pa.Array:
     return pack_bytes(np.delete(data, added), starts - np.searchsorted(added, starts))
 
 
+def _join_unknown(ids: np.ndarray, firsts: np.ndarray, model: PieceModel) -> pa.ListArray:
+    """The ids as one list per text, in which each run of unknown bytes is a single id."""
+    unknown = np.flatnonzero(ids == model.unknown_id)
+    repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], firsts)
+    return pack_lists(np.delete(ids, repeats), firsts - np.searchsorted(repeats, firsts))
+
+
 def _encode_fragments(fragments: pa.Array, model: PieceModel) -> pa.ListArray:
     data, offsets = unpack_bytes(fragments)
     text = np.insert(data, offsets[1:], SEPARATOR)
@@ -119,8 +127,7 @@ def _encode_fragments(fragments: pa.Array, model: PieceModel) -> pa.ListArray:
 def _relax(text: np.ndarray, depth: np.ndarray, model: PieceModel) -> np.ndarray:
     """For each position, the last piece in the encoding of its fragment up to there; `depth` is its place in that.
 
-    An edge extends the path that ends where it starts, if it is compatible with that path's last
-    piece. Where no edge ends, a byte piece stays, which is compatible with everything.
+    Where no edge ends, a byte piece stays. Every path goes through it, so what follows starts afresh.
     """
     starts, patterns = model.patterns.find_in(text)
     pieces = model.pattern_ids[patterns]
@@ -128,8 +135,7 @@ def _relax(text: np.ndarray, depth: np.ndarray, model: PieceModel) -> np.ndarray
     levels = depth.astype(np.min_scalar_type(depth.max()))[ends]
     order = np.argsort(levels, kind="stable")
     starts, ends, pieces = starts[order], ends[order], pieces[order]
-    last_piece = model.byte_ids[np.roll(text, 1)]
+    paths = Paths(model.byte_ids[np.roll(text, 1)], np.zeros(len(text)))
     for first, end in pairwise([*np.flatnonzero(changes(levels[order])).tolist(), len(order)]):
-        fitting = first + np.flatnonzero(model.compatible(last_piece[starts[first:end]], pieces[first:end]))
-        last_piece[ends[fitting]] = pieces[fitting]
-    return last_piece
+        model.relax(Edges(starts[first:end], ends[first:end], pieces[first:end]), paths)
+    return paths.last_piece

@@ -8,11 +8,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.piece_models import PieceModel, load_piece_model
+from tallyhouse.llm.piece_models import load_piece_model
 from tallyhouse.llm.runtime import tokenizer_file
 from tallyhouse.llm.sentence_pieces import decode, decode_documents, encode, encode_documents
 from tallyhouse.llm.suffix_arrays import Patterns
@@ -79,12 +79,38 @@ def test_no_documents_give_no_ids(spark, model_path):
     assert decode_documents(encode_documents(documents(spark, []), model_path), model_path).isEmpty()
 
 
+@pytest.mark.parametrize("kind", [TrainerSpec.BPE, TrainerSpec.UNIGRAM], ids=["bpe", "unigram"])
+@pytest.mark.parametrize("byte_fallback, normalises", [(True, False), (False, False), (False, True)])
+def test_other_models_are_encoded_and_decoded_as_by_the_library(model_path, tmp_path, kind, byte_fallback, normalises):
+    # The variants are made up for the test. Their unigram scores tie often, and add up exactly in single precision.
+    model, random = ModelProto.FromString(Path(model_path).read_bytes()), np.random.default_rng(0)
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = kind, byte_fallback
+    if not byte_fallback:
+        del model.pieces[3:259]
+    if kind == TrainerSpec.UNIGRAM:
+        for piece, score in zip(model.pieces, random.integers(-12, -1, len(model.pieces)).tolist()):
+            piece.score = score
+    if normalises:
+        rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+        model.normalizer_spec.precompiled_charsmap = ModelProto.FromString(rules).normalizer_spec.precompiled_charsmap
+        model.normalizer_spec.remove_extra_whitespaces = True
+    (path := tmp_path / "variant.model").write_bytes(model.SerializeToString())
+
+    parts = [*PARTS, "ﬁ", "Ａ", "\U00013000", "\U00013001", "international"]
+    texts = [*ODD_TEXTS[1:], "\U00013000", "\U00013000", *("".join(random.choice(parts, 9)) for _ in range(2000))]
+    own, library = load_piece_model(str(path)), SentencePieceProcessor(model_file=str(path))
+    ids = encode(pa.array(texts), own)
+    for text, found, decoded in zip(texts, ids.to_pylist(), decode(ids, own).to_pylist(), strict=True):
+        assert found == library.encode(text)
+        assert decoded.decode() == (library.decode(found) if found else "")
+
+
 def test_a_model_of_another_kind_is_refused(model_path, tmp_path):
     model = ModelProto.FromString(Path(model_path).read_bytes())
-    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    model.trainer_spec.model_type = TrainerSpec.WORD
     (tmp_path / "other.model").write_bytes(model.SerializeToString())
-    with pytest.raises(ValueError, match="not a BPE model"):
-        PieceModel(str(tmp_path / "other.model"))
+    with pytest.raises(ValueError, match="neither a BPE nor a unigram model"):
+        load_piece_model(str(tmp_path / "other.model"))
 
 
 def test_the_corpus_is_encoded_as_by_the_library(spark, corpus, library):
