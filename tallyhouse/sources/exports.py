@@ -31,6 +31,9 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Jobs pick rows by these addresses. Sorting each file by them lets Parquet skip the pages of all others.
+SORT_KEYS = {EVENT_LOGS.name: "address", TOKEN_TRANSFERS.name: "token_address", CALL_TRACES.name: "to_address"}
+
 QUARANTINE = "quarantine"
 _QUARANTINE_SCHEMA = "file STRING, line STRING"
 
@@ -91,7 +94,9 @@ def _append_new_rows(rows: DataFrame, output: Folder, table: InputTable) -> Data
         months = fresh.selectExpr("collect_set(CAST(block_month AS STRING))").first()[0]
         stored = reader.parquet(output.path(name)).where(one_of("block_month", months))
         fresh = fresh.join(stored, list(table.key), "left_anti")
-    fresh.distinct().hint("rebalance", "block_month").write.parquet(output.path(name), "append", "block_month")
+    balanced = fresh.distinct().hint("rebalance", "block_month")
+    ordered = balanced.sortWithinPartitions("block_month", SORT_KEYS[table.name], "block_number")
+    ordered.write.parquet(output.path(name), "append", "block_month")
     return reader.parquet(output.path(name))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import cli
@@ -51,6 +52,14 @@ def test_every_value_survives_and_every_row_is_stored_once(spark, folder, table)
     assert (folder / "loaded" / f"{table.name}.parquet" / "block_month=2020-05-01").is_dir()
 
 
+@pytest.mark.parametrize("table_name, key", exports.SORT_KEYS.items())
+def test_each_file_is_sorted_by_the_address_that_jobs_filter_on(folder, table_name, key):
+    files = list((folder / "loaded" / f"{table_name}.parquet").glob("*/*.parquet"))
+    columns = [pq.ParquetFile(file).read([key])[key].drop_null().to_pylist() for file in files]
+    assert any(len(set(column)) > 1 for column in columns)
+    assert all(column == sorted(column) for column in columns)
+
+
 @pytest.mark.parametrize("table_name", BROKEN_LINES)
 def test_unreadable_lines_are_set_aside(spark, folder, table_name):
     quarantine = spark.read.parquet(str(folder / "loaded" / exports.QUARANTINE / table_name))
