@@ -71,3 +71,13 @@ def test_hot_emitters_stand_out_among_more_addresses_than_the_sketches_hold(spar
     )
     estimated = mapping(hot_emitters(logs), "address", "log_count")
     assert estimated == pytest.approx({"busy": 150_000, "at the limit": 4000}, abs=400)
+
+
+def test_hot_emitters_add_up_over_many_separate_merges(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.reports.estimates.SKETCHES_PER_MERGE", 2)
+    logs = spark.range(200_000, numPartitions=20).selectExpr(
+        """CASE WHEN id < 2000 THEN 'in one merge' WHEN id % 99 = 0 THEN 'thin everywhere'
+                ELSE string(id) END AS address"""
+    )
+    estimated = mapping(hot_emitters(logs), "address", "log_count")
+    assert estimated == pytest.approx({"in one merge": 2000, "thin everywhere": 2000}, abs=200)

@@ -63,6 +63,28 @@ def test_a_portion_in_a_staking_cycle_stays_after_ten_splits(spark):
     assert mapping(rewards, "staker", "`sum(reward)`") == {"owner": 31, "one": 1, "other": 0}
 
 
+def test_a_credit_meets_only_the_contracts_that_have_a_stake_at_its_time(spark):
+    """Forty vaults take turns as the only staker, so forty credits make forty portions and not their square."""
+    vaults = [f"vault {turn}" for turn in range(40)]
+    stakes = frame(
+        spark,
+        "staking_contract STRING, staker STRING, block_timestamp TIMESTAMP, log_index LONG, stake_delta DECIMAL(38,0)",
+        [
+            ("farm", vault, START + timedelta(seconds=3 * turn + delay), 0, delta)
+            for turn, vault in enumerate(vaults)
+            for delay, delta in ((0, 5), (2, -5))
+        ],
+    )
+    received = frame(
+        spark,
+        "staking_contract STRING, block_timestamp TIMESTAMP, log_index LONG, earned DOUBLE",
+        [("farm", START + timedelta(seconds=3 * turn + 1), 0, turn + 1.0) for turn in range(40)],
+    )
+    contracts = frame(spark, "staker STRING", zip(vaults))
+    portions = nested_staking._portions_for_contracts(received, stakes, contracts)
+    assert mapping(portions, "staking_contract", "earned") == {vault: turn + 1 for turn, vault in enumerate(vaults)}
+
+
 def test_similar_pools_are_exactly_those_of_a_comparison_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(overlap, "POOLS_PER_SALT", 7)
     random = Random(0)
