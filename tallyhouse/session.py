@@ -39,10 +39,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def local_session(cores: int | str = "*", memory: str = "8g", partitions: int = 8) -> SparkSession:
-    """A single-machine session for development and small ledgers."""
+def local_session(cores: int | str = "*", memory: str = "8g", partitions: int = 8, attempts: int = 2) -> SparkSession:
+    """A single-machine session for development and small ledgers. As on a cluster, a failed task is tried again."""
     return build_session(
-        f"local[{cores}]",
+        f"local[{cores},{attempts}]",
         {
             "spark.driver.memory": memory,
             # Short batch jobs gain nothing from a collector that is tuned for short pauses.
