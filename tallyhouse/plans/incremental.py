@@ -51,7 +51,9 @@ class RewardBook:
             spark, f"{folder}/pools", f"pool STRING, token0 STRING, token1 STRING, {totals}, {since}"
         )
         position = f"pool STRING, address STRING, reward DOUBLE, final_shares {AMOUNT}, {since}"
-        self.positions = VersionedTable(spark, f"{folder}/positions", position, combine=_last_settlements)
+        self.positions = VersionedTable(
+            spark, f"{folder}/positions", position, combine=_last_settlements, key="address"
+        )
         self._links = links
         self._hub_token = hub_token
         self._floor_coins = floor_coins

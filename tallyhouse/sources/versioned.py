@@ -18,12 +18,17 @@ COMMITS = "commits"
 BATCHES = "batches"
 # More additions of one generation than this are rewritten into a single one of the next.
 MAX_APPENDS = 8
-# A lookup by block filters on at most this many ranges of blocks.
-BLOCK_RANGES = 32
+# A lookup filters on at most this many ranges of blocks or of slots.
+LOOKUP_RANGES = 32
+# Blocks are looked up in stretches of this length.
+STRETCH_BLOCKS = 4096
+# Keys are hashed into this many slots, which bounds what a lookup collects.
+KEY_SLOTS = 1 << 14
 
 _PARTITION = "period"
 _UNPARTITIONED = "all"
 _BLOCK = "block_number"
+_SLOT = "key_slot"
 
 
 class VersionedTable:
@@ -36,7 +41,9 @@ class VersionedTable:
     remains whenever the table is read; it must be associative. Small additions are rewritten
     together, so a row is rewritten, and a record grows, only with the logarithm of the batches.
 
-    `partition_by` is an expression with few values, such as the month of a timestamp.
+    `partition_by` is an expression with few values, such as the month of a timestamp. A table
+    without it may name the column `key` by which it is looked up. Its files are then sorted by a hash
+    of that column, so that a lookup skips the Parquet pages of other keys.
     """
 
     def __init__(
@@ -46,17 +53,23 @@ class VersionedTable:
         schema: str,
         partition_by: str | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        key: str | None = None,
     ) -> None:
+        if partition_by and key:
+            raise ValueError("a table is either partitioned or sorted by a key")
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         self._combine = combine
+        self._slot = key and f"pmod(hash({key}), {KEY_SLOTS}) AS {_SLOT}"
         commits = self._folder.children(COMMITS)
-        empty = {"partition_by": partition_by, "version": 0, "batch": None, "partitions": {}, "added": []}
+        empty = {"partition_by": partition_by, "key": key, "version": 0, "batch": None, "partitions": {}, "added": []}
         self._state = self._folder.read_json(f"{COMMITS}/{commits[-1]}") if commits else empty
         if self._state["partition_by"] != partition_by:
             raise ValueError(f"{folder} is partitioned by {self._state['partition_by']}, not by {partition_by}")
+        if self._state.get("key") != key:
+            raise ValueError(f"{folder} has the key {self._state.get('key')}, not {key}")
 
     @property
     def latest_batch(self) -> str | None:
@@ -71,32 +84,29 @@ class VersionedTable:
         """The current rows, or those right after the batch `as_of`. Later commits do not change the frame.
 
         With `matching`, only the rows that agree with one of its rows in all its columns are combined.
+        These columns must include the table's key, if it has one.
         """
         state = self._state
         if as_of not in (None, self.latest_batch):
             state = self._folder.read_json(_record(self._folder.read_json(_marker(as_of))))
         rows = self._open([name for additions in state["partitions"].values() for name, _ in additions])
-        return self._combined(rows if matching is None else rows.join(matching, matching.columns, "left_semi"))
-
-    def read_partitions(self, values: Collection[str]) -> DataFrame:
-        """The current rows of some partitions."""
-        stored = self._state["partitions"]
-        return self._combined(self._open([name for value in values for name, _ in stored.get(value, [])]))
+        if matching is None:
+            return self._combined(rows)
+        if self._slot and state["partitions"]:
+            slots = matching.selectExpr(self._slot).distinct().collect()
+            rows = rows.where(_within(_SLOT, [(slot, slot) for (slot,) in slots]))
+        return self._combined(rows.join(matching, matching.columns, "left_semi"))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the blocks of `rows`, and some near them. Files are sorted by block, so few are read."""
         stretches = (
-            rows.groupBy(*exprs(f"{self._partition_value} AS value", f"shiftright({_BLOCK}, 12)"))
+            rows.groupBy(*exprs(f"{self._partition_value} AS value", f"{_BLOCK} div {STRETCH_BLOCKS}"))
             .agg(*exprs(f"min({_BLOCK}) AS first", f"max({_BLOCK}) AS last"))
             .collect()
         )
-        ranges = _bridged(sorted((stretch.first, stretch.last) for stretch in stretches), BLOCK_RANGES)
-        near = " OR ".join(f"({_BLOCK} >= {first} AND {_BLOCK} <= {last})" for first, last in ranges)
-        return self.read_partitions({stretch.value for stretch in stretches}).where(near or "false")
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partition values that the given rows fall into."""
-        return rows.selectExpr(f"collect_set({self._partition_value})").first()[0]
+        near = _within(_BLOCK, [(stretch.first, stretch.last) for stretch in stretches])
+        stored, values = self._state["partitions"], {stretch.value for stretch in stretches}
+        return self._combined(self._open([name for value in values for name, _ in stored.get(value, [])])).where(near)
 
     def commit(self, batch: str, rows: DataFrame, overwrite: bool = False) -> None:
         """Add `rows`, or replace all stored rows by them, unless the batch was applied before."""
@@ -127,7 +137,7 @@ class VersionedTable:
                 known = self.read_around(fresh).join(fresh, list(key), "left_semi")
                 fresh = fresh.join(known, list(key), "left_anti")
             self.commit(batch, fresh)
-        return self._open(self._state["added"] if self.latest_batch == batch else [])
+        return self._open(self._state["added"] if self.latest_batch == batch else []).drop(_SLOT)
 
     @property
     def _partition_value(self) -> str:
@@ -142,10 +152,13 @@ class VersionedTable:
         return additions
 
     def _combined(self, rows: DataFrame) -> DataFrame:
+        rows = rows.drop(_SLOT)
         return (self._combine(rows) if self._combine else rows).selectExpr(*self._schema.names)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         name, rows = f"data/{uuid4().hex}", self._combined(rows)
+        if self._slot:
+            rows = rows.selectExpr("*", self._slot).sortWithinPartitions(_SLOT)
         if self._partition_by is None:
             rows.write.parquet(self._folder.path(name))
             return {_UNPARTITIONED: name}
@@ -156,7 +169,8 @@ class VersionedTable:
         return {child.removeprefix(f"{_PARTITION}="): f"{name}/{child}" for child in written}
 
     def _open(self, names: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder.path, names))
+        schema = StructType([*self._schema]).add(_SLOT, "integer") if self._slot else self._schema
+        return self._spark.read.schema(schema).parquet(*map(self._folder.path, names))
 
 
 def _record(version: int) -> str:
@@ -167,6 +181,12 @@ def _marker(batch: str) -> str:
     return f"{BATCHES}/{quote(batch, safe='')}.json"
 
 
+def _within(column: str, ranges: list[tuple[int, int]]) -> str:
+    """A short condition that holds in all the given ranges, and that Parquet can test against its statistics."""
+    covering = _bridged(sorted(ranges), LOOKUP_RANGES)
+    return " OR ".join(f"({column} >= {first} AND {column} <= {last})" for first, last in covering) or "false"
+
+
 def _bridged(ranges: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
     """At most `most` ranges that cover the given sorted ones; only the widest gaps are left open."""
     by_gap = sorted(range(1, len(ranges)), key=lambda place: ranges[place - 1][1] - ranges[place][0])

@@ -67,10 +67,11 @@ class JobFolder:
         schema: str,
         timed_by: str | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        key: str | None = None,
     ) -> VersionedTable:
-        """One of the job's tables, partitioned by the period of the column `timed_by` if that is given."""
+        """One of the job's tables, partitioned by the period of the column `timed_by` or looked up by `key`."""
         partition_by = self.period(timed_by) if timed_by else None
-        return VersionedTable(self.spark, f"{self.path}/{name}", schema, partition_by, combine)
+        return VersionedTable(self.spark, f"{self.path}/{name}", schema, partition_by, combine, key)
 
 
 class StreamJob(ABC):

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.amounts import AMOUNT, COIN
-from tallyhouse.functions.sql import exprs, one_of
+from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import utc_hour
 from tallyhouse.operators import ledger, pools
 from tallyhouse.operators.decode import LOG_PLACE
 from tallyhouse.operators.linking import pool_kind
 from tallyhouse.operators.scan import previous, scan
-from tallyhouse.operators.skew import as_lookup
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.sources.schemas import CHAIN_ORDER
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.versioned import STRETCH_BLOCKS
 from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob, net_entries, replacing
 
+_STRETCH_START = f"block_number - pmod(block_number, {STRETCH_BLOCKS})"
+
 
 class PoolRegistry(StreamJob):
     """Keeps each pool's first announcement in chain order, whatever the order of arrival."""
@@ -113,9 +115,9 @@ class HourlyFlows(StreamJob):
 class LiquidityDrains(StreamJob):
     """Keeps an alert for each snapshot in which a hub pool of at least a coin lost over half of its hub reserve.
 
-    A late snapshot changes what its successor is compared with, and its neighbours can lie in any
-    period. `edges` holds each pool's first and last snapshot per period, and stands in for the
-    periods that a batch does not touch.
+    A late snapshot changes what its successor is compared with, and its neighbours can lie any
+    time away. `edges` holds each pool's first and last snapshot per stretch of blocks, and stands in
+    for the stretches in which a batch has nothing for that pool.
     """
 
     def __init__(self, folder: JobFolder, plan: Distribution) -> None:
@@ -123,7 +125,7 @@ class LiquidityDrains(StreamJob):
         self._hub_pools = self.history.v2_pools.where(f"{pool_kind(self.history.hub_token)} = 'hub'")
         snapshot = f"{PLACE_SCHEMA}, pool STRING, hub_reserve {AMOUNT}"
         self.snapshots = folder.table("snapshots", snapshot, "block_timestamp")
-        self.edges = folder.table("edges", snapshot, combine=self._first_and_last)
+        self.edges = folder.table("edges", snapshot, combine=self._first_and_last, key="pool")
         alert = f"{PLACE_SCHEMA}, pool STRING, previous_reserve {AMOUNT}, hub_reserve {AMOUNT}, entered BIGINT"
         self.alerts = folder.table("alerts", alert, combine=net_entries)
 
@@ -142,26 +144,31 @@ class LiquidityDrains(StreamJob):
         """The alerts that stand."""
         return self.alerts.read().drop("entered")
 
+    def _with_stretch(self, snapshots: DataFrame) -> DataFrame:
+        """A stretch ends with its period at the latest, so that it lies in one partition."""
+        period = self.folder.period("block_timestamp")
+        return snapshots.selectExpr("*", f"struct({period} AS period, {_STRETCH_START} AS start) AS stretch")
+
     def _first_and_last(self, snapshots: DataFrame) -> DataFrame:
         snapshot = f"struct({', '.join(LOG_PLACE)}, hub_reserve)"
         return (
-            snapshots.groupBy(*exprs("pool", self.folder.period("block_timestamp")))
+            self._with_stretch(snapshots)
+            .groupBy("pool", "stretch")
             .agg(*exprs(f"array_distinct(array(min({snapshot}), max({snapshot}))) AS edges"))
             .selectExpr("pool", "inline(edges)")
         )
 
     def _steps_around(self, fresh: DataFrame) -> DataFrame:
         """With its previous_reserve, every snapshot whose predecessor may be one of the fresh ones, and these."""
-        period = self.folder.period
-        periods = self.snapshots.partitions_of(fresh)
-        touched = one_of(period("block_timestamp"), periods)
-        complete = self.snapshots.read_partitions(periods)
-        changed_pools = as_lookup(fresh.selectExpr("pool").distinct())
-        elsewhere = self.edges.read(changed_pools).where(f"NOT {touched}")
-        rows = complete.join(changed_pools, "pool", "left_semi").unionByName(elsewhere)
-        earlier = previous("struct(block_timestamp, hub_reserve)")
+        touched = materialize(self._with_stretch(fresh).select("pool", "stretch").distinct())
+        ends = f"explode(array({_STRETCH_START}, {_STRETCH_START} + {STRETCH_BLOCKS - 1})) AS block_number"
+        near = self._with_stretch(self.snapshots.read_around(fresh.selectExpr("block_timestamp", ends)))
+        edges = self._with_stretch(self.edges.read(touched.select("pool")))
+        complete = near.join(touched, touched.columns, "left_semi").selectExpr("*", "true AS is_complete")
+        elsewhere = edges.join(touched, touched.columns, "left_anti").selectExpr("*", "false AS is_complete")
+        rows, earlier = complete.unionByName(elsewhere), previous("struct(stretch, hub_reserve)")
         return (
             scan(rows, ["pool"], CHAIN_ORDER, like=rows, earlier=earlier)
-            .where(f"{touched} OR {period('earlier.block_timestamp')} != {period('block_timestamp')}")
+            .where("is_complete OR earlier.stretch != stretch")
             .selectExpr(*LOG_PLACE, "pool", "earlier.hub_reserve AS previous_reserve", "hub_reserve")
         )

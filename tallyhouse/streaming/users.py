@@ -25,9 +25,9 @@ class CollectibleUsers(StreamJob):
             "moves", f"{PLACE_SCHEMA}, from_address STRING, to_address STRING, amount {AMOUNT}", "block_timestamp"
         )
         account = f"address STRING, net_amount {AMOUNT}, burnt {AMOUNT}"
-        self.accounts = folder.table("accounts", account, combine=self._add_up)
+        self.accounts = folder.table("accounts", account, combine=self._add_up, key="address")
         standing = f"address STRING, net_amount {AMOUNT}, is_holder BOOLEAN, is_redeemer BOOLEAN"
-        self.eligible = folder.table("eligible", f"{standing}, entered BIGINT", combine=net_entries)
+        self.eligible = folder.table("eligible", f"{standing}, entered BIGINT", combine=net_entries, key="address")
 
     def select(self, transfers: DataFrame) -> DataFrame:
         return transfers.where(f"token_address = {quote(self.raw.deployment.collectible_token)}")

@@ -54,7 +54,7 @@ def test_a_change_leaves_the_stored_files_untouched_and_earlier_states_readable(
 
 
 def test_a_lookup_by_block_reads_only_around_its_blocks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "BLOCK_RANGES", 2)
+    monkeypatch.setattr(versioned, "LOOKUP_RANGES", 2)
     table = by_tens(spark, tmp_path)
     table.commit("a", frame(spark, SCHEMA, [(block, 1) for block in range(40)]))
     near = table.read_around(frame(spark, SCHEMA, [(8, 0), (11, 0), (35, 0)]))
@@ -177,3 +177,23 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def rows_read(rows) -> int:
+    """How many rows the file scans of a frame have handed on in computing it."""
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def test_a_lookup_by_key_skips_the_pages_of_other_keys(spark, tmp_path, request):
+    table = VersionedTable(spark, str(tmp_path), "address STRING, size BIGINT", key="address")
+    table.commit("all", spark.range(0, 400_000, 1, 1).selectExpr("md5(string(id)) AS address", "id AS size"))
+    table.commit("more", frame(spark, "address string, size long", [(ALICE, -1), (BOB, -2), (None, -3)]))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.enabled"))
+    found = table.read(spark.sql(f"SELECT explode(array(md5('7'), '{ALICE}', 'unknown', NULL)) AS address"))
+    assert sorted(size for _, size in tuples(found)) == [-1, 7]
+    assert 0 < rows_read(found) < 400_000 / 3
+    with pytest.raises(ValueError, match="has the key address"):
+        VersionedTable(spark, str(tmp_path), "address STRING, size BIGINT")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import time
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -182,6 +184,27 @@ def test_job(told_stories, name):
     told_stories[name].result()
 
 
+def test_drains_follow_chain_order_when_snapshots_arrive_in_any_order(spark, tmp_path):
+    chain, chance = Chain().v2_pool(POOL, HUB, X).v2_pool(NEW_POOL, HUB, FARM), random.Random(0)
+    plan = Distribution.open(spark, chain.write(tmp_path))
+    job = STREAM_JOBS["liquidity_drains"](JobFolder(spark, str(tmp_path / "job"), utc_day), plan)
+    # The blocks lie in several stretches, one of which is cut by midnight.
+    times = chance.sample(range(DAY - 4 * HOUR, DAY + 4 * HOUR), 90)
+    snapshots = [(chance.choice([POOL, NEW_POOL]), second, chance.choice([1, 3, 9]) * COIN) for second in times]
+    for first, end in pairwise([0, 76, 82, 90]):
+        for pool, second, reserve in snapshots[first:end]:
+            chain.at(second).sync(pool, reserve, 1)
+        write_rows(chain.logs, *INBOXES["event_logs"], path := tmp_path / f"{end}.parquet")
+        job.apply(str(end), job.select(spark.read.parquet(str(path))))
+        expected = [
+            (pool, second, earlier, reserve)
+            for (same, _, earlier), (pool, second, reserve) in pairwise(sorted(snapshots[:end]))
+            if same == pool and earlier > 2 * reserve
+        ]
+        alerts = job.result().selectExpr("pool", seconds("block_timestamp"), "previous_reserve", "hub_reserve")
+        assert sorted(tuples(alerts)) == expected
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     chain = Chain().v1_pool(OLD_POOL, X)
     plan = Distribution.open(spark, chain.write(tmp_path))
