@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a context of 1024 tokens."""
     counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER))
-    return counts.selectExpr("*", f"n_tokens > {TOKEN_LIMIT} AS over_limit")
+    return counts.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit", "n_rows")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

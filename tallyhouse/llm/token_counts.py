@@ -20,12 +20,16 @@ from tallyhouse.llm.runtime import WHOLE_TEXT, Columns, map_batches, map_blocks,
 BROADCAST_PRE_TOKENS = 250_000
 BROADCAST_PRE_TOKEN_BYTES = 64
 
+# The hash has only to tell apart the texts of one id.
+_DOCUMENT = ("doc_id", "text_hash")
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int = BROADCAST_PRE_TOKENS) -> DataFrame:
-    """`doc_id`, `n_bytes` and `n_tokens` for each document of `docs` (`doc_id`, `text`).
+    """`doc_id`, `n_bytes`, `n_tokens` and `n_rows` for each document of `docs` (`doc_id`, `text`).
 
     No special tokens are added, and a special string inside a text is one token. A null or empty
-    text has no tokens. Rows that share an id, null included, are parts of one document and add up.
+    text has no tokens. A repeated row is counted once, and `n_rows` tells how often it occurs.
+    Different texts that share an id, null included, each get a row of their own.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{WHOLE_TEXT} AS text")
     vocabulary = store(count_pieces(texts, tokenizer_path))
@@ -33,17 +37,25 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int
     terms = store(
         pre_token_frequencies(texts, tokenizer_path)
         .join(_most_widespread(vocabulary, broadcast_pre_tokens).hint("broadcast"), "pre_token", "left")
-        .groupBy(*exprs("doc_id", "IF(pieces IS NULL, pre_token, NULL) AS rare"))
-        .agg(*exprs("sum(uses * ifnull(pieces, 1)) AS factor", "sum(uses * octet_length(pre_token)) AS n_bytes"))
+        .groupBy(*exprs(*_DOCUMENT, "IF(pieces IS NULL, pre_token, NULL) AS rare"))
+        .agg(
+            *exprs(
+                "sum(uses * ifnull(pieces, 1)) AS factor",
+                "sum(uses * ifnull(octet_length(pre_token), 0)) AS n_bytes",
+                "count_if(pre_token IS NULL) AS n_rows",
+            )
+        )
         .withColumnRenamed("rare", "pre_token")
     )
-    rare = terms.join(vocabulary, "pre_token").selectExpr("doc_id", "n_bytes", "factor * pieces AS n_tokens")
+    carried = (*_DOCUMENT, "n_rows", "n_bytes")
+    per_row = (f"sum({name}) div sum(n_rows) AS {name}" for name in ("n_bytes", "n_tokens"))
     return (
         terms.where("pre_token IS NULL")
-        .selectExpr("doc_id", "n_bytes", "factor AS n_tokens")
-        .unionByName(rare)
-        .groupBy("doc_id")
-        .agg(*exprs("ifnull(sum(n_bytes), 0) AS n_bytes", "sum(n_tokens) AS n_tokens"))
+        .selectExpr(*carried, "factor AS n_tokens")
+        .unionByName(terms.join(vocabulary, "pre_token").selectExpr(*carried, "factor * pieces AS n_tokens"))
+        .groupBy(*_DOCUMENT)
+        .agg(*exprs(*per_row, "sum(n_rows) AS n_rows"))
+        .drop("text_hash")
     )
 
 
@@ -65,18 +77,18 @@ def count_pieces(texts: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def pre_token_frequencies(texts: DataFrame, tokenizer_path: str) -> DataFrame:
-    """How often (`uses`) each document holds each `pre_token`. An empty one has a row with none."""
+    """How often (`uses`) each text (`doc_id`, `text_hash`) holds each `pre_token`, and one row per text with none."""
 
     def frequencies_in(block: pa.RecordBatch) -> Columns:
         pre_tokens, offsets = load_encoder(tokenizer_path).pre_tokenize(block["text"])
         lengths = np.diff(offsets)
         pairs, uses = np.unique(owners_of(lengths) << 32 | pre_tokens.indices.to_numpy(), return_counts=True)
-        empty = np.flatnonzero(lengths == 0)
-        pairs, uses = np.append(pairs, empty << 32), np.append(uses, np.zeros_like(empty))
+        pairs, uses = np.append(pairs, np.arange(len(lengths)) << 32), np.append(uses, np.zeros_like(lengths))
         used = pre_tokens.dictionary.take(pa.array(pairs & 0xFFFFFFFF, mask=uses == 0))
-        return block["doc_id"].take(pairs >> 32), used, uses
+        return *block.select(_DOCUMENT).take(pairs >> 32).columns, used, uses
 
-    return map_blocks(texts, frequencies_in, "doc_id long, pre_token binary, uses long")
+    hashed = texts.selectExpr("*", "xxhash64(text) AS text_hash")
+    return map_blocks(hashed, frequencies_in, "doc_id long, text_hash long, pre_token binary, uses long")
 
 
 def _most_widespread(vocabulary: DataFrame, limit: int) -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from itertools import pairwise
 
 import pyarrow as pa
@@ -33,12 +34,14 @@ def test_a_tokenizer_that_changes_texts_is_refused():
 def test_odd_texts_are_counted_alike_however_much_is_broadcast(spark, tokenizer_path, library_ids, broadcast):
     counts = count_tokens(documents(spark, enumerate(ODD_TEXTS)), tokenizer_path, broadcast)
     expected = [(doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text in enumerate(ODD_TEXTS)]
-    assert sorted(tuples(counts)) == expected
+    assert sorted(tuples(counts.drop("n_rows"))) == expected
 
 
-def test_rows_that_share_an_id_add_up(spark, tokenizer_path):
-    docs = documents(spark, [(1, "the cat"), (1, "the cat"), (None, "the"), (None, None)])
-    assert set(tuples(count_tokens(docs, tokenizer_path))) == {(1, 14, 4), (None, 3, 1)}
+@pytest.mark.parametrize("broadcast", [0, 100_000])
+def test_repeated_rows_and_shared_ids_do_not_inflate_a_count(spark, tokenizer_path, broadcast):
+    docs = documents(spark, [(1, "the cat"), (1, "the cat"), (1, "the"), (None, "the"), (None, None), (None, "")])
+    expected = [(1, 7, 2, 2), (1, 3, 1, 1), (None, 3, 1, 1), (None, 0, 0, 2)]
+    assert Counter(tuples(count_tokens(docs, tokenizer_path, broadcast))) == Counter(expected)
 
 
 def test_no_documents_give_no_counts(spark, tokenizer_path):
@@ -49,4 +52,4 @@ def test_the_corpus_is_counted_as_the_library_counts_it(spark, corpus, library_i
     texts = mapping(queries.read_table(spark, corpus, "documents"), "doc_id", "text")
     tokens = {doc_id: len(library_ids(text)) for doc_id, text in texts.items()}
     expected = [(doc_id, len(text.encode()), tokens[doc_id], tokens[doc_id] > 1024) for doc_id, text in texts.items()]
-    assert sorted(tuples(queries.token_counts(spark, corpus))) == sorted(expected)
+    assert sorted(tuples(queries.token_counts(spark, corpus))) == sorted((*row, 1) for row in expected)
