@@ -6,10 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.times import before
 from tallyhouse.operators.accrual import pool_rewards
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.history import History
-from tallyhouse.quality import fairness, inputs, reserves, rewards, validation
+from tallyhouse.quality import fairness, grants, inputs, reserves, rewards, validation
 from tallyhouse.reports.liquidity import holding_spells
 from tallyhouse.sources.raw import RawLedger
 from tallyhouse.sources.scratch import materialize, new_output_folder
@@ -92,3 +93,15 @@ def timed_staker_rewards(spark: SparkSession, input_folder: str, terms: Terms =
     """What each staker gets, beside what it would get if each credit were paid out over the time it took to earn."""
     plan = Distribution.open(spark, input_folder, terms)
     return fairness.timed_staker_rewards(plan.share_moves, plan.block_states, plan.stake_events)
+
+
+def activity_thresholds(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
+    """Who would lose the user grant, and what that would free, if it took contacts on several days."""
+    plan = Distribution.open(spark, input_folder, terms)
+    approaches, contracts = plan.history.approaches(terms.cutoff), plan.history.protocol_contracts
+    return grants.activity_thresholds(approaches, contracts, plan.provider_earnings, terms.user_reward)
+
+
+def round_trip_traders(spark: SparkSession, input_folder: str, terms: Terms = DEFAULT_TERMS) -> DataFrame:
+    """How often each buyer in the v1 pools traded back within an hour before the cutoff, as wash traders do."""
+    return grants.round_trip_traders(History(spark, input_folder).v1_trades.where(before(terms.cutoff)))
