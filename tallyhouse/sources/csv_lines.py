@@ -15,7 +15,7 @@ from tallyhouse.functions.sql import exprs, quote
 from tallyhouse.operators.scan import Sum, scan
 from tallyhouse.sources.raw import SchemaError
 from tallyhouse.sources.schemas import InputTable
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import RAW_COMPRESSION, materialize
 
 # Lines that would make a longer row together are set aside one by one.
 MAX_ROW_BYTES = 64 << 20
@@ -32,7 +32,7 @@ def read_csv(spark: SparkSession, path: str, table: InputTable, options: Mapping
         "monotonically_increasing_id() AS nth",
         "value AS line",
     )
-    parsed = materialize(_parse(lines, table, options))
+    parsed = materialize(_parse(lines, table, options), RAW_COMPRESSION)
     rest = materialize(_numbered_rest(parsed, table))
     rejoined = materialize(_parse(_candidates(rest), table, options).where("line IS NULL"))
     unreadable = rest.join(rejoined.selectExpr("file", "explode(numbers) AS number"), ["file", "number"], "left_anti")

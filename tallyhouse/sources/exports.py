@@ -13,7 +13,7 @@ from tallyhouse.functions.times import utc_month
 from tallyhouse.sources.csv_lines import read_csv
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import CALL_TRACES, EVENT_LOGS, TOKEN_TRANSFERS, InputTable
-from tallyhouse.sources.scratch import materialize, short_lived_tables
+from tallyhouse.sources.scratch import RAW_COMPRESSION, materialize, short_lived_tables
 
 EXPORTED_TABLES = (EVENT_LOGS, TOKEN_TRANSFERS, CALL_TRACES)
 
@@ -33,6 +33,8 @@ FORMAT_OPTIONS = {
 
 # Jobs pick rows by these addresses. Sorting each file by them lets Parquet skip the pages of all others.
 SORT_KEYS = {EVENT_LOGS.name: "address", TOKEN_TRANSFERS.name: "token_address", CALL_TRACES.name: "to_address"}
+# A task sorts and writes about this many rows, some 200 MB of logs, which it can do without spilling.
+RANGE_ROWS = 400_000
 
 QUARANTINE = "quarantine"
 _QUARANTINE_SCHEMA = "file STRING, line STRING"
@@ -43,7 +45,8 @@ def load_exports(spark: SparkSession, export_folder: str, output_folder: str) ->
 
     The tables are partitioned by block_month and hold each row once. Lines that cannot be read go
     to `output_folder/quarantine/<table>`. Only what is not stored yet is written, so a load can
-    be repeated, overlap an earlier one, or pick up after a failure.
+    be repeated, overlap an earlier one, or pick up after a failure. Files may be gzipped; each
+    such file is read by one task.
     """
 
     def load(table: InputTable) -> DataFrame:
@@ -70,7 +73,7 @@ def read_export(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
         "_metadata.file_path AS file",
         f"coalesce(line, IF({incomplete}, to_json(struct({', '.join(table.schema.names)})), NULL)) AS line",
     )
-    return materialize(parsed)
+    return materialize(parsed, RAW_COMPRESSION)
 
 
 def monthly_summary(stored: DataFrame, table_name: str) -> DataFrame:
@@ -94,12 +97,27 @@ def _append_new_rows(rows: DataFrame, output: Folder, table: InputTable) -> Data
         months = fresh.selectExpr("collect_set(CAST(block_month AS STRING))").first()[0]
         stored = reader.parquet(output.path(name)).where(one_of("block_month", months))
         fresh = fresh.join(stored, list(table.key), "left_anti")
-    balanced = fresh.distinct().hint("rebalance", "block_month")
-    ordered = balanced.sortWithinPartitions("block_month", SORT_KEYS[table.name], "block_number")
-    ordered.write.parquet(output.path(name), "append", "block_month")
+    ordered = _distinct_in_file_order(fresh, table, ranges=1 + rows.count() // RANGE_ROWS)
+    ordered.write.parquet(output.path(name), "append", "block_month", RAW_COMPRESSION)
     return reader.parquet(output.path(name))
 
 
+def _distinct_in_file_order(rows: DataFrame, table: InputTable, ranges: int) -> DataFrame:
+    """One copy of each row, in even ranges of blocks that are each sorted for writing.
+
+    Copies fall into the same range and end up side by side, so dropping them takes no shuffle or sort of its own.
+    """
+    order = ("block_month", SORT_KEYS[table.name], "block_number")
+    whole_row = ", ".join(dict.fromkeys([*order, *rows.columns]))
+    return (
+        rows.repartitionByRange(ranges, *dict.fromkeys(["block_month", "block_number", *table.key]))
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {whole_row} ORDER BY block_number) AS copy")
+        .where("copy = 1")
+        .drop("copy")
+        .sortWithinPartitions(*order)
+    )
+
+
 def _quarantine(unreadable: DataFrame, output: Folder, table: InputTable) -> None:
     name = f"{QUARANTINE}/{table.name}"
     lines = unreadable.selectExpr("file", "line")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse import cli
 from tallyhouse.sources import exports
@@ -95,6 +98,36 @@ def test_a_cut_line_costs_only_itself_in_a_file_that_many_tasks_read(spark, tmp_
     assert len(read.inputFiles()) > 10
 
 
+def test_rows_are_shuffled_and_sorted_once_and_stored_densely(spark, folder, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, *args, **options):
+        if path.endswith(".parquet"):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    exports.load_exports(spark, str(folder / "exports"), str(tmp_path))
+    assert [re.findall(r"- (Exchange|Sort) ", plan) for plan in plans] == [["Sort", "Exchange"]] * 3
+    files = tmp_path.glob("*.parquet/*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_busy_block_is_cut_into_ranges_in_which_copies_from_gzipped_files_meet(spark, tmp_path, monkeypatch):
+    rows = [(index, "1") for index in range(600)] + [(7, "another value under the same key")]
+    lines = [f"1,{index},2020-05-01T00:00:00Z,0x,0x,0x,0x,{value}" for index, value in rows]
+    for table in exports.EXPORTED_TABLES:
+        (tmp_path / "exports" / table.name).mkdir(parents=True)
+    for name, part in {"all": lines, "repeats": lines[::-2]}.items():
+        text = "\n".join([",".join(TOKEN_TRANSFERS.schema.names), *part])
+        (tmp_path / "exports" / "token_transfers" / f"{name}.csv.gz").write_bytes(gzip.compress(text.encode()))
+    monkeypatch.setattr(exports, "RANGE_ROWS", 100)
+    loaded = exports.load_exports(spark, str(tmp_path / "exports"), str(tmp_path / "loaded"))
+    assert sorted(map(tuple, loaded["token_transfers"].select("log_index", "value").collect())) == sorted(rows)
+    files = (tmp_path / "loaded" / "token_transfers.parquet").glob("*/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 100
+
+
 def test_a_file_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "transfers.csv").write_text(",".join(reversed(TOKEN_TRANSFERS.schema.names)))
     with pytest.raises(SchemaError, match="header"):
