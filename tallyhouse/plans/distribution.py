@@ -84,14 +84,24 @@ class Distribution(Plan):
         return ledger.share_legs(transfers, self.history.all_pools, self.raw.deployment.trimmed_pools)
 
     @once
-    def pool_ledger(self) -> DataFrame:
+    def _ledger_rows(self) -> DataFrame:
         flows, deltas, legs = get_concurrently(self.raw.spark, self.history, "coin_flows", "sync_deltas", "share_legs")
-        return materialize(ledger.pool_ledger(flows, deltas, legs, self.terms.cutoff))
+        return ledger.pool_ledger(flows, deltas, legs, self.terms.cutoff)
+
+    @once
+    def pool_ledger(self) -> DataFrame:
+        return materialize(self._ledger_rows)
 
     @once
     def secondary_links(self) -> DataFrame:
         return materialize(linking.secondary_links(self.pool_ledger, self.history.hub_token))
 
+    @once
+    def standalone_links(self) -> DataFrame:
+        """The same links for a job that keeps its own ledger. Rows without a bearing on the vote are never built."""
+        voting = materialize(linking.voting_rows(self._ledger_rows, self.history.hub_token))
+        return materialize(linking.secondary_links(voting, self.history.hub_token))
+
     @stage
     def valued_ledger(self) -> DataFrame:
         return valuation.valued_ledger(

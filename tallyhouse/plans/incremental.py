@@ -104,12 +104,17 @@ class RewardBook:
 
     def _settled(self, moves: DataFrame, blocks: DataFrame, shares: DataFrame) -> DataFrame:
         """The whole reward and the shares, at the new horizon, of the positions that have `moves`."""
-        stored = materialize(_up_to_date(self.positions.read(moves.select(*POSITION)), self.pools.read()))
+        movers = materialize(moves.groupBy(*POSITION).agg(*exprs("sum(share_delta) AS moved")))
+        stored = materialize(_up_to_date(self.positions.read(movers.select(*POSITION)), self.pools.read()))
         held = stored.where("final_shares != 0")
         opening = as_ledger_rows(held, event="'Opening'", log_index="0L", leg="1", share_delta="final_shares")
+        # The zero address is a side of every mint and burn. It earns nothing, so its moves need no order.
+        issuer = is_zero_address("address")
+        credits = accrual.position_credits(moves.union(opening).where(f"NOT {issuer}"), blocks, shares)
         return (
-            accrual.position_rewards(accrual.position_credits(moves.union(opening), blocks, shares))
-            .union(stored.selectExpr(*POSITION, "reward", NOTHING))
+            accrual.position_rewards(credits)
+            .union(movers.where(issuer).selectExpr(*POSITION, "0D", "moved"))
+            .union(stored.selectExpr(*POSITION, "reward", f"IF({issuer}, final_shares, {NOTHING})"))
             .groupBy(*POSITION)
             .agg(*exprs("sum(reward) AS reward", "sum(final_shares) AS final_shares"))
         )

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.amounts import without_leading_zeros
-from tallyhouse.functions.sql import exprs
+from tallyhouse.functions.sql import exprs, one_of
 from tallyhouse.functions.times import before
 from tallyhouse.functions.words import word_to_address, word_to_text
 from tallyhouse.operators import ledger, pools, staking
-from tallyhouse.operators.decode import LOG_PLACE, decode_events
+from tallyhouse.operators.decode import LOG_PLACE, SIGNATURE, decode_events
 from tallyhouse.operators.transfers import IS_SOUND
 from tallyhouse.plans.distribution import Distribution
 from tallyhouse.plans.incremental import RewardBook
+from tallyhouse.sources.schemas import EVENT_LOGS, TOKEN_TRANSFERS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming.job import PLACE_SCHEMA, JobFolder, StreamJob
 
@@ -91,13 +92,20 @@ class LiveRewards(StreamJob):
     def __init__(self, folder: JobFolder, plan: Distribution) -> None:
         super().__init__(folder, plan)
         self.book = RewardBook(
-            folder.spark, folder.path, plan.secondary_links, plan.history.hub_token, plan.terms.price_floor_coins
+            folder.spark, folder.path, plan.standalone_links, plan.history.hub_token, plan.terms.price_floor_coins
         )
 
     def select(self, blocks: DataFrame) -> DataFrame:
-        return blocks.where(before(self.plan.terms.cutoff))
+        rows, wanted = blocks.where(before(self.plan.terms.cutoff)), pools.SYNC_EVENTS | pools.TRADE_EVENTS
+        signatures = [layout.signature for layout in self.raw.layouts if layout.event_name in wanted]
+        logs = rows.select(*EVENT_LOGS.schema.names).where(one_of(SIGNATURE, signatures))
+        shares = self.history.all_pools.selectExpr("pool AS token_address")
+        moves = rows.select(*TOKEN_TRANSFERS.schema.names).join(shares, "token_address", "left_semi")
+        return logs.unionByName(moves, allowMissingColumns=True)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
+        # Spark computes a batch anew for each reader, with all its rows and columns.
+        rows = materialize(rows)
         # The columns of the other table are null, so each decoder passes over the rows that are not its own.
         history, raw = self.history, self.raw
         flows = ledger.coin_flows(pools.v1_trades(pools.trade_logs(rows, raw.layouts), history.v1_pools))

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import cli
 from tallyhouse.functions.amounts import COIN
+from tallyhouse.functions.sql import exprs
 from tallyhouse.functions.times import DAY, HOUR, utc_day
 from tallyhouse.functions.words import ZERO_ADDRESS
 from tallyhouse.plans.distribution import Distribution
@@ -205,6 +206,31 @@ def test_drains_follow_chain_order_when_snapshots_arrive_in_any_order(spark, tmp
         assert sorted(tuples(alerts)) == expected
 
 
+def test_live_rewards_take_only_pool_rows_and_go_through_a_batch_once(spark, tmp_path):
+    chain = Chain().v2_pool(POOL, HUB, X).mint(POOL, ALICE, 2).sync(POOL, COIN, 1).at(10).sync(POOL, COIN, 2)
+    chain.transfer(HUB, ALICE, BOB, 5).emit(FARM, "Staked", ALICE, 1)
+    plan = Distribution.open(spark, chain.write(tmp_path / "static"))
+    for table, rows in zip(INBOXES["block_ranges"], (chain.logs, chain.transfers)):
+        write_rows(rows, table, tmp_path / "inboxes" / "block_ranges" / f"{table.name}.parquet")
+
+    class Counting(STREAM_JOBS["position_rewards"]):
+        def select(self, blocks):
+            return super().select(blocks).observe("selected", *exprs("count(*) AS rows"))
+
+    job = Counting(JobFolder(spark, str(tmp_path / "job")), plan)
+    stream = job.start(str(tmp_path / "inboxes"))
+    stream.awaitTermination()
+    assert stream.lastProgress.observedMetrics["selected"].rows == 3
+    assert sorted(tuples(job.result().select("reward", "final_shares"))) == [(0, -2), (pytest.approx(10), 2)]
+
+
+def test_live_rewards_find_their_links_without_building_the_whole_ledger(spark, awkward_ledger, tmp_path):
+    plan = Distribution.open(spark, awkward_ledger)
+    STREAM_JOBS["position_rewards"](JobFolder(spark, str(tmp_path)), plan)
+    assert "pool_ledger" not in vars(plan)
+    assert sorted(tuples(plan.standalone_links)) == sorted(tuples(plan.secondary_links)) != []
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     chain = Chain().v1_pool(OLD_POOL, X)
     plan = Distribution.open(spark, chain.write(tmp_path))
